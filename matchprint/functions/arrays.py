@@ -1,0 +1,52 @@
+"""Array expressions whose cost stays close to linear in the array's length."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` evaluated once; Spark shares no subexpressions inside lambdas."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def sliding_min(values: Column, width: int) -> Column:
+    """For each element, the least of it and the next `width - 1`, in log2(width) passes."""
+    if width == 1:
+        return values
+    shift = width // 2
+    return bind(
+        sliding_min(values, width - shift),
+        lambda minima: F.zip_with(
+            minima,
+            F.slice(minima, shift + 1, F.size(minima)),
+            lambda here, ahead: F.least(here, ahead),
+        ),
+    )
+
+
+def map_runs(
+    values: Column,
+    body: Callable[[Column, Column], Column],
+    key: Callable[[Column], Column] = lambda value: value,
+) -> Column:
+    """`body(first element, length)` for every run of neighbours with an equal `key`."""
+
+    def over_runs(items: Column) -> Column:
+        starts = F.array_compact(
+            F.transform(
+                items, lambda item, i: F.when(~key(item).eqNullSafe(key(F.get(items, i - 1))), i)
+            )
+        )
+        return bind(
+            starts,
+            lambda bound: F.transform(
+                bound,
+                lambda start, i: body(
+                    F.get(items, start), F.coalesce(F.get(bound, i + 1), F.size(items)) - start
+                ),
+            ),
+        )
+
+    return bind(values, over_runs)
