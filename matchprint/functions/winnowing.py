@@ -1,178 +1,180 @@
-"""Winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) as column expressions.
+"""Winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) as column functions.
 
 A text is cut into overlapping grams of `k` code points, and every window of `w` consecutive grams
-picks its smallest hash. Texts that have `k + w - 1` consecutive characters in common are then sure
-to share a fingerprint. All of it happens inside the text's own row, so fingerprinting a corpus
-needs no shuffle and works on streams too.
+picks its smallest hash, the rightmost on ties. Texts that have `k + w - 1` consecutive characters
+in common are then sure to share a fingerprint. All of it happens inside the text's own row, so
+fingerprinting a corpus needs no shuffle and works on streams too.
 """
 
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchprint.functions.arrays import bind, map_runs, sliding_min
+from matchprint.functions import winnow_batch
 
-# A gram is ranked by one number: its hash, followed by its offset in a block counted backwards.
-# The minimum of a window is thus the smallest hash and, among equal ones, the rightmost.
-_OFFSET_BITS = 16
-_LAST_OFFSET = (1 << _OFFSET_BITS) - 1
-_LONGEST_SPAN = 10_000
+# Both modules travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(winnow_batch)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The distance between the tokens of successive occurrences of one hash.
-_OCCURRENCE_STEP = 1 << 32
-
-_HASH_TYPES = {"murmur3": "int", "xxhash48": "bigint"}
-
-
-def text_blocks(text: Column | str, stride: int, overlap: int) -> Column:
-    """Pieces of a text that start every `stride` code points and reach `overlap` into the next.
+# For each element of the arrays that a function returns: the number of its text, and its value.
+Elements = tuple[np.ndarray, pa.Array]
 
-    Spark finds an offset by scanning UTF-8 from the start, so taking every substring of a whole
-    text would be quadratic. Within short blocks it is linear.
-    """
-    pattern = f"(?s)(?=(.{{1,{stride + overlap}}})).{{1,{stride}}}"
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 1)
-
-
-def occurrence_tokens(hashes: Column | str) -> Column:
-    """Sorted hashes as a set of numbers, one for each occurrence of each hash.
+# Texts are worked on in slices that fit the processor's cache. No text is ever cut.
+_BYTES_PER_SLICE = 1 << 16
 
-    The size of the intersection of two such sets is that of the two multisets of hashes.
-    """
-    step = F.lit(_OCCURRENCE_STEP)
-    return F.flatten(
-        map_runs(
-            hashes,
-            lambda value, count: F.sequence(value.cast("long"), value + (count - 1) * step, step),
-        )
-    )
-
-
-def hash_counts(hashes: Column | str) -> Column:
-    """Sorted hashes as an array of (gram_hash, occurrences)."""
-    return map_runs(
-        hashes,
-        lambda value, count: F.struct(
-            value.alias("gram_hash"), count.cast("long").alias("occurrences")
-        ),
-    )
+# The distance between the tokens of successive occurrences of one hash.
+_OCCURRENCE_STEP = 1 << 32
 
 
 @dataclass(frozen=True)
 class Winnowing:
-    """A fingerprinting scheme: gram length, window size and hash.
+    """A fingerprinting scheme: gram length, window size and hash width. Null text is empty.
 
-    `murmur3` is Spark's signed 32-bit `hash`. In a corpus with billions of different grams its
-    collisions make unrelated files look alike; `xxhash48` has 65,536 times as many values.
+    With 32 bits the hash is Spark's own `hash`. In a corpus with billions of different grams its
+    collisions make unrelated files look alike, so choose 64 bits there.
     """
 
     k: int = 10
     w: int = 10
-    hash_name: str = "murmur3"
+    hash_bits: int = 32
 
     def __post_init__(self) -> None:
-        if self.k < 1 or self.w < 1 or self.guaranteed_match > _LONGEST_SPAN:
-            raise ValueError(f"k and w must be positive and span at most {_LONGEST_SPAN} characters")
-        if self.hash_name not in _HASH_TYPES:
-            raise ValueError(f"hash_name must be one of {sorted(_HASH_TYPES)}")
+        if self.k < 1 or self.w < 1 or self.hash_bits not in (32, 64):
+            raise ValueError("k and w must be positive, and hash_bits 32 or 64")
 
     @property
     def guaranteed_match(self) -> int:
         """The length from which a common substring always yields a common fingerprint."""
         return self.k + self.w - 1
 
-    @property
-    def _stride(self) -> int:
-        return max(256, 4 * self.guaranteed_match)
-
-    def hash(self, gram: Column | str) -> Column:
-        """The hash of a gram's UTF-8 bytes."""
-        if self.hash_name == "murmur3":
-            return F.hash(gram)
-        return F.shiftright(F.xxhash64(gram), _OFFSET_BITS)
-
     def gram_count(self, text: Column | str) -> Column:
         """The grams of a text: none if it is empty, one if it is shorter than `k`."""
         length = F.length(text)
         return F.greatest(length - (self.k - 1), F.least(length, F.lit(1)))
 
-    def fingerprints(self, text: Column | str, with_grams: bool = False) -> Column:
-        """An array of (gram_hash, position), and `k_gram` if asked for, in order of position."""
-
-        def describe(rank: Column, block: Column, block_no: Column) -> Column:
-            fields = [
-                self._hash_in(rank).alias("gram_hash"),
-                (block_no * self._stride + _offset_in(rank)).alias("position"),
-            ]
-            if with_grams:
-                fields.append(F.substr(block, _offset_in(rank) + 1, F.lit(self.k)).alias("k_gram"))
-            return F.struct(*fields)
-
-        return self._map_picks(text, describe)
-
-    def hashes(self, text: Column | str) -> Column:
-        """The hashes of a text's fingerprints in ascending order, repeats kept."""
-        return F.sort_array(self._map_picks(text, lambda rank, *_: self._hash_in(rank)))
-
-    def tokens(self, text: Column | str) -> Column:
-        """A text's fingerprints in the form used for comparing; see `occurrence_tokens`."""
-        return occurrence_tokens(self.hashes(text))
-
     def window_minima(self, text: Column | str) -> Column:
         """An array of (window_position, min_hash, min_position), short last windows included."""
 
-        def in_block(block: Column, block_no: Column) -> Column:
-            start = block_no * self._stride
-            has_grams = (block_no == 0) | (F.length(block) >= self.k)
-            return F.transform(
-                F.slice(self._minima(block), 1, F.when(has_grams, self._stride).otherwise(0)),
-                lambda rank, i: F.struct(
-                    (start + i).alias("window_position"),
-                    self._hash_in(rank).alias("min_hash"),
-                    (start + _offset_in(rank)).alias("min_position"),
-                ),
+        def elements(data: np.ndarray, grams: winnow_batch.Grams) -> Elements:
+            hashes = self._hash(data, grams)
+            picks = winnow_batch.window_picks(hashes, grams, self.w)
+            return grams.text_no, _structs(
+                window_position=grams.position,
+                min_hash=hashes[picks],
+                min_position=grams.position[picks],
             )
 
-        return self._map_blocks(text, in_block)
+        return self._per_text(text, elements, "struct<window_position:int,min_hash:{},min_position:int>")
 
-    def _map_blocks(self, text: Column | str, body: Callable[[Column, Column], Column]) -> Column:
-        return F.flatten(F.transform(text_blocks(text, self._stride, self.guaranteed_match), body))
-
-    def _map_picks(self, text: Column | str, body: Callable[..., Column]) -> Column:
-        """`body(rank, block, block_no)` for every gram that some window picks."""
-
-        def in_block(block: Column, block_no: Column) -> Column:
-            windows = F.greatest(F.length(block) - (self.guaranteed_match - 1), F.lit(1))
-            picks = F.array_distinct(F.slice(self._minima(block), 1, windows))
-            # A block's first window is the last one of the block before it.
-            own_picks = F.slice(picks, F.when(block_no == 0, 1).otherwise(2), windows)
-            return F.transform(own_picks, lambda rank: body(rank, block, block_no))
+    def fingerprints(self, text: Column | str, with_grams: bool = False) -> Column:
+        """An array of (gram_hash, position, repeat_no), and `k_gram` if asked for.
 
-        return self._map_blocks(text, in_block)
+        `repeat_no` counts, from 0, the text's earlier fingerprints with the same hash.
+        """
 
-    def _minima(self, block: Column) -> Column:
-        """The rank of the gram picked by the window at each gram of a block."""
+        def elements(data: np.ndarray, grams: winnow_batch.Grams) -> Elements:
+            picked, hashes, repeats = self._pick(data, grams)
+            fields = {"gram_hash": hashes, "position": grams.position[picked], "repeat_no": repeats}
+            if with_grams:
+                raw = data.tobytes()
+                spans = zip(grams.first_byte[picked].tolist(), grams.n_bytes[picked].tolist())
+                fields["k_gram"] = pa.array([raw[at : at + n] for at, n in spans], pa.string())
+            return grams.text_no[picked], _structs(**fields)
+
+        k_gram = ",k_gram:string" if with_grams else ""
+        return self._per_text(text, elements, f"struct<gram_hash:{{}},position:int,repeat_no:int{k_gram}>")
+
+    def hash_counts(self, text: Column | str) -> Column:
+        """An array of (gram_hash, occurrences, first_position) for the different hashes."""
+
+        def elements(data: np.ndarray, grams: winnow_batch.Grams) -> Elements:
+            picked, hashes, repeats = self._pick(data, grams)
+            firsts = np.flatnonzero(repeats == 0)
+            return grams.text_no[picked[firsts]], _structs(
+                gram_hash=hashes[firsts],
+                occurrences=np.diff(firsts, append=len(picked)),
+                first_position=grams.position[picked[firsts]],
+            )
 
-        def ranks(characters: Column) -> Column:
-            def rank(start: Column) -> Column:
-                gram_hash = self.hash(F.substr(characters, start, F.lit(self.k))).cast("long")
-                return F.shiftleft(gram_hash, _OFFSET_BITS) + (_LAST_OFFSET + 1 - start)
+        return self._per_text(text, elements, "struct<gram_hash:{},occurrences:bigint,first_position:int>")
 
-            return F.transform(F.sequence(F.lit(1), self.gram_count(block)), rank)
+    def tokens(self, text: Column | str) -> Column:
+        """The fingerprints as a set of numbers, one for each occurrence of each hash.
+
+        Two texts share, per hash, the smaller of their two counts. That is the size of the
+        intersection of their tokens.
+        """
+
+        def elements(data: np.ndarray, grams: winnow_batch.Grams) -> Elements:
+            picked, hashes, repeats = self._pick(data, grams)
+            return grams.text_no[picked], pa.array(hashes + repeats * np.int64(_OCCURRENCE_STEP))
+
+        return self._per_text(text, elements, "bigint")
+
+    def _hash(self, data: np.ndarray, grams: winnow_batch.Grams) -> np.ndarray:
+        hashes = winnow_batch.murmur3(data, grams, winnow_batch.SEED)
+        if self.hash_bits == 32:
+            return hashes
+        return (hashes.astype(np.int64) << 32) + winnow_batch.murmur3(data, grams, winnow_batch.SEED + 1)
+
+    def _pick(self, data: np.ndarray, grams: winnow_batch.Grams) -> tuple[np.ndarray, ...]:
+        """The fingerprints by text, hash and position: their gram, hash and repeat number."""
+        hashes = self._hash(data, grams)
+        windows = (grams.following >= self.w - 1) | (grams.position == 0)
+        picks = winnow_batch.window_picks(hashes, grams, self.w)[windows]
+        picked = picks[np.diff(picks, prepend=-1) > 0]
+        picked = picked[np.lexsort((hashes[picked], grams.text_no[picked]))]
+        hashes, index = hashes[picked], np.arange(len(picked), dtype=np.int32)
+        is_first = (np.diff(hashes, prepend=0) != 0) | (np.diff(grams.text_no[picked], prepend=-1) > 0)
+        return picked, hashes, index - np.maximum.accumulate(index * is_first)
+
+    def _per_text(self, text: Column | str, elements: Callable[..., Elements], kind: str) -> Column:
+        """A column with each text's `elements`, whose type is `kind` with the hash type put in."""
+
+        def winnow(texts: pa.Array) -> pa.Array:
+            data, bounds = winnow_batch.utf8_bytes(texts.fill_null("").cast(pa.large_string()))
+            cuts = np.flatnonzero(np.diff(bounds[:-1] // _BYTES_PER_SLICE)) + 1
+            sizes, values = [[0]], []
+            for first, last in pairwise([0, *cuts, len(texts)]):
+                piece = data[bounds[first] : bounds[last]]
+                grams = winnow_batch.cut_grams(piece, bounds[first : last + 1] - bounds[first], self.k)
+                text_no, found = elements(piece, grams)
+                sizes.append(np.bincount(text_no, minlength=last - first))
+                values.append(found)
+            offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+            return pa.ListArray.from_arrays(offsets, pa.concat_arrays(values))
+
+        element_type = kind.format("int" if self.hash_bits == 32 else "bigint")
+        return F.arrow_udf(winnow, f"array<{element_type}>")(text)
+
+
+def _structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def tokens_of_hash(gram_hash: Column, occurrences: Column) -> Column:
+    """The tokens that stand for the occurrences of one hash."""
+    step = F.lit(_OCCURRENCE_STEP)
+    return F.sequence(gram_hash.cast("long"), gram_hash + (occurrences - 1) * step, step)
 
-        # ASCII is cut by byte, which hashes the same and needs no scan for the offset.
-        is_ascii = F.length(block) == F.octet_length(block)
-        by_byte = bind(block.cast("binary"), ranks)
-        return sliding_min(F.when(is_ascii, by_byte).otherwise(ranks(block)), self.w)
 
-    def _hash_in(self, rank: Column) -> Column:
-        return F.shiftright(rank, _OFFSET_BITS).cast(_HASH_TYPES[self.hash_name])
+def tokens_of_counts(hash_counts: Column | str) -> Column:
+    """The `tokens` of a text whose `hash_counts` are known."""
+    return F.flatten(
+        F.transform(hash_counts, lambda entry: tokens_of_hash(entry["gram_hash"], entry["occurrences"]))
+    )
 
 
-def _offset_in(rank: Column) -> Column:
-    return (_LAST_OFFSET - rank.bitwiseAND(_LAST_OFFSET)).cast("int")
+def fingerprint_count(hash_counts: str) -> Column:
+    """The number of fingerprints behind a column of `hash_counts`."""
+    return F.aggregate(f"{hash_counts}.occurrences", F.lit(0).cast("long"), lambda a, b: a + b)
 
 
 STANDARD = Winnowing()

@@ -12,7 +12,8 @@ from matchprint.functions.text import IDENTIFIER
 from matchprint.functions.winnowing import Winnowing
 from matchprint.operators.copies.containment import CopyGroups
 from matchprint.operators.copies.corpus import signatures, source_documents
-from matchprint.operators.copies.overlap import compare_among, likely_pairs, mirrored
+from matchprint.operators.copies.overlap import compare_among, likely_pairs
+from matchprint.operators.copies.pairs import differ_in, mirrored
 from matchprint.operators.graphs import connected_components
 from matchprint.operators.skew import Crowds
 from matchprint.sources.scratch import materialize
@@ -49,8 +50,8 @@ def approach_batches(
     crowds = Crowds.for_pairing(shapes, ["folder"])
     pairs = compare_among(crowds.ordinary(shapes), Crowds(crowds.keys))
     if crowds:
-        large, is_other = crowds.crowded(shapes), F.col("inspected.id") != F.col("instance.id")
-        pairs = pairs.unionByName(mirrored(likely_pairs(large, large, ["folder"], is_other)))
+        large = crowds.crowded(shapes)
+        pairs = pairs.unionByName(mirrored(likely_pairs(large, large, ["folder"], differ_in("id"))))
 
     jaccard = F.expr("shared / (inspected.size + instance.size - shared)").alias("similarity")
     nearest = pairs.groupBy(F.col("inspected.id").alias("node"))

@@ -21,6 +21,7 @@ from matchprint.operators.copies.overlap import (
     measure_candidates,
     search,
 )
+from matchprint.operators.copies.pairs import differ_in, reaches
 from matchprint.operators.skew import Crowds
 from matchprint.sources.scratch import materialize
 
@@ -33,16 +34,6 @@ def token_digest(scope: Sequence[str] = ()) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*scope, "tokens")), 256))
 
 
-def containment() -> Column:
-    """A pair's shared fingerprints over the inspected document's."""
-    return F.try_divide("shared", "inspected.size")
-
-
-def reaches(threshold: float) -> Column:
-    """Whether a pair shares something and its containment is at least `threshold`."""
-    return F.col("shared") >= least_part(F.col("inspected.size"), threshold)
-
-
 @dataclass(frozen=True)
 class CopyGroups:
     """Signatures merged by equal tokens, so that a mass of copies is searched only once.
@@ -79,7 +70,7 @@ class CopyGroups:
         """The pairs of documents behind pairs of groups, and those within each group."""
         within = self.groups.where("copies > 1").select("digest", "digest", F.size("tokens"))
         pairs = _expand(_digests(group_pairs).union(within), self, self)
-        return pairs.where(F.col(f"inspected.{key}") != F.col(f"instance.{key}"))
+        return pairs.where(differ_in(key))
 
 
 def _digests(group_pairs: DataFrame) -> DataFrame:
@@ -130,9 +121,8 @@ def contained_in(
     if not scope:
         return searched(probes, index)
     crowds = Crowds.for_pairing(probes.select(*scope).union(index.select(*scope)), scope)
-    pairs = compare_directly(
-        crowds.ordinary(probes), crowds.ordinary(index), Crowds(crowds.keys), F.lit(True)
-    ).where(reaches(threshold))
+    pairs = compare_directly(crowds.ordinary(probes), crowds.ordinary(index), Crowds(crowds.keys))
+    pairs = pairs.where(reaches(threshold))
     if crowds:
         pairs = pairs.unionByName(searched(crowds.crowded(probes), crowds.crowded(index)))
     return pairs
@@ -187,7 +177,8 @@ def best_holders(
         return _first(enough, count, ["inspected.id"], F.desc("shared"), "instance.path")
 
     scope = crowds.keys
-    pairs = compare_directly(crowds.ordinary(probes), crowds.ordinary(index), Crowds(scope), eligible)
+    pairs = compare_directly(crowds.ordinary(probes), crowds.ordinary(index), Crowds(scope))
+    pairs = pairs.where(eligible)
     if crowds:
         probes, index = crowds.crowded(probes), crowds.crowded(index)
         bars = best(likely_pairs(probes, index, scope, eligible)).where(F.col("place") == count)
@@ -215,7 +206,7 @@ def best_pairs(documents: DataFrame, scope: Sequence[str], count: int) -> DataFr
     pairs = compare_among(crowds.ordinary(documents), Crowds(crowds.keys))
     if crowds:
         large = first_copies(crowds.crowded(documents), scope, count + 1)
-        likely = likely_pairs(large, large, scope, F.col("inspected.id") != F.col("instance.id"))
+        likely = likely_pairs(large, large, scope, differ_in("id"))
         bars = best(likely).where(F.col("place") == count).select(*group, score.alias("bar"))
         half_percents = 2 * F.greatest("bar", F.lit(1)) - 1
         required = whole_quotient(half_percents * F.size("tokens") + 199, 200)

@@ -4,12 +4,12 @@ These operators take *documents*: rows with a `text` column. Any other columns a
 a path or an id, and are carried through.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.functions.paths import folder_of
 from matchprint.functions.text import normalize_source
-from matchprint.functions.winnowing import STANDARD, Winnowing, text_blocks
+from matchprint.functions.winnowing import STANDARD, Winnowing
 from matchprint.sources.scratch import materialize
 
 _GRAMS_PER_BLOCK = 4096
@@ -22,14 +22,20 @@ def source_documents(files: DataFrame, *labels: str) -> DataFrame:
     )
 
 
+def _substrings(text: str, length: int, every: int) -> Column:
+    """The substrings at regular offsets, in one scan; `substr` would rescan UTF-8 for each."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{length}}})).{{1,{every}}}"), 1)
+
+
 def gram_rows(documents: DataFrame, k: int) -> DataFrame:
     """The `k_gram` at every `position`, shorter near the end of a text.
 
-    `is_kept` marks those that fingerprinting uses: the full ones, and a short text's first.
+    `is_kept` marks those that fingerprinting uses: the full ones, and a short text's first. Texts
+    are exploded block by block, so that a long one never becomes one huge array.
     """
     labels = documents.drop("text").columns
-    blocks = text_blocks("text", _GRAMS_PER_BLOCK, k - 1)
-    grams = F.regexp_extract_all("block", F.lit(f"(?s)(?=(.{{1,{k}}}))."), 1)
+    blocks = _substrings("text", _GRAMS_PER_BLOCK + k - 1, every=_GRAMS_PER_BLOCK)
+    grams = _substrings("block", k, every=1)
     position = F.col("block_no") * _GRAMS_PER_BLOCK + F.col("offset")
     return (
         documents.select(*labels, F.posexplode(blocks).alias("block_no", "block"))
@@ -46,7 +52,7 @@ def gram_rows(documents: DataFrame, k: int) -> DataFrame:
 def fingerprint_rows(
     documents: DataFrame, scheme: Winnowing = STANDARD, with_grams: bool = False
 ) -> DataFrame:
-    """One row per fingerprint, with `gram_hash`, `position` and, if asked for, `k_gram`."""
+    """One row per fingerprint, with the fields of `Winnowing.fingerprints`."""
     labels = documents.drop("text").columns
     return documents.select(*labels, F.inline(scheme.fingerprints("text", with_grams)))
 

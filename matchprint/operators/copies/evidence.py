@@ -1,140 +1,48 @@
-"""The evidence behind a suspect pair: which passages and which source lines recur."""
+"""The evidence behind the near copies of a folder: which passages and source lines recur.
 
-from pyspark.sql import Column, DataFrame, Window
+A character is *matched* if it lies in a substring, as long as the match that fingerprinting
+guarantees to find, that the other text has too. Only the texts of suspect pairs are brought
+together, and each pair is then examined in time linear in its two texts.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchprint.functions.shares import whole_quotient
-from matchprint.functions.text import kept_chars_per_line
+from matchprint.functions.overlaps import common_passages, matched_chars_per_line
+from matchprint.functions.text import kept_chars_per_line, normalize_source
 from matchprint.functions.winnowing import STANDARD, Winnowing
 from matchprint.operators.copies.containment import NEAR_COPY, contained_pairs
-from matchprint.operators.copies.corpus import gram_rows, numbered, source_documents
-from matchprint.operators.copies.reports import pair_paths
-from matchprint.operators.skew import never_broadcast
-from matchprint.session import task_count
+from matchprint.operators.copies.corpus import signatures, source_documents
+from matchprint.operators.copies.pairs import PAIR_PATHS, pair_paths, with_pair_columns
 from matchprint.sources.scratch import materialize
 
-_TEXT_PAIR = ["inspected_text", "instance_text"]
-
-# Lines and passages are joined within stretches of this many characters, not each with each.
-_CHARS_PER_STRETCH = 256
-
-
-def _suspects(files: DataFrame, threshold: float, scheme: Winnowing) -> tuple[DataFrame, DataFrame]:
-    """The near copies within folders, and the passages of each different pair of texts.
-
-    Both carry the ids `inspected_text` and `instance_text`. Files of a folder with equal text have
-    one id, so however often a text was handed in, it is searched once.
-    """
-    documents = source_documents(files).withColumn("tokens", scheme.tokens("text"))
-    documents = numbered(documents.withColumn("text_digest", F.unhex(F.sha2("text", 256))))
-    text_ids = documents.groupBy("folder", "text_digest").agg(F.min("id").alias("text_id"))
-    signed = documents.select("path", "folder", "text_digest", "tokens")
-
-    pairs = contained_pairs(signed, threshold, ["folder"])
-    for side in ("inspected", "instance"):
-        ids = text_ids.select(F.struct("folder", "text_digest").alias("text_key"), "text_id")
-        text_key = F.struct(f"{side}.folder", f"{side}.text_digest")
-        pairs = pairs.join(ids.toDF(f"{side}_key", f"{side}_text"), text_key == F.col(f"{side}_key"))
-    pairs = materialize(pairs.select(*pair_paths(), *_TEXT_PAIR))
-    text_pairs = materialize(pairs.select(*_TEXT_PAIR).distinct())
-    return pairs, _passages(text_pairs, documents.select("id", "text"), scheme.guaranteed_match)
-
 
-def _passages(text_pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """The maximal stretches covered by substrings of `length` that the other text has too."""
-
-    def substrings(rows: DataFrame, side: str) -> DataFrame:
-        with_text = rows.join(texts.withColumnRenamed("id", side), side)
-        spread = with_text.repartition(task_count(rows.sparkSession), *rows.columns)
-        return gram_rows(spread, length).where(F.length("k_gram") == length)
-
-    is_same = F.col("inspected_text") == F.col("instance_text")
-    different = text_pairs.where(~is_same)
-    offered = substrings(different.select("instance_text").distinct(), "instance_text")
-    matches = substrings(different, "inspected_text").join(
-        never_broadcast(offered), ["instance_text", "k_gram"], "left_semi"
-    )
-
-    # A window holds the matches of one text, so it is no larger than a row of the corpus.
-    in_order = Window.partitionBy(*_TEXT_PAIR).orderBy("position")
-    touches = F.col("position") - F.lag("position").over(in_order) <= length
-    stretches = (
-        matches.withColumn("opening", F.when(touches, None).otherwise(F.col("position")))
-        .withColumn("start_position", F.max("opening").over(in_order))
-        .groupBy(*_TEXT_PAIR, "start_position")
-        .agg((F.max("position") + length).alias("end_position"))
-    )
-    whole_texts = text_pairs.where(is_same).withColumn("start_position", F.lit(0))
-    n_chars = F.coalesce("end_position", F.length("text")) - F.col("start_position")
-    return (
-        stretches.unionByName(whole_texts, allowMissingColumns=True)
-        .groupBy(*_TEXT_PAIR)
-        .agg(F.collect_list(F.struct("start_position", "end_position")).alias("stretches"))
-        .join(texts.withColumnRenamed("id", "inspected_text"), "inspected_text")
-        .select(*_TEXT_PAIR, "text", F.inline("stretches"))
-        .withColumn("n_chars", n_chars)
-        .where(F.col("n_chars") >= length)
-        .withColumn("passage", F.substr("text", F.col("start_position") + 1, "n_chars"))
-    )
+def _suspects(files: DataFrame, threshold: float, scheme: Winnowing, **columns: Column) -> DataFrame:
+    pairs = contained_pairs(signatures(source_documents(files), scheme), threshold, ["folder"])
+    pairs = materialize(pairs.select(*pair_paths()))
+    return with_pair_columns(pairs, files, text=normalize_source("content"), **columns)
 
 
 def recurring_passages(
     files: DataFrame, threshold: float = NEAR_COPY, scheme: Winnowing = STANDARD
 ) -> DataFrame:
-    """For near copies within a folder, the passages of the inspected text that the other has."""
-    pairs, passages = _suspects(files, threshold, scheme)
-    return pairs.join(passages, _TEXT_PAIR).select(
-        "inspected_path", "instance_path", "start_position", "n_chars", "passage"
-    )
-
-
-def _stretches(start: str, end: str) -> Column:
-    first, last = (whole_quotient(offset, _CHARS_PER_STRETCH) for offset in (F.col(start), F.col(end) - 1))
-    return F.explode(F.sequence(first, last)).alias("stretch")
+    """The maximal stretches of matched characters in each suspect pair's inspected text."""
+    passages = common_passages("inspected_text", "instance_text", scheme.guaranteed_match)
+    return _suspects(files, threshold, scheme).select(*PAIR_PATHS, F.inline(passages))
 
 
 def recurring_lines(
     files: DataFrame, threshold: float = NEAR_COPY, scheme: Winnowing = STANDARD
 ) -> DataFrame:
-    """The raw lines that those passages come from, with their kept and matched characters.
-
-    Normalisation keeps non-space characters in order. Counting only those, a passage and a line
-    are both intervals, and the matched characters are their overlap.
-    """
-    pairs, passages = _suspects(files, threshold, scheme)
-
-    def non_space(text: Column | str) -> Column:
-        return F.length(F.replace(text, F.lit(" "), F.lit("")))
-
-    spans = (
-        passages.withColumn("span_start", non_space(F.left("text", "start_position")))
-        .withColumn("span_end", F.col("span_start") + non_space("passage"))
-        .select(*_TEXT_PAIR, "span_start", "span_end")
-        .join(pairs, _TEXT_PAIR)
-        .select("*", _stretches("span_start", "span_end"))
-    )
-
-    inspected = files.withColumnRenamed("path", "inspected_path").join(
-        pairs.select("inspected_path").distinct(), "inspected_path"
-    )
-    line_end = F.sum("kept_chars").over(Window.partitionBy("inspected_path").orderBy("index"))
-    lines = (
-        inspected.select(
-            "inspected_path", F.posexplode(kept_chars_per_line("content")).alias("index", "kept_chars")
-        )
-        .where("kept_chars > 0")
-        .withColumn("line_end", line_end)
-        .withColumn("line_start", F.col("line_end") - F.col("kept_chars"))
-        .select("*", _stretches("line_start", "line_end"))
-    )
-
-    stretch_start = F.col("stretch") * _CHARS_PER_STRETCH
-    overlap = F.least("span_end", "line_end", stretch_start + _CHARS_PER_STRETCH) - F.greatest(
-        "span_start", "line_start", stretch_start
+    """The raw lines with matched characters, and how many of their characters are kept or matched."""
+    matched = matched_chars_per_line(
+        "inspected_text", "instance_text", "inspected_kept", scheme.guaranteed_match
     )
     return (
-        spans.join(never_broadcast(lines), ["inspected_path", "stretch"])
-        .where(overlap > 0)
-        .groupBy("inspected_path", "instance_path", (F.col("index") + 1).alias("line_no"), "kept_chars")
-        .agg(F.sum(overlap).cast("int").alias("matched_chars"))
+        _suspects(files, threshold, scheme, kept=kept_chars_per_line("content"))
+        .select(*PAIR_PATHS, "inspected_kept", F.posexplode(matched).alias("index", "matched_chars"))
+        .where("matched_chars > 0")
+        .selectExpr(
+            *PAIR_PATHS, "index + 1 AS line_no", "inspected_kept[index] AS kept_chars", "matched_chars"
+        )
     )

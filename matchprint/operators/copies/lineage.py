@@ -6,9 +6,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchprint.functions.overlaps import shared_tokens
 from matchprint.functions.shares import least_part
 from matchprint.functions.text import normalize_source
-from matchprint.functions.winnowing import STANDARD, Winnowing, hash_counts
+from matchprint.functions.winnowing import STANDARD, Winnowing, fingerprint_count
 from matchprint.operators.copies.containment import (
     NEAR_COPY,
     CopyGroups,
@@ -16,7 +17,6 @@ from matchprint.operators.copies.containment import (
     token_digest,
 )
 from matchprint.operators.copies.corpus import numbered, signatures, source_documents
-from matchprint.operators.copies.overlap import shared_tokens
 from matchprint.operators.graphs import connected_components, follow_parents
 from matchprint.operators.sequences import Sequences
 from matchprint.operators.skew import Crowds, never_broadcast
@@ -47,14 +47,14 @@ def identical_groups(files: DataFrame) -> DataFrame:
 
 def originality(files: DataFrame, scheme: Winnowing = STANDARD) -> DataFrame:
     """The share of each file's fingerprints whose hash is in no strictly earlier file."""
-    hashes = scheme.hashes(normalize_source("content")).alias("hashes")
+    hashes = scheme.hash_counts(normalize_source("content")).alias("hashes")
     hashed = numbered(files.select("path", "modified_at", hashes))
-    counts = hashed.select("id", "modified_at", F.inline(hash_counts("hashes")))
+    counts = hashed.select("id", "modified_at", F.inline("hashes"))
     debuts = counts.groupBy("gram_hash").agg(F.min("modified_at").alias("modified_at"))
     new = counts.join(never_broadcast(debuts), ["gram_hash", "modified_at"])
     new = new.groupBy("id").agg(F.sum("occurrences").alias("new_fingerprints"))
     return (
-        hashed.select("id", "path", F.size("hashes").cast("long").alias("n_fingerprints"))
+        hashed.select("id", "path", fingerprint_count("hashes").alias("n_fingerprints"))
         .join(new, "id", "left")
         .fillna(0, ["new_fingerprints"])
         .withColumn("originality", F.try_divide("new_fingerprints", "n_fingerprints"))
@@ -153,7 +153,7 @@ def patchworks(files: DataFrame, min_share: float = 0.1, scheme: Winnowing = STA
     A pick has to add at least `min_share` of the file, which bounds the passes. In each pass, all
     unfinished files search at once for the best holder of what they have left.
     """
-    hashes = F.array_distinct(scheme.hashes("text")).cast("array<bigint>")
+    hashes = scheme.hash_counts("text")["gram_hash"].cast("array<bigint>")
     signed = numbered(source_documents(files, "modified_at").withColumn("tokens", hashes).drop("text"))
     crowds = Crowds.for_pairing(signed, ["folder"])
     sources = _possible_sources(signed, crowds)

@@ -1,9 +1,8 @@
 """Count the fingerprints that documents share, either directly or through an inverted index.
 
 The inputs are *signatures*: rows of labels and a set of `tokens`. They are read several times and
-should be materialised or stored. The outputs are *pairs*: structs `inspected` and `instance`, each
-with a document's labels and its `size` in tokens, and the count `shared`. A *scope* is a list of
-labels, such as the folder, on which the two documents of a pair must agree.
+should be materialised or stored. The outputs are pairs, as described in `pairs`. A *scope* is a
+list of labels, such as the folder, on which the two documents of a pair must agree.
 """
 
 import operator
@@ -13,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchprint.functions.overlaps import shared_token_matrix, shared_tokens
+from matchprint.operators.copies.pairs import SIDES, differ_in
 from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast
 from matchprint.session import max_pair_block, task_count
 from matchprint.sources.scratch import materialize
@@ -28,48 +29,42 @@ def describe(documents: DataFrame) -> Column:
     return F.struct(*labels, F.size("tokens").cast("long").alias("size"))
 
 
-def _as_side(documents: DataFrame, side: str, *keys: Column | str) -> DataFrame:
-    return documents.select(
-        *keys, describe(documents).alias(side), F.col("tokens").alias(f"{side}_tokens")
-    )
-
-
-def shared_tokens(first: Column | str, second: Column | str) -> Column:
-    """The number of tokens in both sets."""
-    return F.size(F.array_intersect(first, second)).cast("long")
-
-
-def _measure(joined: DataFrame) -> DataFrame:
-    shared = shared_tokens("inspected_tokens", "instance_tokens")
-    return joined.select("inspected", "instance", shared.alias("shared"))
+def _blocks(documents: DataFrame, scopes: Crowds) -> DataFrame:
+    """Signatures gathered into `members`, one row for each bounded block of each scope."""
+    member = F.struct(describe(documents).alias("labels"), "tokens")
+    dealt = scopes.with_block(documents.select(*scopes.keys, member.alias("member")), "member.labels")
+    dealt = dealt.repartition(task_count(documents.sparkSession), *scopes.keys, "block")
+    return dealt.groupBy(*scopes.keys, "block").agg(F.collect_list("member").alias("members"))
 
 
-def mirrored(pairs: DataFrame) -> DataFrame:
-    """Every pair in both directions."""
-    reverse = F.struct(F.col("instance").alias("inspected"), F.col("inspected").alias("instance"))
-    return pairs.select(F.inline(F.array(F.struct("inspected", "instance"), reverse)), "shared")
+def compare_directly(probes: DataFrame, index: DataFrame | None, scopes: Crowds) -> DataFrame:
+    """Measure each probe against every indexed document of its scope, block against block.
 
-
-def compare_directly(
-    probes: DataFrame, index: DataFrame, scopes: Crowds, eligible: Column, key: str = "path"
-) -> DataFrame:
-    """Measure every eligible pair in each scope, cutting the crowded scopes into tiles.
-
-    This suits scopes of bounded size, and reports whose very result is the whole matrix.
+    Without an index, the probes are measured against all probes, themselves included. This suits
+    scopes of bounded size, and reports whose very result is the whole matrix.
     """
-    joined = scopes.join(
-        _as_side(probes, "inspected", *scopes.keys),
-        _as_side(index, "instance", *scopes.keys),
-        f"inspected.{key}",
-        f"instance.{key}",
+    blocks = _blocks(probes, scopes)
+    if index is None and not scopes:
+        tiles = blocks.withColumn("others", F.col("members"))
+    else:
+        others = blocks if index is None else _blocks(index, scopes)
+        others = others.withColumnsRenamed({"block": "other_block", "members": "others"})
+        tiles = scopes.join(blocks, others, "block", "other_block")
+    cells = tiles.select(
+        F.col("members.labels").alias("inspected"),
+        F.col("others.labels").alias("instance"),
+        shared_token_matrix("members.tokens", "others.tokens").alias("matrix"),
+    ).selectExpr("inspected", "instance", "posexplode_outer(matrix) AS (cell, shared)")
+    return cells.selectExpr(
+        "inspected[int(cell div size(instance))] AS inspected",
+        "instance[cell % size(instance)] AS instance",
+        "shared",
     )
-    return _measure(joined.where(eligible))
 
 
 def compare_among(documents: DataFrame, scopes: Crowds, key: str = "path") -> DataFrame:
-    """`compare_directly` for documents with each other; each pair is measured only once."""
-    in_order = F.col(f"inspected.{key}") < F.col(f"instance.{key}")
-    return mirrored(compare_directly(documents, documents, scopes, in_order, key))
+    """Every ordered pair of different documents in each scope, measured directly."""
+    return compare_directly(documents, None, scopes).where(differ_in(key))
 
 
 def measure_candidates(
@@ -80,12 +75,14 @@ def measure_candidates(
     eligible: Column | None = None,
 ) -> DataFrame:
     """Measure the eligible pairs among (`inspected_id`, `instance_id`) candidates."""
-    joined = candidates.join(
-        _as_side(probes, "inspected", F.col("id").alias("inspected_id")), "inspected_id"
-    ).join(_as_side(index, "instance", F.col("id").alias("instance_id")), "instance_id")
-    agreements = (F.col(f"inspected.{label}") == F.col(f"instance.{label}") for label in scope)
+    joined = candidates.repartition(task_count(probes.sparkSession), "inspected_id", "instance_id")
+    for side, documents in zip(SIDES, (probes, index)):
+        described = documents.select("id", describe(documents), "tokens")
+        joined = joined.join(described.toDF(f"{side}_id", side, f"{side}_tokens"), f"{side}_id")
+    agreements = (~differ_in(label) for label in scope)
     wanted = reduce(operator.and_, agreements, F.lit(True) if eligible is None else eligible)
-    return _measure(joined.where(wanted))
+    shared = shared_tokens("inspected_tokens", "instance_tokens")
+    return joined.where(wanted).select(*SIDES, shared.alias("shared"))
 
 
 def _terms(documents: DataFrame, scope: Sequence[str], *keep: str) -> DataFrame:

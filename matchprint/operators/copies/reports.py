@@ -1,12 +1,13 @@
 """Copy reports over source files, given as rows of (path, content, modified_at)."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchprint.functions.overlaps import shared_tokens
 from matchprint.functions.paths import folder_of, solution_name
-from matchprint.functions.shares import least_part, rounded_share
+from matchprint.functions.shares import least_part
 from matchprint.functions.text import mask_identifiers, normalize_source, register_sql_functions
-from matchprint.functions.winnowing import STANDARD, Winnowing, hash_counts, occurrence_tokens
+from matchprint.functions.winnowing import STANDARD, Winnowing, tokens_of_hash
 from matchprint.operators.copies.containment import (
     NEAR_COPY,
     PARTIAL_COPY,
@@ -14,7 +15,6 @@ from matchprint.operators.copies.containment import (
     best_pairs,
     contained_in,
     contained_pairs,
-    containment,
     first_copies,
 )
 from matchprint.operators.copies.corpus import (
@@ -23,7 +23,14 @@ from matchprint.operators.copies.corpus import (
     signatures,
     source_documents,
 )
-from matchprint.operators.copies.overlap import compare_among, shared_tokens
+from matchprint.operators.copies.overlap import compare_among
+from matchprint.operators.copies.pairs import (
+    containment,
+    differ_in,
+    pair_paths,
+    plagiarism_measure,
+    with_pair_columns,
+)
 from matchprint.operators.skew import Crowds, never_broadcast
 from matchprint.sources.file_tree import read_tree
 from matchprint.sources.scratch import materialize
@@ -32,16 +39,6 @@ from matchprint.sources.views import publish
 BOILERPLATE_ABOVE = 10
 
 
-def pair_paths() -> list[Column]:
-    """A pair's `inspected_path` and `instance_path`."""
-    return [F.col(f"{side}.path").alias(f"{side}_path") for side in ("inspected", "instance")]
-
-
-def plagiarism_measure() -> Column:
-    """A pair's containment rounded to two places; null if the inspected file is empty."""
-    return rounded_share(F.col("shared"), F.col("inspected.size")).alias("plagiarism_measure")
-
-
 def open_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Read a tree of files as the view `corpus`, labelled with folder and solution name."""
     corpus = read_tree(spark, root).select(
@@ -113,9 +110,8 @@ def nearest_files(files: DataFrame, count: int = 3, scheme: Winnowing = STANDARD
     if crowds:
         index = index.unionByName(first_copies(crowds.crowded(signed), ["folder"], count + 1))
     probes = signed.withColumn("required", F.lit(1).cast("long"))
-    is_other = F.col("inspected.id") != F.col("instance.id")
     inspected_path, instance_path = pair_paths()
-    return best_holders(probes, index, crowds, count, is_other).select(
+    return best_holders(probes, index, crowds, count, differ_in("id")).select(
         inspected_path,
         "place",
         instance_path,
@@ -135,8 +131,8 @@ def copies_beyond_boilerplate(
 
     Every hash that is left has few holders, so the join on it is linear in the corpus.
     """
-    hashed = numbered(files.select("path", scheme.hashes(normalize_source("content")).alias("hashes")))
-    counts = hashed.select("id", F.inline(hash_counts("hashes")))
+    hashed = numbered(files.select("path", scheme.hash_counts(normalize_source("content")).alias("hashes")))
+    counts = hashed.select("id", F.inline("hashes")).drop("first_position")
     holders = counts.groupBy("gram_hash").agg(F.count("*").alias("holders"))
     rare = holders.where(F.col("holders") <= boilerplate_above)
     kept = materialize(counts.join(never_broadcast(rare), "gram_hash"))
@@ -169,16 +165,21 @@ def copies_beyond_starter(
 ) -> DataFrame:
     """Pairs within a folder, scored without the hashes of that folder's starter files."""
 
-    def hash_rows(rows: DataFrame) -> DataFrame:
-        counts = hash_counts(scheme.hashes("text"))
-        return source_documents(rows).select("path", "folder", F.inline(counts))
-
-    handed_out = never_broadcast(hash_rows(starters).select("folder", "gram_hash").distinct())
-    own = hash_rows(files).join(handed_out, ["folder", "gram_hash"], "left_anti")
-    repeated = F.array_repeat("gram_hash", F.col("occurrences").cast("int"))
-    hashes = F.sort_array(F.flatten(F.collect_list(repeated)))
-    own = own.groupBy("path", "folder").agg(hashes.alias("hashes"))
-    signed = numbered(own.select("path", "folder", occurrence_tokens("hashes").alias("tokens")))
+    def hash_rows(documents: DataFrame) -> DataFrame:
+        return documents.select("path", "folder", F.inline(scheme.hash_counts("text")))
+
+    documents, starters = source_documents(files), source_documents(starters)
+    handed_out = hash_rows(starters).select("folder", "gram_hash")
+    discarded = (
+        hash_rows(documents.join(starters.select("folder").distinct(), "folder"))
+        .join(never_broadcast(handed_out), ["folder", "gram_hash"], "left_semi")
+        .withColumn("tokens", tokens_of_hash(F.col("gram_hash"), F.col("occurrences")))
+        .groupBy("path")
+        .agg(F.flatten(F.collect_list("tokens")).alias("discarded"))
+    )
+    own = F.coalesce(F.array_except("tokens", "discarded"), "tokens").alias("tokens")
+    signed = signatures(documents, scheme).join(discarded, "path", "left")
+    signed = materialize(signed.select("path", "folder", own))
     return contained_pairs(signed, threshold, ["folder"]).select(
         *pair_paths(),
         "shared",
@@ -202,20 +203,6 @@ def renamed_copies(
     )
 
 
-def with_pair_columns(pairs: DataFrame, files: DataFrame, **columns: Column) -> DataFrame:
-    """Join each of `columns` as `inspected_<name>` and `instance_<name>`; unknown paths drop out.
-
-    The columns are computed once per file, and only for files that occur in a pair.
-    """
-    paths = pairs.select(F.explode(F.array("inspected_path", "instance_path")).alias("path"))
-    involved = files.join(paths.distinct(), "path")
-    computed = materialize(involved.select("path", *(c.alias(name) for name, c in columns.items())))
-    for side in ("inspected", "instance"):
-        named = computed.toDF(*(f"{side}_{name}" for name in computed.columns))
-        pairs = pairs.join(named, f"{side}_path")
-    return pairs
-
-
 def pasted_snippets(
     snippets: DataFrame, files: DataFrame, threshold: float = NEAR_COPY, scheme: Winnowing = STANDARD
 ) -> DataFrame:

@@ -6,10 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchprint.functions.arrays import map_runs
 from matchprint.functions.paths import folder_of, solution_name
-from matchprint.functions.winnowing import STANDARD, Winnowing, hash_counts
-from matchprint.operators.copies.corpus import gram_rows, source_documents
+from matchprint.functions.winnowing import STANDARD, Winnowing, fingerprint_count
+from matchprint.operators.copies.corpus import fingerprint_rows, gram_rows, source_documents
 from matchprint.operators.copies.reports import BOILERPLATE_ABOVE
 from matchprint.operators.skew import broadcast_if_small
 from matchprint.sources.scratch import materialize
@@ -40,15 +39,8 @@ def name_collisions(files: DataFrame) -> DataFrame:
 
 def _hash_holdings(files: DataFrame, scheme: Winnowing) -> DataFrame:
     """One row per fingerprint, with `is_first` on one of each file's fingerprints with a hash."""
-    prints = F.sort_array(scheme.fingerprints("text", with_grams=True)).alias("prints")
-    printed = materialize(source_documents(files).select("folder", prints))
-    previous_hash = F.get("prints", F.col("index") - 1)["gram_hash"]
-    return printed.select("*", F.posexplode("prints").alias("index", "print")).select(
-        "folder",
-        "print.gram_hash",
-        "print.k_gram",
-        (~F.col("print.gram_hash").eqNullSafe(previous_hash)).alias("is_first"),
-    )
+    prints = fingerprint_rows(source_documents(files).drop("path"), scheme, with_grams=True)
+    return prints.withColumn("is_first", F.col("repeat_no") == 0)
 
 
 def _narrowed_to(holdings: DataFrame, hashes: DataFrame) -> DataFrame:
@@ -61,10 +53,10 @@ def widespread_hashes(
     files: DataFrame, above: int = BOILERPLATE_ABOVE, scheme: Winnowing = STANDARD
 ) -> DataFrame:
     """The hashes that more than `above` files have as a fingerprint."""
-    holdings = _hash_holdings(files, scheme)
-    counts = holdings.groupBy("gram_hash").agg(F.count_if("is_first").alias("files"))
+    held = source_documents(files).select(F.inline(scheme.hash_counts("text")))
+    counts = held.groupBy("gram_hash").agg(F.count("*").alias("files"))
     return (
-        _narrowed_to(holdings, counts.where(F.col("files") > above))
+        _narrowed_to(_hash_holdings(files, scheme), counts.where(F.col("files") > above))
         .groupBy("gram_hash", "files", "folder", "k_gram")
         .count()
         .groupBy("gram_hash", "files")
@@ -99,7 +91,7 @@ def compare_schemes(files: DataFrame, schemes: Sequence[Winnowing]) -> DataFrame
     """The index size and selectivity that each scheme would give. Texts are normalised once."""
     texts = materialize(source_documents(files).select("text"))
     held = (
-        texts.select(F.lit(number).alias("scheme"), F.inline(hash_counts(scheme.hashes("text"))))
+        texts.select(F.lit(number).alias("scheme"), F.inline(scheme.hash_counts("text")))
         for number, scheme in enumerate(schemes)
     )
     indexes = (
@@ -164,20 +156,9 @@ def common_grams(files: DataFrame, one_in: int = 10_000, k: int = STANDARD.k) ->
 
 def index_rows(files: DataFrame, scheme: Winnowing = STANDARD) -> DataFrame:
     """One row per hash and file that has it, with the counts that a lookup needs to score it."""
-    entries = map_runs(
-        F.sort_array(scheme.fingerprints("text")),
-        lambda first, length: F.struct(
-            first["gram_hash"].alias("gram_hash"),
-            length.cast("long").alias("occurrences"),
-            first["position"].alias("first_position"),
-        ),
-        key=lambda fingerprint: fingerprint["gram_hash"],
-    )
-    per_file = materialize(source_documents(files).select("path", entries.alias("entries")))
-    total = F.aggregate("entries.occurrences", F.lit(0).cast("long"), lambda a, b: a + b)
-    rows = per_file.withColumn("file_fingerprints", total).select(
-        "path", "file_fingerprints", F.inline("entries")
-    )
+    hashed = source_documents(files).select("path", scheme.hash_counts("text").alias("hashes"))
+    hashed = materialize(hashed.withColumn("file_fingerprints", fingerprint_count("hashes")))
+    rows = hashed.select("path", "file_fingerprints", F.inline("hashes"))
     holders = rows.groupBy("gram_hash").agg(F.count("*").alias("hash_files"))
     shared = materialize(holders.where("hash_files > 1"))
     return (

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from matchprint.functions.paths import folder_of
 from matchprint.functions.text import normalize_source
-from matchprint.functions.winnowing import STANDARD, Winnowing, hash_counts, occurrence_tokens
+from matchprint.functions.winnowing import STANDARD, Winnowing, tokens_of_counts
 from matchprint.operators.changes import effective_changes
-from matchprint.operators.copies.containment import NEAR_COPY, contained_in, containment
+from matchprint.operators.copies.containment import NEAR_COPY, contained_in
 from matchprint.operators.copies.corpus import signatures, source_documents
-from matchprint.operators.copies.overlap import compare_directly, mirrored
+from matchprint.operators.copies.overlap import compare_directly
+from matchprint.operators.copies.pairs import PAIR_PATHS, containment, differ_in, mirrored
 from matchprint.operators.copies.reports import copy_report, folder_matrices, report_rows
 from matchprint.operators.copies.statistics import index_rows
 from matchprint.operators.skew import Crowds
@@ -23,8 +24,6 @@ from matchprint.session import task_count
 from matchprint.sources.scratch import materialize
 from matchprint.sources.stored import StoredTable
 
-_PAIR = ["inspected_path", "instance_path"]
-
 
 def build_index(files: DataFrame, table: StoredTable, scheme: Winnowing = STANDARD) -> None:
     """Replace `table` by the index of `files`, sorted by hash so that lookups skip row groups."""
@@ -33,12 +32,12 @@ def build_index(files: DataFrame, table: StoredTable, scheme: Winnowing = STANDA
 
 
 def _signatures_of(versions: DataFrame, *labels: str) -> DataFrame:
-    tokens = occurrence_tokens("hashes").alias("tokens")
+    tokens = tokens_of_counts("hashes").alias("tokens")
     return materialize(versions.select("path", folder_of("path").alias("folder"), *labels, tokens))
 
 
 class StoredCorpus:
-    """The current version of every file, with its content and its fingerprints' `hashes`."""
+    """The current version of every file, with its content and the counts of its `hashes`."""
 
     def __init__(self, spark: SparkSession, path: str, scheme: Winnowing = STANDARD) -> None:
         self.table = StoredTable(spark, path, key=["path"])
@@ -68,7 +67,7 @@ class StoredCorpus:
         incoming = source_documents(changes.where(~F.col("is_deleted")), "change_id")
         probes = signatures(incoming, self.scheme).dropDuplicates(["change_id"])
         pairs = contained_in(probes, _signatures_of(self.read()), threshold)
-        return pairs.where(F.col("inspected.path") != F.col("instance.path")).select(
+        return pairs.where(differ_in("path")).select(
             "inspected.change_id",
             F.col("instance.path").alias("instance_path"),
             "inspected.path",
@@ -77,7 +76,7 @@ class StoredCorpus:
         )
 
     def _fingerprinted(self, versions: DataFrame) -> DataFrame:
-        hashes = self.scheme.hashes(normalize_source("content")).alias("hashes")
+        hashes = self.scheme.hash_counts(normalize_source("content")).alias("hashes")
         return versions.select("path", "modified_at", "change_id", "is_deleted", "content", hashes)
 
 
@@ -92,7 +91,7 @@ class StoredIndex:
         indexed, version = self.table.properties.get("corpus_version", 0), corpus.table.version
         if indexed < version:
             changed = corpus.table.written_since(indexed)
-            entries = changed.where(~F.col("is_deleted")).select("path", F.inline(hash_counts("hashes")))
+            entries = changed.where(~F.col("is_deleted")).select("path", F.inline("hashes"))
             self.table.upsert(
                 entries.select("gram_hash", "path", "occurrences"),
                 clear=changed,
@@ -105,7 +104,7 @@ class StoredReport:
     """The copy report of a stored corpus."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, key=_PAIR)
+        self.table = StoredTable(spark, path, key=PAIR_PATHS)
 
     def initialize(self, corpus: StoredCorpus) -> None:
         """Store the whole report, unless the table exists."""
@@ -124,26 +123,27 @@ class StoredReport:
         signed = _signatures_of(neighbours.join(changed, ["path", "folder"], "left"), "is_changed")
         once = F.expr("instance.is_changed IS NULL OR inspected.path < instance.path")
         crowds = Crowds.for_pairing(signed, ["folder"])
-        new = report_rows(mirrored(compare_directly(signed.where("is_changed"), signed, crowds, once)))
+        rescored = compare_directly(signed.where("is_changed"), signed, crowds)
+        new = report_rows(mirrored(rescored.where(once)))
 
-        old = self.table.read().select(*_PAIR, F.col("plagiarism_measure").alias("old_measure"))
-        for path in _PAIR:
+        old = self.table.read().select(*PAIR_PATHS, F.col("plagiarism_measure").alias("old_measure"))
+        for path in PAIR_PATHS:
             old = old.join(changed.selectExpr(f"path AS {path}", f"true AS {path}_changed"), path, "left")
-        was_stored = F.coalesce(*(f"{path}_changed" for path in _PAIR))
+        was_stored = F.coalesce(*(f"{path}_changed" for path in PAIR_PATHS))
 
         status = (
             F.when(was_stored.isNull(), "added")
             .when(F.col("folder").isNull(), "removed")
             .when(~F.col("old_measure").eqNullSafe(F.col("plagiarism_measure")), "changed")
         )
-        compared = old.where(was_stored).join(new, _PAIR, "full").withColumn("status", status)
+        compared = old.where(was_stored).join(new, PAIR_PATHS, "full").withColumn("status", status)
         moved = materialize(compared.dropna(subset="status"))
         self.table.upsert(
             moved.where("status != 'removed'").select(*new.columns),
             clear=moved.where("status = 'removed'"),
             corpus_version=version,
         )
-        return moved.selectExpr(*_PAIR, "status", "old_measure", "plagiarism_measure AS new_measure")
+        return moved.selectExpr(*PAIR_PATHS, "status", "old_measure", "plagiarism_measure AS new_measure")
 
 
 class ResumableReport:

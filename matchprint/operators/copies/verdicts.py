@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchprint.functions.overlaps import shared_tokens
 from matchprint.functions.shares import percent
 from matchprint.functions.text import mask_identifiers, normalize_source
 from matchprint.functions.winnowing import STANDARD, Winnowing
-from matchprint.operators.copies.overlap import shared_tokens
-from matchprint.operators.copies.reports import with_pair_columns
+from matchprint.operators.copies.pairs import with_pair_columns
 from matchprint.operators.learning import Trained, fit_probability, probability_quality
 from matchprint.sources.scratch import materialize
 

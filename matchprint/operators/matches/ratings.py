@@ -5,6 +5,7 @@ enough, and joined by shuffle beyond that; loop state lives on shared storage.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,82 +13,87 @@ from pyspark.sql import functions as F
 from matchprint.functions.dates import utc_month
 from matchprint.operators.matches.league import League
 from matchprint.operators.matches.meetings import pair_counts, records_from_counts, seats_per_match
-from matchprint.operators.skew import broadcast_if_small
+from matchprint.operators.skew import Crowds, broadcast_if_small
 from matchprint.sources.scratch import materialize, materialize_as_table, materialize_iteration
 
 _STEPS_PER_CHECK = 5
 
 
-def _with_side_sizes(seats: DataFrame) -> DataFrame:
-    sides = seats.groupBy("match_id").agg(
-        F.sum("won").alias("winning_seats"), F.sum("lost").alias("losing_seats")
+class _Hop(NamedTuple):
+    """Weighted (`source`, `target`) edges, and a bound on the number of their sources."""
+
+    edges: DataFrame
+    sources: int
+
+
+def _hop(edges: DataFrame, sources: int) -> _Hop:
+    by_target = edges.toDF("source", "target", "weight").hint("rebalance", "target")
+    return _Hop(materialize(by_target), sources)
+
+
+def _direct_route(league: League) -> tuple[DataFrame, list[_Hop]]:
+    """The players who have met anyone, and one hop from losers to those who beat them."""
+    records = materialize(records_from_counts(pair_counts(league), min_meetings=1))
+    lost = F.col("total_matches") - F.col("winning_matches")
+    players = materialize(records.groupBy("player_id").agg(F.sum(lost).alias("losses")))
+    count = players.count()
+    edges = records.join(broadcast_if_small(players, count), "player_id").where(lost > 0)
+    edges = edges.select("player_id", "opponent_id", lost / F.col("losses"))
+    return players, [_hop(edges.union(players.selectExpr("player_id", "player_id", "0D")), count)]
+
+
+def _route_by_match(league: League) -> tuple[DataFrame, list[_Hop]]:
+    """The same flow in two hops, from losers into a match and on to its winners.
+
+    This stays linear in a match with very many players. What an account on both sides would pass
+    to itself is taken off again by way of a stop of its own.
+    """
+    seats = materialize(seats_per_match(league))
+    sides = seats.groupBy("match_id").agg(F.sum("won").alias("winners"), F.sum("lost").alias("losers"))
+    players = seats.join(sides, "match_id").groupBy("player_id")
+    players = players.agg(
+        F.expr("sum(won * (losers - lost)) AS wins"),
+        F.expr("sum(lost * (winners - won)) AS losses"),
+        F.expr("sum(won * lost) AS self_meetings"),
     )
-    return seats.join(sides, "match_id")
+    per_loss = F.coalesce(F.try_divide(F.lit(1), "losses"), F.lit(0.0))
+    players = materialize(players.where("wins + losses > 0").withColumn("per_loss", per_loss))
+    count = players.count()
+
+    listed = seats.join(broadcast_if_small(players, count), "player_id")
+    match, own = "struct(match_id AS id, false AS is_own)", "struct(player_id AS id, true AS is_own)"
+    outward = listed.where("lost > 0").selectExpr("player_id", match, "lost * per_loss")
+    outward = outward.union(players.selectExpr("player_id", own, "-self_meetings * per_loss"))
+    inward = listed.where("won > 0").selectExpr(match, "player_id", "won")
+    inward = inward.union(players.selectExpr(own, "player_id", "1"))
+    return players, [_hop(outward, count), _hop(inward, count + league.matches.count())]
 
 
 def pagerank(
-    league: League, damping: float = 0.85, tolerance: float = 2e-4, max_steps: int = 200
+    league: League, damping: float = 0.85, tolerance: float = 4e-4, max_steps: int = 200
 ) -> DataFrame:
     """PageRank over "lost to" edges, weighted by meetings and scaled to a mean of 1.
 
-    Scores flow from losers into their match and on to its winners, so pairs are never formed.
-    Whatever an account on both sides would pass to itself is taken off again. The score of an
-    unbeaten player is spread evenly, which only scales the solution and is left to the end.
-    Stops when no score moves by more than `tolerance` of itself in several steps.
+    The score of an unbeaten player is spread evenly, which only scales the solution and is left to
+    the end. Stops when no score has moved by more than `tolerance` of itself in five steps; at the
+    usual damping, less than that much movement is then still to come.
     """
-    won, lost = F.col("won"), F.col("lost")
-    seats = materialize(seats_per_match(league))
-    players = (
-        _with_side_sizes(seats)
-        .groupBy("player_id")
-        .agg(
-            F.sum(won * (F.col("losing_seats") - lost)).alias("wins"),
-            F.sum(lost * (F.col("winning_seats") - won)).alias("losses"),
-            F.sum(won * lost).alias("self_meetings"),
-        )
-    )
-    players = materialize(players.where("wins + losses > 0"))
-    player_count, match_count = players.count(), league.matches.count()
-
-    # A stop on the way is a match, or a player's own stop, which also keeps every player listed.
-    per_loss = F.coalesce(F.try_divide(F.lit(damping), "losses"), F.lit(0.0))
-    at_match = [F.col("match_id").alias("stop"), F.lit(False).alias("is_own")]
-    at_home = [F.col("player_id").alias("stop"), F.lit(True).alias("is_own")]
-    listed = seats.join(broadcast_if_small(players, player_count), "player_id")
-    outward = materialize(
-        listed.where(lost > 0)
-        .select("player_id", *at_match, (lost * per_loss).alias("weight"))
-        .union(players.select("player_id", *at_home, -F.col("self_meetings") * per_loss))
-        .hint("rebalance", "stop")
-    )
-    inward = materialize(
-        listed.where(won > 0)
-        .select("player_id", *at_match, won.alias("weight"))
-        .union(players.select("player_id", *at_home, F.lit(1)))
-        .hint("rebalance", "player_id")
-    )
+    has_crowds = bool(Crowds.for_pairing(league.results, ["match_id"]))
+    players, hops = _route_by_match(league) if has_crowds else _direct_route(league)
+    inflow = F.sum(F.col("weight") * F.col("score"))
+    arrivals = [*[inflow] * (len(hops) - 1), 1 - damping + damping * inflow]
 
-    def step(scores: DataFrame) -> DataFrame:
-        passed = F.sum(F.col("weight") * F.col("score"))
-        stops = outward.join(broadcast_if_small(scores, player_count), "player_id")
-        stops = stops.groupBy("stop", "is_own").agg(passed.alias("score"))
-        stops = broadcast_if_small(stops, player_count + match_count)
-        received = inward.join(stops, ["stop", "is_own"]).groupBy("player_id")
-        return received.agg((passed + (1 - damping)).alias("score"))
-
-    scores = players.select("player_id", F.lit(1.0).alias("score"))
+    scores = players.selectExpr("player_id AS source", "1D AS score")
     for _ in range(0, max_steps, _STEPS_PER_CHECK):
-        earlier = scores.withColumnRenamed("score", "earlier")
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
+        earlier = broadcast_if_small(scores.toDF("source", "earlier"), hops[0].sources)
+        for hop, arrival in list(zip(hops, arrivals)) * _STEPS_PER_CHECK:
+            flows = hop.edges.join(broadcast_if_small(scores, hop.sources), "source")
+            scores = flows.groupBy("target").agg(arrival).toDF("source", "score")
         scores = materialize(scores)
-        change, mean = (
-            scores.join(broadcast_if_small(earlier, player_count), "player_id")
-            .agg(F.max(F.abs(F.col("earlier") / F.col("score") - 1)), F.avg("score"))
-            .first()
-        )
+        compared = scores.join(earlier, "source")
+        change, mean = compared.selectExpr("max(abs(earlier / score - 1))", "avg(score)").first()
         if change is None or change <= tolerance:
-            return scores.withColumn("score", F.col("score") / (mean or 1.0))
+            return scores.select("source", F.col("score") / (mean or 1.0)).toDF("player_id", "score")
     raise ArithmeticError(f"PageRank has not converged in {max_steps} steps")
 
 
@@ -98,24 +104,21 @@ def bradley_terry(league: League, iterations: int = 20) -> DataFrame:
     """
     records = records_from_counts(pair_counts(league), min_meetings=1).drop("win_rate")
     records = materialize(records.hint("rebalance", "player_id"))
-
-    def update(rows: DataFrame, own: Column, other: Column) -> DataFrame:
-        wins = F.sum("winning_matches")
-        exposure = F.sum(F.col("total_matches") / (own + other))
-        return rows.groupBy("player_id").agg(
-            F.sum("total_matches").alias("meetings"),
-            wins.alias("wins"),
-            ((wins + 1) / (2 / (F.max(own) + 1) + exposure)).alias("strength"),
-        )
-
-    state = materialize(update(records, F.lit(1.0), F.lit(1.0)))
+    exposure = "2 / (max(own) + 1) + sum(total_matches / (own + other))"
+    update = [
+        F.expr("sum(total_matches) AS meetings"),
+        F.expr("sum(winning_matches) AS wins"),
+        F.expr(f"(sum(winning_matches) + 1) / ({exposure}) AS strength"),
+    ]
+
+    rated = records.selectExpr("*", "1D AS own", "1D AS other")
+    state = materialize(rated.groupBy("player_id").agg(*update))
     player_count = state.count()
     for iteration in range(iterations - 1):
-        rated = records
-        for end, name in (("opponent_id", "other"), ("player_id", "own")):
-            strengths = state.select(F.col("player_id").alias(end), F.col("strength").alias(name))
-            rated = rated.join(broadcast_if_small(strengths, player_count), end)
-        state = materialize_iteration(update(rated, F.col("own"), F.col("other")), iteration)
+        strengths = broadcast_if_small(state.select("player_id", "strength"), player_count)
+        rated = records.join(strengths.toDF("player_id", "own"), "player_id")
+        rated = rated.join(strengths.toDF("opponent_id", "other"), "opponent_id")
+        state = materialize_iteration(rated.groupBy("player_id").agg(*update), iteration)
     return state
 
 
@@ -128,35 +131,33 @@ def monthly_elo(
     min(`max_step`, `monthly_budget` / n) times their wins above expectation. Months depend on each
     other and run in turn, each reading only its own partition of the seats.
     """
-    won, lost, rating = F.col("won"), F.col("lost"), F.coalesce("rating", F.lit(start))
     timed = league.matches.withColumn("month", utc_month("finished_at")).dropna(subset="month")
-    seats = materialize_as_table(seats_per_match(league.with_matches(timed), "month"), "month")
+    seats = seats_per_match(league.with_matches(timed), "month").hint("rebalance", "month")
+    seats = materialize_as_table(seats, "month")
+    seats_by_month = sorted(seats.groupBy("month").count().collect())
     player_count = league.players.count()
 
-    ratings = seats.select("player_id", "month", won.alias("games"), F.lit(start).alias("rating"))
-    ratings = ratings.where(F.lit(False))
-    history = [ratings]
-    for iteration, (month, seat_count) in enumerate(sorted(seats.groupBy("month").count().collect())):
-        played = seats.where(F.col("month") == month)
-        before = ratings.select("player_id", "rating")
-
-        def side_rating(side: Column) -> Column:
-            return F.try_divide(F.sum(side * rating), F.sum(side))
-
-        upset = 1 / (1 + F.pow(10.0, (side_rating(won) - side_rating(lost)) / 400))
-        upsets = played.join(broadcast_if_small(before, player_count), "player_id", "left")
-        upsets = upsets.groupBy("match_id").agg(upset.alias("upset")).dropna(subset="upset")
-        gains = played.join(broadcast_if_small(upsets, seat_count), "match_id").select(
-            "player_id", (won + lost).alias("games"), ((won - lost) * F.col("upset")).alias("gain")
-        )
+    def side_rating(side: str) -> Column:
+        return F.try_divide(F.sum(F.col(side) * F.coalesce("rating", F.lit(start))), F.sum(side))
+
+    upset = (1 / (1 + F.pow(10.0, (side_rating("won") - side_rating("lost")) / 400))).alias("upset")
+    move = F.least(F.lit(max_step), monthly_budget / F.sum("games")) * F.sum("gain")
+    month_end = [
+        F.max("month").alias("month"),
+        F.sum("games").alias("games"),
+        (F.coalesce(F.max("rating"), F.lit(start)) + F.coalesce(move, F.lit(0.0))).alias("rating"),
+    ]
 
-        move = F.least(F.lit(max_step), monthly_budget / F.sum("games")) * F.sum("gain")
-        moved = F.coalesce(F.max("rating"), F.lit(start)) + F.coalesce(move, F.lit(0.0))
-        ratings = (
-            gains.unionByName(before, allowMissingColumns=True)
-            .groupBy("player_id")
-            .agg(F.lit(month).alias("month"), F.sum("games").alias("games"), moved.alias("rating"))
+    ratings = seats.selectExpr("player_id", "month", "won AS games", "0D AS rating").where("false")
+    history = [ratings]
+    for iteration, (month, seat_count) in enumerate(seats_by_month):
+        played, before = seats.where(F.col("month") == month), ratings.select("player_id", "rating")
+        rated = played.join(broadcast_if_small(before, player_count), "player_id", "left")
+        upsets = broadcast_if_small(rated.groupBy("match_id").agg(upset).dropna(), seat_count)
+        gains = played.join(upsets, "match_id").selectExpr(
+            "player_id", "month", "won + lost AS games", "(won - lost) * upset AS gain"
         )
-        ratings = materialize_iteration(ratings, iteration)
+        totals = gains.unionByName(before, allowMissingColumns=True).groupBy("player_id")
+        ratings = materialize_iteration(totals.agg(*month_end), iteration)
         history.append(ratings.dropna(subset="games"))
     return reduce(DataFrame.unionByName, history)

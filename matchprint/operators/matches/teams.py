@@ -1,14 +1,17 @@
 """Who plays on whose side. A *team* is the set of known players on one side of a decided match."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.operators.graphs import connected_components
 from matchprint.operators.matches.league import League
 from matchprint.operators.skew import Crowds
+from matchprint.session import task_count
 from matchprint.sources.scratch import materialize
 
 MIN_TEAMS = 5
@@ -19,52 +22,75 @@ _TEAM = ["match_id", "is_winner"]
 _LARGEST_LISTED_TEAM = 7
 
 
-def memberships(league: League) -> DataFrame:
-    """One row for each player of each team, which `match_id` and `is_winner` identify."""
-    decided = league.participations().where(F.col("is_winner").isNotNull())
-    return materialize(decided.select(*_TEAM, "player_id").distinct())
+@dataclass(frozen=True)
+class Teams:
+    """A league's teams, each identified by `match_id` and `is_winner`.
 
+    `listed` has the ordinary teams, with their sorted ids as `team`. Damaged data can make teams of
+    thousands, whose subsets cannot be listed; `oversized` has a row for each of their players.
+    """
 
-def _record() -> list[Column]:
-    return [F.count("*").alias("teams"), F.count_if("is_winner").alias("wins")]
+    listed: DataFrame
+    oversized: DataFrame | None
+
+    @classmethod
+    def of(cls, league: League) -> "Teams":
+        """Gather the teams; repeated rows don't matter."""
+        crowds = Crowds.for_pairing(league.results, ["match_id"])
+        seats = league.participations().dropna(subset="is_winner").select(*_TEAM, "player_id")
+        team = F.sort_array(F.collect_set("player_id")).alias("team")
+        gathered = crowds.ordinary(seats).repartition(task_count(seats.sparkSession), "match_id")
+        gathered = materialize(gathered.groupBy(*_TEAM).agg(team))
+        is_listed = F.size("team") <= _LARGEST_LISTED_TEAM
+        if not crowds and gathered.where(~is_listed).isEmpty():
+            return cls(gathered, None)
+        oversized = _members(gathered.where(~is_listed)).union(crowds.crowded(seats).distinct())
+        return cls(gathered.where(is_listed), materialize(oversized))
+
+    def members(self) -> DataFrame:
+        """One row for each player of each team."""
+        members = _members(self.listed)
+        return members if self.oversized is None else members.union(self.oversized)
+
+    def frequent_sets(self, sizes: Sequence[int], min_teams: int) -> DataFrame:
+        """(`player_ids`, `teams`, `wins`) of the sets of the given sizes found in enough teams.
+
+        A frequent set either occurs in an ordinary team, and is then looked up in the oversized
+        ones, or is frequent in those alone.
+        """
+        counts = _list_subsets(self.listed, sizes)
+        if self.oversized is not None:
+            counts = materialize(counts)
+            grown = _grow_sets(self.oversized, sizes, min_teams)
+            counts = (
+                counts.unionByName(_look_up_sets(counts, self.oversized))
+                .unionByName(grown.join(counts, "player_ids", "left_anti"))
+                .groupBy("player_ids")
+                .agg(F.sum("teams").alias("teams"), F.sum("wins").alias("wins"))
+            )
+        return counts.where(F.col("teams") >= min_teams)
 
 
-def frequent_sets(members: DataFrame, sizes: Sequence[int], min_teams: int) -> DataFrame:
-    """(`player_ids`, `teams`, `wins`) of the sets of the given sizes found in enough teams.
+def _members(listed: DataFrame) -> DataFrame:
+    return listed.select(*_TEAM, F.explode("team").alias("player_id"))
 
-    A damaged team of thousands has too many subsets to list. A frequent set either occurs in an
-    ordinary team, and is then looked up in the oversized ones, or is frequent in those alone.
-    """
-    oversized = Crowds.find(members, _TEAM, _LARGEST_LISTED_TEAM)
-    counts = _list_subsets(oversized.ordinary(members), sizes)
-    if oversized:
-        counts = materialize(counts)
-        large = materialize(oversized.crowded(members))
-        only_in_large = _grow_sets(large, sizes, min_teams).join(counts, "player_ids", "left_anti")
-        counts = (
-            counts.unionByName(_look_up_sets(counts, large))
-            .unionByName(only_in_large)
-            .groupBy("player_ids")
-            .agg(F.sum("teams").alias("teams"), F.sum("wins").alias("wins"))
-        )
-    return counts.where(F.col("teams") >= min_teams)
 
+def _record() -> list[Column]:
+    return [F.count("*").alias("teams"), F.count_if("is_winner").alias("wins")]
 
-def _list_subsets(members: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Count every subset of every team. The slots are plain columns, which aggregate fastest."""
-    slots = range(max(sizes))
+
+def _list_subsets(listed: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Count every subset of every team. Members are plain columns, which aggregate fastest."""
+    seats = [f"seat_{slot}" for slot in range(max(sizes))]
     choices = [
-        (team_size, *chosen, *[None] * (len(slots) - size))
+        {"team_size": team_size} | dict(zip(seats, chosen))
         for team_size in range(1, _LARGEST_LISTED_TEAM + 1)
         for size in sizes
         for chosen in combinations(range(team_size), size)
     ]
-    values = ", ".join(str(choice).replace("None", "NULL") for choice in choices)
-    seats = [f"seat_{slot}" for slot in slots]
-    choices = members.sparkSession.sql(f"VALUES {values}").toDF("team_size", *seats)
-
-    teams = members.groupBy(*_TEAM).agg(F.sort_array(F.collect_list("player_id")).alias("team"))
-    subsets = teams.join(F.broadcast(choices), F.size("team") == F.col("team_size"))
+    schema = pa.schema(dict.fromkeys(["team_size", *seats], pa.int32()))
+    choices = listed.sparkSession.createDataFrame(pa.Table.from_pylist(choices, schema))
+    subsets = listed.join(F.broadcast(choices), F.size("team") == F.col("team_size"))
     counts = subsets.groupBy(*(F.get("team", seat).alias(seat) for seat in seats)).agg(*_record())
     return counts.select(F.array_compact(F.array(*seats)).alias("player_ids"), "teams", "wins")
 
@@ -111,7 +137,7 @@ def regular_lineups(
     league: League, sizes: Sequence[int] = (3, 4, 5), min_teams: int = MIN_TEAMS
 ) -> DataFrame:
     """Sets of players that are often in one team, with their record."""
-    return frequent_sets(memberships(league), sizes, min_teams).select(
+    return Teams.of(league).frequent_sets(sizes, min_teams).select(
         "player_ids",
         F.size("player_ids").alias("n_players"),
         "teams",
@@ -122,9 +148,9 @@ def regular_lineups(
 
 def regular_teammates(league: League, min_teams: int = MIN_TEAMS) -> DataFrame:
     """Pairs `player_a` < `player_b` with their joint `teams` and `wins`, and each one's own."""
-    members = memberships(league)
-    own = members.groupBy("player_id").agg(*_record())
-    pairs = frequent_sets(members, [2], min_teams).selectExpr(
+    teams = Teams.of(league)
+    own = teams.members().groupBy("player_id").agg(*_record())
+    pairs = teams.frequent_sets([2], min_teams).selectExpr(
         "player_ids[0] AS player_a", "player_ids[1] AS player_b", "teams", "wins"
     )
     for side in "ab":

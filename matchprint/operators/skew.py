@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.session import max_broadcast_rows, max_group_rows, max_pair_block, task_count
-from matchprint.sources.scratch import materialize
+from matchprint.sources.scratch import materialize_as_table
 
 _BLOCKS = "_blocks"
 _TILE = ["_tile_row", "_tile_column"]
 _TILES_PER_TASK = 16
+_FEW_GROUPS = 10_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -41,15 +42,17 @@ class Crowds:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> "Crowds":
         """The groups of more than `limit` rows. Null is a key like any other."""
-        large = rows.groupBy(*keys).count().where(F.col("count") > limit)
-        groups = materialize(
-            large.select(
-                *(F.col(key).alias(f"_crowd_{key}") for key in keys),
-                F.ceil(F.col("count") / limit).alias(_BLOCKS),
-            )
+        spark = rows.sparkSession
+        large = rows.groupBy(*keys).count().where(f"count > {limit}")
+        groups = large.selectExpr(
+            *(f"{key} AS _crowd_{key}" for key in keys), f"ceil(count / {limit}) AS {_BLOCKS}"
         )
-        found = groups.count()
-        return cls(list(keys), broadcast_if_small(groups, found) if found else None)
+        first = groups.limit(_FEW_GROUPS + 1).toArrow()
+        if len(first) == 0:
+            return cls(list(keys))
+        if len(first) <= _FEW_GROUPS:
+            return cls(list(keys), F.broadcast(spark.createDataFrame(first, groups.schema)))
+        return cls(list(keys), materialize_as_table(groups))
 
     @classmethod
     def for_ordering(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowds":
@@ -80,6 +83,13 @@ class Crowds:
         merged = self.crowded(rows).groupBy(*others).agg(*(F.sum(t).alias(t) for t in totals))
         return self.ordinary(rows).unionByName(merged)
 
+    def with_block(self, rows: DataFrame, row_id: Column | str) -> DataFrame:
+        """Add `block`, which deals each group's rows into blocks of about the limit or less."""
+        if not self:
+            return rows.withColumn("block", F.lit(0))
+        block = F.pmod(F.xxhash64(row_id), F.coalesce(_BLOCKS, F.lit(1)))
+        return self._join(rows, "left").select(*rows.columns, block.alias("block"))
+
     def join(
         self, left: DataFrame, right: DataFrame, left_id: Column | str, right_id: Column | str
     ) -> DataFrame:

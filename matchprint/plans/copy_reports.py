@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchprint.operators.copies import approaches, evidence, reports
 from matchprint.operators.copies.corpus import signatures, source_documents
+from matchprint.operators.copies.pairs import pair_paths, plagiarism_measure
 from matchprint.plans.definitions import (
     FILE_PAIRS,
     FILES,
@@ -70,7 +71,7 @@ FROM file_report QUALIFY place <= 20
 def containment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's whole score matrix straight from the table, unsorted, with shared counts."""
     pairs = reports.folder_matrices(signatures(source_documents(read_texts(spark, data_dir))))
-    return pairs.select(*reports.pair_paths(), "shared", reports.plagiarism_measure())
+    return pairs.select(*pair_paths(), "shared", plagiarism_measure())
 
 
 CONTAINMENT_MATRIX_SQL = f"WITH {FILE_PAIRS} SELECT * EXCLUDE (folder) FROM file_report"

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from matchprint.functions.text import collapse_whitespace
 from matchprint.operators.copies import lineage, reports
-from matchprint.operators.copies.containment import contained_pairs, containment, screened_pairs
+from matchprint.operators.copies.containment import contained_pairs, screened_pairs
 from matchprint.operators.copies.corpus import signatures, source_documents
+from matchprint.operators.copies.pairs import containment, pair_paths, plagiarism_measure
 from matchprint.plans.definitions import (
     FILE_PAIRS,
     FILES,
@@ -26,10 +27,10 @@ def _file_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def containment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered pair of files in which the second holds at least 0.8 of the first."""
     return contained_pairs(_file_signatures(spark, data_dir)).select(
-        *reports.pair_paths(),
+        *pair_paths(),
         "shared",
         F.col("inspected.size").alias("inspected_fingerprints"),
-        reports.plagiarism_measure(),
+        plagiarism_measure(),
     )
 
 
@@ -44,7 +45,7 @@ FROM file_pairs WHERE containment >= 0.8
 def approx_containment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A screen for partial copies, from a containment of 0.5, that accepts a few misses."""
     pairs = screened_pairs(_file_signatures(spark, data_dir))
-    return pairs.select(*reports.pair_paths(), containment().alias("estimate"))
+    return pairs.select(*pair_paths(), containment().alias("estimate"))
 
 
 def prose_containment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def prose_containment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("inspected.doc_id").alias("inspected_id"),
         F.col("instance.doc_id").alias("instance_id"),
         "shared",
-        reports.plagiarism_measure(),
+        plagiarism_measure(),
     )
 
 

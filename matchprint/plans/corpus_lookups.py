@@ -147,7 +147,7 @@ def retained_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     resubmitted = read_table(spark, data_dir, "source_changes").where(~F.col("is_deleted"))
     latest = latest_per_key(resubmitted, ["path"], ["modified_at", "change_id"])
     originals = read_texts(spark, data_dir).join(resubmitted, "path", "left_semi")
-    gram_hash = F.explode(STANDARD.hashes(normalize_source("content"))).alias("gram_hash")
+    gram_hash = F.explode(STANDARD.fingerprints(normalize_source("content"))["gram_hash"]).alias("gram_hash")
     return originals.select("path", gram_hash).intersectAll(latest.select("path", gram_hash))
 
 

@@ -94,7 +94,7 @@ SELECT doc AS path, position, string AS k_gram FROM ({substrings_of("texts", 10)
 def kgrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gram with its hash, and whether fingerprinting keeps it."""
     grams = gram_rows(_documents(spark, data_dir), STANDARD.k)
-    return grams.withColumn("gram_hash", STANDARD.hash("k_gram"))
+    return grams.withColumn("gram_hash", F.hash("k_gram"))
 
 
 KGRAMS_SQL = f"WITH {FILES} SELECT * RENAME (doc AS path) FROM file_grams"

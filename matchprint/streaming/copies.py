@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchprint.functions.winnowing import STANDARD, Winnowing
-from matchprint.operators.copies.containment import NEAR_COPY, contained_in, containment
+from matchprint.functions.winnowing import STANDARD, Winnowing, fingerprint_count
+from matchprint.operators.copies.containment import NEAR_COPY, contained_in
 from matchprint.operators.copies.corpus import signatures, source_documents
-from matchprint.operators.copies.reports import pair_paths
+from matchprint.operators.copies.pairs import containment, differ_in, pair_paths
 from matchprint.operators.copies.upkeep import StoredCorpus
 from matchprint.sources.scratch import materialize
 from matchprint.sources.stored import StoredTable
@@ -35,7 +35,7 @@ class LiveCorpus:
     def read(self) -> DataFrame:
         """The current files, with the number of different changes seen for each."""
         files = self.corpus.read().select(
-            "path", "change_id", "modified_at", F.size("hashes").cast("long").alias("n_fingerprints")
+            "path", "change_id", "modified_at", fingerprint_count("hashes").alias("n_fingerprints")
         )
         if not self.seen.exists():
             return files.withColumn("changes_seen", F.lit(0).cast("long"))
@@ -78,7 +78,7 @@ class LiveAlerts:
             )
         else:
             pairs = contained_in(new, new, self.threshold, ["folder"])
-        return pairs.where(F.col("inspected.path") != F.col("instance.path")).select(
+        return pairs.where(differ_in("path")).select(
             *pair_paths(),
             "shared",
             containment().alias("containment"),
