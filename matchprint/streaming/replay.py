@@ -21,7 +21,8 @@ class Feed:
         if "inbox" not in Folder(spark, path).names():
             delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
-            self._inbox.make()
+            # An empty file gives the job a first batch, and so its tables, even if no row follows.
+            rows.where("false").write.parquet(self._inbox.path)
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._inbox.path)
 

@@ -5,9 +5,16 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
+def on_data(jobs, *data: str):
+    """Run a test with the `outcome` of each job on each of the named data folders."""
+    cases = [pytest.param((job, name), id=f"{job.__name__}-{name}") for name in data for job in jobs]
+    return pytest.mark.parametrize("outcome", cases, indirect=True)
+
+
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for every table of a data folder."""
     connection = duckdb.connect()
@@ -51,10 +58,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             )
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
     """The result is what the statement gives on the tables of `data_dir`."""
     with open_tables(data_dir) as connection:
-        assert_same_table(result.toArrow(), connection.sql(statement).to_arrow_table())
+        assert_same_table(result, connection.sql(statement).to_arrow_table())
 
 
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:
