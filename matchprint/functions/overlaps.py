@@ -1,18 +1,21 @@
 """What two documents, or two bounded blocks of documents, have in common."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 # The module travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TOKENS_PER_PRODUCT = 1 << 14
+_TILES_PER_PORTION = 32
 
 
 def shared_tokens(first: Column | str, second: Column | str) -> Column:
@@ -20,18 +23,25 @@ def shared_tokens(first: Column | str, second: Column | str) -> Column:
     return F.size(F.array_intersect(first, second)).cast("long")
 
 
-def shared_token_matrix(rows: Column | str, columns: Column | str) -> Column:
-    """`shared_tokens` of each set in one array with each set in another, row after row.
+def with_shared_matrix(tiles: DataFrame, rows: str, columns: str) -> DataFrame:
+    """Replace two arrays of sets by `matrix`: `shared_tokens` of each with each, row after row.
 
     It is the product of the two blocks' incidence matrices, so every set is read once, and not
-    once for each of its partners.
+    once for each of its partners. Matrices can be far larger than their inputs, so they are handed
+    back in portions.
     """
-
-    def matrices(left: pa.Array, right: pa.Array) -> pa.Array:
-        products = [_incidence_product(a.values, b.values).ravel() for a, b in zip(left, right)]
-        return pa.array(products, pa.list_(pa.int64()))
-
-    return F.arrow_udf(matrices, "array<bigint>")(rows, columns)
+    kept = tiles.drop(rows, columns).schema
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _TILES_PER_PORTION):
+                portion = batch.slice(start, _TILES_PER_PORTION)
+                blocks = zip(portion[rows], portion[columns])
+                products = [_incidence_product(a.values, b.values).ravel() for a, b in blocks]
+                matrices = pa.array(products, pa.list_(pa.int64()))
+                yield portion.select(kept.names).append_column("matrix", matrices)
+
+    return tiles.mapInArrow(multiply, StructType([*kept, StructField("matrix", ArrayType(LongType()))]))
 
 
 def _incidence_product(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

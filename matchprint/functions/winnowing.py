@@ -165,11 +165,13 @@ def tokens_of_hash(gram_hash: Column, occurrences: Column) -> Column:
     return F.sequence(gram_hash.cast("long"), gram_hash + (occurrences - 1) * step, step)
 
 
-def tokens_of_counts(hash_counts: Column | str) -> Column:
-    """The `tokens` of a text whose `hash_counts` are known."""
-    return F.flatten(
-        F.transform(hash_counts, lambda entry: tokens_of_hash(entry["gram_hash"], entry["occurrences"]))
+def tokens_of_counts(hash_counts: Column) -> Column:
+    """The `tokens`, in another order, of a text whose `hash_counts` are known."""
+    repeated = F.transform(
+        F.filter(hash_counts, lambda entry: entry["occurrences"] > 1),
+        lambda entry: tokens_of_hash(entry["gram_hash"] + _OCCURRENCE_STEP, entry["occurrences"] - 1),
     )
+    return F.concat(hash_counts["gram_hash"].cast("array<bigint>"), F.flatten(repeated))
 
 
 def fingerprint_count(hash_counts: str) -> Column:

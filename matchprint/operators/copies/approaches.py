@@ -12,10 +12,9 @@ from matchprint.functions.text import IDENTIFIER
 from matchprint.functions.winnowing import Winnowing
 from matchprint.operators.copies.containment import CopyGroups
 from matchprint.operators.copies.corpus import signatures, source_documents
-from matchprint.operators.copies.overlap import compare_among, likely_pairs
+from matchprint.operators.copies.overlap import Scopes, likely_pairs
 from matchprint.operators.copies.pairs import differ_in, mirrored
 from matchprint.operators.graphs import connected_components
-from matchprint.operators.skew import Crowds
 from matchprint.sources.scratch import materialize
 
 # The C# keywords that steer control flow or show how data is handled.
@@ -47,10 +46,10 @@ def approach_batches(
     signed = signatures(source_documents(files).withColumn("text", code_shape("text")), scheme)
     copies = CopyGroups.of(signed, ["folder"], path=F.min("path"))
     shapes = copies.groups
-    crowds = Crowds.for_pairing(shapes, ["folder"])
-    pairs = compare_among(crowds.ordinary(shapes), Crowds(crowds.keys))
-    if crowds:
-        large = crowds.crowded(shapes)
+    scopes = Scopes.of(shapes, ["folder"])
+    pairs = scopes.compare_small(shapes).where(differ_in("id"))
+    if scopes.searched:
+        large = scopes.searched.crowded(shapes)
         pairs = pairs.unionByName(mirrored(likely_pairs(large, large, ["folder"], differ_in("id"))))
 
     jaccard = F.expr("shared / (inspected.size + instance.size - shared)").alias("similarity")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from matchprint.functions.shares import least_part, percent, whole_quotient
 from matchprint.operators.copies.corpus import numbered
 from matchprint.operators.copies.overlap import (
+    Scopes,
     compare_among,
-    compare_directly,
     describe,
     find_candidates,
     likely_pairs,
@@ -102,10 +102,11 @@ def contained_pairs(
 
     if not scope:
         return searched(documents)
-    crowds = Crowds.for_pairing(documents, scope)
-    pairs = compare_among(crowds.ordinary(documents), Crowds(crowds.keys), key)
-    pairs = pairs.where(reaches(threshold))
-    return pairs.unionByName(searched(crowds.crowded(documents))) if crowds else pairs
+    scopes = Scopes.of(documents, scope)
+    pairs = scopes.compare_small(documents).where(differ_in(key) & reaches(threshold))
+    if scopes.searched:
+        pairs = pairs.unionByName(searched(scopes.searched.crowded(documents)))
+    return pairs
 
 
 def contained_in(
@@ -120,10 +121,9 @@ def contained_in(
 
     if not scope:
         return searched(probes, index)
-    crowds = Crowds.for_pairing(probes.select(*scope).union(index.select(*scope)), scope)
-    pairs = compare_directly(crowds.ordinary(probes), crowds.ordinary(index), Crowds(crowds.keys))
-    pairs = pairs.where(reaches(threshold))
-    if crowds:
+    scopes = Scopes.of(probes.select(*scope).union(index.select(*scope)), scope)
+    pairs = scopes.compare_small(probes, index).where(reaches(threshold))
+    if crowds := scopes.searched:
         pairs = pairs.unionByName(searched(crowds.crowded(probes), crowds.crowded(index)))
     return pairs
 
@@ -164,7 +164,7 @@ def first_copies(documents: DataFrame, scope: Sequence[str], count: int) -> Data
 
 
 def best_holders(
-    probes: DataFrame, index: DataFrame, crowds: Crowds, count: int, eligible: Column
+    probes: DataFrame, index: DataFrame, scopes: Scopes, count: int, eligible: Column
 ) -> DataFrame:
     """For each probe, the `count` eligible documents that share most, and at least `required`.
 
@@ -176,11 +176,9 @@ def best_holders(
         enough = pairs.where(F.col("shared") >= F.col("inspected.required"))
         return _first(enough, count, ["inspected.id"], F.desc("shared"), "instance.path")
 
-    scope = crowds.keys
-    pairs = compare_directly(crowds.ordinary(probes), crowds.ordinary(index), Crowds(scope))
-    pairs = pairs.where(eligible)
-    if crowds:
-        probes, index = crowds.crowded(probes), crowds.crowded(index)
+    pairs = scopes.compare_small(probes, index).where(eligible)
+    if crowds := scopes.searched:
+        scope, probes, index = crowds.keys, crowds.crowded(probes), crowds.crowded(index)
         bars = best(likely_pairs(probes, index, scope, eligible)).where(F.col("place") == count)
         raised = probes.join(bars.selectExpr("inspected.id", "shared AS bar"), "id", "left")
         raised = raised.withColumn("required", F.greatest("required", "bar")).select(*probes.columns)
@@ -201,10 +199,10 @@ def best_pairs(documents: DataFrame, scope: Sequence[str], count: int) -> DataFr
     def best(pairs: DataFrame) -> DataFrame:
         return _first(pairs, count, group, score.desc(), "inspected.path", "instance.path")
 
-    crowds = Crowds.for_pairing(documents, scope)
+    scopes = Scopes.of(documents, scope)
     documents = documents.withColumn("required", F.lit(0).cast("long"))
-    pairs = compare_among(crowds.ordinary(documents), Crowds(crowds.keys))
-    if crowds:
+    pairs = scopes.compare_small(documents).where(differ_in("id"))
+    if crowds := scopes.searched:
         large = first_copies(crowds.crowded(documents), scope, count + 1)
         likely = likely_pairs(large, large, scope, differ_in("id"))
         bars = best(likely).where(F.col("place") == count).select(*group, score.alias("bar"))

@@ -17,6 +17,7 @@ from matchprint.operators.copies.containment import (
     token_digest,
 )
 from matchprint.operators.copies.corpus import numbered, signatures, source_documents
+from matchprint.operators.copies.overlap import Scopes
 from matchprint.operators.graphs import connected_components, follow_parents
 from matchprint.operators.sequences import Sequences
 from matchprint.operators.skew import Crowds, never_broadcast
@@ -155,8 +156,8 @@ def patchworks(files: DataFrame, min_share: float = 0.1, scheme: Winnowing = STA
     """
     hashes = scheme.hash_counts("text")["gram_hash"].cast("array<bigint>")
     signed = numbered(source_documents(files, "modified_at").withColumn("tokens", hashes).drop("text"))
-    crowds = Crowds.for_pairing(signed, ["folder"])
-    sources = _possible_sources(signed, crowds)
+    scopes = Scopes.of(signed, ["folder"])
+    sources = _possible_sources(signed, scopes.searched)
     offers = sources.selectExpr("id AS source_id", "path AS source_path", "tokens AS offered")
     is_earlier = F.col("instance.modified_at") < F.col("inspected.modified_at")
 
@@ -164,7 +165,7 @@ def patchworks(files: DataFrame, min_share: float = 0.1, scheme: Winnowing = STA
     unfinished = signed.withColumns({"total": size, "required": least_part(size, min_share)})
     picks = []
     for iteration in count():
-        chosen = best_holders(unfinished, sources, crowds, 1, is_earlier).selectExpr(
+        chosen = best_holders(unfinished, sources, scopes, 1, is_earlier).selectExpr(
             "inspected.id", "instance.id AS source_id", "shared AS new_hashes"
         )
         covered = materialize_iteration(

@@ -8,14 +8,15 @@ list of labels, such as the folder, on which the two documents of a pair must ag
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchprint.functions.overlaps import shared_token_matrix, shared_tokens
+from matchprint.functions.overlaps import shared_tokens, with_shared_matrix
 from matchprint.operators.copies.pairs import SIDES, differ_in
 from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast
-from matchprint.session import max_pair_block, task_count
+from matchprint.session import max_direct_scope, max_pair_block, task_count
 from matchprint.sources.scratch import materialize
 
 # A candidate has to hold one in this many of the required tokens among the rare ones.
@@ -50,11 +51,9 @@ def compare_directly(probes: DataFrame, index: DataFrame | None, scopes: Crowds)
         others = blocks if index is None else _blocks(index, scopes)
         others = others.withColumnsRenamed({"block": "other_block", "members": "others"})
         tiles = scopes.join(blocks, others, "block", "other_block")
-    cells = tiles.select(
-        F.col("members.labels").alias("inspected"),
-        F.col("others.labels").alias("instance"),
-        shared_token_matrix("members.tokens", "others.tokens").alias("matrix"),
-    ).selectExpr("inspected", "instance", "posexplode_outer(matrix) AS (cell, shared)")
+    tiles = tiles.select("members.labels", "others.labels", "members.tokens", "others.tokens")
+    tiles = with_shared_matrix(tiles.toDF(*SIDES, "rows", "columns"), "rows", "columns")
+    cells = tiles.selectExpr(*SIDES, "posexplode(matrix) AS (cell, shared)")
     return cells.selectExpr(
         "inspected[int(cell div size(instance))] AS inspected",
         "instance[cell % size(instance)] AS instance",
@@ -67,6 +66,24 @@ def compare_among(documents: DataFrame, scopes: Crowds, key: str = "path") -> Da
     return compare_directly(documents, None, scopes).where(differ_in(key))
 
 
+class Scopes(NamedTuple):
+    """The scopes that take more than one block, and those too large to compare directly at all."""
+
+    tiled: Crowds
+    searched: Crowds
+
+    @classmethod
+    def of(cls, documents: DataFrame, scope: Sequence[str]) -> "Scopes":
+        """Size up the scopes of some documents."""
+        tiled = Crowds.for_pairing(documents, scope)
+        return cls(tiled, tiled.beyond(max_direct_scope(documents.sparkSession)))
+
+    def compare_small(self, probes: DataFrame, index: DataFrame | None = None) -> DataFrame:
+        """`compare_directly` in all scopes but the searched ones."""
+        small = self.searched.ordinary
+        return compare_directly(small(probes), None if index is None else small(index), self.tiled)
+
+
 def measure_candidates(
     candidates: DataFrame,
     probes: DataFrame,
@@ -107,7 +124,10 @@ def find_candidates(
     wanted = _terms(probes, scope, "id", "required")
     if index is None:
         counts = wanted.groupBy("term").agg(holders).where("holders > 1")
-        wanted = held = materialize(wanted.join(never_broadcast(counts), "term"))
+        held = materialize(wanted.join(never_broadcast(counts), "term"))
+        # Most documents have too many tokens of their own to be contained in any other.
+        hopeful = held.groupBy("id", "required").count().where("count >= required")
+        wanted = held.join(hopeful, "id", "left_semi")
     else:
         term_count = probes.agg(F.sum(F.size("tokens"))).first()[0] or 0
         asked_for = broadcast_if_small(wanted.select("term"), term_count)

@@ -23,7 +23,7 @@ from matchprint.operators.copies.corpus import (
     signatures,
     source_documents,
 )
-from matchprint.operators.copies.overlap import compare_among
+from matchprint.operators.copies.overlap import Scopes, compare_among
 from matchprint.operators.copies.pairs import (
     containment,
     differ_in,
@@ -105,13 +105,13 @@ def most_suspicious_in_tree(
 def nearest_files(files: DataFrame, count: int = 3, scheme: Winnowing = STANDARD) -> DataFrame:
     """For every file, the `count` files of its folder that share most with it."""
     signed = signatures(source_documents(files, "modified_at"), scheme)
-    crowds = Crowds.for_pairing(signed, ["folder"])
-    index = crowds.ordinary(signed)
-    if crowds:
+    scopes = Scopes.of(signed, ["folder"])
+    index = scopes.searched.ordinary(signed)
+    if crowds := scopes.searched:
         index = index.unionByName(first_copies(crowds.crowded(signed), ["folder"], count + 1))
     probes = signed.withColumn("required", F.lit(1).cast("long"))
     inspected_path, instance_path = pair_paths()
-    return best_holders(probes, index, crowds, count, differ_in("id")).select(
+    return best_holders(probes, index, scopes, count, differ_in("id")).select(
         inspected_path,
         "place",
         instance_path,

@@ -32,7 +32,7 @@ def build_index(files: DataFrame, table: StoredTable, scheme: Winnowing = STANDA
 
 
 def _signatures_of(versions: DataFrame, *labels: str) -> DataFrame:
-    tokens = tokens_of_counts("hashes").alias("tokens")
+    tokens = tokens_of_counts(F.col("hashes")).alias("tokens")
     return materialize(versions.select("path", folder_of("path").alias("folder"), *labels, tokens))
 
 

@@ -85,7 +85,7 @@ def repeated_entries(matches: DataFrame, results: DataFrame) -> DataFrame:
     suspects = materialize(sheets.join(recurring, "sheet", "left_semi"))
 
     seats = results.select("match_id", "player_id", "is_radiant").dropna()
-    seats = seats.join(suspects, "match_id").distinct()
+    seats = seats.join(suspects, "match_id").repartition("match_id", "player_id").distinct()
     seats = seats.withColumn("digest", F.sha2(F.concat_ws(":", "player_id", "is_radiant"), 256))
     words = [F.conv(F.substring("digest", 1 + 15 * i, 15), 16, 10).cast("long") for i in range(4)]
     lineups = seats.groupBy("match_id", "sheet").agg(F.struct(*map(F.bit_xor, words)).alias("lineup"))

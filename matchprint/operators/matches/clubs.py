@@ -35,11 +35,8 @@ def discover_clubs(
     `affinity` is the weighted share of the player's matches that belong to it. Propagation stops
     when fewer than `settled_below` of the players change their label.
     """
-    seats = materialize(
-        league.participations()
-        .groupBy("match_id", "player_id")
-        .agg((F.min("is_radiant") != F.max("is_radiant")).alias("on_both_sides"))
-    )
+    on_both_sides = "radiant > 0 AND dire > 0 AS on_both_sides"
+    seats = materialize(league.seats().selectExpr("match_id", "player_id", on_both_sides))
     doubled = F.count_if("on_both_sides")
     accounts = materialize(
         seats.groupBy("player_id").agg(

@@ -39,20 +39,40 @@ class League:
     def outcomes(self) -> DataFrame:
         """Results with their match's columns and `is_winner`, which is null if undecided.
 
-        Players are not looked up. Per-player operators do that last, with `of_known_players`,
-        when a heavily used account has shrunk to a few rows.
+        Players are not looked up. Operators do that last, with `of_known_players`, when a
+        heavily used account has shrunk to a few rows.
         """
         is_winner = F.col("is_radiant") == F.col("radiant_won")
         return self.results.join(self.matches, "match_id").withColumn("is_winner", is_winner)
 
-    def of_known_players(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `player_id` exists, with `player_name` added."""
-        names = self.players.select("player_id", F.col("name").alias("player_name"))
-        return rows.join(names, "player_id")
+    def names(self) -> DataFrame:
+        """The `player_id` and `player_name` of every known player."""
+        return self.players.selectExpr("player_id", "name AS player_name")
+
+    def of_known_players(self, rows: DataFrame, *id_columns: str) -> DataFrame:
+        """The rows in which the given columns, by default `player_id`, name players that exist."""
+        known = rows
+        for column in id_columns or ["player_id"]:
+            known = known.join(self.players.selectExpr(f"player_id AS {column}"), column)
+        return known.select(*rows.columns)
+
+    def seats(self) -> DataFrame:
+        """One row per known player and match, with the match's columns.
+
+        The participations are counted by side, as `radiant` and `dire`, and as `won` and `lost`.
+        """
+        counted = self.results.groupBy("match_id", "player_id").agg(
+            F.expr("count_if(is_radiant) AS radiant"), F.expr("count_if(NOT is_radiant) AS dire")
+        )
+        return self.of_known_players(counted.join(self.matches, "match_id")).selectExpr(
+            "*",
+            "CASE radiant_won WHEN true THEN radiant WHEN false THEN dire ELSE 0 END AS won",
+            "CASE radiant_won WHEN true THEN dire WHEN false THEN radiant ELSE 0 END AS lost",
+        )
 
     def participations(self) -> DataFrame:
         """The outcomes of known players, with their names."""
-        return self.with_results(self.of_known_players(self.results)).outcomes()
+        return self.with_results(self.results.join(self.names(), "player_id")).outcomes()
 
     def histories(self, outcomes: DataFrame | None = None) -> Sequences:
         """Each player's outcomes, or the given part of them, in order of play."""

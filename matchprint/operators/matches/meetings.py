@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchprint.operators.graphs import directed_triangles
@@ -17,60 +17,61 @@ _SKETCH_BITS = 13
 
 def meetings(
     league: League,
-    by: str = "player_id",
     within: Sequence[str] = ("match_id",),
     carry: Sequence[str] = (),
     totals: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Meetings as the `within` columns, `winner`, `loser` and their number, `meetings`.
 
-    The two sides are structs of `id` (the `by` column), the `carry` columns, `seats` and the sums
-    in `totals`. Ordinary matches are small and simply joined. In one with very many rows, a
-    player's rows are first merged into one and the join is cut into tiles.
+    The two sides are structs of the account's `id`, the `carry` columns, `seats` and the sums in
+    `totals`. Unknown accounts are still there, and one on both sides meets itself. Ordinary matches
+    are small and simply joined. In one with very many rows, each account's rows are first merged
+    and the join is cut into tiles.
     """
     totals = {"seats": F.lit(1).cast("long")} | (totals or {})
     crowds = Crowds.for_pairing(league.results, within)
-    seats = league.results.select(
-        *within, "player_id", "is_radiant", *(value.alias(name) for name, value in totals.items())
-    )
-    seats = league.with_results(crowds.compress(seats, list(totals))).participations()
-    side = F.struct(F.col(by).alias("id"), "player_id", *carry, *totals)
-    winners = seats.where(F.col("is_winner")).select(*within, side.alias("winner"))
-    losers = seats.where(~F.col("is_winner")).select(*within, side.alias("loser"))
-    return crowds.join(winners, losers, "winner.player_id", "loser.player_id").withColumn(
-        "meetings", F.col("winner.seats") * F.col("loser.seats")
-    )
+    seats = league.results.dropna(subset="player_id").withColumns(totals)
+    seats = seats.selectExpr(*within, "player_id AS id", "is_radiant", *totals)
+    seats = league.with_results(crowds.compress(seats, list(totals))).outcomes()
+    side = F.struct("id", *carry, *totals)
+    winners = seats.where("is_winner").select(*within, side.alias("winner"))
+    losers = seats.where("NOT is_winner").select(*within, side.alias("loser"))
+    met = crowds.join(winners, losers, "winner.id", "loser.id")
+    return met.selectExpr("*", "winner.seats * loser.seats AS meetings")
 
 
 def between_different_players(met: DataFrame) -> DataFrame:
-    """Leave out the meetings of an account that sat on both sides."""
-    return met.where(F.col("winner.id") != F.col("loser.id"))
-
-
-def by_unordered_pair(met: DataFrame) -> DataFrame:
-    """Add the two ids as `low` and `high`, null sorting first, and `low_won`."""
-    winner, loser = F.col("winner.id"), F.col("loser.id")
-    low_won = F.coalesce(winner <= loser, winner.isNull())
-    return met.withColumns(
-        {
-            "low": F.when(low_won, winner).otherwise(loser),
-            "high": F.when(low_won, loser).otherwise(winner),
-            "low_won": low_won,
-        }
-    )
+    """Leave out the meetings of an account with itself."""
+    return met.where("winner.id != loser.id")
+
+
+def _by_pair(met: DataFrame, *keys: str) -> GroupedData:
+    """Group meetings by their two ids, `low` and `high`, whoever won."""
+    ids = "least(winner.id, loser.id) AS low", "greatest(winner.id, loser.id) AS high"
+    return met.selectExpr("*", *ids, "winner.id <= loser.id AS low_won").groupBy("low", "high", *keys)
 
 
 def _wins_of_each() -> list[Column]:
     return [
-        F.sum(F.when(won, F.col("meetings")).otherwise(0)).alias(name)
-        for name, won in (("low_wins", F.col("low_won")), ("high_wins", ~F.col("low_won")))
+        F.expr("sum(if(low_won, meetings, 0)) AS low_wins"),
+        F.expr("sum(if(low_won, 0, meetings)) AS high_wins"),
     ]
 
 
-def pair_counts(league: League) -> DataFrame:
-    """(`low`, `high`, `low_wins`, `high_wins`) for every two different accounts that have met."""
-    met = by_unordered_pair(between_different_players(meetings(league)))
-    return met.groupBy("low", "high").agg(*_wins_of_each())
+def pair_counts(league: League, met: DataFrame | None = None) -> DataFrame:
+    """(`low`, `high`, `low_wins`, `high_wins`) for every two different players who have met.
+
+    `met` may give some of the league's meetings in place of all.
+    """
+    met = between_different_players(meetings(league) if met is None else met)
+    return league.of_known_players(_by_pair(met).agg(*_wins_of_each()), "low", "high")
+
+
+def new_pair_counts(league: League, is_new: Column) -> DataFrame:
+    """The pair counts of the meetings in which at least one of the two results `is_new`."""
+    met = meetings(league, totals={"old_seats": (~is_new).cast("long")})
+    added = met.withColumn("meetings", F.expr("meetings - winner.old_seats * loser.old_seats"))
+    return pair_counts(league, added.where("meetings > 0"))
 
 
 def add_pair_counts(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
@@ -83,29 +84,22 @@ def add_pair_counts(added: DataFrame, removed: DataFrame | None = None) -> DataF
     )
 
 
-def records_from_counts(counts: DataFrame, min_meetings: int = MIN_MEETINGS) -> DataFrame:
-    """Turn pair counts into each side's record against the other. Further columns are kept.
+def _from_both_sides(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr(
+        "stack(2, low, high, low_wins + high_wins, low_wins, high, low, low_wins + high_wins, high_wins)"
+        " AS (player_id, opponent_id, total_matches, winning_matches)",
+        *counts.drop("low", "high", "low_wins", "high_wins").columns,
+    )
 
-    A name can meet itself. Each such meeting counts from both sides, as a win and as a loss.
-    """
-    is_self = F.col("low").eqNullSafe(F.col("high"))
-    total = (F.col("low_wins") + F.col("high_wins")) * F.when(is_self, 2).otherwise(1)
-
-    def record(own: str, other: str) -> Column:
-        wins = F.col(f"{own}_wins")
-        return F.struct(
-            F.col(own).alias("player_id"),
-            F.col(other).alias("opponent_id"),
-            total.alias("total_matches"),
-            wins.alias("winning_matches"),
-            F.try_divide(wins, total).alias("win_rate"),
-        )
 
-    sides = F.array(record("low", "high"), record("high", "low"))
-    further = counts.drop("low", "high", "low_wins", "high_wins").columns
-    return counts.where(total >= max(min_meetings, 1)).select(
-        F.inline(F.slice(sides, 1, F.when(is_self, 1).otherwise(2))), *further
-    )
+def _with_win_rate(records: DataFrame) -> DataFrame:
+    return records.withColumn("win_rate", F.try_divide("winning_matches", "total_matches"))
+
+
+def records_from_counts(counts: DataFrame, min_meetings: int = MIN_MEETINGS) -> DataFrame:
+    """Turn pair counts into each side's record against the other. Further columns are kept."""
+    regulars = counts.where(F.expr("low_wins + high_wins") >= max(min_meetings, 1))
+    return _with_win_rate(_from_both_sides(regulars))
 
 
 def records_by_account(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:
@@ -114,10 +108,21 @@ def records_by_account(league: League, min_meetings: int = MIN_MEETINGS) -> Data
 
 
 def records_by_name(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:
-    """The same records between names: namesakes merge, and null is one name."""
-    met = by_unordered_pair(meetings(league, by="player_name"))
-    records = records_from_counts(met.groupBy("low", "high").agg(*_wins_of_each()), min_meetings)
-    return records.withColumnsRenamed({"player_id": "player_name", "opponent_id": "nemesis_name"})
+    """The same records between names: namesakes merge, and null is one name.
+
+    A name can meet itself. Each such meeting counts from both sides, as a win and as a loss.
+    """
+    counts = _by_pair(meetings(league)).agg(*_wins_of_each())
+    for end in ("low", "high"):
+        named = counts.join(league.names().withColumnRenamed("player_id", end), end)
+        counts = named.drop(end).withColumnRenamed("player_name", end)
+    records = (
+        _from_both_sides(counts)
+        .toDF("player_name", "nemesis_name", "meetings", "wins")
+        .groupBy("player_name", "nemesis_name")
+        .agg(F.sum("meetings").alias("total_matches"), F.sum("wins").alias("winning_matches"))
+    )
+    return _with_win_rate(records.where(F.col("total_matches") >= min_meetings))
 
 
 def records_by_role(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:
@@ -133,8 +138,8 @@ def records_by_role(league: League, min_meetings: int = MIN_MEETINGS) -> DataFra
         F.sum(F.when(F.col("low_won"), winner_lead).otherwise(-winner_lead)),
         F.sum(winner["gold_seats"] * loser["gold_seats"]),
     )
-    counts = by_unordered_pair(met).groupBy("low", "high", "pos")
-    counts = counts.agg(*_wins_of_each(), low_lead.alias("low_lead"))
+    counts = _by_pair(met, "pos").agg(*_wins_of_each(), low_lead.alias("low_lead"))
+    counts = league.of_known_players(counts, "low", "high")
     is_low = F.col("player_id") < F.col("opponent_id")
     return records_from_counts(counts, min_meetings).select(
         "player_id",
@@ -183,12 +188,9 @@ def circular_dominance(records: DataFrame) -> DataFrame:
     return cycles.select(*players, F.array_min("weights").alias("weakest_win_rate"))
 
 
-def seats_per_match(league: League, *carry: str) -> DataFrame:
-    """Each player's `won` and `lost` participations in every decided match they played."""
-    decided = league.participations().where(F.col("is_winner").isNotNull())
-    return decided.groupBy("match_id", "player_id", *carry).agg(
-        F.count_if("is_winner").alias("won"), F.count_if(~F.col("is_winner")).alias("lost")
-    )
+def decided_seats(league: League, *carry: str) -> DataFrame:
+    """Each player's `won` and `lost` participations in every match in which they have any."""
+    return league.seats().where("won + lost > 0").select("match_id", "player_id", *carry, "won", "lost")
 
 
 def estimate_opponents(league: League) -> DataFrame:
@@ -198,7 +200,7 @@ def estimate_opponents(league: League) -> DataFrame:
     is the union of the sketches they faced.
     """
     won, lost = F.col("won"), F.col("lost")
-    seats = seats_per_match(league)
+    seats = decided_seats(league)
     sides = seats.groupBy("match_id").agg(
         F.sum(won).alias("winning_seats"),
         F.sum(lost).alias("losing_seats"),

@@ -30,13 +30,12 @@ def predict_winners(league: League, cutoff: datetime, prior_games: int = 10) ->
     """
     is_earlier = F.col("finished_at") < F.lit(cutoff)
     seats = materialize(
-        league.participations()
-        .dropna(subset=["is_radiant", "finished_at"])
-        .groupBy("match_id", "player_id")
-        .agg(
-            F.sum(F.when(F.col("is_radiant"), 1).otherwise(-1)).alias("net_radiant_seats"),
-            F.count_if(is_earlier & F.col("is_winner")).alias("won_here"),
-            F.count_if(is_earlier & ~F.col("is_winner")).alias("lost_here"),
+        league.seats().select(
+            "match_id",
+            "player_id",
+            (F.col("radiant") - F.col("dire")).alias("net_radiant_seats"),
+            F.when(is_earlier, F.col("won")).otherwise(0).alias("won_here"),
+            F.when(is_earlier, F.col("lost")).otherwise(0).alias("lost_here"),
         )
     )
     records = seats.groupBy("player_id").agg(
@@ -77,7 +76,7 @@ def predict_roles(matches: DataFrame, results: DataFrame, cutoff: datetime) -> T
             is_earlier,
             F.log1p(F.greatest(gold_per_min, F.lit(0))).alias("log_income"),
             *(value.alias(name) for name, value in features.items()),
-        )
+        ).hint("rebalance")
     )
 
     # Placeholder amounts and durations give incomes far from any real one, which would flatten

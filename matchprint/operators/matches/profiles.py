@@ -59,7 +59,7 @@ def monthly_places(league: League, places: int = 40, min_games: int = 5) -> Data
         .withColumn("win_rate", F.col("wins") / F.col("games"))
         .withColumns({"by_rate": -F.col("win_rate"), "by_games": -F.col("games")})
     )
-    standings = materialize(league.of_known_players(standings).drop("player_name"))
+    standings = materialize(league.of_known_players(standings))
     ranked = Sequences.of(standings, ["month"], ["by_rate", "by_games", "player_id"])
     ranked = ranked.row_number("place").rows()
     month_before = ranked.select(

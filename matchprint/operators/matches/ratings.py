@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchprint.functions.dates import utc_month
 from matchprint.operators.matches.league import League
-from matchprint.operators.matches.meetings import pair_counts, records_from_counts, seats_per_match
+from matchprint.operators.matches.meetings import decided_seats, pair_counts, records_from_counts
 from matchprint.operators.skew import Crowds, broadcast_if_small
 from matchprint.sources.scratch import materialize, materialize_as_table, materialize_iteration
 
@@ -48,7 +48,7 @@ def _route_by_match(league: League) -> tuple[DataFrame, list[_Hop]]:
     This stays linear in a match with very many players. What an account on both sides would pass
     to itself is taken off again by way of a stop of its own.
     """
-    seats = materialize(seats_per_match(league))
+    seats = materialize(decided_seats(league))
     sides = seats.groupBy("match_id").agg(F.sum("won").alias("winners"), F.sum("lost").alias("losers"))
     players = seats.join(sides, "match_id").groupBy("player_id")
     players = players.agg(
@@ -132,7 +132,7 @@ def monthly_elo(
     other and run in turn, each reading only its own partition of the seats.
     """
     timed = league.matches.withColumn("month", utc_month("finished_at")).dropna(subset="month")
-    seats = seats_per_match(league.with_matches(timed), "month").hint("rebalance", "month")
+    seats = decided_seats(league.with_matches(timed), "month").hint("rebalance", "month")
     seats = materialize_as_table(seats, "month")
     seats_by_month = sorted(seats.groupBy("month").count().collect())
     player_count = league.players.count()

@@ -36,8 +36,8 @@ def _current() -> Column:
 
 def numbered_participations(league: League) -> DataFrame:
     """Every participation with `streak_group`, the number of its run in the player's history."""
-    numbered = number_runs(league.histories(), "is_winner", "streak_group").rows()
-    return league.of_known_players(numbered).select(
+    numbered = number_runs(league.histories(), "is_winner", "streak_group")
+    return numbered.lookup(league.names()).rows().select(
         "player_id",
         "player_name",
         "match_id",
@@ -52,18 +52,16 @@ def winning_runs(league: League) -> DataFrame:
     histories, starts = _with_win_streak_starts(league)
     # Untimed matches come first, so a run that has one starts with it.
     started_at = F.when(F.count("finished_at") == F.count("*"), F.min("finished_at"))
-    runs = histories.running_sum("streak_no", starts.cast("int")).reduce(
+    numbered = histories.running_sum("streak_no", starts.cast("int")).lookup(league.names())
+    return numbered.reduce(
         lambda rows: rows.where("is_winner")
-        .groupBy("player_id", "streak_no")
+        .groupBy("player_id", "streak_no", "player_name")
         .agg(
             F.count("*").alias("winstreak_len"),
             started_at.alias("started_at"),
             F.max("finished_at").alias("ended_at"),
         )
     )
-    return league.of_known_players(runs).select(
-        "player_id", "streak_no", "player_name", "winstreak_len", "started_at", "ended_at"
-    )
 
 
 def mean_win_streak_by_name(league: League) -> DataFrame:
@@ -75,7 +73,7 @@ def mean_win_streak_by_name(league: League) -> DataFrame:
         .agg(F.count("*").alias("wins"), F.count_if(starts).alias("streaks"))
     )
     mean = (F.sum("wins") / F.sum("streaks")).alias("avg_winstreak_len")
-    return league.of_known_players(totals).groupBy("player_name").agg(mean)
+    return totals.join(league.names(), "player_id").groupBy("player_name").agg(mean)
 
 
 def win_streak_figures(league: League) -> DataFrame:
@@ -87,7 +85,7 @@ def win_streak_figures(league: League) -> DataFrame:
         F.avg(F.when(F.col("is_winner"), F.col("length"))).alias("avg_winstreak_len"),
         F.greatest(_current(), F.lit(0)).alias("current_streak"),
     )
-    return league.of_known_players(figures).drop("player_name")
+    return league.of_known_players(figures)
 
 
 def record_runs(league: League) -> DataFrame:
@@ -105,17 +103,18 @@ def record_runs(league: League) -> DataFrame:
         F.max_by("opening_match", merit).alias("record_match_id"),
         _current().alias("current_streak"),
     )
-    return league.of_known_players(records).drop("player_name")
+    return league.of_known_players(records)
 
 
 def with_prior_streak(league: League) -> DataFrame:
-    """Decided outcomes with `prior_streak`: the wins directly before, or minus the losses."""
+    """Decided participations with `prior_streak`: the wins directly before, or minus the losses."""
     game_no, won = F.col("game_no"), F.col("is_winner")
     rows = (
         league.histories()
         .row_number("game_no")
         .max_before("last_not_won", F.when(won, 0).otherwise(game_no))
         .max_before("last_not_lost", F.when(~won, 0).otherwise(game_no))
+        .lookup(league.names())
         .rows()
     )
     prior_streak = F.coalesce(F.col("last_not_lost") - F.col("last_not_won"), F.lit(0))
@@ -126,15 +125,10 @@ def with_prior_streak(league: League) -> DataFrame:
 
 def momentum(league: League) -> DataFrame:
     """The games, wins and win rate that follow each length of run."""
-    per_player = (
-        with_prior_streak(league)
-        .groupBy("player_id", "prior_streak")
-        .agg(F.count("*").alias("games"), F.count_if("is_winner").alias("wins"))
-    )
     return (
-        league.of_known_players(per_player)
+        with_prior_streak(league)
         .groupBy("prior_streak")
-        .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
+        .agg(F.count("*").alias("games"), F.count_if("is_winner").alias("wins"))
         .withColumn("win_rate", F.col("wins") / F.col("games"))
     )
 
@@ -144,12 +138,10 @@ def breaker_credits(league: League, min_length: int = 3) -> DataFrame:
     broken = with_prior_streak(league).where(
         ~F.col("is_winner") & (F.col("prior_streak") >= min_length)
     )
-    broken = league.of_known_players(broken).selectExpr(
-        "match_id", "player_id AS victim_id", "prior_streak"
-    )
-    winners = league.outcomes().where("is_winner").select("match_id", "player_id").distinct()
+    broken = broken.selectExpr("match_id", "player_id AS victim_id", "prior_streak")
+    winners = league.seats().where("won > 0").select("match_id", "player_id")
     crowds = Crowds.for_pairing(league.results, ["match_id"])
-    credits = (
+    return (
         crowds.join(winners, broken, "player_id", "victim_id")
         .where(F.col("player_id") != F.col("victim_id"))
         .groupBy("player_id")
@@ -159,7 +151,6 @@ def breaker_credits(league: League, min_length: int = 3) -> DataFrame:
             F.count_distinct("victim_id").alias("victims"),
         )
     )
-    return league.of_known_players(credits).drop("player_name")
 
 
 def rivalry_runs(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:
@@ -179,10 +170,11 @@ def rivalry_runs(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:
         F.inline(F.array(seen_by("winner", "loser"), seen_by("loser", "winner"))),
     )
     pair = ["player_id", "opponent_id"]
-    # A pair's history can be long only if the player's own is, which is far cheaper to count.
-    crowds = Crowds.for_ordering(league.results.dropna(subset="player_id"), ["player_id"])
+    # A pair's history can be long only if both players' are, which is far cheaper to rule out.
+    busy = Crowds.for_ordering(league.results.dropna(subset="player_id"), ["player_id"])
+    crowds = Crowds.for_ordering(busy.crowded(met), pair) if busy.count > 1 else Crowds(pair)
     histories = Sequences.of(met, pair, ["finished_at", "match_id", "is_winner"], crowds)
-    return (
+    rivalries = (
         summarize_runs(histories, "is_winner", F.sum("meetings").alias("length"))
         .groupBy(*pair)
         .agg(
@@ -192,6 +184,7 @@ def rivalry_runs(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:
         )
         .where(F.col("total_matches") >= min_meetings)
     )
+    return league.of_known_players(rivalries, *pair)
 
 
 def recent_form(league: League, games: int = 10) -> DataFrame:
@@ -203,10 +196,11 @@ def recent_form(league: League, games: int = 10) -> DataFrame:
         .running_sum("wins", win)
         .lag("earlier_wins", "wins", games)
         .sum_to_date("wins_to_date", win)
+        .lookup(league.names())
         .rows()
     )
     form = (F.col("wins") - F.coalesce("earlier_wins", F.lit(0))) / F.least("game_no", F.lit(games))
-    return league.of_known_players(rows).select(
+    return rows.select(
         "player_id",
         "game_no",
         "match_id",

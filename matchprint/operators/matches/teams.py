@@ -35,9 +35,9 @@ class Teams:
 
     @classmethod
     def of(cls, league: League) -> "Teams":
-        """Gather the teams; repeated rows don't matter."""
+        """Gather the teams; repeated rows don't matter, and unknown accounts are still there."""
         crowds = Crowds.for_pairing(league.results, ["match_id"])
-        seats = league.participations().dropna(subset="is_winner").select(*_TEAM, "player_id")
+        seats = league.outcomes().select(*_TEAM, "player_id").dropna()
         team = F.sort_array(F.collect_set("player_id")).alias("team")
         gathered = crowds.ordinary(seats).repartition(task_count(seats.sparkSession), "match_id")
         gathered = materialize(gathered.groupBy(*_TEAM).agg(team))
@@ -137,7 +137,10 @@ def regular_lineups(
     league: League, sizes: Sequence[int] = (3, 4, 5), min_teams: int = MIN_TEAMS
 ) -> DataFrame:
     """Sets of players that are often in one team, with their record."""
-    return Teams.of(league).frequent_sets(sizes, min_teams).select(
+    lineups = materialize(Teams.of(league).frequent_sets(sizes, min_teams))
+    seats = lineups.select("player_ids", F.explode("player_ids").alias("player_id"))
+    with_strangers = seats.join(league.players, "player_id", "left_anti")
+    return lineups.join(with_strangers, "player_ids", "left_anti").select(
         "player_ids",
         F.size("player_ids").alias("n_players"),
         "teams",
@@ -149,7 +152,7 @@ def regular_lineups(
 def regular_teammates(league: League, min_teams: int = MIN_TEAMS) -> DataFrame:
     """Pairs `player_a` < `player_b` with their joint `teams` and `wins`, and each one's own."""
     teams = Teams.of(league)
-    own = teams.members().groupBy("player_id").agg(*_record())
+    own = league.of_known_players(teams.members().groupBy("player_id").agg(*_record()))
     pairs = teams.frequent_sets([2], min_teams).selectExpr(
         "player_ids[0] AS player_a", "player_ids[1] AS player_b", "teams", "wins"
     )

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matchprint.operators.skew import Crowds
+from matchprint.operators.skew import Crowds, broadcast_if_small
 from matchprint.session import task_count
 from matchprint.sources.scratch import materialize
 
@@ -30,8 +30,10 @@ class Sequences:
 
     keys: list[str]
     order: list[str]
+    crowds: Crowds
     whole: DataFrame
     segmented: DataFrame | None = None
+    is_materialized: bool = True
 
     @classmethod
     def of(
@@ -45,13 +47,13 @@ class Sequences:
         if crowds is None:
             crowds = Crowds.for_ordering(rows, keys)
         if not crowds:
-            return cls(list(keys), list(order), rows)
+            return cls(list(keys), list(order), crowds, rows)
         # The row id lets even a mass of tied rows be cut. It and the sampled range bounds may
         # differ between attempts, so both are fixed on shared storage before they are used.
         long = materialize(crowds.crowded(rows).withColumn(_ROW_ID, F.monotonically_increasing_id()))
         long = long.repartitionByRange(task_count(rows.sparkSession), *keys, *order, _ROW_ID)
         long = materialize(long.withColumn(_SEGMENT, F.spark_partition_id()))
-        return cls(list(keys), list(order), crowds.ordinary(rows), long)
+        return cls(list(keys), list(order), crowds, crowds.ordinary(rows), long)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -64,6 +66,14 @@ class Sequences:
             return result
         return result.unionByName(step(self.segmented.drop(_SEGMENT, _ROW_ID)))
 
+    def lookup(self, entities: DataFrame) -> "Sequences":
+        """Inner-join a table with one row per entity, without gathering any crowded history."""
+        segmented = self.segmented
+        if segmented is not None:
+            few = broadcast_if_small(self.crowds.crowded(entities), self.crowds.count)
+            segmented = segmented.join(few, self.keys)
+        return replace(self, whole=self.whole.join(entities, self.keys), segmented=segmented)
+
     def lag(self, name: str, value: Column | str, steps: int = 1) -> "Sequences":
         """Add `name`: the value `steps` rows earlier, null at the start of a history."""
 
@@ -160,8 +170,10 @@ class Sequences:
     ) -> "Sequences":
         segmented = self.segmented
         if segmented is not None:
-            segmented = materialize(across_segments(segmented))
-        return replace(self, whole=self.whole.withColumn(name, column), segmented=segmented)
+            # A step reads the segments twice, so what earlier steps added is computed first.
+            segmented = across_segments(segmented if self.is_materialized else materialize(segmented))
+        whole = self.whole.withColumn(name, column)
+        return replace(self, whole=whole, segmented=segmented, is_materialized=False)
 
     def _entity_window(self, *order: str) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*order)

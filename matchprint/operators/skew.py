@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.session import max_broadcast_rows, max_group_rows, max_pair_block, task_count
-from matchprint.sources.scratch import materialize_as_table
+from matchprint.sources.scratch import materialize
 
+_SIZE = "_size"
 _BLOCKS = "_blocks"
 _TILE = ["_tile_row", "_tile_column"]
 _TILES_PER_TASK = 16
@@ -38,26 +39,39 @@ class Crowds:
 
     keys: list[str]
     groups: DataFrame | None = None
+    count: int = 0
+    largest: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> "Crowds":
         """The groups of more than `limit` rows. Null is a key like any other."""
-        spark = rows.sparkSession
         large = rows.groupBy(*keys).count().where(f"count > {limit}")
         groups = large.selectExpr(
-            *(f"{key} AS _crowd_{key}" for key in keys), f"ceil(count / {limit}) AS {_BLOCKS}"
+            *(f"{key} AS _crowd_{key}" for key in keys),
+            f"count AS {_SIZE}",
+            f"ceil(count / {limit}) AS {_BLOCKS}",
         )
+        return cls._of(list(keys), groups)
+
+    @classmethod
+    def _of(cls, keys: list[str], groups: DataFrame) -> "Crowds":
         first = groups.limit(_FEW_GROUPS + 1).toArrow()
         if len(first) == 0:
-            return cls(list(keys))
+            return cls(keys)
         if len(first) <= _FEW_GROUPS:
-            return cls(list(keys), F.broadcast(spark.createDataFrame(first, groups.schema)))
-        return cls(list(keys), materialize_as_table(groups))
+            count, largest = len(first), max(first[_SIZE].to_pylist())
+            groups = groups.sparkSession.createDataFrame(first, groups.schema)
+        else:
+            groups = materialize(groups)
+            count, largest = groups.agg(F.count("*"), F.max(_SIZE)).first()
+        return cls(keys, groups, count, largest)
 
     @classmethod
     def for_ordering(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowds":
-        """The groups too large for one task to sort."""
-        return cls.find(rows, keys, max_group_rows(rows.sparkSession))
+        """The groups that are large, and on their own more than an average task has to sort."""
+        spark = rows.sparkSession
+        large = cls.find(rows, keys, max_group_rows(spark))
+        return large.beyond(rows.count() // task_count(spark)) if large else large
 
     @classmethod
     def for_pairing(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowds":
@@ -65,7 +79,13 @@ class Crowds:
         return cls.find(rows.dropna(subset=list(keys)), keys, max_pair_block(rows.sparkSession))
 
     def __bool__(self) -> bool:
-        return self.groups is not None
+        return self.count > 0
+
+    def beyond(self, size: int) -> "Crowds":
+        """Those of the groups that have more than `size` rows."""
+        if self.largest <= size:
+            return Crowds(self.keys)
+        return Crowds._of(self.keys, self.groups.where(F.col(_SIZE) > size))
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows outside the crowded groups."""
@@ -117,4 +137,4 @@ class Crowds:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         same_group = [F.col(key).eqNullSafe(F.col(f"_crowd_{key}")) for key in self.keys]
-        return rows.join(self.groups, same_group, how)
+        return rows.join(broadcast_if_small(self.groups, self.count), same_group, how)

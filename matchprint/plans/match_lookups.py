@@ -177,7 +177,8 @@ SELECT match_id, player_id, player_name, pos, gold, duration_sec FROM participat
 
 def match_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who faced whom in each match, from both sides."""
-    met = between_different_players(meetings(read_league(spark, data_dir)))
+    league = read_league(spark, data_dir)
+    met = between_different_players(meetings(league.with_results(league.of_known_players(league.results))))
     beat = met.selectExpr("match_id", "winner.id AS winner", "loser.id AS loser").distinct()
     return beat.selectExpr(
         "match_id",
@@ -271,7 +272,7 @@ ROLES_PLAYED_SQL = "SELECT DISTINCT player_id, pos FROM player_results"
 def previous_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every participation with the outcome of the player's one before it."""
     league = read_league(spark, data_dir)
-    rows = league.of_known_players(league.histories().lag("previous_outcome", "is_winner").rows())
+    rows = league.histories().lag("previous_outcome", "is_winner").lookup(league.names()).rows()
     return rows.select("player_id", "match_id", "is_winner", "previous_outcome")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.matchprint.maxGroupRows"
 MAX_PAIR_BLOCK = "spark.matchprint.maxPairBlock"
+MAX_DIRECT_SCOPE = "spark.matchprint.maxDirectScope"
 MAX_BROADCAST_ROWS = "spark.matchprint.maxBroadcastRows"
 
 RECOMMENDED_SETTINGS = {
@@ -11,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -24,15 +26,20 @@ def build_session(name: str = "matchprint", settings: dict[str, str] | None = No
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The longest ordered history that one task takes whole; longer ones are cut up."""
+    """The length up to which an ordered history always stays in one task."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
 def max_pair_block(spark: SparkSession) -> int:
-    """The largest group whose members one task pairs up; larger ones are split or searched."""
+    """The largest group whose members one task pairs up; larger ones are cut into tiles."""
     return int(spark.conf.get(MAX_PAIR_BLOCK, "256"))
 
 
+def max_direct_scope(spark: SparkSession) -> int:
+    """The most documents of a folder that are compared directly; beyond it, searching is cheaper."""
+    return int(spark.conf.get(MAX_DIRECT_SCOPE, "1024"))
+
+
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows of a few numbers each that the library asks Spark to broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))

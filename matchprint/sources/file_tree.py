@@ -87,7 +87,9 @@ def list_tree(spark: SparkSession, root: str, spread_levels: int = 2) -> DataFra
     the levels below.
     """
     uri = _arrow_uri(spark, root)
-    entries = spark.createDataFrame([("", True)], _ENTRIES)
+    # Spark knows no size for rows from an RDD. Grown from a literal, the whole corpus would be
+    # taken for a few bytes, and broadcast.
+    entries = spark.createDataFrame(spark.sparkContext.parallelize([("", True)], 1), _ENTRIES)
     for _ in range(spread_levels):
         entries = entries.mapInArrow(_open_folders(uri, recursive=False), _ENTRIES)
         entries = entries.repartition(task_count(spark), "path")

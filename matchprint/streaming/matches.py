@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from matchprint.functions.dates import utc_day
 from matchprint.operators.matches.league import OUTCOME_COLUMNS, League
-from matchprint.operators.matches.meetings import add_pair_counts, pair_counts
+from matchprint.operators.matches.meetings import new_pair_counts
 from matchprint.operators.matches.upkeep import StoredPairCounts, StoredStreaks
 from matchprint.sources.scratch import materialize
 from matchprint.sources.stored import StoredTable
@@ -75,17 +75,14 @@ class LiveHeadToHead:
         return each_batch(results.select(*_SEAT).dropna(), self.work_dir, self.apply)
 
     def apply(self, seats: DataFrame, batch_id: int) -> None:
-        """Add what the batch's matches hold now, less what they held before it."""
+        """Add the meetings of the new rows with each other and with their matches' earlier rows."""
         if lacks_batch(self.counts.table, batch_id):
+            touched = seats.withColumn("is_new", F.lit(True))
             if self.seats.exists():
-                earlier = materialize(self.seats.read().join(seats.select("match_id").distinct(), "match_id"))
-                difference = add_pair_counts(
-                    pair_counts(self.league.with_results(earlier.unionByName(seats))),
-                    removed=pair_counts(self.league.with_results(earlier)),
-                )
-            else:
-                difference = pair_counts(self.league.with_results(seats))
-            self.counts.add(difference, batch_id=batch_id)
+                earlier = self.seats.read().join(seats, "match_id", "left_semi")
+                touched = materialize(touched.unionByName(earlier.withColumn("is_new", F.lit(False))))
+            added = new_pair_counts(self.league.with_results(touched), F.col("is_new"))
+            self.counts.add(added, batch_id=batch_id)
         if lacks_batch(self.seats, batch_id):
             self.seats.append(seats, batch_id=batch_id)
 
@@ -186,7 +183,7 @@ class LiveSessions:
                 F.count_if("is_winner").alias("wins"),
             )
         )
-        spans = self.league.of_known_players(spans).drop("slot", "player_name")
+        spans = self.league.of_known_players(spans).drop("slot")
         if self.sessions.exists():
             spans = materialize(spans)
             spans = self.sessions.read().join(spans, "player_id", "left_semi").unionByName(spans)

@@ -11,13 +11,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from matchprint.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_PAIR_BLOCK, build_session
+from matchprint.session import (
+    MAX_BROADCAST_ROWS,
+    MAX_DIRECT_SCOPE,
+    MAX_GROUP_ROWS,
+    MAX_PAIR_BLOCK,
+    build_session,
+)
 from tests.awkward_tables import write_awkward_tables, write_tables
 
 # Limits so low that small tables take the paths meant for huge ones, in a zone that is not UTC.
 CRAMPED_SETTINGS = {
     MAX_GROUP_ROWS: "25",
-    MAX_PAIR_BLOCK: "15",
+    MAX_PAIR_BLOCK: "12",
+    MAX_DIRECT_SCOPE: "15",
     MAX_BROADCAST_ROWS: "10",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Asia/Kolkata",

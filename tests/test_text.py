@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from matchprint.functions.overlaps import common_passages, shared_token_matrix, shared_tokens
+from matchprint.functions.overlaps import common_passages, with_shared_matrix
 from matchprint.functions.paths import folder_of, solution_name
 from matchprint.functions.shares import least_part, rounded_share
 from matchprint.functions.text import collapse_whitespace, normalize_source, register_sql_functions
@@ -104,7 +104,7 @@ def test_tokens_intersect_like_multisets_of_hashes(spark, scheme):
         tokens_of_counts(scheme.hash_counts("text")),
     ]
     a, b = evaluate(spark, [phrase * 3 + other, phrase * 5], F.struct(*columns))
-    assert a[1] == a[2] and len(set(a[1])) == len(a[0])
+    assert sorted(a[1]) == sorted(a[2]) and len(set(a[1])) == len(a[0])
     assert len(set(a[1]) & set(b[1])) == (Counter(a[0]) & Counter(b[0])).total() > 0
 
 
@@ -126,10 +126,8 @@ def test_block_products_equal_set_intersections(spark):
     right = [rng.sample(range(50_000), size) for size in (45_000, 0, 9)]
     cases = [(left, right), (left, left), ([[]], [[]])]
     blocks = spark.createDataFrame(cases, "a array<array<long>>, b array<array<long>>")
-    found = blocks.select(shared_token_matrix("a", "b"), shared_tokens(F.col("a")[0], F.col("b")[0]))
-    assert [tuple(row) for row in found.collect()] == [
-        ([len(set(x) & set(y)) for x in a for y in b], 0) for a, b in cases
-    ]
+    found = [row.matrix for row in with_shared_matrix(blocks, "a", "b").collect()]
+    assert found == [[len(set(x) & set(y)) for x in a for y in b] for a, b in cases]
 
 
 def test_touching_matches_merge_into_one_passage(spark):
