@@ -86,3 +86,9 @@ def window_picks(hashes: np.ndarray, grams: Grams, w: int) -> np.ndarray:
         ahead[here] += better * (ahead[there] + step - ahead[here])
         width += step
     return np.arange(len(hashes)) + ahead
+
+
+def picked_grams(hashes: np.ndarray, grams: Grams, w: int) -> np.ndarray:
+    """The indexes of the fingerprints: the picks of full windows and of a short text's only one."""
+    picks = window_picks(hashes, grams, w)[(grams.following >= w - 1) | (grams.position == 0)]
+    return picks[np.diff(picks, prepend=-1) > 0]

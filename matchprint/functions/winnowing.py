@@ -7,7 +7,7 @@ fingerprinting a corpus needs no shuffle and works on streams too.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchprint.functions import winnow_batch
+from matchprint.functions.winnow_batch import SEED, Grams, murmur3
 
 # Both modules travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(winnow_batch)
@@ -62,7 +63,7 @@ class Winnowing:
     def window_minima(self, text: Column | str) -> Column:
         """An array of (window_position, min_hash, min_position), short last windows included."""
 
-        def elements(data: np.ndarray, grams: winnow_batch.Grams) -> Elements:
+        def elements(data: np.ndarray, grams: Grams) -> Elements:
             hashes = self._hash(data, grams)
             picks = winnow_batch.window_picks(hashes, grams, self.w)
             return grams.text_no, _structs(
@@ -79,8 +80,8 @@ class Winnowing:
         `repeat_no` counts, from 0, the text's earlier fingerprints with the same hash.
         """
 
-        def elements(data: np.ndarray, grams: winnow_batch.Grams) -> Elements:
-            picked, hashes, repeats = self._pick(data, grams)
+        def elements(data: np.ndarray, grams: Grams) -> Elements:
+            picked, hashes, repeats = self._pick(self._hash(data, grams), grams)
             fields = {"gram_hash": hashes, "position": grams.position[picked], "repeat_no": repeats}
             if with_grams:
                 raw = data.tobytes()
@@ -94,8 +95,8 @@ class Winnowing:
     def hash_counts(self, text: Column | str) -> Column:
         """An array of (gram_hash, occurrences, first_position) for the different hashes."""
 
-        def elements(data: np.ndarray, grams: winnow_batch.Grams) -> Elements:
-            picked, hashes, repeats = self._pick(data, grams)
+        def elements(data: np.ndarray, grams: Grams) -> Elements:
+            picked, hashes, repeats = self._pick(self._hash(data, grams), grams)
             firsts = np.flatnonzero(repeats == 0)
             return grams.text_no[picked[firsts]], _structs(
                 gram_hash=hashes[firsts],
@@ -105,6 +106,26 @@ class Winnowing:
 
         return self._per_text(text, elements, "struct<gram_hash:{},occurrences:bigint,first_position:int>")
 
+    def counts_by_window(self, text: Column | str, windows: Sequence[int]) -> Column:
+        """An array of (gram_hash, w<size>, ...): the occurrences under each window size.
+
+        None may be smaller than `w`. What a wider window picks, a narrower one inside it picks
+        too, so the text is hashed once and there is one element for all sizes.
+        """
+
+        def elements(data: np.ndarray, grams: Grams) -> Elements:
+            all_hashes = self._hash(data, grams)
+            picked, hashes, repeats = self._pick(all_hashes, grams)
+            is_first = repeats == 0
+            counts = {}
+            for w in windows:
+                stays = np.isin(picked, winnow_batch.picked_grams(all_hashes, grams, w))
+                counts[f"w{w}"] = np.bincount(np.cumsum(is_first)[stays] - 1, minlength=is_first.sum())
+            return grams.text_no[picked[is_first]], _structs(gram_hash=hashes[is_first], **counts)
+
+        fields = ",".join(f"w{w}:bigint" for w in windows)
+        return self._per_text(text, elements, f"struct<gram_hash:{{}},{fields}>")
+
     def tokens(self, text: Column | str) -> Column:
         """The fingerprints as a set of numbers, one for each occurrence of each hash.
 
@@ -112,24 +133,21 @@ class Winnowing:
         intersection of their tokens.
         """
 
-        def elements(data: np.ndarray, grams: winnow_batch.Grams) -> Elements:
-            picked, hashes, repeats = self._pick(data, grams)
+        def elements(data: np.ndarray, grams: Grams) -> Elements:
+            picked, hashes, repeats = self._pick(self._hash(data, grams), grams)
             return grams.text_no[picked], pa.array(hashes + repeats * np.int64(_OCCURRENCE_STEP))
 
         return self._per_text(text, elements, "bigint")
 
-    def _hash(self, data: np.ndarray, grams: winnow_batch.Grams) -> np.ndarray:
-        hashes = winnow_batch.murmur3(data, grams, winnow_batch.SEED)
+    def _hash(self, data: np.ndarray, grams: Grams) -> np.ndarray:
+        hashes = murmur3(data, grams, SEED)
         if self.hash_bits == 32:
             return hashes
-        return (hashes.astype(np.int64) << 32) + winnow_batch.murmur3(data, grams, winnow_batch.SEED + 1)
+        return (hashes.astype(np.int64) << 32) + murmur3(data, grams, SEED + 1)
 
-    def _pick(self, data: np.ndarray, grams: winnow_batch.Grams) -> tuple[np.ndarray, ...]:
+    def _pick(self, hashes: np.ndarray, grams: Grams) -> tuple[np.ndarray, ...]:
         """The fingerprints by text, hash and position: their gram, hash and repeat number."""
-        hashes = self._hash(data, grams)
-        windows = (grams.following >= self.w - 1) | (grams.position == 0)
-        picks = winnow_batch.window_picks(hashes, grams, self.w)[windows]
-        picked = picks[np.diff(picks, prepend=-1) > 0]
+        picked = winnow_batch.picked_grams(hashes, grams, self.w)
         picked = picked[np.lexsort((hashes[picked], grams.text_no[picked]))]
         hashes, index = hashes[picked], np.arange(len(picked), dtype=np.int32)
         is_first = (np.diff(hashes, prepend=0) != 0) | (np.diff(grams.text_no[picked], prepend=-1) > 0)

@@ -131,7 +131,7 @@ def contained_in(
 def screened_pairs(
     documents: DataFrame, threshold: float = PARTIAL_COPY, sample_size: int = 48, key: str = "path"
 ) -> DataFrame:
-    """Most pairs that reach `threshold`, for a fraction of the work of `contained_pairs`.
+    """Most pairs that reach `threshold`, found by joining only a sample of the tokens.
 
     Each document searches with a fixed-size sample of its tokens, chosen by hash, so that its
     size and its partner's do not matter. What the sample finds is then measured in full: a pair

@@ -129,8 +129,9 @@ def find_candidates(
         hopeful = held.groupBy("id", "required").count().where("count >= required")
         wanted = held.join(hopeful, "id", "left_semi")
     else:
-        term_count = probes.agg(F.sum(F.size("tokens"))).first()[0] or 0
-        asked_for = broadcast_if_small(wanted.select("term"), term_count)
+        asked_for = materialize(wanted.select("term").distinct())
+        term_count = asked_for.count()
+        asked_for = broadcast_if_small(asked_for, term_count)
         held = materialize(_terms(index, scope, "id").join(asked_for, "term", "left_semi"))
         counts = broadcast_if_small(held.groupBy("term").agg(holders), term_count)
         wanted, held = wanted.join(counts, "term"), held.join(counts, "term")

@@ -7,7 +7,7 @@ from matchprint.functions.overlaps import shared_tokens
 from matchprint.functions.paths import folder_of, solution_name
 from matchprint.functions.shares import least_part
 from matchprint.functions.text import mask_identifiers, normalize_source, register_sql_functions
-from matchprint.functions.winnowing import STANDARD, Winnowing, tokens_of_hash
+from matchprint.functions.winnowing import STANDARD, Winnowing, tokens_of_counts, tokens_of_hash
 from matchprint.operators.copies.containment import (
     NEAR_COPY,
     PARTIAL_COPY,
@@ -31,7 +31,7 @@ from matchprint.operators.copies.pairs import (
     plagiarism_measure,
     with_pair_columns,
 )
-from matchprint.operators.skew import Crowds, never_broadcast
+from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast
 from matchprint.sources.file_tree import read_tree
 from matchprint.sources.scratch import materialize
 from matchprint.sources.views import publish
@@ -164,22 +164,20 @@ def copies_beyond_starter(
     scheme: Winnowing = STANDARD,
 ) -> DataFrame:
     """Pairs within a folder, scored without the hashes of that folder's starter files."""
-
-    def hash_rows(documents: DataFrame) -> DataFrame:
-        return documents.select("path", "folder", F.inline(scheme.hash_counts("text")))
-
-    documents, starters = source_documents(files), source_documents(starters)
-    handed_out = hash_rows(starters).select("folder", "gram_hash")
+    hashes = scheme.hash_counts("text")
+    hashed = numbered(source_documents(files).select("path", "folder", hashes.alias("hashes")))
+    handed_out = source_documents(starters).select("folder", F.inline(hashes))
+    handed_out = materialize(handed_out.select("folder", "gram_hash"))
     discarded = (
-        hash_rows(documents.join(starters.select("folder").distinct(), "folder"))
-        .join(never_broadcast(handed_out), ["folder", "gram_hash"], "left_semi")
+        hashed.select("id", "folder", F.inline("hashes"))
+        .join(broadcast_if_small(handed_out, handed_out.count()), handed_out.columns, "left_semi")
         .withColumn("tokens", tokens_of_hash(F.col("gram_hash"), F.col("occurrences")))
-        .groupBy("path")
+        .groupBy("id")
         .agg(F.flatten(F.collect_list("tokens")).alias("discarded"))
     )
-    own = F.coalesce(F.array_except("tokens", "discarded"), "tokens").alias("tokens")
-    signed = signatures(documents, scheme).join(discarded, "path", "left")
-    signed = materialize(signed.select("path", "folder", own))
+    own = F.array_except(tokens_of_counts(F.col("hashes")), F.coalesce("discarded", F.array()))
+    signed = hashed.join(discarded, "id", "left").select("path", "folder", own.alias("tokens"))
+    signed = materialize(signed)
     return contained_pairs(signed, threshold, ["folder"]).select(
         *pair_paths(),
         "shared",

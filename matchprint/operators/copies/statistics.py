@@ -13,8 +13,8 @@ from matchprint.operators.copies.reports import BOILERPLATE_ABOVE
 from matchprint.operators.skew import broadcast_if_small
 from matchprint.sources.scratch import materialize
 
-# HyperLogLog sketches with 2^14 registers have a standard error of 0.8%.
-_SKETCH_BITS = 14
+# This selects HyperLogLog sketches with 2^12 registers.
+_STANDARD_ERROR = 0.018
 
 # How often a gram that is just common enough is expected in the sample. It is a candidate from a
 # third of that, so the chance of missing it is below one in 10^14.
@@ -87,52 +87,49 @@ def colliding_hashes(files: DataFrame, scheme: Winnowing = STANDARD) -> DataFram
     )
 
 
-def compare_schemes(files: DataFrame, schemes: Sequence[Winnowing]) -> DataFrame:
-    """The index size and selectivity that each scheme would give. Texts are normalised once."""
-    texts = materialize(source_documents(files).select("text"))
-    held = (
-        texts.select(F.lit(number).alias("scheme"), F.inline(scheme.hash_counts("text")))
-        for number, scheme in enumerate(schemes)
-    )
-    indexes = (
-        reduce(DataFrame.unionByName, held)
-        .groupBy("scheme", "gram_hash")
-        .agg(F.count("*").alias("files"), F.sum("occurrences").alias("occurrences"))
-        .groupBy("scheme")
-        .agg(
-            F.sum("occurrences").alias("n_fingerprints"),
-            F.count("*").alias("distinct_hashes"),
-            F.count_if(F.col("files") > 1).alias("shared_hashes"),
-        )
+def _index_sizes(texts: DataFrame, k: int, windows: Sequence[int]) -> DataFrame:
+    """The figures of one gram length under every window size, from one pass."""
+    held = texts.select(F.inline(Winnowing(k, min(windows)).counts_by_window("text", windows)))
+    hashes = held.groupBy("gram_hash").agg(
+        *(F.sum(f"w{w}").alias(f"prints_{w}") for w in windows),
+        *(F.count_if(F.col(f"w{w}") > 0).alias(f"files_{w}") for w in windows),
     )
-    settings = [
+    figures = [
         F.struct(
-            F.lit(number).alias("scheme"),
-            F.lit(scheme.k).alias("k"),
-            F.lit(scheme.w).alias("w"),
-            F.sum(scheme.gram_count("text")).alias("n_grams"),
+            F.lit(w).alias("w"),
+            F.zeroifnull(F.sum(f"prints_{w}")).alias("n_fingerprints"),
+            F.count_if(F.col(f"files_{w}") > 0).alias("distinct_hashes"),
+            F.count_if(F.col(f"files_{w}") > 1).alias("shared_hashes"),
         )
-        for number, scheme in enumerate(schemes)
+        for w in windows
     ]
-    grams = texts.agg(F.array(*settings).alias("settings")).select(F.inline("settings"))
-    return (
-        grams.join(indexes, "scheme", "left")
-        .fillna(0)
-        .withColumn("density", F.try_divide("n_fingerprints", "n_grams"))
-        .select("k", "w", "n_grams", "n_fingerprints", "density", "distinct_hashes", "shared_hashes")
+    return hashes.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
+def compare_schemes(files: DataFrame, lengths: Sequence[int], windows: Sequence[int]) -> DataFrame:
+    """The index size and selectivity that each gram length would give with each window size."""
+    texts = materialize(source_documents(files).select("text"))
+    gram_counts = texts.agg(*(F.sum(Winnowing(k).gram_count("text")) for k in lengths)).first()
+    parts = (
+        _index_sizes(texts, k, windows).selectExpr(
+            f"{k} AS k",
+            "w",
+            f"{n_grams or 0}L AS n_grams",
+            "n_fingerprints",
+            f"try_divide(n_fingerprints, {n_grams or 0}) AS density",
+            "distinct_hashes",
+            "shared_hashes",
+        )
+        for k, n_grams in zip(lengths, gram_counts)
     )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def estimate_gram_variety(files: DataFrame, k: int = STANDARD.k) -> DataFrame:
     """Exact and estimated different grams per folder, and for the corpus under a null folder."""
     grams = gram_rows(source_documents(files).drop("path"), k).where("is_kept")
-    folders = grams.groupBy("folder").agg(
-        F.count("*").alias("n_grams"), F.hll_sketch_agg("k_gram", _SKETCH_BITS).alias("sketch")
-    )
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return folders.rollup("folder").agg(
-        F.sum("n_grams").alias("n_grams"), F.least(estimate, F.sum("n_grams")).alias("distinct_grams")
-    )
+    estimate = F.least(F.approx_count_distinct("k_gram", _STANDARD_ERROR), F.count("*"))
+    return grams.rollup("folder").agg(F.count("*").alias("n_grams"), estimate.alias("distinct_grams"))
 
 
 def common_grams(files: DataFrame, one_in: int = 10_000, k: int = STANDARD.k) -> DataFrame:

@@ -45,10 +45,18 @@ def between_different_players(met: DataFrame) -> DataFrame:
     return met.where("winner.id != loser.id")
 
 
+def as_pairs(met: DataFrame) -> DataFrame:
+    """Add a meeting's two ids in order, as `low` and `high`, and whether `low_won`."""
+    return met.selectExpr(
+        "*",
+        "least(winner.id, loser.id) AS low",
+        "greatest(winner.id, loser.id) AS high",
+        "winner.id <= loser.id AS low_won",
+    )
+
+
 def _by_pair(met: DataFrame, *keys: str) -> GroupedData:
-    """Group meetings by their two ids, `low` and `high`, whoever won."""
-    ids = "least(winner.id, loser.id) AS low", "greatest(winner.id, loser.id) AS high"
-    return met.selectExpr("*", *ids, "winner.id <= loser.id AS low_won").groupBy("low", "high", *keys)
+    return as_pairs(met).groupBy("low", "high", *keys)
 
 
 def _wins_of_each() -> list[Column]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchprint.operators.matches.league import League
 from matchprint.operators.matches.meetings import (
     MIN_MEETINGS,
+    as_pairs,
     between_different_players,
     meetings,
 )
@@ -24,16 +25,6 @@ def _with_win_streak_starts(league: League) -> tuple[Sequences, Column]:
     return league.histories().lag("previous", "is_winner"), starts
 
 
-def _longest(outcome: bool) -> Column:
-    return F.max(F.when(F.col("is_winner") == outcome, F.col("length")).otherwise(0))
-
-
-def _current() -> Column:
-    """The last run's length: positive if won, negative if lost, 0 if undecided."""
-    sign = F.coalesce(F.col("is_winner").cast("int") * 2 - 1, F.lit(0))
-    return F.max_by(sign * F.col("length"), "run_no")
-
-
 def numbered_participations(league: League) -> DataFrame:
     """Every participation with `streak_group`, the number of its run in the player's history."""
     numbered = number_runs(league.histories(), "is_winner", "streak_group")
@@ -78,12 +69,15 @@ def mean_win_streak_by_name(league: League) -> DataFrame:
 
 def win_streak_figures(league: League) -> DataFrame:
     """For every player who played: the number of winning runs, the longest, mean and current."""
-    runs = summarize_runs(league.histories(), "is_winner", F.count("*").alias("length"))
+    # The wins between two games that were not won make one run, which may be empty.
+    histories = league.histories().running_sum("setbacks", F.expr("if(is_winner, 0, 1)"))
+    length = F.count_if("is_winner").alias("length")
+    runs = histories.reduce(lambda rows: rows.groupBy("player_id", "setbacks").agg(length))
     figures = runs.groupBy("player_id").agg(
-        F.count_if("is_winner").alias("streaks"),
-        _longest(True).alias("longest_streak"),
-        F.avg(F.when(F.col("is_winner"), F.col("length"))).alias("avg_winstreak_len"),
-        F.greatest(_current(), F.lit(0)).alias("current_streak"),
+        F.expr("count_if(length > 0) AS streaks"),
+        F.expr("max(length) AS longest_streak"),
+        F.expr("avg(nullif(length, 0)) AS avg_winstreak_len"),
+        F.expr("max_by(length, setbacks) AS current_streak"),
     )
     return league.of_known_players(figures)
 
@@ -97,11 +91,12 @@ def record_runs(league: League) -> DataFrame:
         F.max(F.when(~F.col("previous").eqNullSafe(True), F.col("match_id"))).alias("opening_match"),
     )
     merit = F.when(F.col("is_winner"), F.struct("length", -F.col("run_no")))
+    signed_length = F.expr("CASE is_winner WHEN true THEN length WHEN false THEN -length ELSE 0 END")
     records = runs.groupBy("player_id").agg(
-        _longest(True).alias("longest_win_streak"),
-        _longest(False).alias("longest_loss_streak"),
+        F.greatest(F.max(signed_length), F.lit(0)).alias("longest_win_streak"),
+        F.greatest(F.max(-signed_length), F.lit(0)).alias("longest_loss_streak"),
         F.max_by("opening_match", merit).alias("record_match_id"),
-        _current().alias("current_streak"),
+        F.max_by(signed_length, "run_no").alias("current_streak"),
     )
     return league.of_known_players(records)
 
@@ -153,38 +148,62 @@ def breaker_credits(league: League, min_length: int = 3) -> DataFrame:
     )
 
 
+def _winning_runs_within_pairs(league: League) -> DataFrame:
+    """(`low`, `high`, `low_won`, `setbacks`, `length`) for each run of wins by one of two players.
+
+    In a match that both won, each has their losses before their wins. So a run is identified by
+    its owner's `setbacks`: the other's wins up to the end of the match.
+    """
+    pair, order = ["low", "high"], ["finished_at", "match_id"]
+    met = as_pairs(between_different_players(meetings(league, carry=["finished_at"])))
+    met = met.select(*pair, "winner.finished_at", "match_id", "low_won", "meetings")
+    # A pair's history can be long only if both players' are, which is far cheaper to rule out.
+    busy = Crowds.for_ordering(league.results.selectExpr("player_id AS low").dropna(), ["low"])
+    crowds = Crowds.for_ordering(busy.crowded(met), pair) if busy.count > 1 else Crowds(pair)
+    setbacks = F.expr("if(low_won, high_wins, low_wins) AS setbacks")
+    length = F.sum("meetings").alias("length")
+    return (
+        Sequences.of(met, pair, order, crowds)
+        .sum_to_date("low_wins", F.expr("if(low_won, meetings, 0)"), len(order))
+        .sum_to_date("high_wins", F.expr("if(low_won, 0, meetings)"), len(order))
+        .reduce(lambda rows: rows.groupBy(*pair, "low_won", setbacks).agg(length))
+    )
+
+
 def rivalry_runs(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:
     """The longest and the current run within each ordered pair of regular opponents."""
 
+    def summary(is_own: Column) -> Column:
+        length, setbacks = (F.when(is_own, F.col(name)) for name in ("length", "setbacks"))
+        figures = {
+            "wins": F.sum(length),
+            "longest": F.max(length),
+            "latest": F.max_by(length, setbacks),
+            "setbacks": F.max(setbacks),
+        }
+        return F.struct(*(F.zeroifnull(value).alias(name) for name, value in figures.items()))
+
     def seen_by(own: str, other: str) -> Column:
+        runs = F.col(f"{own}_runs")
+        losses_since = F.col(f"{other}_runs.wins") - runs["setbacks"]
         return F.struct(
-            F.col(f"{own}.id").alias("player_id"),
-            F.col(f"{other}.id").alias("opponent_id"),
-            F.lit(own == "winner").alias("is_winner"),
+            F.col(own).alias("player_id"),
+            F.col(other).alias("opponent_id"),
+            "total_matches",
+            runs["longest"].alias("longest_win_streak"),
+            F.when(losses_since > 0, -losses_since).otherwise(runs["latest"]).alias("current_streak"),
         )
 
-    met = between_different_players(meetings(league, carry=["finished_at"])).select(
-        "winner.finished_at",
-        "match_id",
-        "meetings",
-        F.inline(F.array(seen_by("winner", "loser"), seen_by("loser", "winner"))),
-    )
-    pair = ["player_id", "opponent_id"]
-    # A pair's history can be long only if both players' are, which is far cheaper to rule out.
-    busy = Crowds.for_ordering(league.results.dropna(subset="player_id"), ["player_id"])
-    crowds = Crowds.for_ordering(busy.crowded(met), pair) if busy.count > 1 else Crowds(pair)
-    histories = Sequences.of(met, pair, ["finished_at", "match_id", "is_winner"], crowds)
+    low_won = F.col("low_won")
     rivalries = (
-        summarize_runs(histories, "is_winner", F.sum("meetings").alias("length"))
-        .groupBy(*pair)
-        .agg(
-            F.sum("length").alias("total_matches"),
-            _longest(True).alias("longest_win_streak"),
-            _current().alias("current_streak"),
-        )
+        _winning_runs_within_pairs(league)
+        .groupBy("low", "high")
+        .agg(summary(low_won).alias("low_runs"), summary(~low_won).alias("high_runs"))
+        .withColumn("total_matches", F.expr("low_runs.wins + high_runs.wins"))
         .where(F.col("total_matches") >= min_meetings)
     )
-    return league.of_known_players(rivalries, *pair)
+    both_sides = F.array(seen_by("low", "high"), seen_by("high", "low"))
+    return league.of_known_players(rivalries, "low", "high").select(F.inline(both_sides))
 
 
 def recent_form(league: League, games: int = 10) -> DataFrame:

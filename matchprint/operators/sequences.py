@@ -115,13 +115,13 @@ class Sequences:
         """Add `name`: the least value on any earlier row."""
         return self._running(name, value, F.min, -1, F.least)
 
-    def sum_to_date(self, name: str, value: Column | str) -> "Sequences":
-        """Like `running_sum`, but rows tied on the first order column count each other in."""
-        moment = self.order[0]
+    def sum_to_date(self, name: str, value: Column | str, depth: int = 1) -> "Sequences":
+        """Like `running_sum`, but rows tied on the first `depth` order columns share one sum."""
+        moment = self.order[:depth]
         value = F.coalesce(value, F.lit(0))
 
         def across_segments(rows: DataFrame) -> DataFrame:
-            inside = Window.partitionBy(*self.keys, _SEGMENT).orderBy(moment)
+            inside = Window.partitionBy(*self.keys, _SEGMENT).orderBy(*moment)
             rows = self._with_carry(rows, value, F.sum).withColumns(
                 {
                     name: F.sum(value).over(inside) + F.coalesce(_CARRY, F.lit(0)),
@@ -131,13 +131,13 @@ class Sequences:
             # A moment that spans segments opens the last of them, which knows its full sum.
             spanning = (
                 rows.where(F.col("_is_head") & F.col(_CARRY).isNotNull())
-                .groupBy(*self.keys, moment)
+                .groupBy(*self.keys, *moment)
                 .agg(F.max_by(name, _SEGMENT).alias(_CARRY))
             )
             rows = _attach_carries(rows.drop(_CARRY, "_is_head"), spanning)
             return rows.withColumn(name, F.coalesce(_CARRY, name)).drop(_CARRY)
 
-        return self._with(name, F.sum(value).over(self._entity_window(moment)), across_segments)
+        return self._with(name, F.sum(value).over(self._entity_window(*moment)), across_segments)
 
     def _running(
         self,

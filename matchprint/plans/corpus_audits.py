@@ -4,7 +4,6 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchprint.functions.winnowing import Winnowing
 from matchprint.operators.copies import statistics
 from matchprint.plans.definitions import FILES, NORMALIZED, folder, solution, winnowed
 from matchprint.sources.tables import read_table, read_texts
@@ -52,8 +51,7 @@ FROM file_prints GROUP BY gram_hash HAVING files > 10
 
 def winnowing_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index size and selectivity for gram lengths and window sizes of 5, 10 and 20."""
-    schemes = [Winnowing(k, w) for k, w in product(SWEPT_SIZES, repeat=2)]
-    return statistics.compare_schemes(read_texts(spark, data_dir), schemes)
+    return statistics.compare_schemes(read_texts(spark, data_dir), SWEPT_SIZES, SWEPT_SIZES)
 
 
 WINNOWING_PARAMETER_SWEEP_SQL = "UNION ALL".join(

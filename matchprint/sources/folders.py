@@ -31,6 +31,10 @@ class Folder:
         """The folder's absolute path with its scheme."""
         return self._files.makeQualified(self._at()).toString()
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._at(name))
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         if not self._files.exists(self._at()):

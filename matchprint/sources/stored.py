@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from matchprint.sources.folders import Folder
 
 _VERSION = "_version"
-_IS_TOMBSTONE = "_is_tombstone"
+_ACTION = "_action"
 
 
 class StoredTable:
@@ -27,17 +27,27 @@ class StoredTable:
     them to note how far they have come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_parts: int = 100
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.max_parts = max_parts
         self._manifests = Folder(spark, f"{self.path}/manifests")
+        self._version_seen = 0
 
     @property
     def version(self) -> int:
         """The number of finished writes; 0 if the table does not exist yet."""
-        names = (name.removesuffix(".json") for name in self._manifests.names())
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        step = 1
+        while step:
+            if self._manifests.has(_manifest_name(self._version_seen + step)):
+                self._version_seen += step
+                step *= 2
+            else:
+                step //= 2
+        return self._version_seen
 
     @property
     def properties(self) -> dict:
@@ -50,37 +60,32 @@ class StoredTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not change the result."""
-        return self._live_rows(self._manifest(self.version if version is None else version), 0)
+        return self._live_rows(self.version if version is None else version).drop(_VERSION)
 
     def written_since(self, version: int) -> DataFrame:
         """The current rows that were written after `version`."""
-        return self._live_rows(self._manifest(self.version), version)
+        return self._live_rows(self.version, written_after=version).drop(_VERSION)
 
     def replace(self, rows: DataFrame, **properties) -> None:
         """Make `rows` the whole table."""
         self._write(rows, "replace", properties)
 
-    def append(self, rows: DataFrame, **properties) -> None:
-        """Add `rows`."""
-        self._write(rows, "append", properties)
+    def append(self, rows: DataFrame, clear: DataFrame | None = None, **properties) -> None:
+        """Add `rows`, and remove the stored rows whose key is in `clear`."""
+        self._write(rows, "append", properties, clear)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None, **properties) -> None:
-        """Put `rows` in the place of all stored rows whose key is in `rows` or in `clear`."""
-        if not self.key:
-            raise ValueError("an upsert needs a table with a key")
-        if self.exists():
-            self._write(rows, "upsert", properties, clear)
-        else:
-            self._write(rows, "replace", properties)
+        """Add `rows`, and remove the stored rows whose key is in `rows` or in `clear`."""
+        self._write(rows, "upsert", properties, clear)
 
     def compact(self) -> None:
-        """Rewrite the table as one sub-folder, so that reading it merges nothing."""
-        self.replace(self.read())
+        """Rewrite the table as one sub-folder. This happens by itself once there are many."""
+        self.replace(self._live_rows(self.version))
 
     def _manifest(self, version: int) -> dict:
         if version == 0:
             return {"parts": [], "properties": {}}
-        return json.loads(self._manifests.read_text(f"{version:08d}.json"))
+        return json.loads(self._manifests.read_text(_manifest_name(version)))
 
     def _write(
         self, rows: DataFrame, mode: str, properties: dict, clear: DataFrame | None = None
@@ -88,27 +93,34 @@ class StoredTable:
         version = self.version + 1
         before = self._manifest(version - 1)
         kept_parts = [] if mode == "replace" else before["parts"]
-        columns = dict(rows.dtypes)
+        columns = dict(rows.drop(_VERSION).dtypes)
+        removes = mode == "upsert" or clear is not None
+        if removes and not self.key:
+            raise ValueError(f"{self.path} has no key by which to remove rows")
         if kept_parts and columns != before["columns"]:
             raise ValueError(f"{self.path} has the columns {before['columns']}, not {columns}")
 
-        rows = rows.withColumn(_IS_TOMBSTONE, F.lit(False))
-        if clear is not None:
-            tombstones = clear.select(*self.key, F.lit(True).alias(_IS_TOMBSTONE))
+        rows = rows.withColumn(_ACTION, F.lit(mode))
+        if kept_parts and clear is not None:
+            tombstones = clear.select(*self.key, F.lit("clear").alias(_ACTION))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        rows = rows.withColumn(_VERSION, F.lit(version))
-        part = {"folder": f"{version:08d}-{uuid.uuid4().hex}", "version": version, "mode": mode}
-        rows.write.parquet(f"{self.path}/{part['folder']}")
+        if _VERSION not in rows.columns:
+            rows = rows.withColumn(_VERSION, F.lit(version))
+        folder = f"{version:08d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
 
         manifest = {
             "columns": columns,
             "schema": rows.schema.jsonValue(),
-            "parts": [*kept_parts, part],
+            "parts": [*kept_parts, {"folder": folder, "version": version, "removes": removes}],
             "properties": before["properties"] | properties,
         }
-        self._manifests.publish_text(f"{version:08d}.json", json.dumps(manifest))
+        self._manifests.publish_text(_manifest_name(version), json.dumps(manifest))
+        if len(manifest["parts"]) > self.max_parts:
+            self.compact()
 
-    def _live_rows(self, manifest: dict, after_version: int) -> DataFrame:
+    def _live_rows(self, version: int, written_after: int = 0) -> DataFrame:
+        manifest = self._manifest(version)
         if not manifest["parts"]:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(manifest["schema"])
@@ -117,11 +129,14 @@ class StoredTable:
             folders = [f"{self.path}/{part['folder']}" for part in parts]
             return self.spark.read.schema(schema).parquet(*folders)
 
-        parts = [part for part in manifest["parts"] if part["version"] > after_version]
-        rows = scan(parts).where(~F.col(_IS_TOMBSTONE))
-        if upserts := [part for part in parts[1:] if part["mode"] == "upsert"]:
-            replaced = scan(upserts).groupBy(*self.key).agg(F.max(_VERSION).alias("_replaced_at"))
-            rows = rows.join(replaced, self.key, "left").where(
-                F.col(_VERSION) >= F.coalesce("_replaced_at", F.lit(0))
-            )
-        return rows.select(*manifest["columns"])
+        parts = [part for part in manifest["parts"] if part["version"] > written_after]
+        rows = scan(parts).where(f"{_ACTION} != 'clear' AND {_VERSION} > {written_after}")
+        if removing := [part for part in parts[1:] if part["removes"]]:
+            removals = scan(removing).where(f"{_ACTION} IN ('upsert', 'clear')")
+            latest = removals.groupBy(*self.key).agg(F.max(_VERSION).alias("_removed_at"))
+            rows = rows.join(latest, self.key, "left").where(f"{_VERSION} >= nvl(_removed_at, 0)")
+        return rows.select(*manifest["columns"], _VERSION)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:08d}.json"

@@ -50,9 +50,8 @@ class LiveOutcomes:
             joined = League(self.players, matches, seats).participations()
             self.outcomes.append(joined.select(*OUTCOME_COLUMNS), batch_id=batch_id)
         if lacks_batch(self.waiting, batch_id):
-            unmatched = seats.join(matches, "match_id", "left_anti")
-            grown = unmatched.join(new_seats.select("match_id").distinct(), "match_id")
-            self.waiting.upsert(grown, clear=new_matches, batch_id=batch_id)
+            unmatched = new_seats.join(matches, "match_id", "left_anti")
+            self.waiting.append(unmatched, clear=new_matches, batch_id=batch_id)
         if lacks_batch(self.matches, batch_id):
             self.matches.append(new_matches, batch_id=batch_id)
 

@@ -18,7 +18,7 @@ class Feed:
         spark = rows.sparkSession
         self._waiting = Folder(spark, f"{path}/waiting")
         self._inbox = Folder(spark, f"{path}/inbox")
-        if "inbox" not in Folder(spark, path).names():
+        if not Folder(spark, path).has("inbox"):
             delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
             # An empty file gives the job a first batch, and so its tables, even if no row follows.
@@ -29,7 +29,7 @@ class Feed:
     def deliver(self, number: int) -> None:
         """Move a delivery into the inbox, unless it is empty or there already."""
         name = f"delivery={number}"
-        if name in self._waiting.names():
+        if self._waiting.has(name):
             self._waiting.move(name, self._inbox, f"delivery-{number}")
 
 

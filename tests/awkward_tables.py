@@ -188,7 +188,8 @@ def _corpus(rng: random.Random) -> dict[str, list[tuple]]:
         at = rng.randrange(len(paths))
         verdict = rng.choice([at < 30] * 6 + [True, None])
         reviewed = datetime(2026, rng.choice([3, 4]), 1, tzinfo=UTC)
-        reviews.append((review, paths[at], rng.choice([paths[at - 1]] * 8 + [paths[at], "gone"]), verdict, reviewed))
+        other = rng.choice([paths[at - 1]] * 8 + [paths[at], "gone"])
+        reviews.append((review, paths[at], other, verdict, reviewed))
     return {
         "source_files": rows,
         "source_changes": changes + changes[::6],

@@ -85,7 +85,8 @@ def finished_jobs(request, spark, data_dirs):
         session = _cramped(spark) if data == "awkward" else spark.newSession()
         return Outcome(job, job(session, data_dirs[data]).toArrow(), data_dirs[data])
 
-    wanted = [item.callspec.params["outcome"] for item in request.session.items if "outcome" in item.fixturenames]
+    tests = [item for item in request.session.items if "outcome" in item.fixturenames]
+    wanted = [test.callspec.params["outcome"] for test in tests]
     with ThreadPoolExecutor(6) as pool:
         return {case: pool.submit(run, *case) for case in dict.fromkeys(wanted)}
 

@@ -42,7 +42,7 @@ def test_planted_clubs_are_found_despite_visitors_and_a_guest(cramped, tmp_path)
         "player_results": results,
     }
     found = player_communities(cramped, write_tables(tmp_path, tables))
-    assert [(row.player_id, row.community_id) for row in found.where("is_shared_account").collect()] == [(GUEST, None)]
+    assert found.where("is_shared_account").select("player_id", "community_id").collect() == [(GUEST, None)]
     assert members_by(found.where("NOT is_shared_account"), "community_id", "player_id") == clubs
 
 
@@ -68,7 +68,8 @@ def test_solutions_are_batched_by_approach_not_by_names(request, session, tmp_pa
     files.append(("other/loop_0.cs", APPROACHES["loop"], START))
 
     data_dir = write_tables(tmp_path, {"source_files": files})
-    batches = members_by(solution_approach_clusters(request.getfixturevalue(session), data_dir), "batch_path", "path")
+    found = solution_approach_clusters(request.getfixturevalue(session), data_dir)
+    batches = members_by(found, "batch_path", "path")
     kinds = sorted({path.partition("_")[0] for path, _, _ in files})
     assert batches == [[path for path, _, _ in files if path.startswith(kind)] for kind in kinds]
 
@@ -76,7 +77,8 @@ def test_solutions_are_batched_by_approach_not_by_names(request, session, tmp_pa
 @on_data([solution_approach_clusters], "awkward")
 def test_every_file_is_in_one_batch_of_its_own_folder(outcome):
     rows = outcome.table.to_pylist()
-    assert sorted((row["path"],) for row in rows) == sorted(sql_rows("SELECT path FROM source_files", outcome.data_dir))
+    paths = sql_rows("SELECT path FROM source_files", outcome.data_dir)
+    assert sorted((row["path"],) for row in rows) == sorted(paths)
     assert all(row["batch_path"].rpartition("/")[0] == row["folder"] for row in rows)
 
 

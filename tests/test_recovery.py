@@ -24,6 +24,8 @@ from matchprint.streaming.matches import (
 from matchprint.streaming.replay import replay
 from tests.comparing import assert_matches_sql, rows_of
 
+BACKFILLS = [job for name, job in vars(streams).items() if name.startswith("stream_")]
+
 
 class Crash(Exception):
     """A failure staged by a test."""
@@ -155,7 +157,7 @@ def _live_jobs(spark, data_dir, work_dir):
     }
 
 
-@pytest.mark.parametrize("backfill", [job for name, job in vars(streams).items() if name.startswith("stream_")])
+@pytest.mark.parametrize("backfill", BACKFILLS)
 def test_a_stream_that_dies_inside_a_batch_neither_loses_nor_doubles(spark, data_dir, tmp_path, backfill):
     make_job, table_of, inputs = _live_jobs(spark, data_dir, str(tmp_path))[backfill]
     job = make_job()

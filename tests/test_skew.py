@@ -21,8 +21,9 @@ def largest_task(rows):
 def test_segmented_windows_equal_plain_ones(cramped):
     rng = random.Random(1)
     keys = ["hot"] * 120 + [None] * 40 + ["warm"] * 27 + list("abc") * 4
+    moments, values = [None, 1, 2, 2, 2, 2, 3], [None, -3, 1, 8]
     rows = cramped.createDataFrame(
-        [(key, rng.choice([None, 1, 2, 2, 2, 2, 3]), i, rng.choice([None, -3, 1, 8])) for i, key in enumerate(keys)],
+        [(key, rng.choice(moments), i, rng.choice(values)) for i, key in enumerate(keys)],
         "key string, moment int, id int, value int",
     )
     histories = Sequences.of(rows, ["key"], ["moment", "id"])

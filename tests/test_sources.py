@@ -73,9 +73,19 @@ def test_upserts_replace_and_clear_whole_keys(spark, table):
     assert table.read(1).count() == 4
     table.compact()
     assert rows_of(table.read()) == expected
+    assert rows_of(table.written_since(2)) == [(1, "z")]
     assert table.properties == {"origin": "first", "step": 1}
 
 
+def test_many_writes_compact_themselves(spark, table):
+    table.max_parts = 3
+    for key in (1, 2, 3):
+        table.append(keyed(spark, (9, str(key))), clear=keyed(spark, (key, "")))
+    reopened = StoredTable(spark, table.path, table.key)
+    assert rows_of(reopened.read()) == [(9, "1"), (9, "2"), (9, "3")]
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 1
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     before = rows_of(table.read())
     value = F.when(F.col("key") == 2, F.raise_error("lost")).otherwise("new")
