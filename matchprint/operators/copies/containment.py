@@ -12,16 +12,9 @@ from pyspark.sql import functions as F
 
 from matchprint.functions.shares import least_part, percent, whole_quotient
 from matchprint.operators.copies.corpus import numbered
-from matchprint.operators.copies.overlap import (
-    Scopes,
-    compare_among,
-    describe,
-    find_candidates,
-    likely_pairs,
-    measure_candidates,
-    search,
-)
+from matchprint.operators.copies.overlap import Scopes, compare_among, describe
 from matchprint.operators.copies.pairs import differ_in, reaches
+from matchprint.operators.copies.search import likely_pairs, search
 from matchprint.operators.skew import Crowds
 from matchprint.sources.scratch import materialize
 
@@ -135,7 +128,7 @@ def screened_pairs(
 
     Each document searches with a fixed-size sample of its tokens, chosen by hash, so that its
     size and its partner's do not matter. What the sample finds is then measured in full: a pair
-    may be missed, the more rarely the further it is above the threshold, but none is misjudged.
+    may be missed, the more rarely the further it is above the threshold, but no score is wrong.
     """
     copies = CopyGroups.of(documents)
     drawn = F.transform("tokens", lambda token: F.struct(F.xxhash64(token), token.alias("token")))
@@ -143,9 +136,8 @@ def screened_pairs(
         copies.groups.select("id", F.slice(F.sort_array(drawn)["token"], 1, sample_size).alias("tokens"))
     )
     samples = samples.withColumn("required", least_part(F.size("tokens"), threshold))
-    candidates = find_candidates(samples, copies.groups).where("inspected_id != instance_id")
-    measured = measure_candidates(candidates, copies.groups, copies.groups)
-    return copies.member_pairs(measured.where(reaches(threshold)), key)
+    found = search(copies.probes(threshold), copies.groups, clues=samples)
+    return copies.member_pairs(found.where(differ_in("id")), key)
 
 
 def _first(rows: DataFrame, count: int, group: Sequence[Column | str], *order: Column | str) -> DataFrame:
@@ -182,7 +174,7 @@ def best_holders(
         bars = best(likely_pairs(probes, index, scope, eligible)).where(F.col("place") == count)
         raised = probes.join(bars.selectExpr("inspected.id", "shared AS bar"), "id", "left")
         raised = raised.withColumn("required", F.greatest("required", "bar")).select(*probes.columns)
-        pairs = pairs.unionByName(search(materialize(raised), index, scope, eligible))
+        pairs = pairs.unionByName(search(materialize(raised), index, scope).where(eligible))
     return best(pairs)
 
 

@@ -1,27 +1,20 @@
-"""Count the fingerprints that documents share, either directly or through an inverted index.
+"""Count the fingerprints that documents share, in whole blocks or pair by pair.
 
 The inputs are *signatures*: rows of labels and a set of `tokens`. They are read several times and
 should be materialised or stored. The outputs are pairs, as described in `pairs`. A *scope* is a
 list of labels, such as the folder, on which the two documents of a pair must agree.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.functions.overlaps import shared_tokens, with_shared_matrix
 from matchprint.operators.copies.pairs import SIDES, differ_in
-from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast
-from matchprint.session import max_direct_scope, max_pair_block, task_count
-from matchprint.sources.scratch import materialize
-
-# A candidate has to hold one in this many of the required tokens among the rare ones.
-_EVIDENCE_RATIO = 8
-_MIN_HASHES = 3
+from matchprint.operators.skew import Crowds
+from matchprint.session import max_direct_scope, task_count
 
 
 def describe(documents: DataFrame) -> Column:
@@ -84,119 +77,12 @@ class Scopes(NamedTuple):
         return compare_directly(small(probes), None if index is None else small(index), self.tiled)
 
 
-def measure_candidates(
-    candidates: DataFrame,
-    probes: DataFrame,
-    index: DataFrame,
-    scope: Sequence[str] = (),
-    eligible: Column | None = None,
-) -> DataFrame:
-    """Measure the eligible pairs among (`inspected_id`, `instance_id`) candidates."""
+def measure_candidates(candidates: DataFrame, probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Measure (`inspected_id`, `instance_id`) candidates one by one."""
     joined = candidates.repartition(task_count(probes.sparkSession), "inspected_id", "instance_id")
     for side, documents in zip(SIDES, (probes, index)):
         described = documents.select("id", describe(documents), "tokens")
         joined = joined.join(described.toDF(f"{side}_id", side, f"{side}_tokens"), f"{side}_id")
-    agreements = (~differ_in(label) for label in scope)
-    wanted = reduce(operator.and_, agreements, F.lit(True) if eligible is None else eligible)
-    shared = shared_tokens("inspected_tokens", "instance_tokens")
-    return joined.where(wanted).select(*SIDES, shared.alias("shared"))
-
-
-def _terms(documents: DataFrame, scope: Sequence[str], *keep: str) -> DataFrame:
-    """One row per token, with the scope hashed in. A collision can only add a candidate."""
-    term = F.xxhash64(*scope, "token") if scope else F.col("token")
-    tokens = documents.select(*keep, *scope, F.explode("tokens").alias("token"))
-    return tokens.select(*keep, term.alias("term"))
-
-
-def find_candidates(
-    probes: DataFrame, index: DataFrame | None = None, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Ids of every pair that may share the probe's `required` number of tokens; none is missed.
-
-    Without an index, the probes are searched among themselves. This is prefix filtering with a
-    longer prefix (Wang, Li and Feng, SIGMOD 2012). Leaving out a probe's `required - evidence`
-    commonest tokens, a true partner must still hold `evidence` of the others. So the boilerplate
-    that every file has is never joined, and a chance match on one token yields no candidate.
-    Tokens that are needed and yet have many holders are salted.
-    """
-    holders = F.count("*").alias("holders")
-    wanted = _terms(probes, scope, "id", "required")
-    if index is None:
-        counts = wanted.groupBy("term").agg(holders).where("holders > 1")
-        held = materialize(wanted.join(never_broadcast(counts), "term"))
-        # Most documents have too many tokens of their own to be contained in any other.
-        hopeful = held.groupBy("id", "required").count().where("count >= required")
-        wanted = held.join(hopeful, "id", "left_semi")
-    else:
-        asked_for = materialize(wanted.select("term").distinct())
-        term_count = asked_for.count()
-        asked_for = broadcast_if_small(asked_for, term_count)
-        held = materialize(_terms(index, scope, "id").join(asked_for, "term", "left_semi"))
-        counts = broadcast_if_small(held.groupBy("term").agg(holders), term_count)
-        wanted, held = wanted.join(counts, "term"), held.join(counts, "term")
-
-    spark = probes.sparkSession
-    salts = F.ceil(F.col("holders") / max_pair_block(spark))
-    evidence = F.ceil(F.col("required") / _EVIDENCE_RATIO)
-    commonness = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "term"))
-    rare = (
-        wanted.withColumn("commonness", commonness)
-        .where(F.col("commonness") > F.col("required") - evidence)
-        .select(
-            F.col("id").alias("inspected_id"),
-            evidence.alias("evidence"),
-            "term",
-            F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
-        )
-    )
-    postings = held.select(
-        F.col("id").alias("instance_id"), "term", F.pmod(F.xxhash64("id"), salts).alias("salt")
-    )
-    rare, postings = (side.repartition(task_count(spark), "term", "salt") for side in (rare, postings))
-    hits = rare.join(never_broadcast(postings), ["term", "salt"])
-    if index is None:
-        hits = hits.where("inspected_id != instance_id")
-    tallies = hits.groupBy("inspected_id", "instance_id", "evidence").count()
-    return tallies.where("count >= evidence").select("inspected_id", "instance_id")
-
-
-def search(
-    probes: DataFrame,
-    index: DataFrame | None = None,
-    scope: Sequence[str] = (),
-    eligible: Column | None = None,
-) -> DataFrame:
-    """Exactly the eligible pairs that share at least the probe's `required` tokens, at least 1."""
-    candidates = find_candidates(probes, index, scope)
-    pairs = measure_candidates(candidates, probes, probes if index is None else index, scope, eligible)
-    return pairs.where(F.col("shared") >= F.col("inspected.required"))
-
-
-def likely_pairs(
-    probes: DataFrame, index: DataFrame, scope: Sequence[str], eligible: Column, per_bucket: int = 8
-) -> DataFrame:
-    """A few promising pairs per probe, found in linear time, to set the bar for an exact search.
-
-    A probe meets the largest documents of its scope, which hold the most boilerplate, and the
-    largest that have one of its min-hashes, which near copies are likely to.
-    """
-
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, F.lit(seed))))
-
-    def bucketed(documents: DataFrame, id_name: str) -> DataFrame:
-        buckets = F.array(F.lit(0), *map(min_hash, range(_MIN_HASHES)))
-        return documents.select(
-            *scope,
-            F.col("id").alias(id_name),
-            F.size("tokens").alias("size"),
-            F.explode(buckets).alias("bucket"),
-        )
-
-    by_size = Window.partitionBy(*scope, "bucket").orderBy(F.desc("size"), "instance_id")
-    largest = bucketed(index, "instance_id").withColumn("place", F.row_number().over(by_size))
-    largest = largest.where(F.col("place") <= per_bucket).drop("size")
-    candidates = bucketed(probes, "inspected_id").join(largest, [*scope, "bucket"])
-    candidates = candidates.select("inspected_id", "instance_id").distinct()
-    return measure_candidates(candidates, probes, index, scope, eligible)
+    # A filter on a plain column would be pushed into the join, and intersect each pair again.
+    shared = F.explode(F.array(shared_tokens("inspected_tokens", "instance_tokens")))
+    return joined.select(*SIDES, shared.alias("shared"))

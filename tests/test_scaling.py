@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchprint.operators.copies.containment import CopyGroups
-from matchprint.operators.copies.overlap import find_candidates, search
+from matchprint.operators.copies.search import find_candidates, find_families, index_terms, search
 from matchprint.plans import copy_reports, rivalries, streaks, text_stages
 from tests.comparing import rows_of
 
@@ -50,7 +50,17 @@ def test_boilerplate_in_every_document_yields_no_candidates(spark):
     boilerplate = list(range(-70, 0))
     rows = [(i, "", 80, boilerplate + list(range(100 * i, 100 * i + 30))) for i in range(300)]
     rows.append((300, "", 80, rows[0][3]))
-    assert rows_of(find_candidates(spark.createDataFrame(rows, SIGNATURES))) == [(0, 300), (300, 0)]
+    candidates = find_candidates(*index_terms(spark.createDataFrame(rows, SIGNATURES)))
+    assert rows_of(candidates.where("inspected_id != instance_id")) == [(0, 300), (300, 0)]
+
+
+def test_a_mass_of_near_copies_asks_as_a_family(cramped):
+    near_copies = [(i, "", 80, [*range(95), *range(1000 + 5 * i, 1005 + 5 * i)]) for i in range(60)]
+    others = [(i, "", 80, [0, *range(100 * i, 100 * i + 99)]) for i in range(60, 90)]
+    documents = cramped.createDataFrame(near_copies + others, SIGNATURES)
+    members, candidates = find_families(*index_terms(documents))
+    assert rows_of(members.select("id")) == rows_of(candidates.select("id")) == [(i,) for i in range(60)]
+    assert rows_of(search(documents).groupBy("shared").count()) == [(95, 60 * 59)]
 
 
 def test_a_mass_of_copies_is_searched_as_one(spark):
