@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from matchprint.functions.text import IDENTIFIER
 from matchprint.functions.winnowing import Winnowing
-from matchprint.operators.copies.containment import CopyGroups
 from matchprint.operators.copies.corpus import signatures, source_documents
+from matchprint.operators.copies.groups import CopyGroups
 from matchprint.operators.copies.overlap import Scopes
 from matchprint.operators.copies.pairs import differ_in, mirrored
 from matchprint.operators.copies.search import likely_pairs

@@ -1,89 +1,25 @@
-"""Exact searches by containment: the share of a document's fingerprints that another one has.
+"""Searches by containment: the share of a document's fingerprints that another one has.
 
 A scope of bounded size is compared directly, which is cheapest. Anything larger goes through the
-inverted index of `overlap.search`, after documents with equal fingerprints have been merged.
+inverted index in `search`, after documents with equal fingerprints have been merged.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchprint.functions.shares import least_part, percent, whole_quotient
-from matchprint.operators.copies.corpus import numbered
-from matchprint.operators.copies.overlap import Scopes, compare_among, describe
+from matchprint.functions.shares import least_part
+from matchprint.operators.copies.groups import CopyGroups
+from matchprint.operators.copies.overlap import Scopes
 from matchprint.operators.copies.pairs import differ_in, reaches
-from matchprint.operators.copies.search import likely_pairs, search
-from matchprint.operators.skew import Crowds
+from matchprint.operators.copies.search import search
 from matchprint.sources.scratch import materialize
 
 NEAR_COPY = 0.8
 PARTIAL_COPY = 0.5
 
 
-def token_digest(scope: Sequence[str] = ()) -> Column:
-    """A digest that is equal for signatures of one scope with equal tokens."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*scope, "tokens")), 256))
-
-
-@dataclass(frozen=True)
-class CopyGroups:
-    """Signatures merged by equal tokens, so that a mass of copies is searched only once.
-
-    `groups` are signatures with `digest`, the number of `copies` and any further aggregates.
-    `members` has every non-empty document's `digest` and its labels as the struct `member`.
-    """
-
-    scope: list[str]
-    groups: DataFrame
-    members: DataFrame
-
-    @classmethod
-    def of(cls, documents: DataFrame, scope: Sequence[str] = (), **summaries: Column) -> "CopyGroups":
-        """Group signatures; `summaries` are aggregates over each group's members."""
-        digested = documents.where(F.size("tokens") > 0).withColumn("digest", token_digest(scope))
-        groups = digested.groupBy("digest", *scope).agg(
-            F.count("*").alias("copies"),
-            F.first("tokens").alias("tokens"),
-            *(summary.alias(name) for name, summary in summaries.items()),
-        )
-        members = digested.select("digest", describe(documents).alias("member"))
-        return cls(list(scope), numbered(groups), materialize(members))
-
-    def probes(self, threshold: float) -> DataFrame:
-        """The groups, each with the overlap that `threshold` requires of it."""
-        return self.groups.withColumn("required", least_part(F.size("tokens"), threshold))
-
-    def contained_groups(self, threshold: float) -> DataFrame:
-        """The pairs of different groups with a containment of at least `threshold`."""
-        return search(self.probes(threshold), scope=self.scope)
-
-    def member_pairs(self, group_pairs: DataFrame, key: str) -> DataFrame:
-        """The pairs of documents behind pairs of groups, and those within each group."""
-        within = self.groups.where("copies > 1").select("digest", "digest", F.size("tokens"))
-        pairs = _expand(_digests(group_pairs).union(within), self, self)
-        return pairs.where(differ_in(key))
-
-
-def _digests(group_pairs: DataFrame) -> DataFrame:
-    return group_pairs.selectExpr(
-        "inspected.digest AS inspected", "instance.digest AS instance", "shared"
-    )
-
-
-def _expand(digest_pairs: DataFrame, inspected: CopyGroups, instances: CopyGroups) -> DataFrame:
-    """Replace each side's digest by its members, tiling the groups that have very many."""
-    pairs, crowds = digest_pairs, None
-    for side, other, copies in (("inspected", "instance", inspected), ("instance", "inspected", instances)):
-        if crowds is None or instances is not inspected:
-            crowds = Crowds.for_pairing(copies.members, ["digest"])
-        members = copies.members.withColumnRenamed("member", side)
-        pairs = crowds.join(pairs.withColumnRenamed(side, "digest"), members, other, side)
-        pairs = pairs.drop("digest")
-    return pairs.select("inspected", "instance", "shared")
-
-
 def contained_pairs(
     documents: DataFrame, threshold: float = NEAR_COPY, scope: Sequence[str] = (), key: str = "path"
 ) -> DataFrame:
@@ -91,7 +27,7 @@ def contained_pairs(
 
     def searched(part: DataFrame) -> DataFrame:
         copies = CopyGroups.of(part, scope)
-        return copies.member_pairs(copies.contained_groups(threshold), key)
+        return copies.pairs_among(copies.contained_groups(threshold), key)
 
     if not scope:
         return searched(documents)
@@ -110,7 +46,7 @@ def contained_in(
     def searched(probe_part: DataFrame, index_part: DataFrame) -> DataFrame:
         inspected, instances = CopyGroups.of(probe_part, scope), CopyGroups.of(index_part, scope)
         found = search(inspected.probes(threshold), instances.groups, scope)
-        return _expand(_digests(found), inspected, instances)
+        return inspected.pairs_with(instances, found)
 
     if not scope:
         return searched(probes, index)
@@ -137,74 +73,4 @@ def screened_pairs(
     )
     samples = samples.withColumn("required", least_part(F.size("tokens"), threshold))
     found = search(copies.probes(threshold), copies.groups, clues=samples)
-    return copies.member_pairs(found.where(differ_in("id")), key)
-
-
-def _first(rows: DataFrame, count: int, group: Sequence[Column | str], *order: Column | str) -> DataFrame:
-    """The first `count` rows of each group, with their `place`. Spark trims before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def first_copies(documents: DataFrame, scope: Sequence[str], count: int) -> DataFrame:
-    """Of documents with equal tokens, those with the `count` smallest paths.
-
-    Where ties go to the smaller path, no later copy can be among the best `count - 1` partners.
-    """
-    digested = documents.withColumn("digest", token_digest(scope))
-    return materialize(_first(digested, count, ["digest"], "path").drop("digest", "place"))
-
-
-def best_holders(
-    probes: DataFrame, index: DataFrame, scopes: Scopes, count: int, eligible: Column
-) -> DataFrame:
-    """For each probe, the `count` eligible documents that share most, and at least `required`.
-
-    Ties go to the smaller path, and `place` counts from 1. In a crowded scope a few likely
-    partners first raise the probe's requirement, and an exact search finds all that match it.
-    """
-
-    def best(pairs: DataFrame) -> DataFrame:
-        enough = pairs.where(F.col("shared") >= F.col("inspected.required"))
-        return _first(enough, count, ["inspected.id"], F.desc("shared"), "instance.path")
-
-    pairs = scopes.compare_small(probes, index).where(eligible)
-    if crowds := scopes.searched:
-        scope, probes, index = crowds.keys, crowds.crowded(probes), crowds.crowded(index)
-        bars = best(likely_pairs(probes, index, scope, eligible)).where(F.col("place") == count)
-        raised = probes.join(bars.selectExpr("inspected.id", "shared AS bar"), "id", "left")
-        raised = raised.withColumn("required", F.greatest("required", "bar")).select(*probes.columns)
-        pairs = pairs.unionByName(search(materialize(raised), index, scope).where(eligible))
-    return best(pairs)
-
-
-def best_pairs(documents: DataFrame, scope: Sequence[str], count: int) -> DataFrame:
-    """Each scope's `count` pairs with the highest containment in whole percent, then by path.
-
-    Pairs that share nothing take part, and those of an empty document come last. In a crowded
-    scope likely pairs set a bar, and an exact search finds all that reach it. Should those be too
-    few, the rest have no score to speak of and can only come from the scope's first paths.
-    """
-    score = percent(F.col("shared"), F.col("inspected.size"))
-    group = [F.col(f"inspected.{label}") for label in scope]
-
-    def best(pairs: DataFrame) -> DataFrame:
-        return _first(pairs, count, group, score.desc(), "inspected.path", "instance.path")
-
-    scopes = Scopes.of(documents, scope)
-    documents = documents.withColumn("required", F.lit(0).cast("long"))
-    pairs = scopes.compare_small(documents).where(differ_in("id"))
-    if crowds := scopes.searched:
-        large = first_copies(crowds.crowded(documents), scope, count + 1)
-        likely = likely_pairs(large, large, scope, differ_in("id"))
-        bars = best(likely).where(F.col("place") == count).select(*group, score.alias("bar"))
-        half_percents = 2 * F.greatest("bar", F.lit(1)) - 1
-        required = whole_quotient(half_percents * F.size("tokens") + 199, 200)
-        probes = large.join(bars, list(scope), "left").withColumn("required", required)
-        scoring = search(materialize(probes.select(*large.columns)), scope=scope)
-
-        leading = _first(large, count + 1, [*scope, F.size("tokens") > 0], "path").drop("place")
-        found = scoring.unionByName(compare_among(leading, Crowds(crowds.keys)))
-        found = found.withColumn("ids", F.array("inspected.id", "instance.id"))
-        pairs = pairs.unionByName(found.dropDuplicates(["ids"]).drop("ids"))
-    return best(pairs)
+    return copies.pairs_among(found.where(differ_in("id")), key)

@@ -10,14 +10,11 @@ from matchprint.functions.overlaps import shared_tokens
 from matchprint.functions.shares import least_part
 from matchprint.functions.text import normalize_source
 from matchprint.functions.winnowing import STANDARD, Winnowing, fingerprint_count
-from matchprint.operators.copies.containment import (
-    NEAR_COPY,
-    CopyGroups,
-    best_holders,
-    token_digest,
-)
+from matchprint.operators.copies.containment import NEAR_COPY
 from matchprint.operators.copies.corpus import numbered, signatures, source_documents
+from matchprint.operators.copies.groups import CopyGroups, token_digest
 from matchprint.operators.copies.overlap import Scopes
+from matchprint.operators.copies.ranking import best_holders
 from matchprint.operators.graphs import connected_components, follow_parents
 from matchprint.operators.sequences import Sequences
 from matchprint.operators.skew import Crowds, never_broadcast

@@ -8,21 +8,8 @@ from matchprint.functions.paths import folder_of, solution_name
 from matchprint.functions.shares import least_part
 from matchprint.functions.text import mask_identifiers, normalize_source, register_sql_functions
 from matchprint.functions.winnowing import STANDARD, Winnowing, tokens_of_counts, tokens_of_hash
-from matchprint.operators.copies.containment import (
-    NEAR_COPY,
-    PARTIAL_COPY,
-    best_holders,
-    best_pairs,
-    contained_in,
-    contained_pairs,
-    first_copies,
-)
-from matchprint.operators.copies.corpus import (
-    fingerprint_rows,
-    numbered,
-    signatures,
-    source_documents,
-)
+from matchprint.operators.copies.containment import NEAR_COPY, PARTIAL_COPY, contained_in, contained_pairs
+from matchprint.operators.copies.corpus import fingerprint_rows, numbered, signatures, source_documents
 from matchprint.operators.copies.overlap import Scopes, compare_among
 from matchprint.operators.copies.pairs import (
     containment,
@@ -31,6 +18,7 @@ from matchprint.operators.copies.pairs import (
     plagiarism_measure,
     with_pair_columns,
 )
+from matchprint.operators.copies.ranking import best_holders, best_pairs, first_copies
 from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast
 from matchprint.sources.file_tree import read_tree
 from matchprint.sources.scratch import materialize

@@ -7,7 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchprint.session import max_broadcast_rows, max_group_rows, max_pair_block, task_count
+from matchprint.session import (
+    distrust_union_partitioning,
+    max_broadcast_rows,
+    max_group_rows,
+    max_pair_block,
+    task_count,
+)
 from matchprint.sources.scratch import materialize
 
 _SIZE = "_size"
@@ -58,6 +64,8 @@ class Crowds:
         first = groups.limit(_FEW_GROUPS + 1).toArrow()
         if len(first) == 0:
             return cls(keys)
+        # Operators split their rows by these groups, and unite the parts again.
+        distrust_union_partitioning(groups.sparkSession)
         if len(first) <= _FEW_GROUPS:
             count, largest = len(first), max(first[_SIZE].to_pylist())
             groups = groups.sparkSession.createDataFrame(first, groups.schema)

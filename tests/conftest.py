@@ -72,6 +72,7 @@ def data_dirs(tmp_path_factory):
     return {
         "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
         "medium": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "cramped_medium": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
@@ -82,7 +83,7 @@ def finished_jobs(request, spark, data_dirs):
     """Run the jobs of all selected tests, several at a time: small ones mostly wait on planning."""
 
     def run(job, data):
-        session = _cramped(spark) if data == "awkward" else spark.newSession()
+        session = _cramped(spark) if data in ("awkward", "cramped_medium") else spark.newSession()
         return Outcome(job, job(session, data_dirs[data]).toArrow(), data_dirs[data])
 
     tests = [item for item in request.session.items if "outcome" in item.fixturenames]

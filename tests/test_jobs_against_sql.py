@@ -1,6 +1,6 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
-from matchprint.plans import copy_search, match_upkeep, streams
+from matchprint.plans import copy_reports, copy_search, match_upkeep, streams
 from matchprint.plans.catalog import all_jobs, sql_of
 from matchprint.plans.corpus_audits import winnowing_parameter_sweep
 from matchprint.plans.corpus_upkeep import plagiarism_report_resume
@@ -26,6 +26,11 @@ def test_job_equals_its_statement(outcome):
     assert_matches_sql(outcome.table, sql_of(outcome.job), outcome.data_dir)
 
 
+@on_data([copy_reports.closest_sources, copy_reports.plagiarism_top_pairs], "cramped_medium")
+def test_ranking_equals_its_statement_with_many_crowded_folders(outcome):
+    assert_matches_sql(outcome.table, sql_of(outcome.job), outcome.data_dir)
+
+
 @on_data(JOBS_WITH_STATE_OR_FIXED_ROWS, "empty")
 def test_job_equals_its_statement_without_any_input(outcome):
     assert_matches_sql(outcome.table, sql_of(outcome.job), outcome.data_dir)

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matchprint.operators.copies.containment import CopyGroups
+from matchprint.operators.copies.groups import CopyGroups
 from matchprint.operators.copies.search import find_candidates, find_families, index_terms, search
 from matchprint.plans import copy_reports, rivalries, streaks, text_stages
 from tests.comparing import rows_of
