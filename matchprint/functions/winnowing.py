@@ -50,6 +50,11 @@ class Winnowing:
         if self.k < 1 or self.w < 1 or self.hash_bits not in (32, 64):
             raise ValueError("k and w must be positive, and hash_bits 32 or 64")
 
+    @property
+    def settings(self) -> dict:
+        """What has to be recorded with stored fingerprints for others to be compared with them."""
+        return {"gram_length": self.k, "window_size": self.w, "hash": f"murmur3, {self.hash_bits} bits"}
+
     @property
     def guaranteed_match(self) -> int:
         """The length from which a common substring always yields a common fingerprint."""

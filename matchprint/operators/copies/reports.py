@@ -209,7 +209,9 @@ def recurring_partners(
 ) -> DataFrame:
     """Pairs of solution names whose files match in at least `min_folders` folders."""
     files = files.withColumn("solution", solution_name("path"))
-    signed = signatures(source_documents(files, "solution"), scheme)
+    attendance = materialize(files.select("solution", folder_of("path").alias("folder")).distinct())
+    attended = attendance.groupBy("solution").count().where(F.col("count") >= min_folders)
+    signed = signatures(source_documents(files.join(attended, "solution", "left_semi"), "solution"), scheme)
     names = F.col("inspected.solution"), F.col("instance.solution")
     partners = (
         contained_pairs(signed, threshold, ["folder"])
@@ -223,8 +225,6 @@ def recurring_partners(
     )
 
     # A name like "Program" may be in every folder, so the folders of the rarer name are walked.
-    attendance = materialize(signed.select("solution", "folder").distinct())
-    attended = attendance.groupBy("solution").count()
     sized = partners.join(attended.toDF("solution_a", "folders_a"), "solution_a").join(
         attended.toDF("solution_b", "folders_b"), "solution_b"
     )

@@ -4,8 +4,6 @@ A derived table records the version of the corpus that it reflects, and a refres
 files written since. Repeating a refresh, also after a crash, neither misses nor doubles a change.
 """
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ from matchprint.sources.stored import StoredTable
 def build_index(files: DataFrame, table: StoredTable, scheme: Winnowing = STANDARD) -> None:
     """Replace `table` by the index of `files`, sorted by hash so that lookups skip row groups."""
     rows = index_rows(files, scheme).hint("rebalance", "gram_hash")
-    table.replace(rows.sortWithinPartitions("gram_hash"), scheme=asdict(scheme))
+    table.replace(rows.sortWithinPartitions("gram_hash"), scheme=scheme.settings)
 
 
 def _signatures_of(versions: DataFrame, *labels: str) -> DataFrame:
@@ -42,15 +40,15 @@ class StoredCorpus:
     def __init__(self, spark: SparkSession, path: str, scheme: Winnowing = STANDARD) -> None:
         self.table = StoredTable(spark, path, key=["path"])
         self.scheme = scheme
-        stored_with = self.table.properties.get("scheme", asdict(scheme))
-        if stored_with != asdict(scheme):
+        stored_with = self.table.properties.get("scheme", scheme.settings)
+        if stored_with != scheme.settings:
             raise ValueError(f"{path} was fingerprinted with {stored_with}")
 
     def initialize(self, files: DataFrame) -> None:
         """Fingerprint and store the starting files, unless the table exists."""
         if not self.table.exists():
             versions = files.selectExpr("*", "CAST(NULL AS BIGINT) AS change_id", "false AS is_deleted")
-            self.table.replace(self._fingerprinted(versions), scheme=asdict(self.scheme))
+            self.table.replace(self._fingerprinted(versions), scheme=self.scheme.settings)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply changes, fingerprinting only those that win by `modified_at`, then `change_id`."""
@@ -96,7 +94,7 @@ class StoredIndex:
                 entries.select("gram_hash", "path", "occurrences"),
                 clear=changed,
                 corpus_version=version,
-                scheme=asdict(corpus.scheme),
+                scheme=corpus.scheme.settings,
             )
 
 

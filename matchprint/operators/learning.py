@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Partial sums arrive in any order, which moves coefficients in their last bits. Cutting those off
@@ -83,11 +83,16 @@ def probability_quality(scored: DataFrame, probability: str, label: str) -> Data
             F.sum(F.pow(F.col(probability) - truth.cast("int"), 2)).alias("squared_error"),
         )
     )
-    in_order = Window.partitionBy(F.col("bin") >= 0).orderBy("bin")
-    outranked = F.sum("negatives").over(in_order) - F.col("negatives") / 2
     positives, negatives = F.sum("positives"), F.sum("negatives")
-    right_pairs = F.sum(F.col("positives") * F.col("outranked"))
-    return bins.withColumn("outranked", outranked).agg(
+    right_pairs = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("bin", "positives", "negatives"))),
+        F.struct(F.lit(0.0).alias("lower"), F.lit(0.0).alias("pairs")),
+        lambda seen, counts: F.struct(
+            (seen["lower"] + counts["negatives"]).alias("lower"),
+            (seen["pairs"] + counts["positives"] * (seen["lower"] + counts["negatives"] / 2)).alias("pairs"),
+        ),
+    )["pairs"]
+    return bins.agg(
         F.coalesce(positives + negatives, F.lit(0)).alias("rows"),
         F.try_divide(right_pairs, positives.cast("double") * negatives).alias("area_under_roc"),
         F.try_divide(F.sum("squared_error"), positives + negatives).alias("mean_squared_error"),

@@ -10,12 +10,17 @@ from matchprint.operators.skew import Crowds
 
 ROLES = (1, 2, 3, 4, 5)
 STATISTICS = ("gold", "kill", "death", "assist")
+SEAT_COLUMNS = ("player_id", "match_id", "is_radiant")
 OUTCOME_COLUMNS = ("player_id", "player_name", "match_id", "finished_at", "is_winner")
 
 # Times tie, so the match id and then the outcome (undecided, lost, won) settle the order.
 HISTORY_ORDER = ("finished_at", "match_id", "is_winner")
 
 
+def _with_outcome(seats: DataFrame) -> DataFrame:
+    return seats.selectExpr("*", "is_radiant = radiant_won AS is_winner")
+
+
 @dataclass(frozen=True)
 class League:
     """The three tables of match analytics, with the columns listed in `sources.schemas`.
@@ -42,8 +47,7 @@ class League:
         Players are not looked up. Operators do that last, with `of_known_players`, when a
         heavily used account has shrunk to a few rows.
         """
-        is_winner = F.col("is_radiant") == F.col("radiant_won")
-        return self.results.join(self.matches, "match_id").withColumn("is_winner", is_winner)
+        return _with_outcome(self.results.join(self.matches, "match_id"))
 
     def names(self) -> DataFrame:
         """The `player_id` and `player_name` of every known player."""
@@ -71,8 +75,10 @@ class League:
         )
 
     def participations(self) -> DataFrame:
-        """The outcomes of known players, with their names."""
-        return self.with_results(self.results.join(self.names(), "player_id")).outcomes()
+        """The outcomes of known players, with their names. Hot players and matches are salted."""
+        by_player, by_match = (Crowds.hot_keys(self.results, [key]) for key in ("player_id", "match_id"))
+        named = by_player.lookup(self.results, self.names(), salt_by="match_id")
+        return _with_outcome(by_match.lookup(named, self.matches, salt_by="player_id"))
 
     def histories(self, outcomes: DataFrame | None = None) -> Sequences:
         """Each player's outcomes, or the given part of them, in order of play."""
@@ -82,5 +88,5 @@ class League:
             rows.where(has_player).select("player_id", *HISTORY_ORDER),
             keys=["player_id"],
             order=HISTORY_ORDER,
-            crowds=Crowds.for_ordering(self.results.where(has_player), ["player_id"]),
+            crowds=Crowds.hot_keys(self.results.where(has_player), ["player_id"]),
         )

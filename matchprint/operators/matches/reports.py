@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchprint.operators.matches.league import OUTCOME_COLUMNS, League
+from matchprint.operators.matches.league import OUTCOME_COLUMNS, SEAT_COLUMNS, League
 from matchprint.operators.matches.meetings import MIN_MEETINGS, records_by_name
 from matchprint.operators.matches.streaks import mean_win_streak_by_name, numbered_participations
 from matchprint.sources.match_csv import read_league_csv
@@ -12,14 +12,16 @@ from matchprint.sources.views import publish, publish_sql
 
 
 def open_league(spark: SparkSession, csv_folder: str, infer_types: bool = False) -> League:
-    """Parse a folder's three CSV files once, and name them and their outcomes for SQL."""
-    parsed = read_league_csv(spark, csv_folder, infer_types)
-    league = League(
-        players=publish("player", materialize(parsed.players)),
-        matches=publish("match", materialize(parsed.matches)),
-        results=publish("player_result", materialize(parsed.results)),
-    )
-    publish("participations", league.participations().select(*OUTCOME_COLUMNS))
+    """Read a folder's three CSV files for the reports, and name them and their outcomes for SQL.
+
+    The reports pass over the results several times, so the columns they use are parsed only once.
+    """
+    league = read_league_csv(spark, csv_folder, infer_types)
+    publish("player", league.players)
+    publish("match", league.matches)
+    publish("player_result", league.results)
+    league = league.with_results(materialize(league.results.select(*SEAT_COLUMNS)))
+    publish("participations", league.outcomes().join(league.names(), "player_id").select(*OUTCOME_COLUMNS))
     return league
 
 

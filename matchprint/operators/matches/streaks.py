@@ -158,8 +158,8 @@ def _winning_runs_within_pairs(league: League) -> DataFrame:
     met = as_pairs(between_different_players(meetings(league, carry=["finished_at"])))
     met = met.select(*pair, "winner.finished_at", "match_id", "low_won", "meetings")
     # A pair's history can be long only if both players' are, which is far cheaper to rule out.
-    busy = Crowds.for_ordering(league.results.selectExpr("player_id AS low").dropna(), ["low"])
-    crowds = Crowds.for_ordering(busy.crowded(met), pair) if busy.count > 1 else Crowds(pair)
+    busy = Crowds.hot_keys(league.results.selectExpr("player_id AS low").dropna(), ["low"])
+    crowds = Crowds.hot_keys(busy.crowded(met), pair) if busy.count > 1 else Crowds(pair)
     setbacks = F.expr("if(low_won, high_wins, low_wins) AS setbacks")
     length = F.sum("meetings").alias("length")
     return (

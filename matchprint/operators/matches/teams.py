@@ -96,15 +96,18 @@ def _list_subsets(listed: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 
 def _look_up_sets(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Count the teams of `members` that hold all the players of each set."""
-    present = (
-        sets.select("player_ids", F.explode("player_ids").alias("player_id"))
-        .join(members, "player_id")
-        .groupBy("player_ids", *_TEAM)
-        .count()
+    """Count the teams of `members` that hold each set, trying only those of its rarest player."""
+    each_player = F.explode("player_ids").alias("player_id")
+    rarest = (
+        sets.select("player_ids", each_player)
+        .join(members.groupBy("player_id").count(), "player_id")
+        .groupBy("player_ids")
+        .agg(F.min_by("player_id", "count").alias("player_id"), F.count("*").alias("found"))
+        .where("found = size(player_ids)")
     )
-    whole = present.where(F.col("count") == F.size("player_ids"))
-    return whole.groupBy("player_ids").agg(*_record())
+    trials = rarest.join(members, "player_id").select("player_ids", *_TEAM, each_player)
+    present = trials.join(members, [*_TEAM, "player_id"]).groupBy("player_ids", *_TEAM).count()
+    return present.where("count = size(player_ids)").groupBy("player_ids").agg(*_record())
 
 
 def _grow_sets(members: DataFrame, sizes: Sequence[int], min_teams: int) -> DataFrame:

@@ -45,7 +45,7 @@ class Sequences:
     ) -> "Sequences":
         """Arrange `rows`. Pass `crowds` if a table cheaper than `rows` shows the long histories."""
         if crowds is None:
-            crowds = Crowds.for_ordering(rows, keys)
+            crowds = Crowds.hot_keys(rows, keys)
         if not crowds:
             return cls(list(keys), list(order), crowds, rows)
         # The row id lets even a mass of tied rows be cut. It and the sampled range bounds may

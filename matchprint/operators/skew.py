@@ -20,6 +20,7 @@ _SIZE = "_size"
 _BLOCKS = "_blocks"
 _TILE = ["_tile_row", "_tile_column"]
 _TILES_PER_TASK = 16
+_SALTS_PER_TASK = 4
 _FEW_GROUPS = 10_000
 
 
@@ -75,8 +76,8 @@ class Crowds:
         return cls(keys, groups, count, largest)
 
     @classmethod
-    def for_ordering(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowds":
-        """The groups that are large, and on their own more than an average task has to sort."""
+    def hot_keys(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowds":
+        """The groups that are large, and on their own more than an average task takes."""
         spark = rows.sparkSession
         large = cls.find(rows, keys, max_group_rows(spark))
         return large.beyond(rows.count() // task_count(spark)) if large else large
@@ -118,6 +119,17 @@ class Crowds:
         block = F.pmod(F.xxhash64(row_id), F.coalesce(_BLOCKS, F.lit(1)))
         return self._join(rows, "left").select(*rows.columns, block.alias("block"))
 
+    def lookup(self, rows: DataFrame, entities: DataFrame, salt_by: Column | str) -> DataFrame:
+        """Inner-join a table with one row per key, salting the crowded keys over all tasks."""
+        if not self:
+            return rows.join(entities, self.keys)
+        salts = F.when(F.col(_SIZE).isNull(), 1).otherwise(task_count(rows.sparkSession) * _SALTS_PER_TASK)
+        one_salt = F.pmod(F.xxhash64(salt_by), salts).alias("_salt")
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)).alias("_salt")
+        salted = self._join(rows, "left").select(*rows.columns, one_salt)
+        copied = self._join(entities, "left").select(*entities.columns, every_salt)
+        return salted.join(copied, [*self.keys, "_salt"]).drop("_salt")
+
     def join(
         self, left: DataFrame, right: DataFrame, left_id: Column | str, right_id: Column | str
     ) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchprint.functions.text import collapse_whitespace
+from matchprint.functions.winnowing import STANDARD, Winnowing
 from matchprint.operators.copies import lineage, reports
-from matchprint.operators.copies.containment import contained_pairs, screened_pairs
+from matchprint.operators.copies.containment import NEAR_COPY, contained_pairs, screened_pairs
 from matchprint.operators.copies.corpus import signatures, source_documents
+from matchprint.operators.copies.groups import CopyGroups
 from matchprint.operators.copies.pairs import containment, pair_paths, plagiarism_measure
 from matchprint.plans.definitions import (
     FILE_PAIRS,
@@ -20,13 +22,13 @@ from matchprint.plans.definitions import (
 from matchprint.sources.tables import read_texts
 
 
-def _file_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signatures(source_documents(read_texts(spark, data_dir)).drop("folder"))
+def _file_signatures(spark: SparkSession, data_dir: str, scheme: Winnowing = STANDARD) -> DataFrame:
+    return signatures(source_documents(read_texts(spark, data_dir)).drop("folder"), scheme)
 
 
-def containment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def containment_pairs(spark: SparkSession, data_dir: str, scheme: Winnowing = STANDARD) -> DataFrame:
     """Every ordered pair of files in which the second holds at least 0.8 of the first."""
-    return contained_pairs(_file_signatures(spark, data_dir)).select(
+    return contained_pairs(_file_signatures(spark, data_dir, scheme)).select(
         *pair_paths(),
         "shared",
         F.col("inspected.size").alias("inspected_fingerprints"),
@@ -42,6 +44,39 @@ FROM file_pairs WHERE containment >= 0.8
 """
 
 
+def wide_hash_containment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies by a 64-bit hash, for corpora so large that 32-bit hashes match by chance."""
+    return containment_pairs(spark, data_dir, Winnowing(hash_bits=64))
+
+
+def copy_group_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies between groups of files with equal fingerprints, each named by its first path.
+
+    Unlike the pairs of files, this list does not grow with the square of a mass of copies.
+    """
+    copies = CopyGroups.of(_file_signatures(spark, data_dir), path=F.min("path"))
+    return copies.contained_groups(NEAR_COPY).select(
+        *pair_paths(),
+        F.col("inspected.copies").alias("inspected_files"),
+        F.col("instance.copies").alias("instance_files"),
+        containment().alias("containment"),
+    )
+
+
+COPY_GROUP_PAIRS_SQL = f"""
+WITH {FILE_PAIRS},
+copy_groups AS (
+    SELECT min(doc) AS path, count(*) AS files
+    FROM (SELECT doc, list(gram_hash ORDER BY gram_hash) AS hashes FROM file_prints GROUP BY doc)
+    GROUP BY hashes)
+SELECT inspected_path, instance_path, a.files AS inspected_files, b.files AS instance_files, containment
+FROM file_pairs
+JOIN copy_groups a ON a.path = inspected_path
+JOIN copy_groups b ON b.path = instance_path
+WHERE containment >= 0.8
+"""
+
+
 def approx_containment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A screen for partial copies, from a containment of 0.5, that accepts a few misses."""
     pairs = screened_pairs(_file_signatures(spark, data_dir))

@@ -288,7 +288,7 @@ def kills_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's total kills at every match; matches that ended together share one total."""
     league = read_league(spark, data_dir)
     seats = league.outcomes().select("player_id", "match_id", "finished_at", "kill")
-    crowds = Crowds.for_ordering(league.results, ["player_id"])
+    crowds = Crowds.hot_keys(league.results, ["player_id"])
     totals = Sequences.of(seats, ["player_id"], ["finished_at"], crowds).sum_to_date("kills", "kill")
     return totals.rows().select("player_id", "match_id", "kills")
 

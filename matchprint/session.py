@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_DEFAULT_PARTITIONS = 200
+
 
 def build_session(name: str = "matchprint", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by `settings`."""
@@ -55,6 +57,12 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose work is large for its input, so that it must not be coalesced."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 1)
+    """Tasks for a stage whose work is large for its input, so that it must not be coalesced.
+
+    This is the number of shuffle partitions, except that Spark's default is too many for one machine.
+    """
+    context = spark.sparkContext
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions == _DEFAULT_PARTITIONS and context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(partitions, context.defaultParallelism)

@@ -48,9 +48,11 @@ def write_tree(files: DataFrame, root: str) -> None:
             paths = [f"{base}/{path}" for path in batch["path"].to_pylist()]
             for folder in {path.rpartition("/")[0] for path in paths}:
                 store.create_dir(folder)
-            for path, content in zip(paths, batch["content"]):
-                with store.open_output_stream(path, compression=None) as stream:
-                    stream.write(content.as_py())
+            for entry, content in zip(store.get_file_info(paths), batch["content"].to_pylist()):
+                # A file that another attempt at this task has finished is not cut short again.
+                if entry.size != len(content):
+                    with store.open_output_stream(entry.path, compression=None) as stream:
+                        stream.write(content)
             yield batch.select(["path"])
 
     path = F.col("path")

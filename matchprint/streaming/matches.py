@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matchprint.functions.dates import utc_day
-from matchprint.operators.matches.league import OUTCOME_COLUMNS, League
+from matchprint.operators.matches.league import OUTCOME_COLUMNS, SEAT_COLUMNS, League
 from matchprint.operators.matches.meetings import new_pair_counts
 from matchprint.operators.matches.upkeep import StoredPairCounts, StoredStreaks
 from matchprint.sources.scratch import materialize
 from matchprint.sources.stored import StoredTable
 from matchprint.streaming.batches import each_batch, lacks_batch
 
-_SEAT = ("player_id", "match_id", "is_radiant")
 _DECISION = ("match_id", "radiant_won", "finished_at")
 
 
@@ -32,7 +31,7 @@ class LiveOutcomes:
 
     def follow(self, results: DataFrame, matches: DataFrame) -> DataStreamWriter:
         """Append outcomes as soon as both their result and their match have arrived."""
-        seats = results.dropna(subset=["player_id", "match_id"]).select(F.struct(*_SEAT).alias("seat"))
+        seats = results.dropna(subset=["player_id", "match_id"]).select(F.struct(*SEAT_COLUMNS).alias("seat"))
         decisions = matches.select(F.struct(*_DECISION).alias("decision"))
         events = seats.unionByName(decisions, allowMissingColumns=True)
         return each_batch(events, self.work_dir, self.apply)
@@ -71,7 +70,7 @@ class LiveHeadToHead:
 
     def follow(self, results: DataFrame) -> DataStreamWriter:
         """Keep the counts current; the rows of a match may arrive any time apart."""
-        return each_batch(results.select(*_SEAT).dropna(), self.work_dir, self.apply)
+        return each_batch(results.select(*SEAT_COLUMNS).dropna(), self.work_dir, self.apply)
 
     def apply(self, seats: DataFrame, batch_id: int) -> None:
         """Add the meetings of the new rows with each other and with their matches' earlier rows."""
@@ -163,7 +162,7 @@ class LiveSessions:
 
     def follow(self, results: DataFrame) -> DataStreamWriter:
         """Keep the sessions current; a late row may extend one or merge two."""
-        return each_batch(results.select(*_SEAT), self.work_dir, self.apply)
+        return each_batch(results.select(*SEAT_COLUMNS), self.work_dir, self.apply)
 
     def apply(self, seats: DataFrame, batch_id: int) -> None:
         """Merge the batch into the stored sessions of its players."""

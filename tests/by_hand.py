@@ -40,7 +40,7 @@ def normalize(content: str) -> str:
     return "".join(kept)
 
 
-def murmur3(gram: str) -> int:
+def murmur3(gram: str, seed: int = 42) -> int:
     def rotate(word, bits):
         return (word << bits | word >> 32 - bits) & _WORD
 
@@ -48,7 +48,7 @@ def murmur3(gram: str) -> int:
     aligned = len(data) // 4 * 4
     blocks = [int.from_bytes(data[at : at + 4], "little") for at in range(0, aligned, 4)]
     blocks += [(byte - 256 if byte > 127 else byte) & _WORD for byte in data[aligned:]]
-    state = 42
+    state = seed
     for block in blocks:
         state ^= rotate(block * 0xCC9E2D51 & _WORD, 15) * 0x1B873593 & _WORD
         state = (rotate(state, 13) * 5 + 0xE6546B64) & _WORD
@@ -58,11 +58,15 @@ def murmur3(gram: str) -> int:
     return state - (state >> 31 << 32)
 
 
-def fingerprints(text: str, k: int = 10, w: int = 10) -> set[tuple[int, int]]:
+def wide_hash(gram: str) -> int:
+    return (murmur3(gram) << 32) + murmur3(gram, 43)
+
+
+def fingerprints(text: str, k: int = 10, w: int = 10, hash_of=murmur3) -> set[tuple[int, int]]:
     """The (position, hash) pairs."""
     if not text:
         return set()
-    hashes = [murmur3(text[at : at + k]) for at in range(max(1, len(text) - k + 1))]
+    hashes = [hash_of(text[at : at + k]) for at in range(max(1, len(text) - k + 1))]
     windows = (range(len(hashes))[at : at + w] for at in range(max(1, len(hashes) - w + 1)))
     picks = (min(window, key=lambda at: (hashes[at], -at)) for window in windows)
     return {(at, hashes[at]) for at in picks}
@@ -73,6 +77,6 @@ def normalized_files(data_dir: str) -> dict[str, str]:
     return {path: normalize(content) for path, content in files}
 
 
-def hashes_of_files(data_dir: str) -> dict[str, Counter]:
+def hashes_of_files(data_dir: str, hash_of=murmur3) -> dict[str, Counter]:
     texts = normalized_files(data_dir)
-    return {path: Counter(h for _, h in fingerprints(text)) for path, text in texts.items()}
+    return {path: Counter(h for _, h in fingerprints(text, hash_of=hash_of)) for path, text in texts.items()}

@@ -1,12 +1,13 @@
-"""Clubs, approaches and patchworks: planted structure is recovered, greedy covers are exact."""
+"""Groupings of players and files that have no SQL: against planted structure or work by hand."""
 
 import random
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from matchprint.plans.copy_reports import solution_approach_clusters
-from matchprint.plans.copy_search import patchwork_sources
+from matchprint.plans.copy_search import patchwork_sources, wide_hash_containment_pairs
 from matchprint.plans.rivalries import player_communities
 from tests import by_hand
 from tests.awkward_tables import GUEST, START, write_tables
@@ -100,3 +101,14 @@ def test_patchworks_equal_a_greedy_cover_by_hand(outcome):
             pick_no += 1
             expected.append((path, pick_no, source, gain, (len(own) - len(left)) / len(own)))
     assert sorted(tuple(row.values()) for row in outcome.table.to_pylist()) == sorted(expected)
+
+
+@on_data([wide_hash_containment_pairs], "awkward")
+def test_wide_hash_pairs_equal_comparing_every_pair_by_hand(outcome):
+    hashes = by_hand.hashes_of_files(outcome.data_dir, by_hand.wide_hash)
+    expected = [
+        (a, b, shared, hashes[a].total())
+        for a, b in permutations(sorted(hashes), 2)
+        if (shared := (hashes[a] & hashes[b]).total()) and 5 * shared >= 4 * hashes[a].total()
+    ]
+    assert sorted(tuple(row.values())[:4] for row in outcome.table.to_pylist()) == expected

@@ -1,5 +1,8 @@
 """The trained models, against simple baselines on held-out rows."""
 
+import random
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from matchprint.plans import learning
 from matchprint.plans.definitions import FILE_PAIRS, PARTICIPATIONS
 from matchprint.plans.learning import MATCH_CUTOFF, REVIEW_CUTOFF
 from matchprint.sources.tables import read_league, read_table
+from tests.awkward_tables import write_tables
 from tests.comparing import on_data, rows_of, sql_rows
 
 
@@ -117,6 +121,53 @@ def test_styles_are_tighter_than_quartiles_of_any_rate(outcome):
         assert spread(players.cluster_id) <= spread(quartiles)
 
 
+@pytest.fixture(scope="module")
+def planted(tmp_path_factory):
+    """A league in which higher ids win, gold follows the role and each player has one of four styles."""
+    rng = random.Random(9)
+    styles = [(20, 2, 2), (2, 20, 2), (2, 2, 20), (20, 20, 20)]
+    matches = [(900, None, None, None, None, MATCH_CUTOFF), (901, 0, 0, 0, True, None)]
+    results = [(None,) * 8, (3, -1, 0, 0, 0, 901, None, 6), (77, 99_999, 0, 0, 0, 1, True, 0)]
+    for match in range(400):
+        lineup = rng.sample(range(24), 10)
+        finished = MATCH_CUTOFF + timedelta(hours=match - 300)
+        matches.append((match, 600, 0, 0, sum(lineup[:5]) > sum(lineup[5:]), finished))
+        for seat, player in enumerate(lineup):
+            role = player % 4 + 1
+            gold = 1000 * role + rng.randrange(99)
+            results.append((player, gold, *styles[role - 1], match, seat < 5, role))
+    players = [(player, None) for player in range(24)]
+    tables = {"players": players, "game_matches": matches, "player_results": results}
+    return write_tables(tmp_path_factory.mktemp("planted"), tables)
+
+
+def test_planted_skill_is_learned(spark, planted):
+    predictions = dict(learning.match_winner_model(spark, planted).collect())
+    assert sorted(predictions) == [*range(300, 400), 900] and 0.3 < predictions[900] < 0.7
+    assert spark.table("match_winner_model_summary").first().area_under_roc > 0.9
+
+
+def test_planted_roles_are_learned(spark, planted):
+    assert learning.position_classifier(spark, planted).where("pos = predicted_pos").count() == 1000
+
+
+def test_planted_styles_are_found(spark, planted):
+    clusters = learning.playstyle_clusters(spark, planted).selectExpr("player_id % 4", "cluster_id")
+    assert sorted(cluster for _, cluster in clusters.distinct().collect()) == [0, 1, 2, 3]
+
+
+@on_data([learning.copy_pair_classifier], "awkward")
+def test_copy_classifier_copes_with_empty_files_and_noisy_verdicts(outcome):
+    scores, _, labels = held_out(
+        outcome,
+        """
+        SELECT review_id, 0, is_copy FROM pair_reviews SEMI JOIN source_files ON path = instance
+        WHERE reviewed_at >= '2026-04-01'
+        """,
+    )
+    assert area_under_roc(scores, labels) > 0.6
+
+
 def test_styles_do_not_depend_on_the_order_of_rows(spark, data_dirs):
     league = read_league(spark, data_dirs["small"])
     shuffled = league.with_results(league.results.repartition(5, "gold"))

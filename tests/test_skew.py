@@ -80,6 +80,15 @@ def test_tiled_join_gives_each_pair_once_and_spreads_them(cramped):
     assert largest_task(joined) < 300 * 300 / 3
 
 
+def test_salted_lookup_spreads_a_hot_key(cramped):
+    cramped.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = cramped.range(3000).selectExpr("if(id < 2000, 0, id % 50) AS key", "id")
+    entities = cramped.range(40).selectExpr("id AS key", "-id AS value")
+    joined = Crowds.hot_keys(rows, ["key"]).lookup(rows, entities, salt_by="id")
+    assert rows_of(joined) == rows_of(rows.join(entities, "key"))
+    assert largest_task(joined) < 1000
+
+
 def test_very_many_crowded_groups_are_found_too(spark):
     rows = spark.range(45_001).selectExpr("id div 3 AS key")
     crowds = Crowds.find(rows, ["key"], limit=2)
