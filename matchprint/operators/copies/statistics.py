@@ -13,8 +13,8 @@ from matchprint.operators.copies.reports import BOILERPLATE_ABOVE
 from matchprint.operators.skew import broadcast_if_small
 from matchprint.sources.scratch import materialize
 
-# This selects HyperLogLog sketches with 2^12 registers.
-_STANDARD_ERROR = 0.018
+# This selects HyperLogLog sketches with 2^13 registers.
+_STANDARD_ERROR = 0.0125
 
 # How often a gram that is just common enough is expected in the sample. It is a candidate from a
 # third of that, so the chance of missing it is below one in 10^14.

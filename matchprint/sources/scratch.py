@@ -15,12 +15,16 @@ _CHECKPOINTS_IN_A_ROW = 4
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
+    """The application's folder below `spark.checkpoint.dir`. Only one machine can do without."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared:
+        if not current or not current.startswith(f"{Folder(spark, shared).uri()}/"):
+            context.setCheckpointDir(shared)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="matchprint-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="matchprint-"))
     return context.getCheckpointDir()
 
 

@@ -51,6 +51,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -78,21 +79,30 @@ def data_dirs(tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="session")
-def finished_jobs(request, spark, data_dirs):
-    """Run the jobs of all selected tests, several at a time: small ones mostly wait on planning."""
+def _needs_outcome(test: pytest.Item) -> bool:
+    return "outcome" in test.fixturenames
+
+
+def pytest_collection_modifyitems(items):
+    """Leave the tests that wait for a background job until last."""
+    items.sort(key=_needs_outcome)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_jobs(request, spark, data_dirs):
+    """Start the jobs of all selected tests, several at a time: small ones mostly wait on planning."""
 
     def run(job, data):
         session = _cramped(spark) if data in ("awkward", "cramped_medium") else spark.newSession()
         return Outcome(job, job(session, data_dirs[data]).toArrow(), data_dirs[data])
 
-    tests = [item for item in request.session.items if "outcome" in item.fixturenames]
-    wanted = [test.callspec.params["outcome"] for test in tests]
-    with ThreadPoolExecutor(6) as pool:
-        return {case: pool.submit(run, *case) for case in dict.fromkeys(wanted)}
+    wanted = [test.callspec.params["outcome"] for test in filter(_needs_outcome, request.session.items)]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(wanted)}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def outcome(request, finished_jobs):
+def outcome(request, background_jobs):
     """The result of one of the cases that `comparing.on_data` names."""
-    return finished_jobs[request.param].result()
+    return background_jobs[request.param].result()

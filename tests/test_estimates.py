@@ -48,7 +48,7 @@ def test_distinct_opponents(outcome):
     assert_counts_and_estimates(by_first_column(tuples(outcome.table)), truth, 0.2)
 
 
-@on_data([approx_distinct_kgrams], "awkward", "medium")
+@on_data([approx_distinct_kgrams], "awkward", "small", "medium")
 def test_distinct_grams(outcome):
     grams = grams_by_folder(outcome.data_dir)
     truth = {folder: (counts.total(), len(counts)) for folder, counts in grams.items()}

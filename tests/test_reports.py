@@ -1,4 +1,7 @@
-"""The standard reports as a user runs them: from files on disk, by command line and in SQL."""
+"""The standard reports as a user runs them: from files on disk, by command line and in SQL.
+
+The players and the source code are made up for the tests.
+"""
 
 import pyarrow.parquet as pq
 import pytest
