@@ -27,7 +27,8 @@ def _blocks(documents: DataFrame, scopes: Crowds) -> DataFrame:
     """Signatures gathered into `members`, one row for each bounded block of each scope."""
     member = F.struct(describe(documents).alias("labels"), "tokens")
     dealt = scopes.with_block(documents.select(*scopes.keys, member.alias("member")), "member.labels")
-    dealt = dealt.repartition(task_count(documents.sparkSession), *scopes.keys, "block")
+    spread_by = [*scopes.keys, "block"] if scopes else scopes.keys
+    dealt = dealt.repartition(task_count(documents.sparkSession), *spread_by)
     return dealt.groupBy(*scopes.keys, "block").agg(F.collect_list("member").alias("members"))
 
 
@@ -79,7 +80,7 @@ class Scopes(NamedTuple):
 
 def measure_candidates(candidates: DataFrame, probes: DataFrame, index: DataFrame) -> DataFrame:
     """Measure (`inspected_id`, `instance_id`) candidates one by one."""
-    joined = candidates.repartition(task_count(probes.sparkSession), "inspected_id", "instance_id")
+    joined = candidates.repartition(task_count(probes.sparkSession), F.xxhash64(*candidates.columns))
     for side, documents in zip(SIDES, (probes, index)):
         described = documents.select("id", describe(documents), "tokens")
         joined = joined.join(described.toDF(f"{side}_id", side, f"{side}_tokens"), f"{side}_id")

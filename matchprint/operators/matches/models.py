@@ -109,7 +109,7 @@ def cluster_styles(league: League, styles: int = 4, min_games: int = 5, seed: in
     profiles = materialize(
         league.of_known_players(totals)
         .select("player_id", *RATES)
-        .repartition(task_count(totals.sparkSession), "player_id")
+        .repartition(task_count(totals.sparkSession), F.xxhash64("player_id"))
         .sortWithinPartitions("player_id")
     )
 

@@ -42,6 +42,10 @@ def test_a_text_is_normalised_and_winnowed_once(plan_of):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == plan.count("IsWhite_Space") == 1
 
 
+def test_a_folder_is_compared_after_one_shuffle(plan_of):
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(copy_reports.containment_matrix))) == 1
+
+
 def test_closest_sources_are_trimmed_before_they_are_shuffled(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(copy_reports.closest_sources))
 
