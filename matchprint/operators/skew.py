@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ _TILES_PER_TASK = 16
 _SALTS_PER_TASK = 4
 _FEW_GROUPS = 10_000
 
+# A row of totals may hold names or short arrays, and weighs as much as this many narrow rows.
+_TOTALS_WEIGHT = 10
+
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast narrow rows if their known count allows it; otherwise join them by shuffle."""
@@ -52,11 +55,15 @@ class Crowds:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> "Crowds":
         """The groups of more than `limit` rows. Null is a key like any other."""
-        large = rows.groupBy(*keys).count().where(f"count > {limit}")
-        groups = large.selectExpr(
+        return cls.among(rows.groupBy(*keys).count(), keys, "count", limit)
+
+    @classmethod
+    def among(cls, totals: DataFrame, keys: Sequence[str], size: str, limit: int) -> "Crowds":
+        """Like `find`, given one row per group with its number of rows in the column `size`."""
+        groups = totals.where(f"{size} > {limit}").selectExpr(
             *(f"{key} AS _crowd_{key}" for key in keys),
-            f"count AS {_SIZE}",
-            f"ceil(count / {limit}) AS {_BLOCKS}",
+            f"{size} AS {_SIZE}",
+            f"ceil({size} / {limit}) AS {_BLOCKS}",
         )
         return cls._of(list(keys), groups)
 
@@ -119,16 +126,23 @@ class Crowds:
         block = F.pmod(F.xxhash64(row_id), F.coalesce(_BLOCKS, F.lit(1)))
         return self._join(rows, "left").select(*rows.columns, block.alias("block"))
 
-    def lookup(self, rows: DataFrame, entities: DataFrame, salt_by: Column | str) -> DataFrame:
-        """Inner-join a table with one row per key, salting the crowded keys over all tasks."""
+    def on(self, *keys: str) -> "Crowds":
+        """The same groups for rows that have their keys under other names."""
+        names = {f"_crowd_{old}": f"_crowd_{new}" for old, new in zip(self.keys, keys, strict=True)}
+        return replace(self, keys=list(keys), groups=self.groups.withColumnsRenamed(names) if self else None)
+
+    def lookup(
+        self, rows: DataFrame, entities: DataFrame, salt_by: Column | str, how: str = "inner"
+    ) -> DataFrame:
+        """Join a table with one row per key, salting the crowded keys over all tasks."""
         if not self:
-            return rows.join(entities, self.keys)
+            return rows.join(entities, self.keys, how)
         salts = F.when(F.col(_SIZE).isNull(), 1).otherwise(task_count(rows.sparkSession) * _SALTS_PER_TASK)
         one_salt = F.pmod(F.xxhash64(salt_by), salts).alias("_salt")
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)).alias("_salt")
         salted = self._join(rows, "left").select(*rows.columns, one_salt)
         copied = self._join(entities, "left").select(*entities.columns, every_salt)
-        return salted.join(copied, [*self.keys, "_salt"]).drop("_salt")
+        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
     def join(
         self, left: DataFrame, right: DataFrame, left_id: Column | str, right_id: Column | str
@@ -158,3 +172,38 @@ class Crowds:
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         same_group = [F.col(key).eqNullSafe(F.col(f"_crowd_{key}")) for key in self.keys]
         return rows.join(broadcast_if_small(self.groups, self.count), same_group, how)
+
+
+def join_totals(
+    rows: DataFrame,
+    totals: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    salt_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to their group's one row of materialised `totals`, which has the group's `size`.
+
+    Few totals are broadcast. Otherwise the groups that are too large for a task are salted.
+    """
+    spark = rows.sparkSession
+    count, largest = totals.agg(F.count("*"), F.max(size)).first()
+    if count * _TOTALS_WEIGHT <= max_broadcast_rows(spark):
+        return rows.join(F.broadcast(totals), list(keys), how)
+    limit = max_group_rows(spark)
+    crowds = Crowds.among(totals, keys, size, limit) if largest > limit else Crowds(list(keys))
+    return crowds.lookup(rows, never_broadcast(totals), salt_by, how)
+
+
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], salt_by: Column | str, having: str = "true", **aggregates: Column
+) -> DataFrame:
+    """Add its group's `aggregates` to every row whose group satisfies `having` and has no null key.
+
+    Unlike a window, or a join with an aggregate in the same plan, this never brings a large group's
+    rows to one task. `rows` are read twice.
+    """
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    totals = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *named)
+    totals = totals.where(f"({having}) OR _rows > {max_group_rows(rows.sparkSession)}")
+    return join_totals(rows, materialize(totals), keys, "_rows", salt_by).where(having).drop("_rows")

@@ -31,6 +31,10 @@ class Folder:
         """The folder's absolute path with its scheme."""
         return self._files.makeQualified(self._at()).toString()
 
+    def escaped_uri(self) -> str:
+        """Like `uri`, but percent-encoded, as readers other than Hadoop's expect it."""
+        return self._files.makeQualified(self._at()).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._at(name))
@@ -50,11 +54,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """`publish` a text in UTF-8."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Write a small new file so that readers see all of it or nothing."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, self, name)

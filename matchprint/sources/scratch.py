@@ -4,7 +4,6 @@ Whatever a job needs more than once is kept there, not on executors, so that los
 never loses a result that cannot be recomputed.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +14,18 @@ _CHECKPOINTS_IN_A_ROW = 4
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    """The application's folder below `spark.checkpoint.dir`. Only one machine can do without."""
+    """The application's folder below `spark.checkpoint.dir`, or else below the warehouse."""
     context = spark.sparkContext
     shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if shared:
         if not current or not current.startswith(f"{Folder(spark, shared).uri()}/"):
             context.setCheckpointDir(shared)
     elif not current:
-        if not context.master.startswith("local"):
+        own = Folder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch-{uuid.uuid4().hex}")
+        if own.uri().startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="matchprint-"))
+        own.make_temporary()
+        context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
@@ -44,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `materialize`, but as Parquet: slower to write, with pruning and a known size."""
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
