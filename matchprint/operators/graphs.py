@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from matchprint.sources.scratch import materialize, materialize_iteration
 
+# The first passes rank nodes by their names, which folds a star around its least node at once.
+_ORDERED_PASSES = 2
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each (`source`, `target`) edge and its reverse."""
@@ -15,7 +18,8 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _priority(node: str, iteration: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(iteration)).alias("draw"), F.col(node).alias("node"))
+    draw = F.lit(0) if iteration < _ORDERED_PASSES else F.xxhash64(node, F.lit(iteration))
+    return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
 
 def _relabel(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
