@@ -38,15 +38,16 @@ def _block_shingles(rows: DataFrame) -> int:
 
 
 def _search_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """(`hood`, `doc_id`, `size`, `root`): the first document, by `turn`, that each reaches in its tile."""
+    """(`hood`, `doc_id`, `size`), and what each reaches in its tile: the first, `root`, and `least` id."""
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (hood, *_), tile in groupby(rows, itemgetter(0, 1, 2)):
             members = {doc_id: text for *_, doc_id, text in tile}
             ids = list(members)
             tree = CountTree(similarity.sets(list(members.values())), similarity.percent)
-            for doc_id, size, root in zip(ids, tree.sizes.tolist(), tree.roots().tolist()):
-                yield hood, doc_id, size, ids[root]
+            least = {}
+            for doc_id, size, root in sorted(zip(ids, tree.sizes.tolist(), tree.roots().tolist())):
+                yield hood, doc_id, size, ids[root], least.setdefault(root, doc_id)
 
     seats = materialize_as_table(seats)
     tiles = (
@@ -55,7 +56,8 @@ def _search_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) ->
         .sortWithinPartitions(*_TILE, "turn", "doc_id")
         .select(*_TILE, "doc_id", F.col("text").cast("binary"))
     )
-    return materialize_as_table(map_rows(tiles, search, "hood long, doc_id long, size long, root long"))
+    schema = "hood long, doc_id long, size long, root long, least long"
+    return materialize_as_table(map_rows(tiles, search, schema))
 
 
 def _block_seats(members: DataFrame, hoods: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def _spanning_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     prefixes = shared_prefixes(texts, similarity, digests.agg(F.sum("bytes")).first()[0] or 0)
     prefixes = prefixes.join(broadcast_if_small(copies, copies.count()), "doc_id", "anti")
-    members = materialize_as_table(neighbourhoods(prefixes, similarity))
+    members = materialize_as_table(neighbourhoods(prefixes))
     anchors = [F.min(F.struct("rank", "doc_id"))["doc_id"]]
     anchors += [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))) for seed in range(_RANDOM_ANCHORS)]
     hoods = members.groupBy("hood").agg(
@@ -122,7 +124,7 @@ def _spanning_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     if large_count := large.count():
         in_large = reached.join(broadcast_if_small(large, large_count), "hood", "semi")
         reached = reached.union(_search_tiles(_stray_seats(in_large), texts, similarity))
-    return reached.where("doc_id != root").select("doc_id", "root").union(copies).toDF("source", "target")
+    return reached.where("doc_id != least").select("doc_id", "least").union(copies).toDF("source", "target")
 
 
 def _one_row_per_id(documents: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Put all shingles in one order, rare ones first. Two sets with a Jaccard index of `t` or more have their
 first common shingle among the leading `1 - t` of each, their *prefix* (Bayardo, Ma and Srikant, WWW
-2007). The documents that have a shingle in their prefix form a cell, and cells with the same leading
-document form a neighbourhood. Whatever the order, no link is lost; a good one keeps them small.
+2007). The documents of about one size that have a shingle in their prefix form a cell, and cells with
+the same first document form a neighbourhood. No order loses a link; a good one keeps cells small.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -49,6 +50,14 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingle_words must be positive, and percent from 1 to 100")
 
+    def reach(self, sizes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The largest partner that a set can have if their first common shingle is at this rank in it."""
+        return (sizes - ranks) * (100 + self.percent) // self.percent - sizes
+
+    def band(self, sizes: np.ndarray) -> np.ndarray:
+        """Size classes so wide that linked sets are in the same one or in two adjacent ones."""
+        return (np.log(sizes) / (2 * math.log(101 / self.percent))).astype(np.int64)
+
     def shingles(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Every shingle of the texts, with repeats, and the bounds of each text's among them."""
         words = Words(texts, SPACED_LOWER)
@@ -110,7 +119,7 @@ def _all_holders(later: Records, first: Records) -> Records:
 
 
 def shared_prefixes(texts: DataFrame, similarity: Similarity, corpus_bytes: int) -> DataFrame:
-    """(`shingle`, `doc_id`, `size`, `rank`) wherever a shingle is in the prefixes of several texts."""
+    """(`cell`, `doc_id`, `size`, `rank`, `reach`) for the members of the cells that have several."""
     shingle_count = corpus_bytes // _BYTES_PER_WORD
     commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, similarity, shingle_count))
     spare = 100 - similarity.percent
@@ -123,28 +132,33 @@ def shared_prefixes(texts: DataFrame, similarity: Similarity, corpus_bytes: int)
             leading = np.concatenate([shingles[:length] for shingles, length in zip(sets, lengths)])
             ranks = np.arange(len(leading)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             owners = [np.repeat(values, lengths) for values in (batch["doc_id"].to_numpy(), sizes)]
-            yield scrambled(leading.view(np.uint64)), [leading, *owners, ranks]
+            bands = similarity.band(owners[1])
+            records = np.vstack([scrambled(leading.view(np.uint64)).view(np.int64) + bands, *owners, ranks])
+            visitors = records.compress(similarity.band(similarity.reach(*records[2:])) > bands, axis=1)
+            visitors[0] += 1
+            records = np.hstack([records, visitors])
+            yield records[0].view(np.uint64), records
+
+    def with_reach(records: Records) -> list[np.ndarray]:
+        return [*records, similarity.reach(*records[2:])]
 
     expected = shingle_count * (spare + 1) // 100
-    schema = "shingle long, doc_id long, size long, rank long"
-    return find_repeats(texts, prefixes, expected, _all_holders, list, schema)
+    schema = "cell long, doc_id long, size long, rank long, reach long"
+    return find_repeats(texts, prefixes, expected, _all_holders, with_reach, schema)
 
 
-def neighbourhoods(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+def neighbourhoods(prefixes: DataFrame) -> DataFrame:
     """(`hood`, `doc_id`, `size`, `rank`): any two linked documents are in one `hood` together.
 
-    A shingle at `rank` leaves an overlap of at most `size - rank`, which limits the size of a partner
-    to `reach`. So documents that are mostly their own leave the cells of their common passages.
+    A document that is mostly its own has a short reach, and leaves the cells of its common passages.
     """
-    percent = similarity.percent
-    reach = F.expr(f"(size - rank) * {100 + percent} div {percent} - size")
     in_cells = with_totals(
-        materialize_as_table(prefixes).withColumn("reach", reach),
-        ["shingle"],
+        materialize_as_table(prefixes),
+        ["cell"],
         salt_by="doc_id",
         having="is_shared",
         is_shared=F.min("doc_id") < F.max("doc_id"),
-        hood=F.min(F.struct("rank", "doc_id"))["doc_id"],
+        hood=F.min("doc_id"),
         smallest=F.min("size"),
         farthest=F.max("reach"),
     )
