@@ -22,7 +22,7 @@ from matchprint.sources.scratch import materialize_as_table
 
 SEQUENCE_TOKENS = 2048
 
-_BYTES_PER_SLICE = 1 << 22
+_BYTES_PER_SLICE = 1 << 21
 _PLACE_COLUMNS = ["length", "first_rank", "end_rank", "each", "first_sequence", "first_offset"]
 
 

@@ -23,12 +23,13 @@ _DESCENT_STEPS = 100
 
 def exact_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """Columns of three indexes into the sorted `lengths` that add up to `capacity`. Length 0 is no piece."""
-    first, second = np.triu_indices(len(lengths))
-    rest = capacity - lengths[first] - lengths[second]
-    ordered = np.flatnonzero(rest >= lengths[second])
-    first, second, rest = first[ordered], second[ordered], rest[ordered]
-    third = np.minimum(np.searchsorted(lengths, rest), len(lengths) - 1)
-    return np.stack([first, second, third]).compress(lengths[third] == rest, axis=1)
+    found = []
+    for first, shortest in enumerate(lengths):
+        second = first + np.flatnonzero(shortest + 2 * lengths[first:] <= capacity)
+        rest = capacity - shortest - lengths[second]
+        third = np.minimum(np.searchsorted(lengths, rest), len(lengths) - 1)
+        found.append(np.stack([np.full_like(second, first), second, third])[:, lengths[third] == rest])
+    return np.ascontiguousarray(np.hstack(found))
 
 
 def _used(patterns: np.ndarray, repeats: np.ndarray, size: int) -> np.ndarray:

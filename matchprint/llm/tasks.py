@@ -53,6 +53,7 @@ def map_batches(
     def typed(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=target)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, fields)
 

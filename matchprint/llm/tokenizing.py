@@ -1,6 +1,7 @@
 """Turn texts into token ids with a `tokenizers` vocabulary, encoding each frequent word only once."""
 
 import json
+import os
 from functools import lru_cache
 from itertools import batched, islice
 
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 64
 _WORDS_PER_CALL = 4096
 
@@ -74,4 +75,6 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The process's encoder for the content of a tokenizer file; it outlives a task."""
+    # A task has one core, so the tokenizer is to start no threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
