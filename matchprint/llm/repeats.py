@@ -8,12 +8,12 @@ them travels on, so a hash that is in a third of all documents does not overload
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchprint.llm.tasks import Batches, map_batches
@@ -25,7 +25,7 @@ Records = np.ndarray
 BUCKET_RECORDS = "spark.matchprint.llm.bucketRecords"
 MAX_FAN_OUT = "spark.matchprint.llm.maxFanOut"
 
-_BLOCKS = "bucket int, fields int, block binary"
+BLOCKS = "bucket int, fields int, block binary"
 
 
 def _pack(records: Records) -> bytes:
@@ -70,18 +70,23 @@ def _chunks(parts: Iterable[Records], size: int) -> Iterator[Records]:
         yield np.hstack(waiting)
 
 
+def to_blocks(buckets: np.ndarray, records: Records) -> Iterable:
+    """Columns of `BLOCKS`, with one block for each of the records' `buckets`. There must be a record."""
+    order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
+    firsts = np.append(0, np.flatnonzero(np.diff(buckets[order])) + 1)
+    blocks = [_pack(records.take(chosen, axis=1)) for chosen in np.split(order, firsts[1:])]
+    return buckets[order[firsts]], [len(records)] * len(blocks), blocks
+
+
 def _deal(parts: Iterable[Records], keep: Callable, chunk_size: int) -> Iterator[Iterable]:
     """Blocks for records that have their bucket on top. Settled ones get a negative bucket."""
     for chunk in _chunks(parts, chunk_size):
-        buckets, records = chunk[0], chunk[1:]
-        later, first = _later_and_first(records)
-        settled = keep(records.take(later, axis=1), records.take(first, axis=1))
-        blocks = [(-1 - int(buckets.sum() % (1 << 30)), settled)] if settled.size else []
-        fresh = np.delete(np.arange(len(buckets)), later)
-        fresh = np.sort(buckets[fresh] << 32 | fresh) & 0xFFFFFFFF
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(buckets[fresh])) + 1, len(fresh)]):
-            blocks.append((int(buckets[fresh[start]]), records.take(fresh[start:end], axis=1)))
-        yield zip(*((bucket, len(block), _pack(block)) for bucket, block in blocks))
+        later, first = _later_and_first(chunk[1:])
+        settled = keep(chunk[1:].take(later, axis=1), chunk[1:].take(first, axis=1))
+        if settled.size:
+            yield [-1 - int(chunk[0].sum() % (1 << 30))], [len(settled)], [_pack(settled)]
+        fresh = np.delete(np.arange(chunk.shape[1]), later)
+        yield to_blocks(chunk[0][fresh], chunk[1:].take(fresh, axis=1))
 
 
 def _by_bucket(batches: Batches) -> Iterator[tuple[int, Iterator[Records]]]:
@@ -90,6 +95,29 @@ def _by_bucket(batches: Batches) -> Iterator[tuple[int, Iterator[Records]]]:
         yield bucket, (_unpack(fields, block) for _, fields, block in blocks)
 
 
+def map_buckets(
+    blocks: DataFrame, function: Callable[[int, Iterator[Records]], Iterable[Iterable]], schema: str
+) -> DataFrame:
+    """Bring the blocks of each bucket together; `function` yields result columns for their records."""
+
+    def apply(batches: Batches) -> Iterator[Iterable]:
+        for bucket, parts in _by_bucket(batches):
+            yield from function(bucket, parts)
+
+    gathered = blocks.repartitionById(task_count(blocks.sparkSession), "bucket")
+    return map_batches(gathered.sortWithinPartitions("bucket"), apply, schema)
+
+
+def _bucket_records(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKET_RECORDS, "500000"))
+
+
+def bucket_count(spark: SparkSession, records: int) -> int:
+    """Enough buckets for a task to hold any one in memory, and as many for each task."""
+    tasks = task_count(spark)
+    return tasks * (records // (_bucket_records(spark) * tasks) + 1)
+
+
 def find_repeats(
     source: DataFrame,
     records_of: Callable[[Batches], Iterable[tuple[np.ndarray, Records]]],
@@ -106,11 +134,10 @@ def find_repeats(
     many buckets that blocks would be tiny, the records are dealt in two steps.
     """
     spark = source.sparkSession
-    tasks, size = task_count(spark), int(spark.conf.get(BUCKET_RECORDS, "750000"))
-    wanted = tasks * (expected_records // (size * tasks) + 1)
+    wanted = bucket_count(spark, expected_records)
     fan_out = min(wanted, int(spark.conf.get(MAX_FAN_OUT, "8192")))
     splits = -(-wanted // fan_out)
-    deal = partial(_deal, keep=keep, chunk_size=size)
+    deal = partial(_deal, keep=keep, chunk_size=_bucket_records(spark))
 
     def route(batches: Batches) -> Iterator[Records]:
         for routes, records in records_of(batches):
@@ -123,15 +150,14 @@ def find_repeats(
             else:
                 yield from deal(np.vstack([bucket * splits + part[0] % splits, part]) for part in parts)
 
-    def settle(batches: Batches) -> Iterator[Iterable]:
-        for bucket, parts in _by_bucket(batches):
-            if bucket >= 0:
-                records = np.hstack(list(parts))
-                parts = [keep(*(records.take(chosen, axis=1) for chosen in _later_and_first(records)))]
-            yield from (to_columns(part) for part in parts if part.size)
+    def settle(bucket: int, parts: Iterable[Records]) -> Iterator[Iterable]:
+        if bucket >= 0:
+            records = np.hstack(list(parts))
+            parts = [keep(*(records.take(chosen, axis=1) for chosen in _later_and_first(records)))]
+        return (to_columns(part) for part in parts if part.size)
 
-    blocks = map_batches(source, lambda batches: deal(route(batches)), _BLOCKS)
+    blocks = map_batches(source, lambda batches: deal(route(batches)), BLOCKS)
     if splits > 1:
-        spread = blocks.repartition(tasks, "bucket", F.crc32("block") % splits)
-        blocks = map_batches(spread.sortWithinPartitions("bucket"), split, _BLOCKS)
-    return map_batches(blocks.repartitionById(tasks, "bucket").sortWithinPartitions("bucket"), settle, schema)
+        spread = blocks.repartition(task_count(spark), "bucket", F.crc32("block") % splits)
+        blocks = map_batches(spread.sortWithinPartitions("bucket"), split, BLOCKS)
+    return map_buckets(blocks, settle, schema)

@@ -12,12 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchprint.llm.frames import carrying, covered_length, merged_spans
-from matchprint.llm.repeats import Records, find_repeats
+from matchprint.llm.frames import carrying, covered_length
+from matchprint.llm.repeats import BLOCKS, Records, bucket_count, find_repeats, map_buckets, to_blocks
 from matchprint.llm.tasks import Batches, followed_by, map_batches, text_slices
-from matchprint.llm.words import OTHER_BASE, Words, utf8_texts
+from matchprint.llm.words import OTHER_BASE, Words, scrambled, utf8_texts
 from matchprint.operators.skew import broadcast_if_small
-from matchprint.session import task_count
 from matchprint.sources.scratch import materialize_as_table
 
 WINDOW_WORDS = 20
@@ -39,10 +38,16 @@ def _strictly_later(later: Records, first: Records) -> Records:
     return places.take(np.lexsort(places[::-1]), axis=1)
 
 
-def _starts_by_document(places: Records) -> Iterable:
-    firsts = np.append(0, np.flatnonzero(np.diff(places[:2]).any(axis=0)) + 1)
-    offsets = np.append(firsts, places.shape[1]).astype(np.int32)
-    return places[0, firsts], places[1, firsts], pa.ListArray.from_arrays(offsets, places[2].astype(np.int32))
+def _merged(places: Records, window: int) -> Iterable:
+    """Columns of each document's place, variant and maximal spans, from the starts of its repeats."""
+    places = places.take(np.lexsort(places[::-1]), axis=1)
+    opens_document = np.append(True, np.diff(places[:2]).any(axis=0))
+    firsts = np.flatnonzero(opens_document | (np.diff(places[2], prepend=0) > window))
+    lasts = np.append(firsts[1:], places.shape[1]) - 1
+    edges = [places[2, firsts].astype(np.int32), (places[2, lasts] + window).astype(np.int32)]
+    offsets = np.flatnonzero(np.append(opens_document[firsts], True)).astype(np.int32)
+    spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(edges, ["start", "end"]))
+    return places[0, opens_document], places[1, opens_document], spans
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
@@ -56,20 +61,17 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             records = [words.run_hashes(starts, window).view(np.int64), *places, words.position[starts]]
             yield words.run_hashes(starts, window, OTHER_BASE), records
 
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    repeats = find_repeats(
-        texts,
-        windows,
-        size // _BYTES_PER_WORD,
-        _strictly_later,
-        _starts_by_document,
-        "place long, variant long, starts array<int>",
-    )
-    return (
-        repeats.repartition(task_count(texts.sparkSession), *_PLACE)
-        .groupBy(*_PLACE)
-        .agg(F.sort_array(F.flatten(F.collect_set("starts"))).alias("starts"))
-        .select(*_PLACE, merged_spans("starts", window).alias("spans"))
+    expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+    # The place of a repeat is a smaller record than that of a window, and few corpora are all repeats.
+    homes = bucket_count(texts.sparkSession, expected // 3)
+
+    def homeward(places: Records) -> Iterable:
+        return to_blocks((scrambled((places[0] + places[1]).view(np.uint64)) % homes).view(np.int64), places)
+
+    return map_buckets(
+        find_repeats(texts, windows, expected, _strictly_later, homeward, BLOCKS),
+        lambda _, parts: [_merged(np.hstack(list(parts)), window)],
+        "place long, variant long, spans array<struct<start:int,end:int>>",
     )
 
 
