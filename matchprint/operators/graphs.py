@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchprint.operators.skew import join_totals
 from matchprint.sources.scratch import materialize, materialize_iteration
 
 # The first passes rank nodes by their names, which folds a star around its least node at once.
@@ -94,10 +95,10 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     from its node with the fewest edges, so a hub never has its neighbours paired up.
     """
     edges = materialize(edges)
-    degrees = both_directions(edges).groupBy("source").count()
-    ranked = edges.join(degrees.toDF("source", "source_degree"), "source").join(
-        degrees.toDF("target", "target_degree"), "target"
-    )
+    degrees = materialize(both_directions(edges).groupBy("source").count())
+    ranked = edges
+    for end, other in (("source", "target"), ("target", "source")):
+        ranked = join_totals(ranked, degrees.toDF(end, f"{end}_degree"), [end], f"{end}_degree", other)
     rises = F.struct("source_degree", "source") < F.struct("target_degree", "target")
     leaving = ranked.where(rises).selectExpr("source AS a", "target AS b", "weight AS ab")
     entering = ranked.where(~rises).selectExpr("source AS c", "target AS a", "weight AS ca")

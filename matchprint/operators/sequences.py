@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matchprint.operators.skew import Crowds, broadcast_if_small
+from matchprint.operators.skew import Crowds, broadcast_if_small, unite
 from matchprint.session import task_count
 from matchprint.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ class Sequences:
         result = step(self.whole)
         if self.segmented is None:
             return result
-        return result.unionByName(step(self.segmented.drop(_SEGMENT, _ROW_ID)))
+        return unite(result, step(self.segmented.drop(_SEGMENT, _ROW_ID)))
 
     def lookup(self, entities: DataFrame) -> "Sequences":
         """Inner-join a table with one row per entity, without gathering any crowded history."""
@@ -90,7 +90,7 @@ class Sequences:
             edges = rows.where("_is_head OR _is_tail").withColumn(
                 name, F.lag(value, steps).over(self._entity_window(*self.order, _ROW_ID))
             )
-            complete = rows.where("NOT _is_head").unionByName(edges.where("_is_head"))
+            complete = unite(rows.where("NOT _is_head"), edges.where("_is_head"))
             return complete.drop("_is_head", "_is_tail")
 
         lagged = F.lag(value, steps).over(self._entity_window(*self.order))

@@ -6,14 +6,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from matchprint.session import (
-    distrust_union_partitioning,
-    max_broadcast_rows,
-    max_group_rows,
-    max_pair_block,
-    task_count,
-)
+from matchprint.session import max_broadcast_rows, max_group_rows, max_pair_block, task_count
 from matchprint.sources.scratch import materialize
 
 _SIZE = "_size"
@@ -39,6 +34,19 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def unite(first: DataFrame, second: DataFrame) -> DataFrame:
+    """A union by name after which Spark shuffles, even if both inputs are partitioned alike.
+
+    Spark 4.1 plans without that shuffle unless told otherwise, but adaptive execution can then leave
+    the inputs apart, and the next join fails. An empty third input has no partitioning to pass on.
+    """
+    spark, both = first.sparkSession, first.unionByName(second)
+    if spark.conf.get("spark.sql.unionOutputPartitioning") == "false":
+        return both
+    # Its columns are generated, because the optimiser would prune an input of constant nulls.
+    return both.union(spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(both.schema)))))
+
+
 @dataclass(frozen=True)
 class Crowds:
     """The crowded groups of a table: those with more rows than a limit.
@@ -72,8 +80,6 @@ class Crowds:
         first = groups.limit(_FEW_GROUPS + 1).toArrow()
         if len(first) == 0:
             return cls(keys)
-        # Operators split their rows by these groups, and unite the parts again.
-        distrust_union_partitioning(groups.sparkSession)
         if len(first) <= _FEW_GROUPS:
             count, largest = len(first), max(first[_SIZE].to_pylist())
             groups = groups.sparkSession.createDataFrame(first, groups.schema)
@@ -94,6 +100,12 @@ class Crowds:
         """The groups too large for one task to pair up. Null keys join nothing and don't count."""
         return cls.find(rows.dropna(subset=list(keys)), keys, max_pair_block(rows.sparkSession))
 
+    @classmethod
+    def for_lookups(cls, rows: DataFrame, keys: Sequence[str], entity_count: int) -> "Crowds":
+        """The hot keys, unless what is to be looked up is small enough to broadcast anyway."""
+        is_small = entity_count <= max_broadcast_rows(rows.sparkSession)
+        return cls(list(keys)) if is_small else cls.hot_keys(rows, keys)
+
     def __bool__(self) -> bool:
         return self.count > 0
 
@@ -117,7 +129,7 @@ class Crowds:
             return rows
         others = [name for name in rows.columns if name not in totals]
         merged = self.crowded(rows).groupBy(*others).agg(*(F.sum(t).alias(t) for t in totals))
-        return self.ordinary(rows).unionByName(merged)
+        return unite(self.ordinary(rows), merged)
 
     def with_block(self, rows: DataFrame, row_id: Column | str) -> DataFrame:
         """Add `block`, which deals each group's rows into blocks of about the limit or less."""
@@ -126,11 +138,6 @@ class Crowds:
         block = F.pmod(F.xxhash64(row_id), F.coalesce(_BLOCKS, F.lit(1)))
         return self._join(rows, "left").select(*rows.columns, block.alias("block"))
 
-    def on(self, *keys: str) -> "Crowds":
-        """The same groups for rows that have their keys under other names."""
-        names = {f"_crowd_{old}": f"_crowd_{new}" for old, new in zip(self.keys, keys, strict=True)}
-        return replace(self, keys=list(keys), groups=self.groups.withColumnsRenamed(names) if self else None)
-
     def lookup(
         self, rows: DataFrame, entities: DataFrame, salt_by: Column | str, how: str = "inner"
     ) -> DataFrame:

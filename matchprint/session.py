@@ -12,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,15 +28,6 @@ def build_session(name: str = "matchprint", settings: dict[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def distrust_union_partitioning(spark: SparkSession) -> None:
-    """Make the session shuffle after a union even if both its inputs are partitioned alike.
-
-    Spark 4.1 plans without that shuffle, but adaptive execution can then leave the inputs apart,
-    and the next join fails with "Can't zip RDDs with unequal numbers of partitions".
-    """
-    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
-
-
 def max_group_rows(spark: SparkSession) -> int:
     """The length up to which an ordered history always stays in one task."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))

@@ -27,6 +27,7 @@ CRAMPED_SETTINGS = {
     MAX_DIRECT_SCOPE: "15",
     MAX_BROADCAST_ROWS: "10",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.unionOutputPartitioning": "true",
     "spark.sql.session.timeZone": "Asia/Kolkata",
 }
 

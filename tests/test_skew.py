@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchprint.operators.graphs import connected_components, directed_triangles, follow_parents
 from matchprint.operators.runs import number_runs
 from matchprint.operators.sequences import Sequences
-from matchprint.operators.skew import Crowds
+from matchprint.operators.skew import Crowds, unite, with_totals
 from tests.comparing import rows_of
 
 
@@ -89,6 +89,27 @@ def test_salted_lookup_spreads_a_hot_key(cramped):
     assert largest_task(joined) < 1000
 
 
+@pytest.mark.parametrize("having", ["holders > 1", "holders <= 10"])
+def test_totals_reach_a_hot_group_without_gathering_it(cramped, having):
+    cramped.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = cramped.range(6000).selectExpr("if(id < 2000, -1, id div 2) AS key", "id")
+    found = with_totals(rows, ["key"], "id", having, holders=F.count("*"))
+    plain = rows.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where(having)
+    assert rows_of(found) == rows_of(plain)
+    assert largest_task(found) < 1200 and "_salt" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_union_is_shuffled_again_and_the_session_is_left_alone(cramped):
+    cramped.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = cramped.range(300).selectExpr("id % 3 AS key")
+    assert Crowds.hot_keys(rows, ["key"])
+    both = unite(rows.repartition("key"), rows.where("key > 0").repartition("key"))
+    counts = both.where("key >= 0").groupBy("key").count()
+    assert "ENSURE_REQUIREMENTS" in counts._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(counts) == [(0, 100), (1, 200), (2, 200)]
+    assert cramped.conf.get("spark.sql.unionOutputPartitioning") == "true"
+
+
 def test_very_many_crowded_groups_are_found_too(spark):
     rows = spark.range(45_001).selectExpr("id div 3 AS key")
     crowds = Crowds.find(rows, ["key"], limit=2)
