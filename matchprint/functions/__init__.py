@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column functions. Winnowing and overlaps run in NumPy on Arrow batches, all others in the JVM."""

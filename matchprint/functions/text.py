@@ -1,5 +1,8 @@
 """Prepare source code and prose for comparison."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +22,63 @@ IGNORED_SPAN = "(?=[\"'/])(?:{})".format(
     "|".join([_quoted_span('""'), _quoted_span("'"), r"//[^\n]*+", r"/\*(?s:.*?)\*/"])
 )
 
+# An opener that is never closed makes `IGNORED_SPAN` scan on in vain, so many of them take quadratic
+# time. Read backwards, a text shows in one scan which they are: each `/*` before the first `*/`, and
+# each escaped apostrophe from the end, or from a backslash at a line end, to the next plain one.
+_ODD_BACKSLASHES = r"(?:\\\\)*+\\"
+_HOPELESS_BACKWARDS = {
+    "*": r"\G((?:[^*/]++|\*(?!/)|/(?!\*))*+)\*(?=/)",
+    "'": rf"((?:\G|\n(?={_ODD_BACKSLASHES}))(?:[^'\n]++|\n(?!{_ODD_BACKSLASHES}))*+)'(?={_ODD_BACKSLASHES})",
+}
+_MASK = "\x01"
+_MASKED = {"*": f"{_MASK}s", "'": f"{_MASK}a", _MASK: f"{_MASK}m"}
+_FEW_OPENERS = 16
+
+
+class _Dialect[Expression](NamedTuple):
+    """Builds the same expressions as columns or as SQL text."""
+
+    call: Callable[..., Expression]
+    literal: Callable[[str | int], Expression]
+
+    def apply(self, function: str, text: Expression, *constants: str | int) -> Expression:
+        return self.call(function, text, *map(self.literal, constants))
+
+    def masked(self, content: Expression) -> Expression:
+        """The content with its hopeless openers disguised as plain characters."""
+        backwards = self.apply("reverse", self.apply("replace", content, _MASK, _MASKED[_MASK]))
+        for character, pattern in _HOPELESS_BACKWARDS.items():
+            backwards = self.apply("regexp_replace", backwards, pattern, f"$1{_MASKED[character][::-1]}")
+        return self.apply("reverse", backwards)
+
+    def unmasked(self, text: Expression) -> Expression:
+        for character, disguise in _MASKED.items():
+            text = self.apply("replace", text, disguise, character)
+        return text
+
+    def stripped(self, content: Expression) -> Expression:
+        """The content without its ignored spans. With only a few openers, masking is not worth its cost."""
+        head = content
+        for opener in ("/*", "\\'"):
+            head = self.apply("substring_index", head, opener, _FEW_OPENERS)
+        texts = content, self.masked(content)
+        direct, careful = (self.apply("regexp_replace", text, IGNORED_SPAN, "") for text in texts)
+        return self.call("if", self.call("equal_null", head, content), direct, self.unmasked(careful))
+
+
+def _sql_literal(value: str | int) -> str:
+    if isinstance(value, int):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_COLUMNS = _Dialect(F.call_function, F.lit)
+_SQL = _Dialect(lambda function, *arguments: f"{function}({', '.join(arguments)})", _sql_literal)
+
 
 def strip_comments(content: Column | str) -> Column:
-    """Remove comments, spans in apostrophes and spans in doubled double quotes."""
-    return F.regexp_replace(content, IGNORED_SPAN, "")
+    """Remove comments, spans in apostrophes and spans in doubled double quotes, in linear time."""
+    return _COLUMNS.stripped(F.col(content) if isinstance(content, str) else content)
 
 
 def collapse_whitespace(content: Column | str) -> Column:
@@ -42,28 +98,30 @@ def mask_identifiers(text: Column | str) -> Column:
 
 def kept_chars_per_line(content: Column | str) -> Column:
     """For each line of raw content, the non-space characters that survive normalisation."""
+    masked = _COLUMNS.masked(F.col(content) if isinstance(content, str) else content)
     in_place = F.zip_with(
-        F.split(content, IGNORED_SPAN),
-        F.regexp_extract_all(content, F.lit(IGNORED_SPAN), 0),
+        F.split(masked, IGNORED_SPAN),
+        F.regexp_extract_all(masked, F.lit(IGNORED_SPAN), 0),
         lambda kept, removed: F.concat_ws("", kept, F.regexp_replace(removed, r"[^\n]+", "")),
     )
     return F.transform(
-        F.split(F.concat_ws("", in_place), "\n"),
+        F.split(_COLUMNS.unmasked(F.concat_ws("", in_place)), "\n"),
         lambda line: F.length(F.regexp_replace(line, WHITESPACE_RUN, "")),
     )
 
 
-def _sql_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def register_sql_functions(spark: SparkSession) -> None:
-    """Make `normalize_source(content)` and `source_characters(content)` callable from SQL."""
-    stripped = f"regexp_replace(coalesce(content, ''), {_sql_literal(IGNORED_SPAN)}, '')"
-    normalized = f"regexp_replace({stripped}, {_sql_literal(WHITESPACE_RUN)}, ' ')"
+    """Make `normalize_source(content)` and `source_characters(content)` callable from SQL.
+
+    The table function `spread_source(content)` gives the same characters as (`position`, `ch`) rows,
+    as in `FROM corpus, LATERAL spread_source(content)`.
+    """
+    normalized = _SQL.apply("regexp_replace", _SQL.stripped("coalesce(content, '')"), WHITESPACE_RUN, " ")
+    characters = f"regexp_extract_all({normalized}, '(?s).', 0)"
     bodies = {
         "normalize_source": f"STRING RETURN {normalized}",
-        "source_characters": f"ARRAY<STRING> RETURN regexp_extract_all({normalized}, '(?s).', 0)",
+        "source_characters": f"ARRAY<STRING> RETURN {characters}",
+        "spread_source": f"TABLE (position INT, ch STRING) RETURN SELECT posexplode({characters})",
     }
     for name, body in bodies.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(content STRING) RETURNS {body}")

@@ -2,6 +2,7 @@
 
 import random
 import sys
+import time
 from collections import Counter
 
 import pytest
@@ -53,6 +54,26 @@ def test_normalising_equals_a_scan_by_hand_in_python_and_in_sql(spark):
     assert evaluate(spark, texts, F.expr("source_characters(text)")) == list(map(list, expected))
 
 
+def test_masking_hopeless_openers_changes_no_result(spark):
+    pieces = [*"a\\/*'\" \n\x01sm", '""', "/*", "/*", "\\'", "\\'", "\\'"]
+    texts = ["//" + "/*" * 20 + "\n" + text for text in random_texts(pieces, [25] * 4000)]
+    expected = [by_hand.normalize(text) for text in texts]
+    register_sql_functions(spark)
+    assert evaluate(spark, texts, normalize_source("text")) == expected
+    assert evaluate(spark, texts, F.expr("normalize_source(text)")) == expected
+
+
+def test_unclosed_spans_take_linear_time(spark):
+    units = {"/* ": "/* ", "\\'": "\\'", "\\'/**/": "\\'", '""\\"a"': '""\\"a"', "\\\n/*": "\\ /*"}
+    texts, expected = ([(unit + "x") * 80_000 for unit in side] for side in (units, units.values()))
+    register_sql_functions(spark)
+    started = time.monotonic()
+    assert evaluate(spark, texts, normalize_source("text")) == expected
+    assert evaluate(spark, texts, F.expr("normalize_source(text)")) == expected
+    # Rescanning for each opener would take many minutes.
+    assert time.monotonic() - started < 60
+
+
 def test_very_long_spans_do_not_overflow_the_stack(spark):
     texts = ["a'" + "\\x" * 200_000 + "'b", "a/*" + "* " * 200_000 + "*/b"]
     assert evaluate(spark, texts, normalize_source("text")) == ["ab", "ab"]
