@@ -2,10 +2,12 @@
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TOKENS_PER_PRODUCT = 1 << 14
 _TILES_PER_PORTION = 32
+_BYTES_PER_SLICE = 1 << 19
 
 
 def shared_tokens(first: Column | str, second: Column | str) -> Column:
@@ -69,24 +72,50 @@ def _incidence_product(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return product
 
 
-def _matched(text: str, other: str, length: int) -> np.ndarray:
-    """For each character, whether it lies in a substring of `length` that `other` has too."""
-    if len(text) < length or text in other:
-        return np.full(len(text), len(text) >= length)
-    offered = {other[at : at + length] for at in range(len(other) - length + 1)}
-    starts = [text[at : at + length] in offered for at in range(len(text) - length + 1)]
-    return np.convolve(starts, np.ones(length)) > 0
+def _gram_numbers(texts: pa.Array, length: int) -> tuple[list[np.ndarray], list[np.ndarray], int]:
+    """Each text's code points and its grams as numbers, equal for equal grams; and how many differ."""
+    codes = np.frombuffer("".join([*texts.to_pylist(), " " * length]).encode("utf-32-le"), np.uint32)
+    windows = np.ascontiguousarray(sliding_window_view(codes.astype(np.min_scalar_type(codes.max())), length))
+    grams = pa.Array.from_buffers(pa.binary(windows[0].nbytes), len(windows), [None, pa.py_buffer(windows)])
+    numbered = grams.dictionary_encode()
+    numbers = numbered.indices.to_numpy()
+    bounds = list(pairwise(np.append(0, np.cumsum(pc.utf8_length(texts).to_numpy()))))
+    whole = [numbers[start : max(start, end - length + 1)] for start, end in bounds]
+    return [codes[start:end] for start, end in bounds], whole, len(numbered.dictionary)
+
+
+def _matches(texts: pa.Array, others: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's code points, and which lie in a substring of `length` that its partner has too.
+
+    A text that is in several neighbouring pairs is cut into grams only once.
+    """
+    sizes = pc.add(pc.binary_length(texts), pc.binary_length(others)).to_numpy()
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_PER_SLICE)) + 1
+    for first, last in pairwise([0, *cuts, len(texts)]):
+        both = pa.concat_arrays([texts[first:last], others[first:last]]).dictionary_encode()
+        codes, grams, different = _gram_numbers(both.dictionary, length)
+        offered_by = np.full(different, -1)
+        for own, other in both.indices.to_numpy().reshape(2, -1).T:
+            offered_by[grams[other]] = other
+            starts = np.flatnonzero(offered_by[grams[own]] == other)
+            depth = np.zeros(len(codes[own]) + 1, np.int32)
+            depth[starts] = 1
+            depth[starts + length] -= 1
+            yield codes[own], np.cumsum(depth[:-1]) > 0
 
 
 def common_passages(text: Column | str, other: Column | str, length: int) -> Column:
     """An array of (start_position, n_chars, passage): the maximal matched stretches of `text`."""
 
-    def passages(own: str, theirs: str) -> list[tuple]:
-        edges = np.flatnonzero(np.diff(_matched(own, theirs, length), prepend=False, append=False))
-        return [(start, end - start, own[start:end]) for start, end in edges.reshape(-1, 2).tolist()]
+    def stretches(codes: np.ndarray, matched: np.ndarray) -> list[tuple]:
+        edges = np.flatnonzero(np.diff(matched, prepend=False, append=False)).reshape(-1, 2).tolist()
+        return [(start, end - start, codes[start:end].tobytes().decode("utf-32-le")) for start, end in edges]
+
+    def passages(texts: pa.Array, others: pa.Array) -> pa.Array:
+        fields = pa.struct({"start_position": pa.int32(), "n_chars": pa.int32(), "passage": pa.string()})
+        return pa.array([stretches(*found) for found in _matches(texts, others, length)], pa.list_(fields))
 
-    kind = "array<struct<start_position:int,n_chars:int,passage:string>>"
-    return F.udf(passages, kind, useArrow=True)(text, other)
+    return F.arrow_udf(passages, "array<struct<start_position:int,n_chars:int,passage:string>>")(text, other)
 
 
 def matched_chars_per_line(
@@ -94,9 +123,10 @@ def matched_chars_per_line(
 ) -> Column:
     """For each raw line, its matched non-space characters, given how many of those `text` kept."""
 
-    def per_line(own: str, theirs: str, kept: list[int]) -> list[int]:
-        is_visible = np.frombuffer(own.encode("utf-32-le"), np.uint32) != ord(" ")
-        matched_before = np.cumsum(np.append(0, _matched(own, theirs, length)[is_visible]))
-        return np.diff(matched_before[np.cumsum(np.append(0, kept))]).tolist()
+    def per_line(texts: pa.Array, others: pa.Array, kept: pa.Array) -> pa.Array:
+        visible = [matched[codes != ord(" ")] for codes, matched in _matches(texts, others, length)]
+        matched_before = np.cumsum(np.concatenate([[False], *visible]), dtype=np.int32)
+        counts = np.diff(matched_before[np.append(0, np.cumsum(kept.flatten().to_numpy()))])
+        return pa.ListArray.from_arrays(pc.subtract(kept.offsets, kept.offsets[0]), counts)
 
-    return F.udf(per_line, "array<int>", useArrow=True)(text, other, kept_per_line)
+    return F.arrow_udf(per_line, "array<int>")(text, other, kept_per_line)

@@ -20,7 +20,8 @@ from matchprint.sources.scratch import materialize
 def _suspects(files: DataFrame, threshold: float, scheme: Winnowing, **columns: Column) -> DataFrame:
     pairs = contained_pairs(signatures(source_documents(files), scheme), threshold, ["folder"])
     pairs = materialize(pairs.select(*pair_paths()))
-    return with_pair_columns(pairs, files, text=normalize_source("content"), **columns)
+    texts = with_pair_columns(pairs, files, text=normalize_source("content"), **columns)
+    return texts.sortWithinPartitions(*PAIR_PATHS)
 
 
 def recurring_passages(
