@@ -7,9 +7,9 @@ list the folders and read the files, through Arrow's file systems (local, HDFS,
 The task functions are closures that use only Arrow, so executors need not have this package.
 """
 
-import re
 from collections.abc import Callable, Iterator
-from urllib.parse import quote
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,21 +18,21 @@ from pyspark.sql import functions as F
 
 from matchprint.session import task_count
 from matchprint.sources.folders import Folder
+from matchprint.sources.storage import store_of
 
 Batches = Iterator[pa.RecordBatch]
 
 _ENTRIES = "path string, is_folder boolean"
 _BYTES_PER_BATCH = 16 << 20
+_ENTRIES_PER_BATCH = 10_000
+
+# A remote store answers slowly, so a task keeps this many requests under way.
+_OPEN_REQUESTS = 16
 
 # A path with an empty, `.` or `..` segment could leave the root or collide with another path.
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
 
 
-def _arrow_uri(spark: SparkSession, root: str) -> str:
-    uri = quote(Folder(spark, root).uri(), safe=":/@")
-    return re.sub("^file:/+", "file:///", re.sub("^s3[an]:", "s3:", uri))
-
-
 def write_tree(files: DataFrame, root: str) -> None:
     """Write each row's `content` as the UTF-8 file `root/path`. `root` must be new or empty."""
     spark = files.sparkSession
@@ -40,20 +40,24 @@ def write_tree(files: DataFrame, root: str) -> None:
     if target.names():
         raise FileExistsError(f"{root} is not empty")
     target.make()
-    uri = _arrow_uri(spark, root)
+    connect, base = store_of(spark, root)
 
     def write(batches: Batches) -> Batches:
-        store, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            paths = [f"{base}/{path}" for path in batch["path"].to_pylist()]
-            for folder in {path.rpartition("/")[0] for path in paths}:
-                store.create_dir(folder)
-            for entry, content in zip(store.get_file_info(paths), batch["content"].to_pylist()):
-                # A file that another attempt at this task has finished is not cut short again.
-                if entry.size != len(content):
-                    with store.open_output_stream(entry.path, compression=None) as stream:
-                        stream.write(content)
-            yield batch.select(["path"])
+        store = connect()
+
+        def put(path: str, content: bytes) -> None:
+            # A file that another attempt at this task has finished is not cut short again.
+            if store.get_file_info(path).size != len(content):
+                with store.open_output_stream(path, compression=None) as stream:
+                    stream.write(content)
+
+        with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
+            each = map if store.type_name == "local" else pool.map
+            for batch in batches:
+                paths = [f"{base}/{path}" for path in batch["path"].to_pylist()]
+                list(each(store.create_dir, {path.rpartition("/")[0] for path in paths}))
+                list(each(put, paths, batch["content"].to_pylist()))
+                yield batch.select(["path"])
 
     path = F.col("path")
     refusal = F.raise_error(F.concat(F.lit("not a plain relative path: "), path))
@@ -64,20 +68,27 @@ def write_tree(files: DataFrame, root: str) -> None:
     checked.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _open_folders(uri: str, recursive: bool) -> Callable[[Batches], Batches]:
-    """A task function that replaces each folder among its entries by what lies in it."""
+def _open_folders(connect: Callable, base: str, enough: int | None) -> Callable[[Batches], Batches]:
+    """A task function that opens folders until it has `enough` to hand on, or else has none left."""
 
-    def expand(batches: Batches) -> Batches:
-        store, base = fs.FileSystem.from_uri(uri)
+    def walk(batches: Batches) -> Iterator[tuple[str, bool]]:
+        store = connect()
         for batch in batches:
-            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder)
-            for folder in batch["path"].filter(is_folder).to_pylist():
-                selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
-                found = store.get_file_info(selector)
-                paths = [entry.path[len(base) + 1 :] for entry in found]
-                kinds = [entry.type == fs.FileType.Directory for entry in found]
-                yield pa.record_batch([paths, kinds], schema=batch.schema)
+            for path, is_folder in zip(*batch.to_pydict().values()):
+                waiting = [path] if is_folder else []
+                if not is_folder:
+                    yield path, False
+                while waiting and (enough is None or len(waiting) <= enough):
+                    for entry in store.get_file_info(fs.FileSelector(f"{base}/{waiting.pop()}".rstrip("/"))):
+                        if entry.type == fs.FileType.Directory:
+                            waiting.append(entry.path[len(base) + 1 :])
+                        else:
+                            yield entry.path[len(base) + 1 :], False
+                yield from ((folder, True) for folder in waiting)
+
+    def expand(batches: Batches) -> Batches:
+        for entries in batched(walk(batches), _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*entries)), ["path", "is_folder"])
 
     return expand
 
@@ -85,37 +96,42 @@ def _open_folders(uri: str, recursive: bool) -> Callable[[Batches], Batches]:
 def list_tree(spark: SparkSession, root: str, spread_levels: int = 2) -> DataFrame:
     """The `path` of every file below `root`, relative to it.
 
-    The folders found on the top `spread_levels` levels are dealt out to all tasks, which then walk
-    the levels below.
+    The first `spread_levels` times that the tree branches, at whatever depth, its folders are dealt
+    out to all tasks. Those walk the rest, holding one folder's listing at a time.
     """
-    uri = _arrow_uri(spark, root)
+    store = store_of(spark, root)
     # Spark knows no size for rows from an RDD. Grown from a literal, the whole corpus would be
     # taken for a few bytes, and broadcast.
     entries = spark.createDataFrame(spark.sparkContext.parallelize([("", True)], 1), _ENTRIES)
     for _ in range(spread_levels):
-        entries = entries.mapInArrow(_open_folders(uri, recursive=False), _ENTRIES)
+        entries = entries.mapInArrow(_open_folders(*store, enough=1), _ENTRIES)
         entries = entries.repartition(task_count(spark), "path")
-    entries = entries.mapInArrow(_open_folders(uri, recursive=True), _ENTRIES)
-    return entries.where(~F.col("is_folder")).select("path")
+    return entries.mapInArrow(_open_folders(*store, enough=None), _ENTRIES).select("path")
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below `root`: its relative `path` and its whole, unchanged `content`."""
-    uri = _arrow_uri(spark, root)
+    connect, base = store_of(spark, root)
 
     def read(batches: Batches) -> Batches:
-        store, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            rows, size = [], 0
-            for path in batch["path"].to_pylist():
-                with store.open_input_file(f"{base}/{path}") as file:
-                    rows.append({"path": path, "content": file.read()})
-                    size += file.size()
+        store = connect()
+
+        def get(path: str) -> dict:
+            with store.open_input_file(f"{base}/{path}") as file:
+                return {"path": path, "content": file.read()}
+
+        rows, size = [], 0
+        with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
+            each = map if store.type_name == "local" else pool.map
+            paths = (path for batch in batches for path in batch["path"].to_pylist())
+            for row in (row for some in batched(paths, _OPEN_REQUESTS) for row in each(get, some)):
+                rows.append(row)
+                size += len(row["path"]) + len(row["content"])
                 if size >= _BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows)
                     rows, size = [], 0
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
     paths = list_tree(spark, root).repartition(task_count(spark), "path")
     files = paths.mapInArrow(read, "path string, content binary")

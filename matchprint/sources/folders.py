@@ -31,9 +31,9 @@ class Folder:
         """The folder's absolute path with its scheme."""
         return self._files.makeQualified(self._at()).toString()
 
-    def escaped_uri(self) -> str:
-        """Like `uri`, but percent-encoded, as readers other than Hadoop's expect it."""
-        return self._files.makeQualified(self._at()).toUri().toASCIIString()
+    def resolved_uri(self) -> str:
+        """The percent-encoded URI of the existing folder, beyond any mount table."""
+        return self._files.resolvePath(self._at()).toUri().toASCIIString()
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""

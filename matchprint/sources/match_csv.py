@@ -1,5 +1,9 @@
 """Exchange a league as three CSV inputs with headers, without changing any value."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from matchprint.operators.matches.league import League
@@ -55,15 +59,32 @@ def read_csv(
 def write_league(league: League, folder: str) -> None:
     """Lay a league out as `player.csv`, `match.csv` and `player_result.csv` in `folder`."""
     tables = {PLAYER_FILE: league.players, MATCH_FILE: league.matches, RESULT_FILE: league.results}
-    for name, rows in tables.items():
-        write_csv(rows.select(*COLUMNS_BY_FILE[name]), f"{folder}/{name}")
+
+    def write(name: str) -> None:
+        write_csv(tables[name].select(*COLUMNS_BY_FILE[name]), f"{folder}/{name}")
+
+    _for_each_file(league.players.sparkSession, write)
+
+
+def _for_each_file[Result](spark: SparkSession, action: Callable[[str], Result]) -> list[Result]:
+    """The action's results for the player, match and result file, whose jobs run side by side."""
+    with ThreadPoolExecutor() as pool:
+        names = PLAYER_FILE, MATCH_FILE, RESULT_FILE
+        started = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
+        return [future.result() for future in started]
 
 
 def read_league_csv(spark: SparkSession, folder: str, infer_types: bool = False) -> League:
-    """Read the three match files of a folder, with their declared types unless told to infer."""
+    """Read the three match files of a folder, with their declared types unless told to infer.
+
+    Columns are found by the header, in any order and case. Further ones are kept, as text unless inferred.
+    """
 
     def read(name: str) -> DataFrame:
-        schema = None if infer_types else schema_of(name)
-        return read_csv(spark, f"{folder}/{name}", schema, multi_line=name == PLAYER_FILE)
+        path, multi_line, schema = f"{folder}/{name}", name == PLAYER_FILE, None
+        if not infer_types:
+            header = spark.read.csv(path, header=True, escape='"').columns or COLUMNS_BY_FILE[name]
+            schema = schema_of(name, header)
+        return read_csv(spark, path, schema, multi_line)
 
-    return League(players=read(PLAYER_FILE), matches=read(MATCH_FILE), results=read(RESULT_FILE))
+    return League(*_for_each_file(spark, read))

@@ -1,5 +1,7 @@
 """The columns of the three match files, in file order."""
 
+from collections.abc import Iterable
+
 PLAYER_FILE = "player.csv"
 MATCH_FILE = "match.csv"
 RESULT_FILE = "player_result.csv"
@@ -27,6 +29,7 @@ COLUMNS_BY_FILE = {
 }
 
 
-def schema_of(file_name: str) -> str:
-    """The columns of a match file as a DDL string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in COLUMNS_BY_FILE[file_name].items())
+def schema_of(file_name: str, header: Iterable[str]) -> str:
+    """A DDL string for a match file with these column names. Unknown columns are text."""
+    declared = COLUMNS_BY_FILE[file_name]
+    return ", ".join(f"`{name.replace('`', '``')}` {declared.get(name.lower(), 'string')}" for name in header)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchprint.sources.file_tree import read_tree, write_tree
 from matchprint.sources.match_csv import read_league_csv, write_league
 from matchprint.sources.scratch import scratch_folder
+from matchprint.sources.storage import arrow_store
 from matchprint.sources.stored import StoredTable
 from matchprint.sources.tables import read_league
 from tests.comparing import rows_of
@@ -48,6 +49,23 @@ def test_a_tree_is_not_written_over_other_files(spark, tmp_path):
         write_tree(spark.createDataFrame([("a.cs", "x")], "path string, content string"), str(tmp_path))
 
 
+def test_a_tree_is_reached_through_the_sessions_mount_table(spark, tmp_path):
+    (tmp_path / "a.cs").write_text("mounted")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.trial.link./handed_in", tmp_path.as_uri())
+    assert rows_of(read_tree(spark, "viewfs://trial/handed_in")) == [("a.cs", "mounted")]
+
+
+def test_tasks_get_the_sessions_endpoint_and_credentials(spark):
+    # The address and the keys are made up for the test, and nothing connects.
+    settings = {"endpoint": "store.test:9000", "access.key": "a", "secret.key": "s", "bucket.b.secret.key": "t"}
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    connect, path = arrow_store(session, "s3a://b/handed%20in/")
+    assert connect.keywords == {"endpoint_override": "store.test:9000", "access_key": "a", "secret_key": "t"}
+    assert path == "b/handed in"
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     folder = Path(scratch_folder(spark, "trial").removeprefix("file:"))
     assert folder.is_dir() and folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
