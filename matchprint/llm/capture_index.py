@@ -14,11 +14,11 @@ from functools import lru_cache
 from itertools import batched, chain
 from operator import itemgetter
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from matchprint.llm.tasks import map_rows
 from matchprint.session import task_count
+from matchprint.sources.storage import store_of
 
 ENTRY_SCHEMA = "key string, file string, offset long, length long"
 
@@ -27,15 +27,16 @@ Extent = Sequence
 
 
 def write_index(entries: DataFrame, folder: str, block_entries: int) -> list[Extent]:
-    """Index rows of `ENTRY_SCHEMA` in the folder at this URI; returns the parts, at most one per task.
+    """Index rows of `ENTRY_SCHEMA` in an existing folder; returns the parts, at most one per task.
 
     Each task attempt writes under a name of its own, so a lost or doubled one harms nothing.
     """
+    connect, root = store_of(entries.sparkSession, folder)
 
     def write_part(rows: Iterator[tuple]) -> Iterator[tuple]:
         if not (first := next(rows, None)):
             return
-        files, root = FileSystem.from_uri(folder)
+        files = connect()
         name, directory = uuid.uuid4().hex, []
         with files.open_output_stream(f"{root}/{name}.cdx.gz", compression=None) as out:
             for block in batched(chain([first], rows), block_entries):
@@ -63,13 +64,14 @@ def look_up(ranges: DataFrame, folder: str, parts: Sequence[Extent]) -> DataFram
     """
     spark = ranges.sparkSession
     shared = spark.sparkContext.broadcast(parts)
+    connect, root = store_of(spark, folder)
 
     def route(rows: Iterator[tuple]) -> Iterator[tuple]:
         for low, high in rows:
             yield from ((name, low, high) for _, _, name in _overlapping(shared.value, low, high))
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
-        files, root = FileSystem.from_uri(folder)
+        files = connect()
 
         @lru_cache(maxsize=1)
         def directory(part: str) -> list[Extent]:

@@ -12,7 +12,6 @@ from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from matchprint.operators.skew import join_totals
 from matchprint.session import task_count
 from matchprint.sources.folders import Folder
 from matchprint.sources.scratch import materialize_as_table
+from matchprint.sources.storage import store_of
 
 _MANIFEST = "archive.json"
 _BYTES_PER_STRETCH = 1 << 20
@@ -54,7 +54,7 @@ class WebArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         folder = Folder(spark, path)
-        self.spark, self.uri = spark, folder.escaped_uri()
+        self.spark, self.path = spark, folder.path
         self.index_parts = json.loads(folder.read_text(_MANIFEST))["index_parts"]
 
     @classmethod
@@ -81,11 +81,11 @@ class WebArchive:
             raise FileExistsError(path)
         for name in ("records", "index"):
             Folder(spark, f"{folder.path}/{name}").make()
-        uri = folder.escaped_uri()
+        connect, root = store_of(spark, f"{folder.path}/records")
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
         def write_files(rows: Iterator[tuple]) -> Iterator[tuple]:
-            files, root = FileSystem.from_uri(f"{uri}/records")
+            files = connect()
             for first in rows:
                 name = f"{uuid.uuid4().hex}.warc.gz"
                 with files.open_output_stream(f"{root}/{name}", None, _BYTES_PER_STRETCH) as out:
@@ -99,7 +99,7 @@ class WebArchive:
 
         keyed = _with_originals(pages, min_revisit_bytes).select(_capture_key().alias("key"), "*")
         entries = materialize_as_table(map_rows(keyed, write_files, ENTRY_SCHEMA))
-        parts = write_index(entries, f"{uri}/index", block_entries)
+        parts = write_index(entries, f"{folder.path}/index", block_entries)
         folder.publish_text(_MANIFEST, json.dumps({"captured_at": date, "index_parts": parts}))
         return cls(spark, path)
 
@@ -127,17 +127,17 @@ class WebArchive:
 
     def _fetch(self, wanted: DataFrame, stem: Column, low: str, high: str) -> DataFrame:
         """Range-read the records whose keys lie between `stem` + `low` and `stem` + `high`."""
-        uri = self.uri
+        connect, root = store_of(self.spark, f"{self.path}/records")
 
         def read(rows: Iterator[tuple]) -> Iterator[tuple]:
-            files, root = FileSystem.from_uri(f"{uri}/records")
+            files = connect()
             for name, ranges in groupby(rows, itemgetter(0)):
                 with files.open_input_file(f"{root}/{name}") as source:
                     for _, offset, length in ranges:
                         yield warc_records.read_record(source.read_at(length, offset))
 
         ranges = wanted.select(F.concat(stem, F.lit(low)).alias("low"), F.concat(stem, F.lit(high)).alias("high"))
-        entries = look_up(ranges, f"{uri}/index", self.index_parts).drop("key")
+        entries = look_up(ranges, f"{self.path}/index", self.index_parts).drop("key")
         stretch = F.floor(F.col("offset") / _BYTES_PER_STRETCH)
         entries = entries.repartition(task_count(self.spark), "file", stretch)
         return map_rows(entries.sortWithinPartitions("file", "offset"), read, warc_records.CAPTURE_SCHEMA)
