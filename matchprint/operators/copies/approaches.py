@@ -14,8 +14,9 @@ from matchprint.operators.copies.corpus import signatures, source_documents
 from matchprint.operators.copies.groups import CopyGroups
 from matchprint.operators.copies.overlap import Scopes
 from matchprint.operators.copies.pairs import differ_in, mirrored
-from matchprint.operators.copies.search import likely_pairs
+from matchprint.operators.copies.search import likely_pairs, search
 from matchprint.operators.graphs import connected_components
+from matchprint.operators.skew import unite, with_totals
 from matchprint.sources.scratch import materialize
 
 # The C# keywords that steer control flow or show how data is handled.
@@ -35,27 +36,45 @@ def code_shape(text: Column | str) -> Column:
     return F.replace(masked, F.lit(" "), F.lit(""))
 
 
+def _jaccard() -> Column:
+    return F.expr("shared / (inspected.size + instance.size - shared)")
+
+
+def _neighbours(pairs: DataFrame) -> DataFrame:
+    neighbour = F.struct(_jaccard().alias("similarity"), "instance.path", "instance.id")
+    return pairs.select(F.col("inspected.id").alias("node"), neighbour.alias("neighbour"))
+
+
+def _searched_pairs(shapes: DataFrame) -> DataFrame:
+    """For each shape, every one that may be as near as the nearest of a few likely partners.
+
+    The Jaccard index is at most the share of the probe that is in common, which sets its requirement.
+    """
+    likely = mirrored(likely_pairs(shapes, shapes, ["folder"], differ_in("id")))
+    bars = likely.groupBy("inspected.id").agg(F.max(_jaccard()).alias("bar"))
+    required = F.greatest(F.floor(F.col("bar") * F.size("tokens")), F.lit(1))
+    probes = shapes.join(bars, "id", "left").withColumn("required", required)
+    return search(materialize(probes), scope=["folder"])
+
+
 def approach_batches(
     files: DataFrame, min_similarity: float = 0.3, scheme: Winnowing = SHAPE_SCHEME
 ) -> DataFrame:
     """One row per file, with its batch and how like its nearest neighbour it is.
 
     `batch_path` is the batch's smallest path. Similarity is the Jaccard index of the shapes'
-    fingerprints. In a crowded folder the nearest neighbour is sought by min-hashing, in linear
-    time. The files of a folder that hold no code form one batch, with a null similarity.
+    fingerprints, and the nearest neighbour is exact in folders of any size. The files of a folder
+    that hold no code form one batch, with a null similarity.
     """
     signed = signatures(source_documents(files).withColumn("text", code_shape("text")), scheme)
     copies = CopyGroups.of(signed, ["folder"], path=F.min("path"))
     shapes = copies.groups
     scopes = Scopes.of(shapes, ["folder"])
-    pairs = scopes.compare_small(shapes).where(differ_in("id"))
+    neighbours = _neighbours(scopes.compare_small(shapes).where(differ_in("id")))
     if scopes.searched:
-        large = scopes.searched.crowded(shapes)
-        pairs = pairs.unionByName(mirrored(likely_pairs(large, large, ["folder"], differ_in("id"))))
+        neighbours = unite(neighbours, _neighbours(_searched_pairs(scopes.searched.crowded(shapes))))
 
-    jaccard = F.expr("shared / (inspected.size + instance.size - shared)").alias("similarity")
-    nearest = pairs.groupBy(F.col("inspected.id").alias("node"))
-    nearest = materialize(nearest.agg(F.max(F.struct(jaccard, "instance.path", "instance.id")).alias("best")))
+    nearest = materialize(neighbours.groupBy("node").agg(F.max("neighbour").alias("best")))
     links = nearest.where(F.col("best.similarity") >= min_similarity)
     batches = connected_components(links.selectExpr("node AS source", "best.id AS target"))
 
@@ -71,9 +90,6 @@ def approach_batches(
         )
     )
     placed = materialize(signed.select("path", "folder").join(placed, "path", "left").fillna(-1, ["batch"]))
-    totals = placed.groupBy("folder", "batch").agg(
-        F.min("path").alias("batch_path"), F.count("*").alias("batch_size")
-    )
-    return placed.join(totals, ["folder", "batch"]).select(
-        "path", "folder", "batch_path", "batch_size", "nearest_similarity"
-    )
+    totals = {"batch_path": F.min("path"), "batch_size": F.count("*")}
+    batched = with_totals(placed, ["folder", "batch"], "path", **totals)
+    return batched.select("path", "folder", *totals, "nearest_similarity")

@@ -14,6 +14,7 @@ from matchprint.operators.copies.groups import CopyGroups
 from matchprint.operators.copies.overlap import Scopes
 from matchprint.operators.copies.pairs import differ_in, reaches
 from matchprint.operators.copies.search import search
+from matchprint.operators.skew import unite
 from matchprint.sources.scratch import materialize
 
 NEAR_COPY = 0.8
@@ -34,7 +35,7 @@ def contained_pairs(
     scopes = Scopes.of(documents, scope)
     pairs = scopes.compare_small(documents).where(differ_in(key) & reaches(threshold))
     if scopes.searched:
-        pairs = pairs.unionByName(searched(scopes.searched.crowded(documents)))
+        pairs = unite(pairs, searched(scopes.searched.crowded(documents)))
     return pairs
 
 
@@ -53,7 +54,7 @@ def contained_in(
     scopes = Scopes.of(probes.select(*scope).union(index.select(*scope)), scope)
     pairs = scopes.compare_small(probes, index).where(reaches(threshold))
     if crowds := scopes.searched:
-        pairs = pairs.unionByName(searched(crowds.crowded(probes), crowds.crowded(index)))
+        pairs = unite(pairs, searched(crowds.crowded(probes), crowds.crowded(index)))
     return pairs
 
 

@@ -17,8 +17,9 @@ from matchprint.sources.scratch import materialize
 
 
 def token_digest(scope: Sequence[str] = ()) -> Column:
-    """A digest that is equal for signatures of one scope with equal tokens."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*scope, "tokens")), 256))
+    """A 128-bit digest that is equal for signatures of one scope with equal tokens."""
+    halves = (F.xxhash64(F.lit(seed), *scope, "tokens") for seed in (1, 2))
+    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
 
 @dataclass(frozen=True)

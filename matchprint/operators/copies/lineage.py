@@ -17,7 +17,7 @@ from matchprint.operators.copies.overlap import Scopes
 from matchprint.operators.copies.ranking import best_holders
 from matchprint.operators.graphs import connected_components, follow_parents
 from matchprint.operators.sequences import Sequences
-from matchprint.operators.skew import Crowds, never_broadcast
+from matchprint.operators.skew import Crowds, join_totals, never_broadcast, unite, with_totals
 from matchprint.sources.scratch import materialize, materialize_iteration
 
 
@@ -31,11 +31,8 @@ def identical_groups(files: DataFrame) -> DataFrame:
             F.sha2("content", 256).alias("raw_digest"),
         )
     ).dropna(subset="text_digest")
-    groups = digests.groupBy("text_digest").agg(
-        F.min(F.struct("modified_at", "path", "raw_digest")).alias("original"),
-        F.count("*").alias("group_size"),
-    )
-    return digests.join(groups.where("group_size > 1"), "text_digest").selectExpr(
+    totals = {"original": F.min(F.struct("modified_at", "path", "raw_digest")), "group_size": F.count("*")}
+    return with_totals(digests, ["text_digest"], "path", "group_size > 1", **totals).selectExpr(
         "path",
         "original.path AS original_path",
         "group_size",
@@ -81,10 +78,8 @@ def rings(files: DataFrame, threshold: float = NEAR_COPY, scheme: Winnowing = ST
         .join(connected_components(links.where("source < target")), "node", "left")
         .withColumn("ring", F.coalesce("component", "node"))
     )
-    totals = groups.groupBy("ring").agg(
-        F.min("first_path").alias("ring_path"), F.sum("copies").alias("ring_size")
-    )
-    return copies.members.join(groups.join(totals, "ring"), "digest").select(
+    ringed = with_totals(groups, ["ring"], "node", ring_path=F.min("first_path"), ring_size=F.sum("copies"))
+    return join_totals(copies.members, materialize(ringed), ["digest"], "copies", "member").select(
         "member.path", "ring_path", "ring_size", "links"
     )
 
@@ -142,7 +137,7 @@ def _possible_sources(signed: DataFrame, crowds: Crowds) -> DataFrame:
     large = crowds.crowded(signed).withColumn("digest", token_digest(crowds.keys))
     copies = Sequences.of(large, ["digest"], ["modified_at", "path"]).min_before("rival", "path")
     kept = copies.rows().where("rival IS NULL OR path < rival").select(*signed.columns)
-    return crowds.ordinary(signed).unionByName(materialize(kept))
+    return unite(crowds.ordinary(signed), materialize(kept))
 
 
 def patchworks(files: DataFrame, min_share: float = 0.1, scheme: Winnowing = STANDARD) -> DataFrame:

@@ -84,6 +84,10 @@ def measure_candidates(candidates: DataFrame, probes: DataFrame, index: DataFram
     for side, documents in zip(SIDES, (probes, index)):
         described = documents.select("id", describe(documents), "tokens")
         joined = joined.join(described.toDF(f"{side}_id", side, f"{side}_tokens"), f"{side}_id")
+    return with_shared(joined, "inspected_tokens", "instance_tokens")
+
+
+def with_shared(joined: DataFrame, tokens: str, other_tokens: str) -> DataFrame:
+    """Pairs from rows that have both sides and their two columns of tokens."""
     # A filter on a plain column would be pushed into the join, and intersect each pair again.
-    shared = F.explode(F.array(shared_tokens("inspected_tokens", "instance_tokens")))
-    return joined.select(*SIDES, shared.alias("shared"))
+    return joined.select(*SIDES, F.explode(F.array(shared_tokens(tokens, other_tokens))).alias("shared"))

@@ -10,7 +10,7 @@ from matchprint.operators.copies.groups import token_digest
 from matchprint.operators.copies.overlap import Scopes, compare_among
 from matchprint.operators.copies.pairs import differ_in
 from matchprint.operators.copies.search import likely_pairs, search
-from matchprint.operators.skew import Crowds
+from matchprint.operators.skew import Crowds, unite
 from matchprint.sources.scratch import materialize
 
 
@@ -48,7 +48,7 @@ def best_holders(
         bars = best(likely_pairs(probes, index, scope, eligible)).where(F.col("place") == count)
         raised = probes.join(bars.selectExpr("inspected.id", "shared AS bar"), "id", "left")
         raised = raised.withColumn("required", F.greatest("required", "bar")).select(*probes.columns)
-        pairs = pairs.unionByName(search(materialize(raised), index, scope).where(eligible))
+        pairs = unite(pairs, search(materialize(raised), index, scope).where(eligible))
     return best(pairs)
 
 
@@ -78,7 +78,7 @@ def best_pairs(documents: DataFrame, scope: Sequence[str], count: int) -> DataFr
         scoring = search(materialize(probes.select(*large.columns)), scope=scope)
 
         leading = _first(large, count + 1, [*scope, F.size("tokens") > 0], "path").drop("place")
-        found = scoring.unionByName(compare_among(leading, Crowds(crowds.keys)))
+        found = unite(scoring, compare_among(leading, Crowds(crowds.keys)))
         found = found.withColumn("ids", F.array("inspected.id", "instance.id"))
-        pairs = pairs.unionByName(found.dropDuplicates(["ids"]).drop("ids"))
+        pairs = unite(pairs, found.dropDuplicates(["ids"]).drop("ids"))
     return best(pairs)

@@ -9,23 +9,42 @@ from matchprint.functions.shares import least_part
 from matchprint.functions.text import mask_identifiers, normalize_source, register_sql_functions
 from matchprint.functions.winnowing import STANDARD, Winnowing, tokens_of_counts, tokens_of_hash
 from matchprint.operators.copies.containment import NEAR_COPY, PARTIAL_COPY, contained_in, contained_pairs
-from matchprint.operators.copies.corpus import fingerprint_rows, numbered, signatures, source_documents
+from matchprint.operators.copies.corpus import (
+    fingerprint_rows,
+    gram_rows,
+    numbered,
+    signatures,
+    source_documents,
+)
 from matchprint.operators.copies.overlap import Scopes, compare_among
 from matchprint.operators.copies.pairs import (
+    PAIR_PATHS,
     containment,
     differ_in,
     pair_paths,
     plagiarism_measure,
+    reaches,
     with_pair_columns,
 )
 from matchprint.operators.copies.ranking import best_holders, best_pairs, first_copies
-from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast
+from matchprint.operators.copies.search import fits_broadcast
+from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast, unite, with_totals
+from matchprint.session import task_count
 from matchprint.sources.file_tree import read_tree
 from matchprint.sources.scratch import materialize
 from matchprint.sources.views import publish
 
 BOILERPLATE_ABOVE = 10
 
+# The view of each stage of fingerprinting, and the column that holds its values.
+STAGE_VALUES = {
+    "characters": "ch",
+    "grams": "k_gram",
+    "kept_grams": "k_gram",
+    "window_minima": "min_hash",
+    "fingerprints": "gram_hash",
+}
+
 
 def open_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Read a tree of files as the view `corpus`, labelled with folder and solution name."""
@@ -43,18 +62,43 @@ def publish_stages(files: DataFrame, scheme: Winnowing = STANDARD) -> None:
     """Name the stages of fingerprinting for SQL. A stage is computed only if it is queried."""
     register_sql_functions(files.sparkSession)
     documents = publish("normalized_texts", source_documents(files))
+    publish("characters", gram_rows(documents, 1).drop("is_kept").withColumnRenamed("k_gram", "ch"))
+    grams = publish("grams", gram_rows(documents, scheme.k))
+    publish("kept_grams", grams.where("is_kept").drop("is_kept"))
+    publish("window_minima", documents.select("path", "folder", F.inline(scheme.window_minima("text"))))
     publish("fingerprints", fingerprint_rows(documents, scheme))
 
 
+def stage_counts(spark: SparkSession, root: str, scheme: Winnowing = STANDARD) -> DataFrame:
+    """Publish the stages of a tree of files; count each file's rows and different values in each."""
+    corpus = publish("corpus", materialize(open_corpus(spark, root)))
+    publish_stages(corpus.repartition(task_count(spark), "path"), scheme)
+    counts = corpus.select("path", F.explode(F.lit(list(STAGE_VALUES))).alias("stage"))
+    for stage, value in STAGE_VALUES.items():
+        values = spark.table(stage).groupBy("path", value).count()
+        totals = values.groupBy("path").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct"))
+        counts = counts.unionByName(totals.withColumn("stage", F.lit(stage)), allowMissingColumns=True)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_distinct"))
+    return counts.groupBy("path", "stage").agg(*sums)
+
+
+def _scores(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*pair_paths(), plagiarism_measure())
+
+
+def _labelled(scores: DataFrame) -> DataFrame:
+    return scores.select(
+        *PAIR_PATHS,
+        folder_of("inspected_path").alias("folder"),
+        solution_name("inspected_path").alias("inspected"),
+        solution_name("instance_path").alias("instance"),
+        "plagiarism_measure",
+    )
+
+
 def report_rows(pairs: DataFrame) -> DataFrame:
     """Pairs of files as rows of the copy report."""
-    return pairs.select(
-        *pair_paths(),
-        "inspected.folder",
-        solution_name("inspected.path").alias("inspected"),
-        solution_name("instance.path").alias("instance"),
-        plagiarism_measure(),
-    )
+    return _labelled(_scores(pairs))
 
 
 def folder_matrices(signed: DataFrame) -> DataFrame:
@@ -72,9 +116,9 @@ def sorted_copy_report(spark: SparkSession, root: str, scheme: Winnowing = STAND
     corpus = open_corpus(spark, root)
     publish_stages(corpus, scheme)
     # Sorting samples its input first, which would otherwise compare all the files twice.
-    report = materialize(copy_report(corpus, scheme))
+    scores = materialize(_scores(folder_matrices(signatures(source_documents(corpus), scheme))))
     order = [F.desc_nulls_last("plagiarism_measure"), "inspected_path", "instance_path"]
-    return publish("copy_report", report.orderBy(*order))
+    return publish("copy_report", _labelled(scores.orderBy(*order)))
 
 
 def most_suspicious(files: DataFrame, count: int = 20, scheme: Winnowing = STANDARD) -> DataFrame:
@@ -96,7 +140,7 @@ def nearest_files(files: DataFrame, count: int = 3, scheme: Winnowing = STANDARD
     scopes = Scopes.of(signed, ["folder"])
     index = scopes.searched.ordinary(signed)
     if crowds := scopes.searched:
-        index = index.unionByName(first_copies(crowds.crowded(signed), ["folder"], count + 1))
+        index = unite(index, first_copies(crowds.crowded(signed), ["folder"], count + 1))
     probes = signed.withColumn("required", F.lit(1).cast("long"))
     inspected_path, instance_path = pair_paths()
     return best_holders(probes, index, scopes, count, differ_in("id")).select(
@@ -121,9 +165,8 @@ def copies_beyond_boilerplate(
     """
     hashed = numbered(files.select("path", scheme.hash_counts(normalize_source("content")).alias("hashes")))
     counts = hashed.select("id", F.inline("hashes")).drop("first_position")
-    holders = counts.groupBy("gram_hash").agg(F.count("*").alias("holders"))
-    rare = holders.where(F.col("holders") <= boilerplate_above)
-    kept = materialize(counts.join(never_broadcast(rare), "gram_hash"))
+    is_rare = f"holders <= {boilerplate_above}"
+    kept = materialize(with_totals(counts, ["gram_hash"], "id", is_rare, holders=F.count("*")))
 
     common = kept.where("holders > 1").select("gram_hash", "id", "occurrences")
     others = common.toDF("gram_hash", "instance_id", "instance_occurrences")
@@ -192,10 +235,24 @@ def renamed_copies(
 def pasted_snippets(
     snippets: DataFrame, files: DataFrame, threshold: float = NEAR_COPY, scheme: Winnowing = STANDARD
 ) -> DataFrame:
-    """The files that contain each of the (snippet_id, content) snippets."""
+    """The files that contain each of the (snippet_id, content) snippets.
+
+    Snippets that fit a broadcast are looked up in each file as it is fingerprinted, in one pass.
+    """
     text = normalize_source("content").alias("text")
-    probes = signatures(snippets.select("snippet_id", text), scheme)
-    return contained_in(probes, signatures(files.select("path", text), scheme), threshold).select(
+    probes, texts = signatures(snippets.select("snippet_id", text), scheme), files.select("path", text)
+    if fits_broadcast(probes):
+        asking = probes.selectExpr("snippet_id", "size(tokens) AS asked", "explode(tokens) AS token")
+        signed = texts.select("path", scheme.tokens("text").alias("tokens"))
+        # An inner explode would add a filter on the tokens, for which Spark would winnow twice.
+        held = signed.selectExpr("path", "size(tokens) AS size", "explode_outer(tokens) AS token")
+        tallies = held.join(F.broadcast(asking), "token").groupBy("path", "size", "snippet_id", "asked").count()
+        pairs = tallies.selectExpr(
+            "struct(snippet_id, asked AS size) AS inspected", "struct(path, size) AS instance", "count AS shared"
+        ).where(reaches(threshold))
+    else:
+        pairs = contained_in(probes, signatures(texts, scheme), threshold)
+    return pairs.select(
         "inspected.snippet_id",
         "instance.path",
         "shared",

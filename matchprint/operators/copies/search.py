@@ -15,10 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchprint.operators.copies.overlap import compare_directly, measure_candidates
+from matchprint.operators.copies.overlap import compare_directly, describe, measure_candidates, with_shared
 from matchprint.operators.copies.pairs import SIDES, differ_in
-from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast
-from matchprint.session import max_pair_block, task_count
+from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast, unite, with_totals
+from matchprint.session import max_broadcast_rows, max_pair_block, task_count
 from matchprint.sources.scratch import materialize
 
 # The evidence asked of a candidate is one in this many of the required tokens.
@@ -49,8 +49,7 @@ def index_terms(probes: DataFrame, index: DataFrame | None = None, scope: Sequen
     holders = F.count("*").alias("holders")
     wanted = _term_rows(probes, scope, "id", "required")
     if index is None:
-        counts = wanted.groupBy("term").agg(holders).where("holders > 1")
-        postings = materialize(wanted.join(never_broadcast(counts), "term"))
+        postings = materialize(with_totals(wanted, ["term"], "id", "holders > 1", holders=holders))
         # Most documents have too many tokens of their own to be contained in any other.
         hopeful = postings.groupBy("id", "required").count().where("count >= required")
         wanted = postings.join(hopeful, "id", "left_semi")
@@ -61,13 +60,16 @@ def index_terms(probes: DataFrame, index: DataFrame | None = None, scope: Sequen
         held = materialize(_term_rows(index, scope, "id").join(asked_for, "term", "left_semi"))
         counts = broadcast_if_small(materialize(held.groupBy("term").agg(holders)), term_count)
         wanted, postings = wanted.join(counts, "term"), held.join(counts, "term")
+    return Terms(_prefixes(wanted), postings)
 
+
+def _prefixes(wanted: DataFrame) -> DataFrame:
+    """Of each probe's terms with their `holders`, all but the `required - evidence` commonest."""
     commonness = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "term"))
-    ranked = wanted.repartition(task_count(probes.sparkSession), "id").withColumns(
+    ranked = wanted.repartition(task_count(wanted.sparkSession), "id").withColumns(
         {"commonness": commonness, "evidence": F.ceil(F.col("required") / _EVIDENCE_RATIO)}
     )
-    prefixes = ranked.where("commonness > required - evidence").drop("commonness", "required")
-    return Terms(materialize(prefixes), postings)
+    return materialize(ranked.where("commonness > required - evidence").drop("commonness", "required"))
 
 
 def find_candidates(prefixes: DataFrame, postings: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def _compare_families(
     pairs = compare_directly(
         probes.join(members, "id").select(*probes.columns, "family"),
         index.join(candidates, "id").select(*index.columns, "family"),
-        Crowds.for_pairing(members.unionByName(candidates), ["family"]),
+        Crowds.for_pairing(unite(members, candidates), ["family"]),
     )
     return pairs.withColumns({side: F.col(side).dropFields("family") for side in SIDES})
 
@@ -146,7 +148,7 @@ def search(
         members, candidates = families
         loners = find_candidates(prefixes.join(members, "id", "left_anti"), postings)
         pairs = measure_candidates(loners, probes, documents)
-        pairs = pairs.unionByName(_compare_families(members, candidates, probes, documents))
+        pairs = unite(pairs, _compare_families(members, candidates, probes, documents))
     else:
         pairs = measure_candidates(find_candidates(prefixes, postings), probes, documents)
 
@@ -157,6 +159,30 @@ def search(
     return pairs.where("shared >= inspected.required")
 
 
+def fits_broadcast(probes: DataFrame) -> bool:
+    """Whether the probes have so few tokens in all that `search_in_place` may broadcast them."""
+    return (probes.agg(F.sum(F.size("tokens"))).first()[0] or 0) <= max_broadcast_rows(probes.sparkSession)
+
+
+def search_in_place(probes: DataFrame, archive: DataFrame, key: str = "path") -> DataFrame:
+    """`search` for probes that fit a broadcast, in stored signatures with a unique `key`.
+
+    The archive is only scanned, and filtered as it is read. What is shuffled or kept grows with the
+    probes and their candidates alone.
+    """
+    wanted, held = _term_rows(probes, (), "id", "required"), _term_rows(archive, (), key)
+    asked_for = held.join(F.broadcast(wanted.select("term")), "term", "left_semi")
+    counts = asked_for.groupBy("term").agg(F.count("*").alias("holders"))
+    hits = held.join(F.broadcast(_prefixes(wanted.join(F.broadcast(counts), "term"))), "term")
+    tallies = hits.groupBy("id", "evidence", key).count().where("count >= evidence")
+    candidates = materialize(tallies.select("id", key))
+
+    asking = F.broadcast(probes.select("id", describe(probes).alias("inspected"), "tokens"))
+    offered = archive.select(key, describe(archive).alias("instance"), F.col("tokens").alias("offered"))
+    joined = offered.join(broadcast_if_small(candidates, candidates.count()), key).join(asking, "id")
+    return with_shared(joined, "tokens", "offered").where("shared >= inspected.required")
+
+
 def likely_pairs(
     probes: DataFrame, index: DataFrame, scope: Sequence[str], eligible: Column, per_bucket: int = 8
 ) -> DataFrame:

@@ -32,7 +32,7 @@ def name_collisions(files: DataFrame) -> DataFrame:
     names = named.groupBy("folder", "solution").agg(
         F.count("*").alias("files"),
         F.sort_array(F.collect_list("path")).alias("paths"),
-        F.size(F.collect_set("digest")).cast("long").alias("distinct_contents"),
+        F.count_distinct("digest").alias("distinct_contents"),
     )
     return names.where("files > 1")
 

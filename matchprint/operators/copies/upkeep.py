@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchprint.functions.paths import folder_of
+from matchprint.functions.shares import least_part
 from matchprint.functions.text import normalize_source
 from matchprint.functions.winnowing import STANDARD, Winnowing, tokens_of_counts
 from matchprint.operators.changes import effective_changes
@@ -16,6 +17,7 @@ from matchprint.operators.copies.corpus import signatures, source_documents
 from matchprint.operators.copies.overlap import compare_directly
 from matchprint.operators.copies.pairs import PAIR_PATHS, containment, differ_in, mirrored
 from matchprint.operators.copies.reports import copy_report, folder_matrices, report_rows
+from matchprint.operators.copies.search import fits_broadcast, search_in_place
 from matchprint.operators.copies.statistics import index_rows
 from matchprint.operators.skew import Crowds
 from matchprint.session import task_count
@@ -63,8 +65,13 @@ class StoredCorpus:
     def check(self, changes: DataFrame, threshold: float = NEAR_COPY) -> DataFrame:
         """The stored files, other than its own path, that contain each incoming version."""
         incoming = source_documents(changes.where(~F.col("is_deleted")), "change_id")
-        probes = signatures(incoming, self.scheme).dropDuplicates(["change_id"])
-        pairs = contained_in(probes, _signatures_of(self.read()), threshold)
+        probes = signatures(incoming.dropDuplicates(["change_id"]), self.scheme)
+        if fits_broadcast(probes):
+            archive = self.read().select("path", tokens_of_counts(F.col("hashes")).alias("tokens"))
+            required = least_part(F.size("tokens"), threshold)
+            pairs = search_in_place(probes.withColumn("required", required), archive)
+        else:
+            pairs = contained_in(probes, _signatures_of(self.read()), threshold)
         return pairs.where(differ_in("path")).select(
             "inspected.change_id",
             F.col("instance.path").alias("instance_path"),

@@ -41,6 +41,26 @@ FROM source_files
 """
 
 
+def fingerprint_stage_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By way of a tree of files, each stage of fingerprinting as a view, and what it keeps of each file."""
+    return reports.stage_counts(spark, export_tree(spark, data_dir))
+
+
+FINGERPRINT_STAGE_VIEWS_SQL = f"""
+WITH {FILES},
+stages AS (
+    SELECT doc, 'characters' AS stage, k_gram[1] AS value FROM file_grams
+    UNION ALL SELECT doc, 'grams', k_gram FROM file_grams
+    UNION ALL SELECT doc, 'kept_grams', k_gram FROM file_grams WHERE is_kept
+    UNION ALL SELECT w.doc, 'window_minima', gram_hash::VARCHAR
+        FROM file_windows w JOIN file_grams g ON g.doc = w.doc AND g.position = min_position
+    UNION ALL SELECT doc, 'fingerprints', gram_hash::VARCHAR FROM file_prints
+    UNION ALL SELECT path, unnest({list(reports.STAGE_VALUES)}), NULL FROM source_files)
+SELECT doc AS path, stage, count(value) AS n_rows, count(DISTINCT value) AS n_distinct
+FROM stages GROUP BY ALL
+"""
+
+
 def plagiarism_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """By way of a tree of files, the share of each file found in every other of its folder."""
     return reports.sorted_copy_report(spark, export_tree(spark, data_dir))

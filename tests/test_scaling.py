@@ -58,6 +58,14 @@ def test_boilerplate_in_every_document_yields_no_candidates(spark):
     assert rows_of(candidates.where("inspected_id != instance_id")) == [(0, 300), (300, 0)]
 
 
+def test_a_hash_in_every_document_is_spread_over_tasks(cramped):
+    cramped.conf.set("spark.sql.adaptive.enabled", "false")
+    documents = cramped.range(2000).selectExpr("id", "2L AS required", "array(-1L, id div 2) AS tokens")
+    common = index_terms(documents).postings.where("term = -1")
+    sizes = [size for _, size in common.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 700
+
+
 def test_a_mass_of_near_copies_asks_as_a_family(cramped):
     near_copies = [(i, "", 80, [*range(95), *range(1000 + 5 * i, 1005 + 5 * i)]) for i in range(60)]
     others = [(i, "", 80, [0, *range(100 * i, 100 * i + 99)]) for i in range(60, 90)]
