@@ -7,7 +7,7 @@ participation ends it; a gap in time does not.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchprint.operators.matches.league import League
+from matchprint.operators.matches.league import HISTORY_ORDER, League
 from matchprint.operators.matches.meetings import (
     MIN_MEETINGS,
     as_pairs,
@@ -19,15 +19,15 @@ from matchprint.operators.sequences import Sequences
 from matchprint.operators.skew import Crowds
 
 
-def _with_win_streak_starts(league: League) -> tuple[Sequences, Column]:
+def _with_win_streak_starts(histories: Sequences) -> tuple[Sequences, Column]:
     """Histories and the condition that holds on the first win of each streak."""
     starts = F.col("is_winner").eqNullSafe(True) & ~F.col("previous").eqNullSafe(True)
-    return league.histories().lag("previous", "is_winner"), starts
+    return histories.lag("previous", "is_winner"), starts
 
 
-def numbered_participations(league: League) -> DataFrame:
+def numbered_participations(league: League, histories: Sequences | None = None) -> DataFrame:
     """Every participation with `streak_group`, the number of its run in the player's history."""
-    numbered = number_runs(league.histories(), "is_winner", "streak_group")
+    numbered = number_runs(histories or league.histories(), "is_winner", "streak_group")
     return numbered.lookup(league.names()).rows().select(
         "player_id",
         "player_name",
@@ -40,7 +40,7 @@ def numbered_participations(league: League) -> DataFrame:
 
 def winning_runs(league: League) -> DataFrame:
     """Every winning run with its number, its length and the times of its first and last match."""
-    histories, starts = _with_win_streak_starts(league)
+    histories, starts = _with_win_streak_starts(league.histories())
     # Untimed matches come first, so a run that has one starts with it.
     started_at = F.when(F.count("finished_at") == F.count("*"), F.min("finished_at"))
     numbered = histories.running_sum("streak_no", starts.cast("int")).lookup(league.names())
@@ -55,31 +55,68 @@ def winning_runs(league: League) -> DataFrame:
     )
 
 
-def mean_win_streak_by_name(league: League) -> DataFrame:
-    """The mean winning run of every name with a win. Namesakes pool their runs."""
-    histories, starts = _with_win_streak_starts(league)
-    totals = histories.reduce(
+def wins_and_streaks(histories: Sequences) -> DataFrame:
+    """The `wins` and the number of winning runs, `streaks`, of every history with a win."""
+    histories, starts = _with_win_streak_starts(histories)
+    return histories.reduce(
         lambda rows: rows.where("is_winner")
-        .groupBy("player_id")
+        .groupBy(*histories.keys)
         .agg(F.count("*").alias("wins"), F.count_if(starts).alias("streaks"))
     )
+
+
+def mean_win_streak_by_name(league: League, histories: Sequences | None = None) -> DataFrame:
+    """The mean winning run of every name with a win. Namesakes pool their runs."""
+    totals = wins_and_streaks(histories or league.histories())
     mean = (F.sum("wins") / F.sum("streaks")).alias("avg_winstreak_len")
     return totals.join(league.names(), "player_id").groupBy("player_name").agg(mean)
 
 
-def win_streak_figures(league: League) -> DataFrame:
-    """For every player who played: the number of winning runs, the longest, mean and current."""
+def period_summaries(outcomes: DataFrame) -> DataFrame:
+    """Sum up the winning runs in each player's outcomes of one `period`, a stretch of their history.
+
+    `head` and `tail` are the wins that open and close the period. They are all that joining it to its
+    neighbours needs.
+    """
+    cell = ["player_id", "period"]
     # The wins between two games that were not won make one run, which may be empty.
-    histories = league.histories().running_sum("setbacks", F.expr("if(is_winner, 0, 1)"))
+    histories = Sequences.of(outcomes.select(*cell, *HISTORY_ORDER), cell, HISTORY_ORDER)
+    histories = histories.running_sum("setbacks", F.expr("if(is_winner, 0, 1)"))
     length = F.count_if("is_winner").alias("length")
-    runs = histories.reduce(lambda rows: rows.groupBy("player_id", "setbacks").agg(length))
-    figures = runs.groupBy("player_id").agg(
+    runs = histories.reduce(lambda rows: rows.groupBy(*cell, "setbacks").agg(length))
+    return runs.groupBy(*cell).agg(
+        F.expr("sum(length) AS wins"),
         F.expr("count_if(length > 0) AS streaks"),
-        F.expr("max(length) AS longest_streak"),
-        F.expr("avg(nullif(length, 0)) AS avg_winstreak_len"),
-        F.expr("max_by(length, setbacks) AS current_streak"),
+        F.expr("max(length) AS longest"),
+        F.expr("max(if(setbacks = 0, length, 0)) AS head"),
+        F.expr("max_by(length, setbacks) AS tail"),
+        F.expr("max(setbacks) = 0 AS is_unbroken"),
+    )
+
+
+def win_streak_figures(summaries: DataFrame) -> DataFrame:
+    """From `period_summaries`, each player's number of winning runs, the longest, mean and current."""
+
+    def extend(so_far: Column, period: Column) -> Column:
+        across = so_far["tail"] + period["head"]
+        continued = F.least(so_far["tail"], period["head"], F.lit(1))
+        return F.struct(
+            (so_far["streaks"] + period["streaks"] - continued).alias("streaks"),
+            F.greatest(so_far["longest"], period["longest"], across).alias("longest"),
+            F.when(period["is_unbroken"], across).otherwise(period["tail"]).alias("tail"),
+        )
+
+    periods = F.collect_list(F.struct("period", "streaks", "longest", "head", "tail", "is_unbroken"))
+    nothing = F.expr("struct(0L AS streaks, 0L AS longest, 0L AS tail)")
+    whole = F.aggregate(F.sort_array(periods), nothing, extend).alias("whole")
+    totals = summaries.groupBy("player_id").agg(F.sum("wins").alias("wins"), whole)
+    return totals.selectExpr(
+        "player_id",
+        "whole.streaks",
+        "whole.longest AS longest_streak",
+        "try_divide(wins, whole.streaks) AS avg_winstreak_len",
+        "whole.tail AS current_streak",
     )
-    return league.of_known_players(figures)
 
 
 def record_runs(league: League) -> DataFrame:

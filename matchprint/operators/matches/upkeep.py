@@ -5,23 +5,33 @@ from the matches written since. A refresh that is repeated, or that follows a cr
 neither misses nor doubles a change.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchprint.operators.changes import effective_changes
-from matchprint.operators.matches.league import League
+from matchprint.operators.matches.league import HISTORY_ORDER, League
 from matchprint.operators.matches.meetings import (
     MIN_MEETINGS,
     add_pair_counts,
     pair_counts,
     records_from_counts,
 )
-from matchprint.operators.matches.streaks import win_streak_figures
+from matchprint.operators.matches.streaks import period_summaries, win_streak_figures
+from matchprint.operators.skew import unite
 from matchprint.sources.schemas import COLUMNS_BY_FILE, MATCH_FILE
 from matchprint.sources.scratch import materialize
-from matchprint.sources.stored import StoredTable
+from matchprint.sources.stored import StoredTable, around, touched_by
 
 _MATCH_COLUMNS = tuple(COLUMNS_BY_FILE[MATCH_FILE])
+_CELL = ["player_id", "period"]
+_SECONDS_PER_PERIOD = 7 * 24 * 3600
+_UNTIMED_PERIOD = -(1 << 62)
+
+
+def _period() -> Column:
+    """A match's week. Untimed matches come before all others, as they do in histories."""
+    week = F.floor(F.unix_seconds(F.col("finished_at").cast("timestamp")) / _SECONDS_PER_PERIOD)
+    return F.coalesce(week, F.lit(_UNTIMED_PERIOD)).alias("period")
 
 
 class StoredMatches:
@@ -68,14 +78,14 @@ class StoredPairCounts:
     """Wins between every two accounts that have met, whether or not they are regulars yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, key=["low", "high"])
+        self.table = StoredTable(spark, path, key=["low", "high"], order=["low", "high"])
 
     def add(self, difference: DataFrame, **properties) -> None:
         """Add signed pair counts, rewriting only the pairs that they alter."""
         if self.table.exists():
             difference = materialize(difference.where("low_wins != 0 OR high_wins != 0"))
-            stored = self.table.read().join(difference, self.table.key, "left_semi")
-            difference = add_pair_counts(stored.unionByName(difference))
+            stored = touched_by(self.table.read(), difference, *self.table.key)
+            difference = add_pair_counts(unite(stored, difference))
         self.table.upsert(difference, **properties)
 
     def refresh(self, league: League, matches: StoredMatches) -> None:
@@ -85,7 +95,7 @@ class StoredPairCounts:
             self.add(pair_counts(league.with_matches(matches.read())), matches_version=version)
         elif counted < version:
             altered = matches.altered_since(counted, ["radiant_won"])
-            results = materialize(league.results.join(altered, "match_id", "left_semi"))
+            results = materialize(touched_by(league.results, altered, "match_id"))
             before, after = (
                 pair_counts(League(league.players, altered.select("match_id", state), results))
                 for state in ("before.*", "after.*")
@@ -98,17 +108,27 @@ class StoredPairCounts:
 
 
 class StoredStreaks:
-    """The `win_streak_figures` of every player."""
+    """The `win_streak_figures` of every player, and the summaries by period that they are merged from.
+
+    A changed match has only its own period worked out again, however long its players' histories are.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, key=["player_id"])
-
-    def repair(self, league: League, altered_matches: DataFrame, **properties) -> None:
-        """Work out again the figures of the players of `altered_matches`, and of no others."""
-        seats = league.results.join(altered_matches, "match_id", "left_semi")
-        affected = materialize(seats.select("player_id").dropna().distinct())
-        results = league.results.join(affected, "player_id", "left_semi")
-        figures = win_streak_figures(league.with_results(results))
+        self.table = StoredTable(spark, f"{path}/figures", key=["player_id"])
+        self.periods = StoredTable(spark, f"{path}/periods", key=_CELL, order=_CELL)
+
+    def repair(self, league: League, altered: DataFrame, **properties) -> None:
+        """Redo the figures of the players of matches that are, or were, at (`match_id`, `finished_at`)."""
+        seats = around(league.results, altered, "match_id").join(altered, "match_id")
+        cells = materialize(league.of_known_players(seats.select("player_id", _period()).distinct()))
+        matches = league.matches.withColumn("period", _period())
+        matches = materialize(matches.join(cells.select("period").distinct(), "period", "left_semi"))
+        results = around(around(league.results, matches, "match_id"), cells, "player_id")
+        outcomes = League(league.players, matches, results).outcomes().select(*_CELL, *HISTORY_ORDER)
+        self.periods.upsert(period_summaries(materialize(outcomes.join(cells, _CELL, "left_semi"))), cells)
+
+        affected = cells.select("player_id").distinct()
+        figures = win_streak_figures(touched_by(self.periods.read(), affected, "player_id"))
         self.table.upsert(figures, clear=affected, **properties)
 
     def refresh(self, league: League, matches: StoredMatches) -> None:
@@ -116,7 +136,10 @@ class StoredStreaks:
         counted, version = self.table.properties.get("matches_version"), matches.table.version
         league = league.with_matches(matches.read())
         if counted is None:
-            self.table.replace(win_streak_figures(league), matches_version=version)
+            outcomes = league.outcomes().dropna(subset="player_id").withColumn("period", _period())
+            self.periods.replace(league.of_known_players(period_summaries(outcomes)))
+            self.table.replace(win_streak_figures(self.periods.read()), matches_version=version)
         elif counted < version:
             altered = matches.altered_since(counted, ["radiant_won", "finished_at"])
-            self.repair(league, altered, matches_version=version)
+            states = altered.selectExpr("match_id", "inline(array_compact(array(before, after)))")
+            self.repair(league, states, matches_version=version)

@@ -9,6 +9,8 @@ has one writer at a time.
 import json
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +20,28 @@ from matchprint.sources.folders import Folder
 
 _VERSION = "_version"
 _ACTION = "_action"
+_FEW_VALUES = 32
 
 
 class StoredTable:
     """A table in `path`. `key` names the columns, never null, by which upserts replace rows.
 
     The keyword arguments of a write are recorded as properties in the same atomic step. Jobs use
-    them to note how far they have come.
+    them to note how far they have come. Files are sorted by `order`, so that `around` can skip pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_parts: int = 100
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+        max_parts: int = 100,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.order = list(order)
         self.max_parts = max_parts
         self._manifests = Folder(spark, f"{self.path}/manifests")
         self._version_seen = 0
@@ -82,6 +91,20 @@ class StoredTable:
         """Rewrite the table as one sub-folder. This happens by itself once there are many."""
         self.replace(self._live_rows(self.version))
 
+    def register(self, name: str) -> None:
+        """Point the catalog table `name`, which all sessions see, at what `replace` last wrote.
+
+        As with any table, another session that has read it before needs `REFRESH TABLE`.
+        """
+        manifest = self._manifest(self.version)
+        (part,) = manifest["parts"]
+        columns = StructType.fromJson(manifest["schema"])
+        location = Folder(self.spark, f"{self.path}/{part['folder']}").uri()
+        quoted = "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        schema = StructType([columns[column] for column in manifest["columns"]]).toNullable().toDDL()
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet LOCATION {quoted}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted}")
+
     def _manifest(self, version: int) -> dict:
         if version == 0:
             return {"parts": [], "properties": {}}
@@ -106,6 +129,8 @@ class StoredTable:
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
         if _VERSION not in rows.columns:
             rows = rows.withColumn(_VERSION, F.lit(version))
+        if self.order:
+            rows = rows.sortWithinPartitions(*self.order)
         folder = f"{version:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
 
@@ -140,3 +165,22 @@ class StoredTable:
 
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
+
+
+def around(rows: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """Narrow `rows` to about those with the batch's values in `columns`, by filters that reach a scan.
+
+    A few values are named one by one, and more by their range. No row with those values is lost.
+    """
+    for name in columns:
+        values = [value for (value,) in batch.select(name).distinct().take(_FEW_VALUES + 1)]
+        if len(values) > _FEW_VALUES:
+            rows = rows.where(F.col(name).between(*batch.agg(F.min(name), F.max(name)).first()))
+        else:
+            rows = rows.where(reduce(or_, (F.col(name) == value for value in values), F.lit(False)))
+    return rows
+
+
+def touched_by(rows: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """The rows that agree with one of the batch's in `columns`, read only from `around` those."""
+    return around(rows, batch, *columns).join(batch, list(columns), "left_semi")

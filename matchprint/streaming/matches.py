@@ -8,8 +8,9 @@ from matchprint.functions.dates import utc_day
 from matchprint.operators.matches.league import OUTCOME_COLUMNS, SEAT_COLUMNS, League
 from matchprint.operators.matches.meetings import new_pair_counts
 from matchprint.operators.matches.upkeep import StoredPairCounts, StoredStreaks
+from matchprint.operators.skew import unite
 from matchprint.sources.scratch import materialize
-from matchprint.sources.stored import StoredTable
+from matchprint.sources.stored import StoredTable, touched_by
 from matchprint.streaming.batches import each_batch, lacks_batch
 
 _DECISION = ("match_id", "radiant_won", "finished_at")
@@ -66,7 +67,7 @@ class LiveHeadToHead:
         spark = league.players.sparkSession
         self.league, self.work_dir = league, work_dir
         self.counts = StoredPairCounts(spark, f"{work_dir}/pair_counts")
-        self.seats = StoredTable(spark, f"{work_dir}/seats")
+        self.seats = StoredTable(spark, f"{work_dir}/seats", order=["match_id"])
 
     def follow(self, results: DataFrame) -> DataStreamWriter:
         """Keep the counts current; the rows of a match may arrive any time apart."""
@@ -77,7 +78,7 @@ class LiveHeadToHead:
         if lacks_batch(self.counts.table, batch_id):
             touched = seats.withColumn("is_new", F.lit(True))
             if self.seats.exists():
-                earlier = self.seats.read().join(seats, "match_id", "left_semi")
+                earlier = touched_by(self.seats.read(), seats, "match_id")
                 touched = materialize(touched.unionByName(earlier.withColumn("is_new", F.lit(False))))
             added = new_pair_counts(self.league.with_results(touched), F.col("is_new"))
             self.counts.add(added, batch_id=batch_id)
@@ -157,7 +158,7 @@ class LiveSessions:
     def __init__(self, league: League, work_dir: str, gap_sec: int = 2 * 3600) -> None:
         self.league, self.work_dir, self.gap_sec = league, work_dir, gap_sec
         self.sessions = StoredTable(
-            league.players.sparkSession, f"{work_dir}/sessions", key=["player_id"]
+            league.players.sparkSession, f"{work_dir}/sessions", key=["player_id"], order=["player_id"]
         )
 
     def follow(self, results: DataFrame) -> DataStreamWriter:
@@ -184,7 +185,7 @@ class LiveSessions:
         spans = self.league.of_known_players(spans).drop("slot")
         if self.sessions.exists():
             spans = materialize(spans)
-            spans = self.sessions.read().join(spans, "player_id", "left_semi").unionByName(spans)
+            spans = unite(touched_by(self.sessions.read(), spans, "player_id"), spans)
         self.sessions.upsert(self._merged(spans), batch_id=batch_id)
 
     def _merged(self, spans: DataFrame) -> DataFrame:
