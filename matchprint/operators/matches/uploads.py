@@ -6,6 +6,7 @@ header are skipped. A bad line is set aside with its reason and never stops a lo
 """
 
 import operator
+import string
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,13 +21,14 @@ from matchprint.sources.scratch import materialize
 from matchprint.sources.stored import StoredTable
 
 
-def _lines(uploads: DataFrame) -> DataFrame:
-    """Every non-empty line, header included, with its file's header and its number from 1."""
+def _lines(uploads: DataFrame, **from_header: Column) -> DataFrame:
+    """Every non-empty line, header included, with its number from 1 and its file's header and columns."""
     lines = F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), r"\r?\n")
     header = F.get(F.filter("lines", lambda line: line != ""), 0)
     return (
-        uploads.select("path", "modified_at", lines.alias("lines"))
-        .withColumns({"header": header, "kind": file_name("path")})
+        uploads.select(*uploads.drop("content").columns, lines.alias("lines"))
+        .withColumn("header", header)
+        .withColumns({"kind": file_name("path")} | from_header)
         .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
         .drop("lines")
         .where(F.col("line") != "")
@@ -65,6 +67,23 @@ def accepted_rows(checked: DataFrame, kind: str, *keep: Column | str) -> DataFra
     return accepted.withColumn("fields", F.split("line", ",")).select(*keep, *values)
 
 
+def rows_by_header(uploads: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
+    """The `folder` and the named values of every data line in the files of one kind that have them all.
+
+    This is the lenient way to read: a column is the first with its name in any ASCII case, other fields
+    are ignored, and a value that is empty, absent or unfit is null.
+    """
+    header = F.split(F.translate("header", string.ascii_uppercase, string.ascii_lowercase), ",")
+    places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in names))
+    lines = _lines(uploads.where(file_name("path") == kind), places=places)
+    values = (
+        parse_field(F.get("fields", F.col("places")[i]), COLUMNS_BY_FILE[kind][name]).alias(name)
+        for i, name in enumerate(names)
+    )
+    data = lines.where("line != header AND array_min(places) >= 0")
+    return data.select(folder_of("path").alias("folder"), *values)
+
+
 def quarantine_lines(uploads: DataFrame, checked: DataFrame, quarantine: StoredTable) -> None:
     """Store the rejected lines, keyed by `path`, in place of earlier ones from the same files."""
     rejected = checked.dropna(subset="reason").select("path", "line_no", "line", "reason")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchprint.operators.matches import profiles, ratings
+from matchprint.operators.matches import balance, profiles, ratings
 from matchprint.plans.definitions import PARTICIPATIONS
 from matchprint.sources.tables import read_league, read_table
 
@@ -95,3 +95,31 @@ def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's Elo rating after each month in which they played."""
     return ratings.monthly_elo(read_league(spark, data_dir))
+
+
+def balanced_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fairest split of each match's ten players by their earlier records, beside the real one."""
+    return balance.fairest_splits(read_league(spark, data_dir))
+
+
+BALANCED_SIDES_SQL = f"""
+WITH {PARTICIPATIONS},
+rated AS (
+    SELECT *, 1000 * (count(*) FILTER (is_winner) OVER earlier + 5) // (count(is_winner) OVER earlier + 10)
+        AS rating
+    FROM participations WHERE finished_at IS NOT NULL
+    WINDOW earlier AS (PARTITION BY player_id ORDER BY finished_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)),
+seats AS (
+    SELECT match_id, player_id, is_radiant, rating, row_number() OVER game - 1 AS seat
+    FROM rated WINDOW game AS (PARTITION BY match_id)
+    QUALIFY count(*) OVER game = 10 AND count(is_radiant) OVER game = 10
+        AND sum(is_radiant::INT) OVER game = 5),
+splits AS (
+    SELECT match_id, abs(sum(if(is_radiant, rating, -rating)))::BIGINT AS actual_gap,
+           abs(sum(if(in_a, rating, -rating)))::BIGINT AS best_gap,
+           list_sort(list(player_id) FILTER (in_a)) AS side_a,
+           list_sort(list(player_id) FILTER (NOT in_a)) AS side_b
+    FROM (SELECT *, mask >> seat & 1 = 1 AS in_a FROM seats, range(1024) masks(mask) WHERE bit_count(mask) = 5)
+    GROUP BY match_id, mask)
+FROM splits QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY best_gap, side_a) = 1
+"""

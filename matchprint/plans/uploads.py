@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchprint.operators.matches import uploads
-from matchprint.plans.definitions import folder
+from matchprint.operators.matches.upload_reports import reports_by_folder
+from matchprint.plans.definitions import HISTORY, folder
+from matchprint.sources.file_tree import write_tree
 from matchprint.sources.schemas import COLUMNS_BY_FILE
 from matchprint.sources.scratch import scratch_folder
 from matchprint.sources.stored import StoredTable
@@ -158,3 +160,48 @@ SELECT coalesce(p.player_id, w.player_id) AS player_id, coalesce(w.name, p.name)
             WHEN w.name IS NULL OR w.name = p.name THEN 'unchanged' ELSE 'updated' END AS status
 FROM players p FULL JOIN winners w ON w.player_id = p.player_id
 """
+
+
+def upload_match_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By way of a tree of files, both match reports of every upload, with columns found by header."""
+    root = scratch_folder(spark, "upload-files")
+    write_tree(read_texts(spark, data_dir, "csv_uploads"), root)
+    return reports_by_folder(spark, root)
+
+
+def _by_header(kind: str, *names: str) -> str:
+    """A query for the folder and the named values, as text, of the lines of one kind of file."""
+    wanted = ", ".join(f"('{name}', '{COLUMNS_BY_FILE[kind][name]}')" for name in names)
+    values = ", ".join(f"any_value(value) FILTER (wanted = '{name}' AND {_FITS}) AS {name}" for name in names)
+    return f"""
+    SELECT folder, {values}
+    FROM (
+        SELECT *, list_position(string_split(lower(header), ','), wanted) AS place,
+               nullif(f[place], '') AS value
+        FROM lines, (VALUES {wanted}) needed(wanted, type) WHERE kind = '{kind}' AND line <> header)
+    GROUP BY folder, line_no HAVING count(place) = {len(names)}"""
+
+
+UPLOAD_MATCH_REPORTS_SQL = f"""
+WITH {_LINES},
+participations AS MATERIALIZED (
+    SELECT r.folder, r.player_id::BIGINT AS player_id, name AS player_name, r.match_id::BIGINT AS match_id,
+           finished_at::TIMESTAMPTZ AS finished_at, is_radiant::BOOLEAN = radiant_won::BOOLEAN AS is_winner
+    FROM ({_by_header("player_result.csv", "player_id", "match_id", "is_radiant")}) r
+    JOIN ({_by_header("player.csv", "player_id", "name")}) p
+        ON p.folder = r.folder AND p.player_id::BIGINT = r.player_id::BIGINT
+    JOIN ({_by_header("match.csv", "match_id", "radiant_won", "finished_at")}) m
+        ON m.folder = r.folder AND m.match_id::BIGINT = r.match_id::BIGINT),
+games AS (
+    SELECT *, lag(is_winner) OVER (PARTITION BY folder, player_id, player_name {HISTORY}) AS previous
+    FROM participations)
+SELECT folder, 'nemesis' AS report, own.player_name, other.player_name AS nemesis_name,
+       count(*) AS total_matches, count(*) FILTER (own.is_winner) AS winning_matches,
+       winning_matches / total_matches AS measure
+FROM participations own JOIN participations other USING (folder, match_id)
+WHERE own.is_winner = NOT other.is_winner GROUP BY 1, 3, 4 HAVING count(*) >= 5
+UNION ALL
+SELECT folder, 'avg_winstreak_len', player_name, NULL, NULL, NULL,
+       count(*) / count(*) FILTER (previous IS NOT TRUE)
+FROM games WHERE is_winner GROUP BY 1, 3
+"""
