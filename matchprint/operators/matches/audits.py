@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.operators.matches.league import ROLES, League
+from matchprint.operators.skew import Crowds
 from matchprint.sources.scratch import materialize
 
 SIDE_SIZE = len(ROLES)
@@ -62,11 +63,9 @@ def orphans(league: League) -> DataFrame:
     for noun, table in (("player", league.players), ("match", league.matches)):
         key = f"{noun}_id"
         status = F.when(F.col(key).isNull(), "missing").when(F.col("found"), "ok")
-        pairs = (
-            pairs.join(table.select(key, F.lit(True).alias("found")), key, "left")
-            .withColumn(f"{noun}_status", status.otherwise("unknown"))
-            .drop("found")
-        )
+        known, seat = table.select(key, F.lit(True).alias("found")), F.struct("player_id", "match_id")
+        pairs = Crowds.hot_keys(league.results, [key]).lookup(pairs, known, seat, "left")
+        pairs = pairs.withColumn(f"{noun}_status", status.otherwise("unknown")).drop("found")
     return (
         pairs.where("player_status != 'ok' OR match_status != 'ok'")
         .groupBy("player_id", "match_id", "player_status", "match_status")

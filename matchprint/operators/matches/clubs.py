@@ -5,11 +5,13 @@ support over their matches. A visitor is outvoted in the match, and the visit is
 visitor's history. Players are never paired up, so each pass is linear in the number of seats.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.operators.matches.league import League
-from matchprint.operators.skew import broadcast_if_small
+from matchprint.operators.skew import Crowds, broadcast_if_small, unite, with_totals
 from matchprint.sources.scratch import materialize, materialize_iteration
 
 
@@ -24,16 +26,38 @@ def _majority(votes: DataFrame, voter: str, weight: Column) -> DataFrame:
     )
 
 
-def discover_clubs(
-    league: League, shared_above: float = 0.02, settled_below: float = 0.001, max_passes: int = 20
-) -> DataFrame:
+def _propagate(seats: DataFrame, labels: DataFrame, max_passes: int) -> DataFrame:
+    """Relabel the players until a pass repeats an earlier labelling, which a checksum shows."""
+    players = labels.count()
+    busy = Crowds.for_lookups(seats, ["player_id"], players)
+    huge = Crowds.hot_keys(seats, ["match_id"])
+    history: dict[int | None, DataFrame] = {}
+    for iteration in range(max_passes):
+        seated = busy.lookup(seats, broadcast_if_small(labels, players), "match_id")
+        hosts = _majority(seated, "match_id", F.lit(1))
+        played = huge.lookup(seated.select("match_id", "player_id"), hosts, "player_id")
+        chosen = _majority(played, "player_id", F.col("support")).selectExpr(
+            "player_id", "founder_games", "founder", "support / all_support AS affinity"
+        )
+        labels = materialize_iteration(chosen, iteration)
+        checksum = labels.agg(F.bit_xor(F.xxhash64("player_id", "founder"))).first()[0]
+        if checksum in history:
+            cycle = list(history.values())[list(history).index(checksum) + 1 :]
+            best = F.max(F.struct("affinity", "founder_games", "founder")).alias("best")
+            return reduce(unite, cycle, labels).groupBy("player_id").agg(best).select("player_id", "best.*")
+        history[checksum] = labels
+    raise ArithmeticError(f"the clubs have not settled in {max_passes} passes")
+
+
+def discover_clubs(league: League, shared_above: float = 0.02, max_passes: int = 100) -> DataFrame:
     """One row per known player who played, with their community.
 
     An account that sat on both sides of a match several times, and in more than `shared_above` of
     its matches, is used by several people. It would tie all clubs together, so it is flagged as
     `is_shared_account` and joins none. `community_id` is the community's smallest player id, and
-    `affinity` is the weighted share of the player's matches that belong to it. Propagation stops
-    when fewer than `settled_below` of the players change their label.
+    `affinity` is the weighted share of the player's matches that belong to it. Propagation runs
+    until no label moves. Should some go round in a cycle, each of their players takes the one with
+    the highest affinity. If neither happens within `max_passes`, that is an error.
     """
     on_both_sides = "radiant > 0 AND dire > 0 AS on_both_sides"
     seats = materialize(league.seats().selectExpr("match_id", "player_id", on_both_sides))
@@ -47,24 +71,9 @@ def discover_clubs(
     labels = accounts.where(~F.col("is_shared_account")).selectExpr(
         "player_id", "matches AS founder_games", "player_id AS founder", "1.0D AS affinity"
     )
-    players = labels.count()
-
-    for iteration in range(max_passes):
-        voters = broadcast_if_small(labels, players)
-        seated = seats.join(voters, "player_id")
-        hosts = _majority(seated, "match_id", F.lit(1))
-        played = seated.select("match_id", "player_id").join(hosts, "match_id")
-        chosen = _majority(played, "player_id", F.col("support")).selectExpr(
-            "player_id", "founder_games", "founder", "support / all_support AS affinity"
-        )
-        labels = materialize_iteration(chosen, iteration)
-        moved = labels.join(voters, ["player_id", "founder"], "left_anti").count()
-        if moved <= settled_below * players:
-            break
-
-    communities = labels.groupBy("founder").agg(
-        F.min("player_id").alias("community_id"), F.count("*").alias("community_size")
-    )
-    return accounts.join(labels.join(communities, "founder"), "player_id", "left").select(
+    settled = materialize(_propagate(seats, labels, max_passes))
+    totals = {"community_id": F.min("player_id"), "community_size": F.count("*")}
+    members = with_totals(settled, ["founder"], "player_id", **totals)
+    return accounts.join(members, "player_id", "left").select(
         "player_id", "community_id", "community_size", "matches", "affinity", "is_shared_account"
     )

@@ -60,6 +60,11 @@ class League:
             known = known.join(self.players.selectExpr(f"player_id AS {column}"), column)
         return known.select(*rows.columns)
 
+    def of_known_seats(self, rows: DataFrame) -> DataFrame:
+        """Like `of_known_players` for rows with a `match_id`, of which one account may have very many."""
+        crowds = Crowds.hot_keys(self.results, ["player_id"])
+        return crowds.lookup(rows, self.players.select("player_id"), "match_id").select(*rows.columns)
+
     def seats(self) -> DataFrame:
         """One row per known player and match, with the match's columns.
 
@@ -68,7 +73,7 @@ class League:
         counted = self.results.groupBy("match_id", "player_id").agg(
             F.expr("count_if(is_radiant) AS radiant"), F.expr("count_if(NOT is_radiant) AS dire")
         )
-        return self.of_known_players(counted.join(self.matches, "match_id")).selectExpr(
+        return self.of_known_seats(counted.join(self.matches, "match_id")).selectExpr(
             "*",
             "CASE radiant_won WHEN true THEN radiant WHEN false THEN dire ELSE 0 END AS won",
             "CASE radiant_won WHEN true THEN dire WHEN false THEN radiant ELSE 0 END AS lost",

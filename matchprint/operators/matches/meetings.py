@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchprint.operators.graphs import directed_triangles
 from matchprint.operators.matches.league import ROLES, League
-from matchprint.operators.skew import Crowds
+from matchprint.operators.skew import Crowds, unite, with_totals
 
 MIN_MEETINGS = 5
 
@@ -20,16 +20,18 @@ def meetings(
     within: Sequence[str] = ("match_id",),
     carry: Sequence[str] = (),
     totals: dict[str, Column] | None = None,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """Meetings as the `within` columns, `winner`, `loser` and their number, `meetings`.
 
     The two sides are structs of the account's `id`, the `carry` columns, `seats` and the sums in
     `totals`. Unknown accounts are still there, and one on both sides meets itself. Ordinary matches
     are small and simply joined. In one with very many rows, each account's rows are first merged
-    and the join is cut into tiles.
+    and the join is cut into tiles. Pass those `crowds` if a cheaper table than the results shows them.
     """
     totals = {"seats": F.lit(1).cast("long")} | (totals or {})
-    crowds = Crowds.for_pairing(league.results, within)
+    if crowds is None:
+        crowds = Crowds.for_pairing(league.results, within)
     seats = league.results.dropna(subset="player_id").withColumns(totals)
     seats = seats.selectExpr(*within, "player_id AS id", "is_radiant", *totals)
     seats = league.with_results(crowds.compress(seats, list(totals))).outcomes()
@@ -86,7 +88,7 @@ def add_pair_counts(added: DataFrame, removed: DataFrame | None = None) -> DataF
     """Sum the rows of each pair in `added`, less those in `removed`."""
     if removed is not None:
         negated = {name: -F.col(name) for name in ("low_wins", "high_wins")}
-        added = added.unionByName(removed.withColumns(negated))
+        added = unite(added, removed.withColumns(negated))
     return added.groupBy("low", "high").agg(
         F.sum("low_wins").alias("low_wins"), F.sum("high_wins").alias("high_wins")
     )
@@ -119,8 +121,15 @@ def records_by_name(league: League, min_meetings: int = MIN_MEETINGS) -> DataFra
     """The same records between names: namesakes merge, and null is one name.
 
     A name can meet itself. Each such meeting counts from both sides, as a win and as a loss.
+    Namesakes play under their smallest id, so names are looked up only for the pairs that are kept.
     """
-    counts = _by_pair(meetings(league)).agg(*_wins_of_each())
+    accounts = league.players.select("player_id", F.struct("name").alias("name"))
+    aliases = with_totals(accounts, ["name"], "player_id", alias=F.min("player_id")).drop("name")
+    seats = Crowds.hot_keys(league.results, ["player_id"]).lookup(league.results, aliases, "match_id")
+    merged = league.with_results(seats.selectExpr("alias AS player_id", "match_id", "is_radiant"))
+    met = meetings(merged, crowds=Crowds.for_pairing(league.results, ["match_id"]))
+    counts = _by_pair(met).agg(*_wins_of_each())
+    counts = counts.where(F.expr("(low_wins + high_wins) * if(low = high, 2, 1)") >= min_meetings)
     for end in ("low", "high"):
         named = counts.join(league.names().withColumnRenamed("player_id", end), end)
         counts = named.drop(end).withColumnRenamed("player_name", end)
@@ -130,7 +139,7 @@ def records_by_name(league: League, min_meetings: int = MIN_MEETINGS) -> DataFra
         .groupBy("player_name", "nemesis_name")
         .agg(F.sum("meetings").alias("total_matches"), F.sum("wins").alias("winning_matches"))
     )
-    return _with_win_rate(records.where(F.col("total_matches") >= min_meetings))
+    return _with_win_rate(records)
 
 
 def records_by_role(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:
@@ -222,7 +231,8 @@ def estimate_opponents(league: League) -> DataFrame:
     )
     met = won * (F.col("losing_seats") - lost) + lost * (F.col("winning_seats") - won)
     players = (
-        seats.join(sides, "match_id")
+        Crowds.hot_keys(league.results, ["match_id"])
+        .lookup(seats, sides, "player_id")
         .groupBy("player_id")
         .agg(
             F.sum(met).alias("meetings"),

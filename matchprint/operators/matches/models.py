@@ -14,11 +14,14 @@ from matchprint.operators.learning import (
     with_feature_vector,
 )
 from matchprint.operators.matches.league import ROLES, STATISTICS, League
+from matchprint.operators.skew import with_totals
 from matchprint.session import task_count
 from matchprint.sources.scratch import materialize
 
 RATES = ("gold_per_min", "kills_per_min", "deaths_per_min", "assists_per_min")
 
+_MAX_ITERATIONS = 50
+
 
 def predict_winners(league: League, cutoff: datetime, prior_games: int = 10) -> Trained:
     """The probability `p_radiant` of a radiant win for each match finished at `cutoff` or later.
@@ -38,13 +41,10 @@ def predict_winners(league: League, cutoff: datetime, prior_games: int = 10) ->
             F.when(is_earlier, F.col("lost")).otherwise(0).alias("lost_here"),
         )
     )
-    records = seats.groupBy("player_id").agg(
-        F.sum("won_here").alias("won"), F.sum("lost_here").alias("lost")
-    )
+    recorded = with_totals(seats, ["player_id"], "match_id", won=F.sum("won_here"), lost=F.sum("lost_here"))
     wins, losses = F.col("won") - F.col("won_here"), F.col("lost") - F.col("lost_here")
     edge = (wins - losses) / (2 * (wins + losses + prior_games))
-    edges = seats.join(records, "player_id").groupBy("match_id")
-    edges = edges.agg(F.sum(F.col("net_radiant_seats") * edge).alias("edge"))
+    edges = recorded.groupBy("match_id").agg(F.sum(F.col("net_radiant_seats") * edge).alias("edge"))
 
     matches = league.matches.select("match_id", "finished_at", "radiant_won")
     matches = materialize(matches.join(edges, "match_id", "left").fillna(0.0, ["edge"]))
@@ -56,10 +56,14 @@ def predict_winners(league: League, cutoff: datetime, prior_games: int = 10) ->
     )
 
 
-def predict_roles(matches: DataFrame, results: DataFrame, cutoff: datetime) -> Trained:
+def predict_roles(
+    matches: DataFrame, results: DataFrame, cutoff: datetime, max_spreads: float = 2.0
+) -> Trained:
     """The role `predicted_pos` that the statistics suggest, for seats from `cutoff` on.
 
     Features are on a log scale, where per-minute rates are linear and wild values do little harm.
+    Placeholder amounts give incomes so far from any real one that they would still flatten the fit, so
+    income is clamped to `max_spreads` standard deviations from its training mean. No row is left out.
     """
     measured = (*STATISTICS, "duration_sec")
     seats = results.dropna(subset=list(STATISTICS)).join(
@@ -79,14 +83,13 @@ def predict_roles(matches: DataFrame, results: DataFrame, cutoff: datetime) -> T
         ).hint("rebalance")
     )
 
-    # Placeholder amounts and durations give incomes far from any real one, which would flatten
-    # the fit. Such rows are still predicted, but not learned from.
-    training = seats.where(F.col("is_earlier") & F.col("pos").isin(*ROLES))
-    mean, spread = training.agg(F.avg("log_income"), F.stddev_pop("log_income")).first()
+    is_example = F.col("is_earlier") & F.col("pos").isin(*ROLES)
+    mean, spread = seats.where(is_example).agg(F.avg("log_income"), F.stddev_pop("log_income")).first()
     if spread:
-        training = training.where(F.abs(F.col("log_income") - mean) <= 3 * spread)
+        low, high = (F.lit(round(mean + side * max_spreads * spread, 6)) for side in (-1, 1))
+        seats = seats.withColumn("log_income", F.least(F.greatest("log_income", low), high))
 
-    role = fit_class(training, ["log_income", *features], "pos", ROLES)
+    role = fit_class(seats.where(is_example), ["log_income", *features], "pos", ROLES)
     later = seats.where(~F.col("is_earlier")).select(
         "player_id", "match_id", "pos", role.alias("predicted_pos")
     )
@@ -97,6 +100,28 @@ def predict_roles(matches: DataFrame, results: DataFrame, cutoff: datetime) -> T
     return Trained(later, accuracy)
 
 
+def _fill_clusters(clustered: DataFrame, axes: list[str], wanted: int) -> DataFrame:
+    """Go on with k-means until `wanted` clusters are in use, each new one from the farthest point."""
+    if clustered.select("cluster_id").distinct().count() >= wanted:
+        return clustered
+    point = F.array(*axes)
+    centres, clustered = [], clustered.withColumn("distance", F.lit(0.0))
+    for _ in range(_MAX_ITERATIONS):
+        measures = F.array(*map(F.avg, axes)), F.max(F.struct("distance", point))
+        clusters = clustered.groupBy("cluster_id").agg(*measures).collect()
+        means = sorted([float(f"{value:.12g}") for value in mean] for _, mean, _ in clusters)
+        if len(means) < wanted:
+            means.append(max(farthest for _, _, farthest in clusters)[1])
+        if means == centres:
+            break
+        centres = means
+        distances = (sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres)
+        distances = F.array(*distances)
+        nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
+        clustered = clustered.withColumns({"distance": F.array_min(distances), "cluster_id": nearest})
+    return clustered
+
+
 def cluster_styles(league: League, styles: int = 4, min_games: int = 5, seed: int = 7) -> Trained:
     """Group players by k-means on their standardised per-minute rates; summarise the centres."""
     timed = league.with_matches(league.matches.where("duration_sec > 0"))
@@ -121,8 +146,9 @@ def cluster_styles(league: League, styles: int = 4, min_games: int = 5, seed: in
     }
     if scaled:
         points = with_feature_vector(profiles.withColumns(scaled), list(scaled))
-        trainer = KMeans(k=styles, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id")
-        clustered = trainer.fit(points).transform(points)
+        trainer = KMeans(k=styles, seed=seed, maxIter=_MAX_ITERATIONS, tol=0.01, predictionCol="cluster_id")
+        different = profiles.select(*RATES).distinct().limit(styles).count()
+        clustered = _fill_clusters(trainer.fit(points).transform(points), list(scaled), different)
     else:
         clustered = profiles.withColumn("cluster_id", F.lit(0))
 

@@ -20,15 +20,16 @@ _STEPS_PER_CHECK = 5
 
 
 class _Hop(NamedTuple):
-    """Weighted (`source`, `target`) edges, and a bound on the number of their sources."""
+    """Weighted (`source`, `target`) edges, a bound on the number of their sources, and the hot ones."""
 
     edges: DataFrame
     sources: int
+    hubs: Crowds
 
 
 def _hop(edges: DataFrame, sources: int) -> _Hop:
-    by_target = edges.toDF("source", "target", "weight").hint("rebalance", "target")
-    return _Hop(materialize(by_target), sources)
+    by_target = materialize(edges.toDF("source", "target", "weight").hint("rebalance", "target"))
+    return _Hop(by_target, sources, Crowds.for_lookups(by_target, ["source"], sources))
 
 
 def _direct_route(league: League) -> tuple[DataFrame, list[_Hop]]:
@@ -49,9 +50,8 @@ def _route_by_match(league: League) -> tuple[DataFrame, list[_Hop]]:
     to itself is taken off again by way of a stop of its own.
     """
     seats = materialize(decided_seats(league))
-    sides = seats.groupBy("match_id").agg(F.sum("won").alias("winners"), F.sum("lost").alias("losers"))
-    players = seats.join(sides, "match_id").groupBy("player_id")
-    players = players.agg(
+    sided = with_totals(seats, ["match_id"], "player_id", winners=F.sum("won"), losers=F.sum("lost"))
+    players = sided.groupBy("player_id").agg(
         F.expr("sum(won * (losers - lost)) AS wins"),
         F.expr("sum(lost * (winners - won)) AS losses"),
         F.expr("sum(won * lost) AS self_meetings"),
@@ -87,7 +87,7 @@ def pagerank(
     for _ in range(0, max_steps, _STEPS_PER_CHECK):
         earlier = broadcast_if_small(scores.toDF("source", "earlier"), hops[0].sources)
         for hop, arrival in list(zip(hops, arrivals)) * _STEPS_PER_CHECK:
-            flows = hop.edges.join(broadcast_if_small(scores, hop.sources), "source")
+            flows = hop.hubs.lookup(hop.edges, broadcast_if_small(scores, hop.sources), "target")
             scores = flows.groupBy("target").agg(arrival).toDF("source", "score")
         scores = materialize(scores)
         compared = scores.join(earlier, "source")
@@ -114,10 +114,11 @@ def bradley_terry(league: League, iterations: int = 20) -> DataFrame:
     rated = records.selectExpr("*", "1D AS own", "1D AS other")
     state = materialize(rated.groupBy("player_id").agg(*update))
     player_count = state.count()
+    busy, popular = (Crowds.for_lookups(records, [key], player_count) for key in ("player_id", "opponent_id"))
     for iteration in range(iterations - 1):
         strengths = broadcast_if_small(state.select("player_id", "strength"), player_count)
-        rated = records.join(strengths.toDF("player_id", "own"), "player_id")
-        rated = rated.join(strengths.toDF("opponent_id", "other"), "opponent_id")
+        rated = busy.lookup(records, strengths.toDF("player_id", "own"), "opponent_id")
+        rated = popular.lookup(rated, strengths.toDF("opponent_id", "other"), "player_id")
         state = materialize_iteration(rated.groupBy("player_id").agg(*update), iteration)
     return state
 
@@ -136,6 +137,7 @@ def monthly_elo(
     seats = materialize_as_table(seats, "month")
     seats_by_month = sorted(seats.groupBy("month").count().collect())
     player_count = league.players.count()
+    busy = Crowds.for_lookups(seats, ["player_id"], player_count)
 
     def side_rating(side: str) -> Column:
         return F.try_divide(F.sum(F.col(side) * F.coalesce("rating", F.lit(start))), F.sum(side))
@@ -152,7 +154,7 @@ def monthly_elo(
     history = [ratings]
     for iteration, (month, seat_count) in enumerate(seats_by_month):
         played, before = seats.where(F.col("month") == month), ratings.select("player_id", "rating")
-        rated = played.join(broadcast_if_small(before, player_count), "player_id", "left")
+        rated = busy.lookup(played, broadcast_if_small(before, player_count), "match_id", "left")
         upsets = broadcast_if_small(rated.groupBy("match_id").agg(upset).dropna(), seat_count)
         gains = played.join(upsets, "match_id").selectExpr(
             "player_id", "month", "won + lost AS games", "(won - lost) * upset AS gain"

@@ -37,7 +37,8 @@ def win_streak_table(league: League) -> DataFrame:
 
     The views `streak_groups` and `winning_runs` show how each mean comes about.
     """
-    publish("streak_groups", numbered_participations(league))
+    histories = league.histories()
+    publish("streak_groups", numbered_participations(league, histories))
     publish_sql(
         league.players.sparkSession,
         "winning_runs",
@@ -46,13 +47,15 @@ def win_streak_table(league: League) -> DataFrame:
         FROM streak_groups WHERE is_winner GROUP BY ALL
         """,
     )
-    ordered = mean_win_streak_by_name(league).orderBy(F.desc("avg_winstreak_len"), "player_name")
+    ordered = mean_win_streak_by_name(league, histories).orderBy(F.desc("avg_winstreak_len"), "player_name")
     return publish("win_streak_report", ordered)
 
 
-def match_reports(spark: SparkSession, csv_folder: str) -> tuple[DataFrame, DataFrame]:
+def match_reports(
+    spark: SparkSession, csv_folder: str, infer_types: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Load a folder of match CSV files once; return the head-to-head and the streak report."""
-    league = open_league(spark, csv_folder)
+    league = open_league(spark, csv_folder, infer_types)
     return head_to_head_table(league), win_streak_table(league)
 
 

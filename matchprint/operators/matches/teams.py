@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchprint.operators.graphs import connected_components
 from matchprint.operators.matches.league import League
-from matchprint.operators.skew import Crowds
+from matchprint.operators.skew import Crowds, join_totals, unite, with_totals
 from matchprint.session import task_count
 from matchprint.sources.scratch import materialize
 
@@ -44,13 +44,13 @@ class Teams:
         is_listed = F.size("team") <= _LARGEST_LISTED_TEAM
         if not crowds and gathered.where(~is_listed).isEmpty():
             return cls(gathered, None)
-        oversized = _members(gathered.where(~is_listed)).union(crowds.crowded(seats).distinct())
+        oversized = unite(_members(gathered.where(~is_listed)), crowds.crowded(seats).distinct())
         return cls(gathered.where(is_listed), materialize(oversized))
 
     def members(self) -> DataFrame:
         """One row for each player of each team."""
         members = _members(self.listed)
-        return members if self.oversized is None else members.union(self.oversized)
+        return members if self.oversized is None else unite(members, self.oversized)
 
     def frequent_sets(self, sizes: Sequence[int], min_teams: int) -> DataFrame:
         """(`player_ids`, `teams`, `wins`) of the sets of the given sizes found in enough teams.
@@ -63,7 +63,7 @@ class Teams:
             counts = materialize(counts)
             grown = _grow_sets(self.oversized, sizes, min_teams)
             counts = (
-                counts.unionByName(_look_up_sets(counts, self.oversized))
+                unite(counts, _look_up_sets(counts, self.oversized))
                 .unionByName(grown.join(counts, "player_ids", "left_anti"))
                 .groupBy("player_ids")
                 .agg(F.sum("teams").alias("teams"), F.sum("wins").alias("wins"))
@@ -155,13 +155,13 @@ def regular_lineups(
 def regular_teammates(league: League, min_teams: int = MIN_TEAMS) -> DataFrame:
     """Pairs `player_a` < `player_b` with their joint `teams` and `wins`, and each one's own."""
     teams = Teams.of(league)
-    own = league.of_known_players(teams.members().groupBy("player_id").agg(*_record()))
+    own = materialize(league.of_known_players(teams.members().groupBy("player_id").agg(*_record())))
     pairs = teams.frequent_sets([2], min_teams).selectExpr(
         "player_ids[0] AS player_a", "player_ids[1] AS player_b", "teams", "wins"
     )
-    for side in "ab":
+    for side, other in ("ab", "ba"):
         named = own.toDF(f"player_{side}", f"teams_{side}", f"wins_{side}")
-        pairs = pairs.join(named, f"player_{side}")
+        pairs = join_totals(pairs, named, [f"player_{side}"], f"teams_{side}", f"player_{other}")
     return pairs
 
 
@@ -185,9 +185,5 @@ def friend_circles(league: League, min_teams: int = MIN_TEAMS, min_share: float
     members = materialize(
         connected_components(links.selectExpr("player_a AS source", "player_b AS target"))
     )
-    circles = members.groupBy("component").agg(
-        F.min("node").alias("circle_id"), F.count("*").alias("circle_size")
-    )
-    return members.join(circles, "component").selectExpr(
-        "node AS player_id", "circle_id", "circle_size"
-    )
+    circles = with_totals(members, ["component"], "node", circle_id=F.min("node"), circle_size=F.count("*"))
+    return circles.selectExpr("node AS player_id", "circle_id", "circle_size")

@@ -129,10 +129,11 @@ GROUP BY ALL HAVING count(match_id) > 0
 
 def richest_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seats that earned the most gold in their match."""
+    # Tested for equality, the amount becomes part of the join key and spreads a huge match.
     return spark.sql(
         """
         SELECT match_id, player_id, gold FROM {results} seat
-        WHERE gold >= (SELECT max(gold) FROM {results} other WHERE other.match_id = seat.match_id)
+        WHERE gold = (SELECT max(gold) FROM {results} other WHERE other.match_id = seat.match_id)
         """,
         results=_results(spark, data_dir),
     )
@@ -178,7 +179,7 @@ SELECT match_id, player_id, player_name, pos, gold, duration_sec FROM participat
 def match_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who faced whom in each match, from both sides."""
     league = read_league(spark, data_dir)
-    met = between_different_players(meetings(league.with_results(league.of_known_players(league.results))))
+    met = between_different_players(meetings(league.with_results(league.of_known_seats(league.results))))
     beat = met.selectExpr("match_id", "winner.id AS winner", "loser.id AS loser").distinct()
     return beat.selectExpr(
         "match_id",

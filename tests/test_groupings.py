@@ -6,12 +6,15 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from matchprint.operators.copies.approaches import approach_batches
+from matchprint.operators.matches.clubs import discover_clubs
 from matchprint.plans.copy_reports import solution_approach_clusters
 from matchprint.plans.copy_search import patchwork_sources, wide_hash_containment_pairs
 from matchprint.plans.rivalries import player_communities
+from matchprint.sources.tables import read_league, read_table
 from tests import by_hand
 from tests.awkward_tables import GUEST, START, write_tables
-from tests.comparing import on_data, sql_rows
+from tests.comparing import on_data, rows_of, sql_rows
 
 # Three ways to solve a task, made up for the test. The capitals stand for names.
 APPROACHES = {
@@ -47,6 +50,11 @@ def test_planted_clubs_are_found_despite_visitors_and_a_guest(cramped, tmp_path)
     assert members_by(found.where("NOT is_shared_account"), "community_id", "player_id") == clubs
 
 
+def test_clubs_that_have_not_settled_are_an_error(spark, data_dirs):
+    with pytest.raises(ArithmeticError, match="not settled"):
+        discover_clubs(read_league(spark, data_dirs["small"]), max_passes=1)
+
+
 @on_data([player_communities], "medium")
 def test_most_seats_are_taken_in_the_players_own_club(outcome):
     club = {row["player_id"]: row["community_id"] for row in outcome.table.to_pylist()}
@@ -75,6 +83,14 @@ def test_solutions_are_batched_by_approach_not_by_names(request, session, tmp_pa
     assert batches == [[path for path, _, _ in files if path.startswith(kind)] for kind in kinds]
 
 
+def test_batches_do_not_depend_on_how_a_folder_is_searched(spark, cramped, data_dirs):
+    def batches(session):
+        files = read_table(session, data_dirs["medium"], "source_files")
+        return rows_of(approach_batches(files.withColumn("path", F.translate("path", "/", "_"))))
+
+    assert batches(cramped) == batches(spark)
+
+
 @on_data([solution_approach_clusters], "awkward")
 def test_every_file_is_in_one_batch_of_its_own_folder(outcome):
     rows = outcome.table.to_pylist()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchprint.operators.copies.verdicts import predict_copies
 from matchprint.operators.learning import probability_quality
+from matchprint.operators.matches import models
 from matchprint.operators.matches.models import RATES, cluster_styles, predict_roles, predict_winners
 from matchprint.plans import learning
 from matchprint.plans.definitions import FILE_PAIRS, PARTICIPATIONS
@@ -156,6 +157,35 @@ def test_planted_styles_are_found(spark, planted):
     assert sorted(cluster for _, cluster in clusters.distinct().collect()) == [0, 1, 2, 3]
 
 
+def test_all_styles_are_used_when_most_profiles_are_equal(spark, tmp_path):
+    amounts = list(enumerate([1000] * 200 + [1001, 1100, 90_000]))
+    tables = {
+        "players": [(player, None) for player, _ in amounts],
+        "game_matches": [(0, 600, 0, 0, True, MATCH_CUTOFF)],
+        "player_results": [(player, gold, 0, 0, 0, 0, True, 1) for player, gold in amounts] * 5,
+    }
+    clusters = learning.playstyle_clusters(spark, write_tables(tmp_path, tables))
+    styles = clusters.select("cluster_id", "gold_per_min").distinct()
+    assert [cluster for cluster, _ in rows_of(styles)] == [0, 1, 2, 3]
+
+
+def test_roles_are_learned_from_every_eligible_row(spark, data_dirs, monkeypatch):
+    league, fit_class, trained_on = read_league(spark, data_dirs["small"]), models.fit_class, []
+
+    def counting(training, *arguments):
+        if training.sparkSession is spark:
+            trained_on.append(training.count())
+        return fit_class(training, *arguments)
+
+    monkeypatch.setattr(models, "fit_class", counting)
+    predict_roles(league.matches, league.results, MATCH_CUTOFF)
+    eligible = """
+        SELECT count(*) FROM player_results JOIN game_matches USING (match_id)
+        WHERE gold + kill + death + assist IS NOT NULL AND duration_sec > 0 AND pos BETWEEN 1 AND 5
+            AND finished_at < '2025-10-01'"""
+    assert [tuple(trained_on)] == sql_rows(eligible, data_dirs["small"])
+
+
 @on_data([learning.copy_pair_classifier], "awkward")
 def test_copy_classifier_copes_with_empty_files_and_noisy_verdicts(outcome):
     scores, _, labels = held_out(
