@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from matchprint.functions.winnowing import Winnowing
 from matchprint.operators.copies.reports import most_suspicious_in_tree, sorted_copy_report
 from matchprint.operators.matches.reports import match_reports
+from matchprint.operators.matches.upload_reports import reports_by_folder
 from matchprint.plans.catalog import all_jobs
 from matchprint.session import build_session
 
@@ -22,7 +23,7 @@ def _deliver(rows: DataFrame, name: str, output: str | None, shown: int = 20) ->
 
 
 def _matches(arguments: argparse.Namespace) -> None:
-    head_to_head, win_streaks = match_reports(build_session(), arguments.folder)
+    head_to_head, win_streaks = match_reports(build_session(), arguments.folder, arguments.infer_types)
     _deliver(head_to_head, "head_to_head_report", arguments.output, shown=50)
     _deliver(win_streaks, "win_streak_report", arguments.output, shown=40)
 
@@ -37,8 +38,17 @@ def _copies(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = all_jobs()[arguments.job](build_session(), arguments.data_dir)
-    _deliver(result, arguments.job, arguments.output)
+    spark, job = build_session(), all_jobs()[arguments.job]
+    options = {"work_dir": arguments.work_dir} if arguments.work_dir else {}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{arguments.job} stores nothing, so it takes no --work-dir")
+    _deliver(job(spark, arguments.data_dir, **options), arguments.job, arguments.output)
+    if spark.catalog.tableExists(summary := f"{arguments.job}_summary"):
+        _deliver(spark.table(summary), summary, arguments.output)
+
+
+def _uploads(arguments: argparse.Namespace) -> None:
+    _deliver(reports_by_folder(build_session(), arguments.root), "upload_reports", arguments.output)
 
 
 def _list(arguments: argparse.Namespace) -> None:
@@ -52,8 +62,13 @@ def _parser() -> argparse.ArgumentParser:
 
     matches = commands.add_parser("matches", help="head-to-head and win streak reports")
     matches.add_argument("folder", help="holds match.csv, player.csv and player_result.csv")
+    matches.add_argument("--infer-types", action="store_true", help="take the types from the values")
     matches.set_defaults(command=_matches)
 
+    uploads = commands.add_parser("uploads", help="both match reports for each folder of raw CSV files")
+    uploads.add_argument("root")
+    uploads.set_defaults(command=_uploads)
+
     copies = commands.add_parser("copies", help="compare the files within each folder of a tree")
     copies.add_argument("root")
     copies.add_argument("--top", type=int, help="keep only this many pairs per folder")
@@ -65,9 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
+    run.add_argument("--work-dir", help="keep the job's stored tables here, and continue from them")
     run.set_defaults(command=_run)
 
-    for command in (matches, copies, run):
+    for command in (matches, uploads, copies, run):
         command.add_argument("--output", help="write whole results as new Parquet tables in here")
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser

@@ -11,7 +11,6 @@ from matchprint.sources.schemas import MATCH_FILE
 from matchprint.sources.scratch import scratch_folder
 from matchprint.sources.stored import StoredTable
 from matchprint.sources.tables import read_league, read_table
-from matchprint.sources.views import publish
 
 
 def _export_csv(spark: SparkSession, data_dir: str) -> str:
@@ -81,10 +80,15 @@ AVG_WIN_STREAK_SQL = WIN_STREAK_REPORT_SQL
 
 
 def participant_outcomes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store who won and lost as the table `participant_outcomes`, replacing the one before."""
-    table = StoredTable(spark, f"{work_dir or scratch_folder(spark, 'outcomes')}/participant_outcomes")
+    """Store who won and lost as the catalog table `participant_outcomes`, replacing the one before.
+
+    Its files lie in `work_dir`, or else in the warehouse, and outlive the application.
+    """
+    name = "participant_outcomes"
+    table = StoredTable(spark, f"{work_dir or spark.conf.get('spark.sql.warehouse.dir')}/{name}")
     table.replace(read_league(spark, data_dir).participations().select(*OUTCOME_COLUMNS))
-    return publish("participant_outcomes", table.read())
+    table.register(name)
+    return table.read()
 
 
 PARTICIPANT_OUTCOMES_SQL = f"""

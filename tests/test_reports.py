@@ -3,6 +3,8 @@
 The players and the source code are made up for the tests.
 """
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +13,7 @@ from matchprint.operators.copies.reports import sorted_copy_report
 from matchprint.operators.matches.reports import match_reports
 from matchprint.plans.catalog import all_jobs
 from matchprint.plans.match_lookups import matches_by_length
+from matchprint.plans.match_reports import participant_outcomes
 from tests.comparing import rows_of
 
 
@@ -55,6 +58,27 @@ def test_match_reports_are_sorted_and_their_stages_are_views(spark, match_folder
     assert spark.sql("SELECT * FROM match JOIN participations USING (match_id)").count() == 10
 
 
+def test_match_files_may_have_their_columns_in_any_order_and_more(spark, match_folder):
+    for file in Path(match_folder).glob("*.csv"):
+        header, *lines = (",".join(["note", *line.split(",")[::-1]]) for line in file.read_text().split("\n"))
+        file.write_text("\n".join([header.upper(), *lines]))
+    head_to_head, streaks = match_reports(spark, match_folder)
+    assert head_to_head.first() == ("ann", "bo", 5, 3, 0.6) and streaks.first() == ("ann", 1.5)
+
+
+def test_outcomes_are_a_table_for_every_session_which_a_second_run_replaces(spark, data_dirs, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS league")
+
+    def session():
+        fresh = spark.newSession()
+        fresh.catalog.setCurrentDatabase("league")
+        return fresh
+
+    for data in ("small", "awkward"):
+        written = participant_outcomes(session(), data_dirs[data], f"{tmp_path}/it's here")
+        assert rows_of(session().table("participant_outcomes")) == rows_of(written) != []
+
+
 def test_copy_report_is_sorted_with_unscored_pairs_last(spark, source_folder):
     report = sorted_copy_report(spark, source_folder).collect()
     scores = [row.plagiarism_measure for row in report]
@@ -77,5 +101,9 @@ def test_command_line(spark, match_folder, source_folder, data_dirs, tmp_path, c
     assert pq.read_table(tmp_path / "out/copy_report")["inspected_path"].to_pylist() == ["Part.cs"]
     main(["run", "side_advantage", data_dirs["small"]])
     assert "radiant_win_rate" in capsys.readouterr().out
+    main(["run", "fingerprint_index_build", data_dirs["small"], "--work-dir", f"{tmp_path}/state"])
+    assert (tmp_path / "state/hash_index/manifests").is_dir()
+    main(["run", "position_classifier", data_dirs["small"]])
+    assert "accuracy" in capsys.readouterr().out
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
