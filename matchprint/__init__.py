@@ -6,4 +6,4 @@ from matchprint.session import build_session
 from matchprint.sources.stored import StoredTable
 
 __all__ = ["League", "StoredTable", "Winnowing", "build_session"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
