@@ -93,7 +93,8 @@ class _Page:
                 if titles and not self._is_site_name(siblings[titles[-1]]):
                     like = [at for at, block in enumerate(siblings) if self._continues(block, body)]
                     return siblings[titles[-1] : like[-1] + 1]
-        sections = [block for block in path[-2].children if self._is_like(block, path[-1])] if path[1:] else path
+        siblings = path[-2].children if len(path) > 1 else path
+        sections = [block for block in siblings if self._is_like(block, path[-1])]
         return [child for section in sections for child in section.children]
 
     def _is_like(self, block: Block, body: Block) -> bool:

@@ -48,13 +48,15 @@ def write_index(entries: DataFrame, folder: str, block_entries: int) -> list[Ext
         yield directory[0][0], directory[-1][1], name
 
     order = ["key", "file", "offset"]
-    ordered = entries.repartitionByRange(task_count(entries.sparkSession), *order).sortWithinPartitions(*order)
-    return sorted(map(tuple, map_rows(ordered, write_part, "first string, last string, name string").collect()))
+    ranged = entries.repartitionByRange(task_count(entries.sparkSession), *order)
+    parts = map_rows(ranged.sortWithinPartitions(order), write_part, "first string, last string, name string")
+    return sorted(map(tuple, parts.collect()))
 
 
 def _overlapping(extents: Sequence[Extent], low: str, high: str) -> Sequence[Extent]:
     """Of extents in key order, those that may have a key from `low` up to, but without, `high`."""
-    return extents[bisect_left(extents, low, key=itemgetter(1)) : bisect_left(extents, high, key=itemgetter(0))]
+    start = bisect_left(extents, low, key=itemgetter(1))
+    return extents[start : bisect_left(extents, high, key=itemgetter(0))]
 
 
 def look_up(ranges: DataFrame, folder: str, parts: Sequence[Extent]) -> DataFrame:

@@ -83,7 +83,8 @@ class CountTree:
             unreached[seed] = False
             while probes and unreached.any():
                 probe = probes.pop()
-                linked = [other for other in self.candidates(probe, unreached) if self.is_linked(probe, other)]
+                candidates = self.candidates(probe, unreached)
+                linked = [other for other in candidates if self.is_linked(probe, other)]
                 roots[linked], unreached[linked] = seed, False
                 probes += linked
         return roots

@@ -103,7 +103,8 @@ class _Reader:
     def end_text(self) -> None:
         if self.pieces:
             if text := b" ".join("".join(self.pieces).encode().split()).decode():
-                self.open[-1].children.append(Block(TEXT, TEXT, text=text, linked=min(self.linked, len(text))))
+                linked = min(self.linked, len(text))
+                self.open[-1].children.append(Block(TEXT, TEXT, text=text, linked=linked))
             self.pieces, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:

@@ -95,7 +95,9 @@ def _stray_seats(reached: DataFrame) -> DataFrame:
             "explode(sequence(0, stray_blocks + if(root = core, 0, core_blocks) - 1)) AS other",
         )
         .where("own != other")
-        .selectExpr("hood", "least(own, other) AS block", "greatest(own, other) AS other_block", "doc_id", "turn")
+        .selectExpr(
+            "hood", "least(own, other) AS block", "greatest(own, other) AS other_block", "doc_id", "turn"
+        )
     )
 
 
@@ -104,7 +106,9 @@ def _spanning_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     digests = worded.selectExpr("doc_id", "octet_length(text) AS bytes", "unhex(sha2(text, 256)) AS digest")
     digests = materialize_as_table(digests)
-    copies = with_totals(digests, ["digest"], "doc_id", "copies > 1", copies=F.count("*"), root=F.min("doc_id"))
+    copies = with_totals(
+        digests, ["digest"], "doc_id", "copies > 1", copies=F.count("*"), root=F.min("doc_id")
+    )
     copies = materialize_as_table(copies.where("doc_id != root").select("doc_id", "root"))
 
     prefixes = shared_prefixes(texts, similarity, digests.agg(F.sum("bytes")).first()[0] or 0)
@@ -133,7 +137,8 @@ def _one_row_per_id(documents: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return documents
     rows = carrying(documents, [], doc_id=F.col("doc_id"), text=F.coalesce("text", F.lit("")))
-    chosen = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max_by("carried", "text").alias("carried"))
+    by_id = rows.where("doc_id IS NOT NULL").groupBy("doc_id")
+    chosen = by_id.agg(F.max_by("carried", "text").alias("carried"))
     return materialize_as_table(chosen.select("carried.*").union(documents.where("doc_id IS NULL")))
 
 

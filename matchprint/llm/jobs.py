@@ -193,7 +193,8 @@ hits AS (
     SELECT d.id, b.id::VARCHAR AS item, unnest(range(d.i, d.i + d.width)) AS i
     FROM windows d JOIN windows b USING (passage)
     WHERE b.is_item AND NOT d.is_item AND b.width = least(b.n, 10))
-SELECT id AS doc_id, any_value(len(w)) AS n_words, count(DISTINCT i) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT id AS doc_id, any_value(len(w)) AS n_words, count(DISTINCT i) AS n_hit,
+    count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
     n_hit > 0 AS contaminated
 FROM split LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id

@@ -85,8 +85,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     places = pa.table(list(columns.reshape(-1, len(_PLACE_COLUMNS)).T), _PLACE_COLUMNS)
 
     own = {name: F.col(name) for name in ("length", "doc_id", "piece")}
+    rows = carrying(pieces, ["sequence_id", "offset"], **own)
     return (
-        with_ranks(carrying(pieces, ["sequence_id", "offset"], **own), "length", histogram, ["doc_id", "piece"])
+        with_ranks(rows, "length", histogram, ["doc_id", "piece"])
         .join(F.broadcast(pieces.sparkSession.createDataFrame(places)), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(

@@ -36,7 +36,9 @@ def _used(patterns: np.ndarray, repeats: np.ndarray, size: int) -> np.ndarray:
     return sum(np.bincount(place, repeats, size) for place in patterns)
 
 
-def _descend(patterns: np.ndarray, repeats: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _descend(
+    patterns: np.ndarray, repeats: np.ndarray, counts: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """Accelerated projected gradient steps, each pattern's scaled by a bound on its curvature."""
     curvature = (weights * _used(patterns, np.ones(len(repeats)), len(counts)))[patterns].sum(axis=0)
     ahead = repeats

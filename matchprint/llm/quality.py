@@ -8,7 +8,7 @@ more than a block.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -117,15 +117,17 @@ def _estimates(measured: DataFrame, rules: QualityRules) -> DataFrame:
         )
         .where(F.col("fitted") >= rules.min_documents)
     )
-    shapes = map_rows(pooled.drop("fitted"), _whiten, "pool long, centre array<double>, whitening array<double>")
+    schema = "pool long, centre array<double>, whitening array<double>"
+    shapes = map_rows(pooled.drop("fitted"), _whiten, schema)
     estimates = origins.join(materialize_as_table(shapes), "pool", "left")
     return materialize_as_table(estimates.select("origin", "documents", "centre", "whitening"))
 
 
 def _distance() -> Column:
     """The length of the whitened offset from the centre, less the noise of a short text."""
+    cells = count()
     coordinates = [
-        " + ".join(f"whitening[{row * (row + 1) // 2 + i}] * (vector[{i}] - centre[{i}])" for i in range(row + 1))
+        " + ".join(f"whitening[{next(cells)}] * (vector[{i}] - centre[{i}])" for i in range(row + 1))
         for row in range(len(FEATURES))
     ]
     squared = " + ".join(f"pow({coordinate}, 2)" for coordinate in coordinates)

@@ -108,7 +108,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     spans = materialize_as_table(_repeated_spans(texts.drop("carried"), window))
     span_count = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
     marked = texts.join(broadcast_if_small(spans, span_count), _PLACE, "left").drop(*_PLACE)
-    cut = map_batches(marked, _cut, followed_by(marked.select("carried", "spans"), "text string, n_words long"))
+    schema = followed_by(marked.select("carried", "spans"), "text string, n_words long")
+    cut = map_batches(marked, _cut, schema)
     removed = F.coalesce("spans", F.array())
     return cut.select(
         "carried.*",

@@ -62,7 +62,9 @@ def _prefixes(targets: DataFrame, depths: list[int], lengths: list[int]) -> Data
     return targets.withColumn("rule_host", F.explode(hosts)).withColumn("rule_path", F.explode(paths))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_blocks: int = 1 << 19) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_blocks: int = 1 << 19
+) -> DataFrame:
     """Add `host`, `path`, the deciding `rule` and the `verdict` to rows with a `url`.
 
     `rules` are rows of (`host`, `path`, `verdict`). One fits its host and all subdomains if the URL's

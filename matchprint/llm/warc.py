@@ -119,7 +119,8 @@ class WebArchive:
         """The captures, with each revisit's `payload` fetched from the response that it refers to."""
         captures = materialize_as_table(captures)
         revisits = captures.where(F.col("record_type") == warc_records.REVISIT)
-        originals = self.captures_of_pages(revisits.selectExpr("refers_to AS page_id", "refers_to_url AS url"))
+        referred = revisits.selectExpr("refers_to AS page_id", "refers_to_url AS url")
+        originals = self.captures_of_pages(referred)
         payloads = originals.dropna(subset="payload").groupBy("payload_digest").agg(F.first("payload"))
         payloads = materialize_as_table(payloads.toDF("payload_digest", "payload"))
         filled = revisits.drop("payload").join(payloads, "payload_digest")
@@ -136,7 +137,7 @@ class WebArchive:
                     for _, offset, length in ranges:
                         yield warc_records.read_record(source.read_at(length, offset))
 
-        ranges = wanted.select(F.concat(stem, F.lit(low)).alias("low"), F.concat(stem, F.lit(high)).alias("high"))
+        ranges = wanted.select(F.concat(stem, F.lit(low)), F.concat(stem, F.lit(high))).toDF("low", "high")
         entries = look_up(ranges, f"{self.path}/index", self.index_parts).drop("key")
         stretch = F.floor(F.col("offset") / _BYTES_PER_STRETCH)
         entries = entries.repartition(task_count(self.spark), "file", stretch)

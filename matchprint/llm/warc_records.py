@@ -86,7 +86,9 @@ def info_record(file_name: str, date: str) -> bytes:
     return _member(fields, b"software: matchprint\r\nformat: WARC File Format 1.1\r\n")
 
 
-def page_record(page_id: int | None, url: str | None, payload: bytes, original: dict | None, date: str) -> bytes:
+def page_record(
+    page_id: int | None, url: str | None, payload: bytes, original: dict | None, date: str
+) -> bytes:
     """A response, or a revisit if the `page_id` and `url` of an `original` with that payload are given."""
     digest = payload_digest(payload)
     fields = {
@@ -99,7 +101,9 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, original:
         "Page-URL": _exact(url),
         "Content-Type": "application/http;msgtype=response",
     }
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    http = _head(
+        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    )
     if not original:
         return _member(fields, http + payload)
     reference = {
@@ -121,7 +125,8 @@ def read_record(member: bytes) -> Capture:
     page_id, refers_to = (int(fields[n]) if n in fields else None for n in ("Page-ID", "Refers-To-Page-ID"))
     url, original_url = _url(fields, ""), _url(fields, "Refers-To-")
     if fields["WARC-Type"] == REVISIT:
-        return Capture(page_id, url, REVISIT, int(http["Content-Length"]), digest, refers_to, original_url, None)
+        size = int(http["Content-Length"])
+        return Capture(page_id, url, REVISIT, size, digest, refers_to, original_url, None)
     if payload_digest(payload) != digest:
         raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not have its digest")
     return Capture(page_id, url, RESPONSE, len(payload), digest, None, None, payload)

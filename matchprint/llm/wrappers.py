@@ -120,7 +120,8 @@ def generalize(term: Term, other: Term) -> None:
 def expression_of(block: Block) -> Term:
     """The expression of one page. Running text already counts as repeated, however long it is."""
     if block.tag == TEXT:
-        return Term(TEXT, chars=len(block.text), linked=block.linked, constant=zlib.crc32(block.text.encode()))
+        checksum = zlib.crc32(block.text.encode())
+        return Term(TEXT, chars=len(block.text), linked=block.linked, constant=checksum)
     runs: list[list[Term]] = []
     for child in block.children:
         if runs and child.label in PROSE and runs[-1][0].label in PROSE and runs[-1][0].label != "h1":

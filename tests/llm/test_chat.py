@@ -13,12 +13,16 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def test_no_text_can_forge_markup_and_all_are_restored(spark):
     draw = random.Random(0)
-    fragments = [*chat.CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", "|image|>", "<\\/s>", "\n", "🙂", "$1", "a"]
+    fragments = [
+        *chat.CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", "|image|>", "<\\/s>", "\n", "🙂", "$1", "a"
+    ]
     texts = ["".join(draw.choices(fragments, k=draw.randint(0, 8))) for _ in range(600)] + ["<\\x " * 200_000]
     roles = ["user", "assistant", "</s>tool<|content|>"]
     rows = [(n // 6, n, roles[n % 3], text) for n, text in enumerate(texts)]
     formatted = chat.format_conversations(spark.createDataFrame(draw.sample(rows, len(rows)), TURNS))
-    read_back = formatted.select("*", chat.parsed_turns("formatted"), chat.masked_text("formatted", "loss_spans"))
+    read_back = formatted.select(
+        "*", chat.parsed_turns("formatted"), chat.masked_text("formatted", "loss_spans")
+    )
     for conv_id, text, _, attachments, _, turns, trained in read_back.collect():
         own = [row[2:] for row in rows if row[0] == conv_id]
         assert list(map(tuple, turns)) == own and not attachments
@@ -32,7 +36,9 @@ def test_typed_parts_become_placeholders_in_order(spark):
         {"type": "text", "text": "<|audio|>?"},
         {"type": "audio", "uri": "call.wav", "seconds": 1.5},
     ]
-    answer = [{"text": "é<"}, {"type": "text", "text": "/s>"}, {"type": "document", "uri": "a.pdf", "pages": 2}]
+    answer = [
+        {"text": "é<"}, {"type": "text", "text": "/s>"}, {"type": "document", "uri": "a.pdf", "pages": 2}
+    ]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", [{"type": "image"}, None])]
     schema = f"conv_id long, turn long, role string, content array<{chat.PART_TYPE}>"
     turns = spark.createDataFrame([*rows, (1, 3, "user", None), (1, 4, "user", [])], schema)
@@ -42,15 +48,20 @@ def test_typed_parts_become_placeholders_in_order(spark):
         "<|role|>assistant<|content|>é<\n/s>\n<|document|></s>"
         "<|role|>user<|content|><|image|>\n</s>" + "<|role|>user<|content|></s>" * 2
     )
-    wanted = [("image", "heron.png", 3), ("audio", "call.wav", 38), ("document", "a.pdf", 512), ("image", None, 256)]
+    wanted = [
+        ("image", "heron.png", 3), ("audio", "call.wav", 38), ("document", "a.pdf", 512), ("image", None, 256)
+    ]
     assert [attachment[1:] for attachment in found.attachments] == wanted and found.attachment_tokens == 809
     assert all(found.formatted.startswith(f"<|{a.kind}|>", a.start) for a in found.attachments)
     assert [found.formatted[start:][:length] for start, length in found.loss_spans] == ["é<", "/s>"]
 
 
 def test_nulls_ties_and_repeats(spark):
-    rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 0, None, None)]
-    turns = spark.createDataFrame(rows + [(None, 2, "assistant", "hi")] * 2, TURNS).selectExpr("*", "1 AS parts")
+    rows = [
+        (None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 0, None, None)
+    ]
+    rows += [(None, 2, "assistant", "hi")] * 2
+    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS parts")
     digests = conversation_digests(turns)
     lines = b"\n\nuser\na\nuser\nb\nassistant\nhi\nassistant\nhi\nuser\nlast\n"
     sums = [hashlib.sha256(text).hexdigest() for text in (lines, b"hihi")]

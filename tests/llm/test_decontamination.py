@@ -29,7 +29,9 @@ def test_every_window_is_found_and_nothing_shorter(tight):
     draw = random.Random(3)
     long = prose("item", 40).split()
     items = [(1, " ".join(long)), (1, " ".join(long)), (2, "Zz"), (3, "x-y z"), (4, None), (5, "?!")]
-    items += [(None, "no id here"), (6, "so " * 30), (7, " ".join(draw.choices("ab", k=25))), (8, prose(8, 7))]
+    items += [
+        (None, "no id here"), (6, "so " * 30), (7, " ".join(draw.choices("ab", k=25))), (8, prose(8, 7))
+    ]
     texts = [f"q {' '.join(long[at : at + n]).upper()}, q" for at in range(0, 31, 5) for n in (9, 10, 17)]
     texts += [f"q {' '.join(long[at : at + 10])}" for at in range(31)]
     texts += [None, "", "zz", "zzz", "X Y/Z!", "x y", "no id here", "so " * 9, "so " * 3000, prose(8, 7)]
@@ -38,10 +40,11 @@ def test_every_window_is_found_and_nothing_shorter(tight):
 
     documents = tight.createDataFrame(rows, TEXTS).selectExpr("*", "1 AS key", "2 AS seeds")
     found = [
-        (row.doc_id, row.n_words, [at for span in row.hit_spans for at in range(*span)], row.n_hit, row.item_ids)
+        (*row[:2], [at for span in row.hit_spans for at in range(*span)], row.n_hit, row.item_ids)
         for row in benchmark_hits(documents, tight.createDataFrame(items, ITEMS)).collect()
     ]
-    assert sorted(found, key=repr) == sorted(((doc_id, *_hits(text, items)) for doc_id, text in rows), key=repr)
+    wanted = [(doc_id, *_hits(text, items)) for doc_id, text in rows]
+    assert sorted(found, key=repr) == sorted(wanted, key=repr)
 
 
 def test_an_empty_benchmark_hits_nothing(spark):

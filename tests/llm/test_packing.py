@@ -16,7 +16,8 @@ from matchprint.llm.packing_plan import best_fit_decreasing, exact_patterns, fit
 from matchprint.llm.tokenizing import Encoder
 from tests.llm.samples import TEXTS, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u2003", "\x1c", "the", "'s", "É", "7", "!", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", " ", " ", "\x1c", "<|endoftext|>"]
+FRAGMENTS += ["the", " zyx", "'s", "É", "7", "!", ".", ","]
 unhurried = settings(deadline=None, database=None, derandomize=True)
 
 
@@ -63,9 +64,12 @@ def test_patterns_beat_best_fit_where_it_is_too_greedy():
 def test_assembled_sequences_give_back_every_document(spark):
     rows = [(1, None), (2, ""), (3, prose(3, 5000)), (None, "no id"), (4, "twice"), (4, "twice")]
     rows += [(10 + n, prose(n, n)) for n in range(30)]
-    pieces = token_pieces(spark.createDataFrame(rows, TEXTS).selectExpr("*", "1 AS ids"), standard_tokenizer(), 32)
+    documents = spark.createDataFrame(rows, TEXTS).selectExpr("*", "1 AS ids")
+    pieces = token_pieces(documents, standard_tokenizer(), 32)
     packed = pack_pieces(pieces.selectExpr("*", "'own' AS rank", "-1 AS offset"), 32)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()
+    }
     assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) == 32
 
     found, wanted = {}, {}

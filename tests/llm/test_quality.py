@@ -43,7 +43,8 @@ def test_documents_are_judged_against_their_own_source(tight):
     rows += [(301, table("alone"), "xx", "news")]
     junk = [(400 + n, table("mass"), "en", "news") for n in range(150)]
     junk += [(600, prose(2, 90).upper(), "en", "news"), (601, table(5), None, "blog1")]
-    junk += [(602, None, "en", "news"), (603, "", None, None), (604, "é #1\n \né #1\n" + "A b c. " * 3, "en", "x")]
+    junk += [(602, None, "en", "news"), (603, "", None, None)]
+    junk += [(604, "é #1\n \né #1\n" + "A b c. " * 3, "en", "x")]
 
     documents = tight.createDataFrame(rows + junk, "doc_id long, text string, lang string, source string")
     rules = QualityRules(block_documents=50)

@@ -13,7 +13,8 @@ def test_the_filter_keeps_all_listed_keys_and_few_others(spark):
 
 
 def test_longest_rule_wins_even_if_the_filter_is_saturated(tight):
-    rules = [("test", "/", "allow"), ("A.test", "/x", "block"), ("b.a.test", None, "allow"), (None, "/", "block")]
+    rules = [("test", "/", "allow"), ("A.test", "/x", "block")]
+    rules += [("b.a.test", None, "allow"), (None, "/", "block")]
     rules += [("tie.test", "/", "allow"), ("tie.test", "/", "block"), ("test", "/a/long/path", "block")]
     rules += [(f"unused{n}.test", "/", "block") for n in range(2000)] + [("a.test", "/y", None)]
     wanted = [
@@ -29,7 +30,9 @@ def test_longest_rule_wins_even_if_the_filter_is_saturated(tight):
         ("http://tie.test/", "tie.test", "/", "tie.test/", "block"),
         ("http://Éa.test/x", "Éa.test", "/x", "test/", "allow"),
     ]
-    pages = tight.createDataFrame([(row[0], "old", 1) for row in wanted], "url string, host string, rule_host int")
+    pages = tight.createDataFrame(
+        [(row[0], "old", 1) for row in wanted], "url string, host string, rule_host int"
+    )
     judged = judge_urls(pages, tight.createDataFrame(rules, RULES), default="review", max_blocks=1)
     assert rows_of(judged.where("rule_host = 1").drop("rule_host")) == wanted
 

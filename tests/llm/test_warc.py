@@ -28,13 +28,16 @@ def test_round_trip_with_revisits_and_look_ups(tight, tmp_path):
     revisits = {n: n + 40 for n in range(10)} | dict.fromkeys(range(100, 139), 139) | {60: 202}
     assert {row.page_id: row.refers_to for row in captures if row.record_type == "revisit"} == revisits
 
-    urls = tight.sql("SELECT explode(array('https://HOT.example.com/', 'http://s1.example.org/1', 'x://y')) AS url")
+    urls = tight.sql(
+        "SELECT explode(array('https://HOT.example.com/', 'http://s1.example.org/1', 'x://y')) AS url"
+    )
     assert rows_of(archive.captures_of_urls(urls).select("page_id")) == [(n,) for n in (1, *range(100, 140))]
     domains = tight.sql("SELECT 'example.org' AS domain")
     assert rows_of(archive.captures_of_domains(domains).select("page_id")) == [(n,) for n in (*range(50), 60)]
 
     files = list((path / "records").glob("*.warc.gz"))
-    assert len(files) > 8 and gzip.decompress(files[0].read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo")
+    assert len(files) > 8
+    assert gzip.decompress(files[0].read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo")
     with pytest.raises(FileExistsError):
         WebArchive.write(pages, str(path))
 
