@@ -2,24 +2,46 @@
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED = 64
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+
+# A space, and then a word that surely does not end in white space, as no Latin or Cyrillic letter does.
+_PLAIN_WORD = re.compile(rb" \S*(?:[!-~]|[\xc3-\xdf][\x80-\xbf])")
+
+
+def _cut_points(data: np.ndarray) -> np.ndarray:
+    """For each offset in UTF-8, and its end, whether a byte-level tokenizer is sure to split there."""
+    is_visible = (data > ord(" ")) & (data <= ord("~"))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_space = data == ord(" ")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_visible[:-1] & (is_space | (data == ord("\n")))[1:]
+    is_cut[1:-1] |= is_letter[:-1] & ((data == ord(",")) | (data == ord(".")))[1:]
+    is_cut[:-2] |= is_space[:-1] & is_letter[1:]
+    return is_cut
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A plain byte-level tokenizer never merges across the white space that follows a visible character.
+    A plain byte-level tokenizer never merges a word with the white space, comma or full stop after it.
     Its texts are cut there, and the ids of the pieces are looked up. Any other gets whole texts.
     """
 
@@ -28,23 +50,41 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
+        settings, vocabulary = json.loads(definition), self.tokenizer.get_vocab()
+        splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
         self.is_wordwise = (
             settings["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(t["rstrip"] or [t["content"]] != t["content"].split() for t in settings["added_tokens"])
+            and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
+            and not any(t["rstrip"] or re.search(r"[\s,.]", t["content"]) for t in settings["added_tokens"])
         )
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _encode_whole(self, text: bytes) -> np.ndarray:
+        texts = [text.decode(errors="replace")]
+        return np.array(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """Encode words like " word" in one call. The lengths of the tokens show where each one ends."""
+        ids = self._encode_whole(b"".join(words))
+        covered, ends = np.append(0, np.cumsum(self.token_bytes[ids])), np.cumsum([0, *map(len, words)])
+        if covered[-1] != ends[-1]:
+            return [self._encode_whole(word).tobytes() for word in words]
+        return _pieces(ids, np.searchsorted(covered, ends) * ID_TYPE.itemsize).to_numpy(False).tolist()
 
     def _ids_of(self, words: list[bytes]) -> pa.Array:
         found = list(map(self.known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]
-        for places in batched(missing, _WORDS_PER_CALL):
-            texts = [words[at].decode(errors="replace") for at in places]
-            for at, encoding in zip(places, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[at] = np.array(encoding.ids, ID_TYPE).tobytes()
+        plain = [at for at in missing if self.is_wordwise and _PLAIN_WORD.fullmatch(words[at])]
+        for places in batched(plain, _WORDS_PER_CALL):
+            for at, ids in zip(places, self._encode_together([words[at] for at in places])):
+                found[at] = ids
+        for at in missing:
+            found[at] = found[at] or self._encode_whole(words[at]).tobytes()
         short = ((words[at], found[at]) for at in missing if len(words[at]) <= _LONGEST_REMEMBERED)
         self.known.update(islice(short, _REMEMBERED_WORDS - len(self.known)))
         return pa.array(found, pa.large_binary())
@@ -55,18 +95,11 @@ class Encoder:
         bounds = np.cumsum([0, *map(len, texts)])
         if not len(data):
             return np.empty(0, ID_TYPE), bounds
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.is_wordwise:
-            is_visible = (data > ord(" ")) & (data <= ord("~"))
-            is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-            is_space = data == ord(" ")
-            is_cut[1:-1] = is_visible[:-1] & (is_space | (data == ord("\n")))[1:]
-            is_cut[:-2] |= is_space[:-1] & is_letter[1:]
+        is_cut = _cut_points(data) if self.is_wordwise else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        words = _pieces(data, cuts).dictionary_encode()
+        different = words.dictionary.to_numpy(False).tolist()
         _, offsets, ids = self._ids_of(different).take(words.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
         return np.frombuffer(ids, ID_TYPE, ends[-1]), ends
