@@ -246,9 +246,10 @@ def pasted_snippets(
         signed = texts.select("path", scheme.tokens("text").alias("tokens"))
         # An inner explode would add a filter on the tokens, for which Spark would winnow twice.
         held = signed.selectExpr("path", "size(tokens) AS size", "explode_outer(tokens) AS token")
-        tallies = held.join(F.broadcast(asking), "token").groupBy("path", "size", "snippet_id", "asked").count()
+        hits = held.join(F.broadcast(asking), "token")
+        tallies = hits.groupBy("path", "size", "snippet_id", "asked").agg(F.count("*").alias("shared"))
         pairs = tallies.selectExpr(
-            "struct(snippet_id, asked AS size) AS inspected", "struct(path, size) AS instance", "count AS shared"
+            "struct(snippet_id, asked AS size) AS inspected", "struct(path, size) AS instance", "shared"
         ).where(reaches(threshold))
     else:
         pairs = contained_in(probes, signatures(texts, scheme), threshold)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchprint.functions.dates import utc_month
 from matchprint.operators.matches.league import League
 from matchprint.operators.matches.meetings import decided_seats, pair_counts, records_from_counts
-from matchprint.operators.skew import Crowds, broadcast_if_small
+from matchprint.operators.skew import Crowds, broadcast_if_small, with_totals
 from matchprint.sources.scratch import materialize, materialize_as_table, materialize_iteration
 
 _STEPS_PER_CHECK = 5

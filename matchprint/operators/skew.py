@@ -2,11 +2,10 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from matchprint.session import max_broadcast_rows, max_group_rows, max_pair_block, task_count
 from matchprint.sources.scratch import materialize
@@ -38,13 +37,12 @@ def unite(first: DataFrame, second: DataFrame) -> DataFrame:
     """A union by name after which Spark shuffles, even if both inputs are partitioned alike.
 
     Spark 4.1 plans without that shuffle unless told otherwise, but adaptive execution can then leave
-    the inputs apart, and the next join fails. An empty third input has no partitioning to pass on.
+    the inputs apart, and the next join fails. Columns that are generated anew have no partitioning.
     """
     spark, both = first.sparkSession, first.unionByName(second)
     if spark.conf.get("spark.sql.unionOutputPartitioning") == "false":
         return both
-    # Its columns are generated, because the optimiser would prune an input of constant nulls.
-    return both.union(spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(both.schema)))))
+    return both.select(F.inline(F.array(F.struct("*"))))
 
 
 @dataclass(frozen=True)

@@ -119,7 +119,9 @@ splits AS (
            abs(sum(if(in_a, rating, -rating)))::BIGINT AS best_gap,
            list_sort(list(player_id) FILTER (in_a)) AS side_a,
            list_sort(list(player_id) FILTER (NOT in_a)) AS side_b
-    FROM (SELECT *, mask >> seat & 1 = 1 AS in_a FROM seats, range(1024) masks(mask) WHERE bit_count(mask) = 5)
+    FROM (
+        SELECT *, mask >> seat & 1 = 1 AS in_a FROM seats, range(1024) masks(mask) WHERE bit_count(mask) = 5
+    )
     GROUP BY match_id, mask)
 FROM splits QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY best_gap, side_a) = 1
 """

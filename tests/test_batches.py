@@ -15,7 +15,8 @@ from tests.test_worked_examples import league_of
 
 def test_records_and_streaks_are_current_after_each_batch(spark, data_dirs, tmp_path):
     league = read_league(spark, data_dirs["awkward"])
-    records, streaks = LiveHeadToHead(league, f"{tmp_path}/records"), LiveStreaks(league, f"{tmp_path}/streaks")
+    records = LiveHeadToHead(league, f"{tmp_path}/records")
+    streaks = LiveStreaks(league, f"{tmp_path}/streaks")
     results = league.results.dropna(subset=["player_id", "match_id", "is_radiant"])
     for batch in range(3):
         records.apply(results.where(f"pmod(hash(player_id, match_id), 3) = {batch}"), batch)
@@ -29,7 +30,9 @@ def test_records_and_streaks_are_current_after_each_batch(spark, data_dirs, tmp_
 
 
 def test_a_change_repeated_in_a_later_batch_counts_once(spark, data_dirs, tmp_path):
-    files, changes = (read_table(spark, data_dirs["awkward"], f"source_{name}") for name in ("files", "changes"))
+    files, changes = (
+        read_table(spark, data_dirs["awkward"], f"source_{name}") for name in ("files", "changes")
+    )
     job = LiveCorpus(files, str(tmp_path))
     for batch, chosen in enumerate(["change_id >= 30", "change_id < 50"]):
         job.apply(changes.where(chosen), batch)

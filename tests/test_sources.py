@@ -57,7 +57,9 @@ def test_a_tree_is_reached_through_the_sessions_mount_table(spark, tmp_path):
 
 def test_tasks_get_the_sessions_endpoint_and_credentials(spark):
     # The address and the keys are made up for the test, and nothing connects.
-    settings = {"endpoint": "store.test:9000", "access.key": "a", "secret.key": "s", "bucket.b.secret.key": "t"}
+    settings = {
+        "endpoint": "store.test:9000", "access.key": "a", "secret.key": "s", "bucket.b.secret.key": "t"
+    }
     session = spark.newSession()
     for name, value in settings.items():
         session.conf.set(f"fs.s3a.{name}", value)

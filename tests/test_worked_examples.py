@@ -35,7 +35,7 @@ def rivalry(tmp_path):
     """Against 2, player 1 has W W W L W in January and W W W ? L L in February. 3 joins 2 for the first L."""
     won = {"W": True, "L": False, "?": None}
     games = [
-        (datetime(2025, month, day, tzinfo=UTC), [1], [2, 3, 3] if (month, day) == (1, 4) else [2], won[letter])
+        (datetime(2025, month, day, tzinfo=UTC), [1], [2] + [3, 3] * ((month, day) == (1, 4)), won[letter])
         for month, outcomes in ((1, "WWWLW"), (2, "WWW?LL"))
         for day, letter in enumerate(outcomes, 1)
     ]
@@ -129,7 +129,9 @@ def test_upload_reports_find_columns_by_header(spark, tmp_path):
         "player_result.csv": f"match_id,is_radiant,player_id\n{results}",
     }
     rows = [(f"whole/{name}", content, START) for name, content in files.items()]
-    rows += [(f"lacking/{name}", content.replace("finished_at", "at"), START) for name, content in files.items()]
+    rows += [
+        (f"lacking/{name}", content.replace("finished_at", "at"), START) for name, content in files.items()
+    ]
     assert rows_of(uploads.upload_match_reports(spark, write_tables(tmp_path, {"csv_uploads": rows}))) == [
         ("whole", "avg_winstreak_len", "ann", None, None, None, 1.5),
         ("whole", "avg_winstreak_len", "bo", None, None, None, 1.0),
