@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.operators.sequences import Sequences
-from matchprint.operators.skew import Crowds
+from matchprint.operators.skew import Crowds, broadcast_if_small
 
 ROLES = (1, 2, 3, 4, 5)
 STATISTICS = ("gold", "kill", "death", "assist")
@@ -53,12 +53,19 @@ class League:
         """The `player_id` and `player_name` of every known player."""
         return self.players.selectExpr("player_id", "name AS player_name")
 
-    def of_known_players(self, rows: DataFrame, *id_columns: str) -> DataFrame:
-        """The rows in which the given columns, by default `player_id`, name players that exist."""
-        known = rows
-        for column in id_columns or ["player_id"]:
-            known = known.join(self.players.selectExpr(f"player_id AS {column}"), column)
-        return known.select(*rows.columns)
+    def of_known_players(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `player_id` names a player that exists."""
+        return rows.join(self.players.select("player_id"), "player_id").select(*rows.columns)
+
+    def of_known_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose `low` and `high` both exist. An account that has met nearly everyone is salted."""
+        player_count = self.players.count()
+        crowds = Crowds.for_lookups(self.results, ["player_id"], player_count)
+        known, ids = pairs, broadcast_if_small(self.players.select("player_id"), player_count)
+        for end, other in (("low", "high"), ("high", "low")):
+            found = crowds.lookup(known.withColumnRenamed(end, "player_id"), ids, salt_by=other)
+            known = found.withColumnRenamed("player_id", end)
+        return known.select(*pairs.columns)
 
     def of_known_seats(self, rows: DataFrame) -> DataFrame:
         """Like `of_known_players` for rows with a `match_id`, of which one account may have very many."""

@@ -74,7 +74,7 @@ def pair_counts(league: League, met: DataFrame | None = None) -> DataFrame:
     `met` may give some of the league's meetings in place of all.
     """
     met = between_different_players(meetings(league) if met is None else met)
-    return league.of_known_players(_by_pair(met).agg(*_wins_of_each()), "low", "high")
+    return league.of_known_pairs(_by_pair(met).agg(*_wins_of_each()))
 
 
 def new_pair_counts(league: League, is_new: Column) -> DataFrame:
@@ -156,7 +156,7 @@ def records_by_role(league: League, min_meetings: int = MIN_MEETINGS) -> DataFra
         F.sum(winner["gold_seats"] * loser["gold_seats"]),
     )
     counts = _by_pair(met, "pos").agg(*_wins_of_each(), low_lead.alias("low_lead"))
-    counts = league.of_known_players(counts, "low", "high")
+    counts = league.of_known_pairs(counts)
     is_low = F.col("player_id") < F.col("opponent_id")
     return records_from_counts(counts, min_meetings).select(
         "player_id",

@@ -240,7 +240,7 @@ def rivalry_runs(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:
         .where(F.col("total_matches") >= min_meetings)
     )
     both_sides = F.array(seen_by("low", "high"), seen_by("high", "low"))
-    return league.of_known_players(rivalries, "low", "high").select(F.inline(both_sides))
+    return league.of_known_pairs(rivalries).select(F.inline(both_sides))
 
 
 def recent_form(league: League, games: int = 10) -> DataFrame:

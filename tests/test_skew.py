@@ -8,6 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchprint.operators.graphs import connected_components, directed_triangles, follow_parents
+from matchprint.operators.matches.league import League
+from matchprint.operators.matches.meetings import pair_counts
 from matchprint.operators.runs import number_runs
 from matchprint.operators.sequences import Sequences
 from matchprint.operators.skew import Crowds, unite, with_totals
@@ -140,3 +142,13 @@ def test_triangles_around_a_hub(spark):
         if a < min(b, c) and {(a, b), (b, c), (c, a)} <= edges
     ]
     assert sorted(sorted(row.nodes) for row in directed_triangles(rows).collect()) == sorted(expected)
+
+
+def test_the_pairs_of_an_account_that_met_everyone_are_spread(cramped):
+    cramped.conf.set("spark.sql.adaptive.enabled", "false")
+    guest, matches = 2000, cramped.range(2000).selectExpr("id AS match_id", "true AS radiant_won")
+    seats = f"stack(2, match_id, true, {guest}L, false) AS (player_id, is_radiant)"
+    players = cramped.range(10, guest + 1).toDF("player_id")
+    counts = pair_counts(League(players, matches, matches.selectExpr("match_id", seats)))
+    assert rows_of(counts) == [(player, guest, 1, 0) for player in range(10, guest)]
+    assert largest_task(counts) < 1000
