@@ -3,7 +3,8 @@
 A rule is a canonical URL prefix: a host and the start of a path. Each URL yields the few prefixes
 that a rule could be. A blocked Bloom filter of the list (Putze, Sanders and Singler, WEA 2007), whose
 size is bounded, discards nearly all unlisted ones where they are read. Only the possible hits reach
-an exact hash join, which removes the false positives. Everything runs in the JVM.
+an exact hash join, which removes the false positives. The verdicts go back to the pages by broadcast
+as far as they fit, so that few pages are shuffled, or none. Everything runs in the JVM.
 """
 
 from functools import reduce
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchprint.llm.frames import carrying
 from matchprint.llm.urls import ascii_lower, url_host, url_path
+from matchprint.operators.skew import unite
 from matchprint.session import max_broadcast_rows
 from matchprint.sources.scratch import materialize_as_table
 
@@ -35,6 +37,11 @@ def _bits_of(key: str) -> list[Column]:
     return [F.expr(f"shiftleft(1L, int(shiftright(xxhash64({key}, 1), {shift}) & 63))") for shift in shifts]
 
 
+def _may_hold(key: str, blocks: int) -> Column:
+    has_bits = (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits_of(key)))
+    return reduce(and_, has_bits, _block_of(key, blocks) == F.col("bloom_block"))
+
+
 def bloom_filter(listed: DataFrame, key: str, blocks: int) -> DataFrame:
     """The filter of a column's values, as one row for each of its `blocks` that is not empty."""
     words = (F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits_of(key)))
@@ -43,9 +50,7 @@ def bloom_filter(listed: DataFrame, key: str, blocks: int) -> DataFrame:
 
 def possible_hits(rows: DataFrame, key: str, bloom: DataFrame, blocks: int) -> DataFrame:
     """The rows whose `key` may be in a `bloom_filter`, which is broadcast. None that is gets lost."""
-    has_bits = (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits_of(key)))
-    in_block = _block_of(key, blocks) == F.col("bloom_block")
-    return rows.join(F.broadcast(bloom), reduce(and_, has_bits, in_block), "semi")
+    return rows.join(F.broadcast(bloom), _may_hold(key, blocks), "semi")
 
 
 def _prefixes(targets: DataFrame, depths: list[int], lengths: list[int]) -> DataFrame:
@@ -62,6 +67,30 @@ def _prefixes(targets: DataFrame, depths: list[int], lengths: list[int]) -> Data
     return targets.withColumn("rule_host", F.explode(hosts)).withColumn("rule_path", F.explode(paths))
 
 
+def _with_decisions(targets: DataFrame, decided: DataFrame, max_blocks: int) -> DataFrame:
+    """Add to each row the `decision` on its `stem`, if any, from rows that also count the stem's `hits`.
+
+    If not all decisions fit a broadcast, those go into it whose share of the hits is at least their
+    share of its bytes. That bounds its size and leaves no hot stem among the rest. A row is then
+    shuffled only if a Bloom filter of the rest may hold its stem.
+    """
+    budget = max_broadcast_rows(targets.sparkSession) * _BYTES_PER_ROW
+    weight = F.octet_length(F.concat("stem", "decision.rule", "decision.verdict")) + _BYTES_PER_ROW
+    count, size, hits = decided.agg(F.count("*"), F.sum(weight), F.sum("hits")).first()
+    if (size or 0) <= budget:
+        return targets.join(F.broadcast(decided.drop("hits")), "stem", "left")
+
+    is_popular = F.col("hits") / hits * budget >= weight
+    popular, rare = (decided.where(wanted).drop("hits") for wanted in (is_popular, ~is_popular))
+    marked = targets.join(F.broadcast(popular), "stem", "left")
+    blocks = min(count // _KEYS_PER_BLOCK + 1, max_blocks)
+    bloom = F.broadcast(bloom_filter(rare, "stem", blocks))
+    is_open = F.col("decision").isNull() & (F.col("host") != "") & _may_hold("stem", blocks)
+    unsettled = marked.join(bloom, is_open, "semi").drop("decision")
+    looked_up = unsettled.join(rare.hint("shuffle_hash"), "stem", "left")
+    return unite(marked.join(bloom, is_open, "anti"), looked_up)
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_blocks: int = 1 << 19
 ) -> DataFrame:
@@ -94,15 +123,18 @@ def judge_urls(
     listed = listed.hint("broadcast" if is_short else "shuffle_hash")
 
     targets = carrying(pages, ["host", "path", "rule", "verdict"], host=url_host("url"), path=url_path("url"))
-    prefixes = _prefixes(targets.drop("carried"), depths, lengths).withColumn("rule", rule)
+    # No rule sees more of a URL than its stem, so all URLs with one stem are decided together.
+    seen = F.substring_index("host", ".", -max(depths, default=0)), F.left("path", F.lit(max([0, *lengths])))
+    prefixes = _prefixes(targets.select(*seen).toDF("host", "path"), depths, lengths).withColumn("rule", rule)
     precedence = F.struct(F.length("rule"), F.length("rule_host"), "rule", "verdict")
     decided = (
         possible_hits(prefixes, "rule", bloom, blocks)
         .join(listed, ["rule_host", "rule_path"])
-        .groupBy("host", "path")
-        .agg(F.max(precedence).alias("best"))
-        .select("host", "path", "best.rule", "best.verdict")
-    )
-    return targets.join(materialize_as_table(decided), ["host", "path"], "left").select(
-        "carried.*", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
+        .groupBy(F.concat("host", "path").alias("stem"))
+        .agg(F.count("*").alias("hits"), F.max(precedence).alias("best"))
+        .select("stem", "hits", F.struct("best.rule", "best.verdict").alias("decision"))
     )
+    stemmed = targets.withColumn("stem", F.concat(*seen))
+    verdict = F.coalesce("decision.verdict", F.lit(default)).alias("verdict")
+    judged = _with_decisions(stemmed, materialize_as_table(decided), max_blocks)
+    return judged.select("carried.*", "host", "path", "decision.rule", verdict)

@@ -45,3 +45,31 @@ def test_empty_tables_and_a_plan_without_python(spark):
     assert judged.first().verdict == "allow"
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "ExistingRDD"))
+
+
+def _sites(session):
+    """A third of the pages on one blocked URL, a third without URL, and the rest each on its own site."""
+    url = "CASE id % 3 WHEN 0 THEN 'http://s0.test/a' WHEN 1 THEN concat('http://w.s', id, '.test/a', id) END"
+    rule = "concat('s', id, '.test') AS host", "'/a' AS path", "'block' AS verdict"
+    pages = session.range(3000, numPartitions=4).selectExpr("id", f"{url} AS url", "1 AS stem")
+    return judge_urls(pages, session.range(0, 3000, 10).selectExpr(*rule))
+
+
+def _assert_site_verdicts(rows):
+    blocked = {n for n in range(3000) if n % 3 == 0 or n % 30 == 10}
+    assert sorted(row.id for row in rows) == list(range(3000)) and {row.stem for row in rows} == {1}
+    assert {row.id for row in rows if row.verdict == "block"} == blocked
+
+
+def test_pages_are_not_shuffled_while_the_verdicts_fit_a_broadcast(spark, capsys):
+    judged = _sites(spark)
+    judged.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    _assert_site_verdicts(judged.collect())
+
+
+def test_hot_and_unlisted_urls_stay_in_their_tasks_beyond_a_broadcast(tight):
+    rows = _sites(tight).selectExpr("*", "spark_partition_id() AS task").collect()
+    _assert_site_verdicts(rows)
+    moved = [row for row in rows if row.task != row.id // 750]
+    assert 0 < len(moved) < 150 and all(row.id % 3 == 1 for row in moved)
