@@ -38,6 +38,10 @@ PART_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in PART_FIELDS.
 _TAILS = "|".join(f"(?<={re.escape(marker[0])})\\\\*+{re.escape(marker[1:])}" for marker in CONTROL_STRINGS)
 _OPENER = rf"([<\[])(?={_TAILS})"
 
+# An offset into UTF-8 is found only by a scan from the start, so spans are cut from a fixed-width
+# encoding. Its decoder swallows a leading byte order mark, so each span is given one to lose.
+_WIDE, _WIDE_BYTES, _WIDE_MARK = "UTF-32", 4, b"\x00\x00\xfe\xff"
+
 
 def escape(text: Column) -> Column:
     """The text without any control string; null counts as empty."""
@@ -182,5 +186,13 @@ def parsed_turns(formatted: Column | str) -> Column:
 
 def masked_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    spans = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["length"]))
-    return F.array_join(F.transform(spans, unescape), "")
+
+    def cut(wide: Column, span: Column) -> Column:
+        piece = F.substring(wide, span["start"] * _WIDE_BYTES + 1, span["length"] * _WIDE_BYTES)
+        return unescape(F.decode(F.concat(F.lit(_WIDE_MARK), piece), _WIDE))
+
+    def cut_all(wide: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: cut(wide, span)), "")
+
+    # As the element of an array, the text is encoded once and not for every span.
+    return F.transform(F.array(F.encode(formatted, _WIDE)), cut_all)[0]

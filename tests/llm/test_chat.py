@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -69,3 +70,14 @@ def test_nulls_ties_and_repeats(spark):
     plan = digests._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
     assert conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_a_very_long_conversation_is_read_back_in_linear_time(spark):
+    said, count = "\ufeffé🙂\ufffe" + "word " * 20, 100_000
+    role = F.when(F.col("id") % 2 == 1, "assistant").otherwise("user")
+    turns = spark.range(count).select(F.lit(1), "id", role, F.lit(said))
+    started = time.perf_counter()
+    (found,) = conversation_digests(turns.toDF("conv_id", "turn", "role", "text")).collect()
+    assert time.perf_counter() - started < 60
+    assert found.n_turns == count
+    assert found.loss_sha256 == hashlib.sha256((said * (count // 2)).encode()).hexdigest()
