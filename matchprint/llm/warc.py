@@ -19,7 +19,7 @@ from matchprint.llm import warc_records
 from matchprint.llm.capture_index import ENTRY_SCHEMA, look_up, write_index
 from matchprint.llm.tasks import map_rows
 from matchprint.llm.urls import ascii_lower, reversed_host, sort_key
-from matchprint.operators.skew import join_totals
+from matchprint.operators.skew import Crowds, join_totals, never_broadcast
 from matchprint.session import task_count
 from matchprint.sources.folders import Folder
 from matchprint.sources.scratch import materialize_as_table
@@ -123,7 +123,8 @@ class WebArchive:
         originals = self.captures_of_pages(referred)
         payloads = originals.dropna(subset="payload").groupBy("payload_digest").agg(F.first("payload"))
         payloads = materialize_as_table(payloads.toDF("payload_digest", "payload"))
-        filled = revisits.drop("payload").join(payloads, "payload_digest")
+        crowds, page = Crowds.hot_keys(revisits, ["payload_digest"]), F.struct("page_id", "url")
+        filled = crowds.lookup(revisits.drop("payload"), never_broadcast(payloads), salt_by=page)
         return captures.where(F.col("record_type") == warc_records.RESPONSE).unionByName(filled)
 
     def _fetch(self, wanted: DataFrame, stem: Column, low: str, high: str) -> DataFrame:
