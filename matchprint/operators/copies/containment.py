@@ -59,19 +59,22 @@ def contained_in(
 
 
 def screened_pairs(
-    documents: DataFrame, threshold: float = PARTIAL_COPY, sample_size: int = 48, key: str = "path"
+    documents: DataFrame, threshold: float = PARTIAL_COPY, sample_size: int = 128, clue_size: int = 48
 ) -> DataFrame:
-    """Most pairs that reach `threshold`, found by joining only a sample of the tokens.
+    """Most pairs that reach `threshold`, found and measured by a sample of the inspected document.
 
-    Each document searches with a fixed-size sample of its tokens, chosen by hash, so that its
-    size and its partner's do not matter. What the sample finds is then measured in full: a pair
-    may be missed, the more rarely the further it is above the threshold, but no score is wrong.
+    The sample is the `sample_size` tokens with the smallest hashes, and it stands in for the document:
+    `inspected.size` and `shared` count its tokens, so their ratio estimates the containment, with a
+    standard error of at most 0.5 / sqrt(`sample_size`). A smaller document is measured exactly. Only
+    the first `clue_size` tokens are looked up. The partner counts in full, so its size does not matter.
+    A pair may be missed, the more rarely the further it is above the threshold; equal ones never are.
     """
-    copies = CopyGroups.of(documents)
+
+    def leading(samples: DataFrame, count: int) -> DataFrame:
+        cut = samples.withColumn("tokens", F.slice("tokens", 1, count))
+        return cut.withColumn("required", least_part(F.size("tokens"), threshold))
+
     drawn = F.transform("tokens", lambda token: F.struct(F.xxhash64(token), token.alias("token")))
-    samples = materialize(
-        copies.groups.select("id", F.slice(F.sort_array(drawn)["token"], 1, sample_size).alias("tokens"))
-    )
-    samples = samples.withColumn("required", least_part(F.size("tokens"), threshold))
-    found = search(copies.probes(threshold), copies.groups, clues=samples)
-    return copies.pairs_among(found.where(differ_in("id")), key)
+    shuffled = documents.where(F.size("tokens") > 0).withColumn("tokens", F.sort_array(drawn)["token"])
+    samples = materialize(leading(shuffled, sample_size))
+    return search(samples, documents, clues=leading(samples, clue_size)).where(differ_in("id"))

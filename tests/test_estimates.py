@@ -2,8 +2,11 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import permutations
 from statistics import mean
 
+from matchprint.operators.copies.containment import screened_pairs
+from matchprint.operators.copies.pairs import containment, pair_paths
 from matchprint.operators.copies.statistics import common_grams
 from matchprint.plans.copy_search import approx_containment_pairs
 from matchprint.plans.corpus_audits import approx_common_kgrams, approx_distinct_kgrams
@@ -12,7 +15,7 @@ from matchprint.plans.rivalries import approx_distinct_opponents
 from matchprint.plans.standings import approx_stat_quantiles
 from matchprint.sources.tables import read_texts
 from tests import by_hand
-from tests.comparing import on_data, sql_rows
+from tests.comparing import on_data, rows_of, sql_rows
 
 
 def assert_counts_and_estimates(found, truth, worst_error):
@@ -87,11 +90,21 @@ def test_quantiles_are_close_in_rank(outcome):
 
 
 @on_data([approx_containment_pairs], "awkward", "medium")
-def test_screening_misses_few_pairs_and_misstates_none(outcome):
-    query = f"""
-        WITH {FILE_PAIRS}
-        SELECT inspected_path, instance_path, containment FROM file_pairs WHERE containment >= 0.5"""
-    truth, found = set(sql_rows(query, outcome.data_dir)), set(tuples(outcome.table))
-    assert len(found) == outcome.table.num_rows and found <= truth
-    assert mean(pair in found for pair in truth if pair[2] >= 0.6) >= 0.9
-    assert all(pair in found for pair in truth if pair[2] == 1)
+def test_screening_misses_few_pairs_and_estimates_closely(outcome):
+    query = f"WITH {FILE_PAIRS} SELECT inspected_path, instance_path, containment FROM file_pairs"
+    truth = {(inspected, instance): share for inspected, instance, share in sql_rows(query, outcome.data_dir)}
+    found = {(inspected, instance): share for inspected, instance, share in tuples(outcome.table)}
+    assert len(found) == outcome.table.num_rows
+    assert all(truth[pair] > 0 and 0.5 <= estimate <= 1 for pair, estimate in found.items())
+    assert mean(abs(estimate - truth[pair]) <= 0.15 for pair, estimate in found.items()) >= 0.99
+    assert mean(pair in found for pair, share in truth.items() if share >= 0.6) >= 0.9
+    assert all(found[pair] == 1 for pair, share in truth.items() if share == 1)
+
+
+def test_screening_finds_a_small_document_in_a_huge_one_and_all_of_a_mass_of_copies(cramped):
+    sets = {"small": range(40), "huge": range(10, 50_000), "empty": ()}
+    sets |= {f"copy {n}": range(-300, 0) for n in range(30)}
+    rows = [(number, path, list(tokens)) for number, (path, tokens) in enumerate(sets.items())]
+    pairs = screened_pairs(cramped.createDataFrame(rows, "id long, path string, tokens array<long>"))
+    copies = [(*pair, 1.0) for pair in permutations([path for path in sets if "copy" in path], 2)]
+    assert rows_of(pairs.select(*pair_paths(), containment())) == sorted([*copies, ("small", "huge", 0.75)])
