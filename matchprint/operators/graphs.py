@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchprint.operators.skew import join_totals
+from matchprint.operators.skew import Crowds, join_totals
+from matchprint.session import max_group_rows
 from matchprint.sources.scratch import materialize, materialize_iteration
 
 # The first passes rank nodes by their names, which folds a star around its least node at once.
@@ -23,9 +24,12 @@ def _priority(node: str, iteration: int) -> Column:
     return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
 
-def _relabel(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-    relabelled = edges.join(leaders.withColumnRenamed("node", end), end)
-    return relabelled.drop(end).withColumnRenamed("component", end)
+def _between_leaders(edges: DataFrame, leaders: DataFrame, hubs: Crowds) -> DataFrame:
+    """The edges with each end replaced by the `component` that `leaders` gives its `node`."""
+    for end, other in (("source", "target"), ("target", "source")):
+        ends = edges.select(F.col(end).alias("node"), other, F.xxhash64(*edges.columns).alias("edge"))
+        edges = hubs.lookup(ends, leaders, "edge").select(F.col("component").alias(end), other, "edge")
+    return edges.drop("edge")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,17 +37,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node merges into the
     neighbour that draws the lowest priority, which shrinks any graph by a constant factor per
-    pass. The choice is an aggregate, so a node with very many edges is no bottleneck. A component
-    is named after one of its nodes.
+    pass. A node with very many edges is no bottleneck: its choice is an aggregate, and its edges and
+    followers are salted wherever they look it up. A component is named after one of its nodes.
     """
-    levels = []
+    levels, limit = [], max_group_rows(edges.sparkSession)
     edges = materialize(edges.select("source", "target"))
     for iteration in count():
         lowest = F.least(_priority("source", iteration), F.min(_priority("target", iteration)))
-        leaders = both_directions(edges).groupBy("source").agg(lowest["node"].alias("component"))
-        leaders = materialize(leaders.withColumnRenamed("source", "node"))
-        levels.append(leaders)
-        merged = _relabel(_relabel(edges, "source", leaders), "target", leaders)
+        choices = both_directions(edges).groupBy("source").agg(lowest["node"], F.count("*"))
+        choices = materialize(choices.toDF("node", "component", "degree"))
+        leaders, hubs = choices.drop("degree"), Crowds.among(choices, ["node"], "degree", limit)
+        levels.append((leaders, hubs))
+        merged = _between_leaders(edges, leaders, hubs)
         remaining = merged.where("source != target").select(
             F.least("source", "target").alias("source"),
             F.greatest("source", "target").alias("target"),
@@ -52,12 +57,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
-    components = levels.pop()
-    for leaders in reversed(levels):
-        later = components.toDF("component", "merged_into")
-        components = leaders.join(later, "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
+    components, _ = levels.pop()
+    for leaders, hubs in reversed(levels):
+        # Only a node's neighbours follow it, so a leader with very many followers is among the hubs.
+        followers = hubs.lookup(leaders.toDF("follower", "node"), components, "follower", "left")
+        components = followers.selectExpr("follower AS node", "coalesce(component, node) AS component")
     return components
 
 
@@ -65,7 +69,7 @@ def follow_parents(forest: DataFrame) -> DataFrame:
     """(`node`, `root`, `depth`) for a forest of (`node`, `parent`), where a root's parent is null.
 
     Every parent must be listed as a node, and there must be no cycle. Each pass doubles the
-    distance that unfinished nodes have climbed.
+    distance that unfinished nodes have climbed. An ancestor that very many have reached is salted.
     """
     is_root = F.col("parent").isNull()
     state = materialize(
@@ -81,7 +85,7 @@ def follow_parents(forest: DataFrame) -> DataFrame:
         if climbing.isEmpty():
             break
         above = state.toDF("root", "next_root", "further", "next_finished")
-        climbed = climbing.join(above, "root").select(
+        climbed = Crowds.hot_keys(climbing, ["root"]).lookup(climbing, above, "node").select(
             "node", "next_root", F.col("depth") + F.col("further"), "next_finished"
         )
         state = materialize_iteration(state.where("finished").union(climbed), iteration)

@@ -1,6 +1,7 @@
 """Crowded groups are spread over tasks, and the results stay those of the plain operation."""
 
 import random
+from collections import Counter
 from itertools import permutations
 
 import pytest
@@ -152,3 +153,18 @@ def test_the_pairs_of_an_account_that_met_everyone_are_spread(cramped):
     counts = pair_counts(League(players, matches, matches.selectExpr("match_id", seats)))
     assert rows_of(counts) == [(player, guest, 1, 0) for player in range(10, guest)]
     assert largest_task(counts) < 1000
+
+
+def test_the_followers_of_a_hub_are_spread(cramped):
+    cramped.conf.set("spark.sql.adaptive.enabled", "false")
+    star = cramped.range(10, 4010).selectExpr("id AS source", "5L AS target")
+    tail = cramped.range(5).selectExpr("id AS source", "id + 1 AS target")
+    found = connected_components(star.union(tail)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.node for row in found) == [*range(6), *range(10, 4010)]
+    assert len({row.component for row in found}) == 1
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
+def test_the_descendants_of_a_much_copied_root_find_it(cramped):
+    forest = cramped.range(3000).selectExpr("id AS node", "if(id = 0, NULL, least(id - 1, 2)) AS parent")
+    assert rows_of(follow_parents(forest)) == [(node, 0, min(node, 3)) for node in range(3000)]
