@@ -2,8 +2,11 @@
 
 A window of words holds several shorter grams, and the one with the smallest hash is a fingerprint.
 A window that a document and an item share gives both the same fingerprint at the same place. So only
-fingerprints are joined, each with the few words around it, and a hit is extended over those to see
-whether it spans a whole window. No shared window is missed, and no text is shuffled.
+fingerprints are joined, each with the few words around it, and a hit is extended over those to the
+whole windows that it lies in. No shared window is missed, and no text is shuffled.
+
+A document meets an item only once they are known to share a window. A stock phrase that is in many
+documents and many items therefore costs one look-up per occurrence, and pairs none of them up.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,17 +19,18 @@ from pyspark.sql import functions as F
 from matchprint.llm.frames import covered_length, document_key, merged_spans, without
 from matchprint.llm.tasks import Batches, followed_by, map_batches, text_slices
 from matchprint.llm.words import ALPHANUMERIC_LOWER, Words, utf8_texts
-from matchprint.operators.skew import broadcast_if_small
+from matchprint.operators.skew import Crowds, broadcast_if_small
 from matchprint.sources.scratch import materialize_as_table
 
 WINDOW_WORDS = 10
 
 _SEEDS = "seeds array<struct<fingerprint:long,width:int,position:long,context:array<long>>>"
-_BITS_PER_FINGERPRINT = 1024
+_WINDOW = ["fingerprint", "passage"]
+_BITS_PER_WINDOW = 256
 _MAX_SIEVE_BITS = 1 << 28
 
-# What stands in a context for the words beyond a text. The two differ, so that they never match.
-_BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
+# What stands in a context for the words beyond a text.
+_BEYOND = 0
 
 
 def _margin(width: int | Column) -> int | Column:
@@ -50,13 +54,13 @@ def _fingerprints(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return picked, hashes[picked].view(np.int64) + width
 
 
-def _seed_lists(words: Words, picks: Iterable[tuple[int, np.ndarray, np.ndarray]], beyond: int) -> pa.Array:
+def _seed_lists(words: Words, picks: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> pa.Array:
     """Each text's seeds: its (width, first words, hashes) fingerprints with the words around them."""
     texts, seeds = [], []
     for width, starts, hashes in picks:
         steps = np.arange(-_margin(width), width)
         is_inside = (steps >= -words.position[starts, None]) & (steps < words.remaining[starts, None])
-        around = np.where(is_inside, words.hashes.take(starts[:, None] + steps, mode="clip"), beyond)
+        around = np.where(is_inside, words.hashes.take(starts[:, None] + steps, mode="clip"), _BEYOND)
         offsets = np.arange(len(starts) + 1, dtype=np.int32) * len(steps)
         contexts = pa.ListArray.from_arrays(offsets, around.ravel().view(np.int64))
         fields = [hashes, np.full(len(starts), width, np.int32), words.position[starts], contexts]
@@ -68,8 +72,20 @@ def _seed_lists(words: Words, picks: Iterable[tuple[int, np.ndarray, np.ndarray]
     return pa.ListArray.from_arrays(bounds, pa.concat_arrays(seeds).take(order))
 
 
-def _item_seeds(benchmark: DataFrame, window: int) -> DataFrame:
-    """The different (`item_id`, `fingerprint`, `width`, `item_context`) of the benchmark."""
+def _extended(seeds: DataFrame) -> DataFrame:
+    """One row for each whole window that a seed's gram lies in, with its `start` and its hash `passage`."""
+    margin = _margin(F.col("width"))
+    return (
+        seeds.withColumn("back", F.explode(F.sequence(F.lit(0), margin)))
+        .withColumn("words", F.slice("context", margin - F.col("back") + 1, F.col("width")))
+        .where(~F.array_contains("words", _BEYOND))
+        .withColumns({"start": F.col("position") - F.col("back"), "passage": F.xxhash64("words")})
+        .drop("back", "words", "context", "position")
+    )
+
+
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """The different (`item_id`, `fingerprint`, `width`, `passage`) of the benchmark."""
 
     def winnow(batches: Batches) -> Iterator[Iterable]:
         for batch in text_slices(batches):
@@ -79,18 +95,17 @@ def _item_seeds(benchmark: DataFrame, window: int) -> DataFrame:
                 starts, hashes = _fingerprints(words, width)
                 is_own = widths[words.text_no[starts]] == width
                 picks.append((width, starts[is_own], hashes[is_own]))
-            yield batch["item_id"], _seed_lists(words, picks, _BEYOND_ITEM)
+            yield batch["item_id"], _seed_lists(words, picks)
 
     items = benchmark.select("item_id", "text")
     seeds = map_batches(items, winnow, followed_by(items.drop("text"), _SEEDS))
-    seeds = seeds.select("item_id", F.inline("seeds"))
-    return seeds.selectExpr("item_id", "fingerprint", "width", "context AS item_context").distinct()
+    return _extended(seeds.select("item_id", F.inline("seeds"))).drop("start").distinct()
 
 
-def _sieve(seeds: DataFrame, seed_count: int) -> np.ndarray:
+def _sieve(items: DataFrame, count: int) -> np.ndarray:
     """A bit set of at most 32 MiB, as 64-bit words, that has the bit of every item fingerprint."""
-    bits = min(1 << ((seed_count + 1) * _BITS_PER_FINGERPRINT).bit_length(), _MAX_SIEVE_BITS)
-    filled = seeds.groupBy(F.expr(f"shiftright(fingerprint & {bits - 1}, 6) AS word"))
+    bits = min(1 << ((count + 1) * _BITS_PER_WINDOW).bit_length(), _MAX_SIEVE_BITS)
+    filled = items.groupBy(F.expr(f"shiftright(fingerprint & {bits - 1}, 6) AS word"))
     filled = filled.agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63))) AS bits")).toArrow()
     sieve = np.zeros(bits // 64, np.int64)
     sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
@@ -109,26 +124,26 @@ def _document_seeds(documents: DataFrame, widths: list[int], sieve: np.ndarray)
                 starts, hashes = _fingerprints(words, width)
                 passes = (bits[(hashes >> 6) & len(bits) - 1] >> (hashes & 63)) & 1 == 1
                 picks.append((width, starts[passes], hashes[passes]))
-            yield batch["key"], words.counts, _seed_lists(words, picks, _BEYOND_DOCUMENT)
+            yield batch["key"], words.counts, _seed_lists(words, picks)
 
     texts = documents.select(document_key("text").alias("key"), "text")
     return map_batches(texts, winnow, followed_by(texts.drop("text"), f"n_words long, {_SEEDS}"))
 
 
-def _extended(hits: DataFrame) -> DataFrame:
-    """(`key`, `item_id`, `words`): the word positions of the hits that extend to a whole window."""
+def _look_up(rows: DataFrame, listed: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """Join at most `count` rows of the benchmark: by broadcast, or else with the common keys salted."""
+    return Crowds.for_lookups(rows, keys, count).lookup(rows, broadcast_if_small(listed, count), "key")
 
-    def leading(flags: Column) -> Column:
-        return F.array_position(F.array_append(flags, False), False) - 1
 
-    margin = _margin(F.col("width"))
-    return (
-        hits.withColumn("same", F.zip_with("context", "item_context", lambda a, b: a == b))
-        .withColumn("back", leading(F.reverse(F.slice("same", 1, margin))))
-        .withColumn("ahead", leading(F.slice("same", margin + 1, F.col("width"))))
-        .where("back + ahead >= width")
-        .selectExpr("key", "item_id", "sequence(position - back, position + ahead - 1) AS words")
-    )
+def _findings(seeds: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """(`key`, `spans`, `item_ids`) for the documents that have one of the `count` item windows."""
+    hits = _look_up(seeds, items.select("fingerprint").distinct(), ["fingerprint"], count)
+    shared = materialize_as_table(_look_up(_extended(hits), items.select(_WINDOW).distinct(), _WINDOW, count))
+    runs = F.collect_set(F.expr("sequence(start, start + width - 1)"))
+    covered = shared.groupBy("key").agg(F.sort_array(F.array_distinct(F.flatten(runs))).alias("words"))
+    sources = _look_up(shared.select("key", *_WINDOW).distinct(), items.drop("width"), _WINDOW, count)
+    named = sources.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return covered.join(named, "key").select("key", merged_spans("words", 1).alias("spans"), "item_ids")
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -144,17 +159,10 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     """
     if window < 1:
         raise ValueError("window must be positive")
-    items = materialize_as_table(_item_seeds(benchmark, window))
+    items = materialize_as_table(_item_windows(benchmark, window))
     count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
     scanned = materialize_as_table(_document_seeds(documents, widths or [window], _sieve(items, count)))
-
-    seeds = scanned.select("key", F.inline("seeds"))
-    hits = _extended(seeds.join(broadcast_if_small(items, count * window), ["fingerprint", "width"]))
-    found = hits.groupBy("key").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("words")))).alias("words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    found = materialize_as_table(found.select("key", merged_spans("words", 1).alias("spans"), "item_ids"))
+    found = materialize_as_table(_findings(scanned.select("key", F.inline("seeds")), items, count))
     spans = F.coalesce("spans", F.array())
     return scanned.join(found, "key", "left").select(
         "key.doc_id",

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from matchprint.llm.decontamination import benchmark_hits
 from tests.llm.samples import TEXTS, lowered, prose, windows_of
@@ -50,3 +51,15 @@ def test_every_window_is_found_and_nothing_shorter(tight):
 def test_an_empty_benchmark_hits_nothing(spark):
     hits = benchmark_hits(spark.createDataFrame([(1, "a b")], TEXTS), spark.createDataFrame([], ITEMS))
     assert tuple(hits.drop("key").first()) == (1, 2, 0, [], [])
+
+
+def test_a_stock_phrase_does_not_pair_up_its_documents_and_items(spark):
+    # Nine words are one short of a window. Pairing on them could make 600 million rows.
+    phrase = "which of the following is the best answer to"
+    items = spark.range(20_000).selectExpr("id AS item_id", f"concat('i', id, ' {phrase} j', id) AS text")
+    ending = "concat(if(id % 1000 = 0, 'j', 'e'), id)"
+    documents = spark.range(30_000).selectExpr("id AS doc_id", f"concat('d {phrase} ', {ending}) AS text")
+    started = time.perf_counter()
+    hit = benchmark_hits(documents, items).where("n_hit > 0").select("doc_id", "n_hit", "item_ids").collect()
+    assert time.perf_counter() - started < 120
+    assert sorted(map(tuple, hit)) == [(n, 10, [n]) for n in range(0, 20_000, 1000)]
