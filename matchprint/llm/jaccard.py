@@ -23,7 +23,7 @@ from matchprint.llm.tasks import Batches, map_batches, map_rows, text_slices
 from matchprint.llm.words import utf8_texts
 from matchprint.operators.graphs import connected_components
 from matchprint.operators.skew import broadcast_if_small, join_totals, with_totals
-from matchprint.session import task_count
+from matchprint.session import max_broadcast_rows, task_count
 from matchprint.sources.scratch import materialize_as_table
 
 BLOCK_SHINGLES = "spark.matchprint.llm.blockShingles"
@@ -132,14 +132,22 @@ def _spanning_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Of the rows that share an id, one with the greatest text. Rows without an id all stay."""
+    """Of the rows that share an id, one with the greatest text. Rows without an id all stay.
+
+    Only the rows of repeated ids are grouped, so a few of those do not move the whole corpus.
+    """
     repeated = documents.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
+    repeated = materialize_as_table(repeated.select("doc_id"))
+    if not (count := repeated.count()):
         return documents
+    ids = broadcast_if_small(repeated, count)
     rows = carrying(documents, [], doc_id=F.col("doc_id"), text=F.coalesce("text", F.lit("")))
-    by_id = rows.where("doc_id IS NOT NULL").groupBy("doc_id")
-    chosen = by_id.agg(F.max_by("carried", "text").alias("carried"))
-    return materialize_as_table(chosen.select("carried.*").union(documents.where("doc_id IS NULL")))
+    rivals = rows.join(ids, "doc_id", "semi").groupBy("doc_id")
+    chosen = materialize_as_table(rivals.agg(F.max_by("carried", "text").alias("carried")))
+    alone = rows.where("doc_id IS NOT NULL").join(ids, "doc_id", "anti").select("carried.*")
+    if count > max_broadcast_rows(documents.sparkSession):
+        alone = materialize_as_table(alone)
+    return alone.union(chosen.select("carried.*")).union(documents.where("doc_id IS NULL"))
 
 
 def _texts(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Classes of near duplicates, against all pairs."""
 
-from matchprint.llm.jaccard import near_duplicate_classes
+import pytest
+
+from matchprint.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from matchprint.llm.shingles import Similarity
 from tests.comparing import rows_of
 from tests.llm.samples import TEXTS, edited, jaccard_classes, prose
@@ -23,3 +25,13 @@ def test_classes_are_exact_when_neighbourhoods_are_cut_into_blocks(tight):
     found = near_duplicate_classes(documents.selectExpr("*", "0 AS component_id"), Similarity(3, 80))
     wanted = jaccard_classes(numbered, 3, 80)
     assert rows_of(found) == [(None, 1, None), *sorted(wanted + [row for row in wanted if row[0] == 24])]
+
+
+@pytest.mark.parametrize("session", ["spark", "tight"])
+def test_one_row_stays_of_each_repeated_id(request, session):
+    rivals = [(n, prose((n, version), 30)) for n in range(12) for version in range(2)]
+    others = [(20, prose(20, 30)), (21, None), (None, "no id"), (None, "no id")]
+    rows = [*rivals, *others, rivals[0], (3, None), (22, prose(20, 30))]
+    documents = request.getfixturevalue(session).createDataFrame(rows, TEXTS).selectExpr("*", "1 AS carried")
+    wanted = [(*row, 1) for row in [*map(max, rivals[::2], rivals[1::2]), *others]]
+    assert sorted(map(tuple, drop_near_duplicates(documents).collect()), key=repr) == sorted(wanted, key=repr)
