@@ -112,19 +112,21 @@ def text_parts(text: Column | str) -> Column:
     return F.array(F.struct(*fields))
 
 
-def _pieces(turns: DataFrame, parts: Column, visitor: PartVisitor) -> DataFrame:
+def _pieces(turns: DataFrame, parts: Column, visitor: PartVisitor, section: Column) -> DataFrame:
     """One row per part: what the visitor made of it, the markup around it, and the piece's `start`."""
     parts = F.when(F.size(parts) > 0, parts).otherwise(text_parts(F.lit("")))
-    visited = turns.select("conv_id", "turn", "role", F.transform(parts, visitor.visit).alias("parts"))
-    conversation = Window.partitionBy("conv_id")
-    turn_no = F.row_number().over(conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
+    rendered = F.transform(parts, visitor.visit).alias("parts")
+    visited = turns.select("conv_id", section.alias("section"), "turn", "role", rendered)
+    example = Window.partitionBy("conv_id", "section")
+    turn_no = F.row_number().over(example.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
     header = F.concat(F.lit(ROLE), escape(F.col("role")), F.lit(CONTENT))
-    through = F.sum(F.length("marked")).over(conversation.orderBy("turn_no", "part_no"))
+    through = F.sum(F.length("marked")).over(example.orderBy("turn_no", "part_no"))
     return (
         visited.withColumn("turn_no", turn_no)
         .select("*", F.size("parts").alias("n_parts"), F.posexplode("parts").alias("part_no", "part"))
         .select(
             "conv_id",
+            "section",
             "role",
             "turn_no",
             "part_no",
@@ -143,13 +145,18 @@ def format_conversations(
     parts: Column | None = None,
     visitor: PartVisitor = STANDARD_VISITOR,
     trained_roles: Sequence[str] = ("assistant",),
+    section_turns: int | None = None,
 ) -> DataFrame:
     """One training example per conversation, from rows of (`conv_id`, `turn`, `role`) with content.
 
     The content is `parts`, an array of `PART_TYPE`, or else the column `text`. The parts of a turn are
     set apart by line feeds. Returns `conv_id`, `formatted`, `loss_spans` as (start, length) of the text
     parts of `trained_roles`, `attachments` as (start, kind, uri, tokens), and `attachment_tokens`.
-    Offsets are in code points from 0. A conversation becomes one row, so it must fit in one.
+    Offsets are in code points from 0.
+
+    A conversation becomes one row, so it must fit in one, unless `section_turns` is given. Then every
+    so many turn numbers make an example of their own, with the number `section`, and a conversation of
+    any length is spread over all tasks. Turns without a number make up the section null.
 
     Null texts, roles, parts and lists of parts are empty. Rows with a null `conv_id` are one
     conversation. Turns without a number come last, ties are ordered by role and content, and repeated
@@ -159,15 +166,19 @@ def format_conversations(
     def ordered(condition: Column, *fields: str) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
 
+    if section_turns is not None and section_turns < 1:
+        raise ValueError("section_turns must be positive")
+    section = F.floor(F.col("turn") / section_turns) if section_turns else F.lit(0)
     is_text = F.col("kind") == "text"
     body = F.array_join(ordered(F.lit(True), "turn_no", "part_no", "marked")["marked"], "")
-    pieces = _pieces(turns, text_parts("text") if parts is None else parts, visitor)
-    return pieces.groupBy("conv_id").agg(
+    pieces = _pieces(turns, text_parts("text") if parts is None else parts, visitor, section)
+    examples = pieces.groupBy("conv_id", "section").agg(
         F.concat(F.lit(BEGIN), body).alias("formatted"),
         ordered(is_text & F.col("role").isin(*trained_roles), "start", "length").alias("loss_spans"),
         ordered(~is_text, "start", "kind", "uri", "tokens").alias("attachments"),
         F.sum("tokens").alias("attachment_tokens"),
     )
+    return examples if section_turns else examples.drop("section")
 
 
 def parsed_turns(formatted: Column | str) -> Column:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import time
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -81,3 +82,20 @@ def test_a_very_long_conversation_is_read_back_in_linear_time(spark):
     assert time.perf_counter() - started < 60
     assert found.n_turns == count
     assert found.loss_sha256 == hashlib.sha256((said * (count // 2)).encode()).hexdigest()
+
+
+def test_sections_spread_a_huge_conversation_and_lose_no_turn(cramped):
+    cramped.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [(1, n, ("user", "assistant")[n % 2], f"</s>{n}") for n in range(-2, 4000)]
+    turns = cramped.createDataFrame([*rows, (1, None, "user", "last")], TURNS).selectExpr("*", "7 AS section")
+    examples = chat.format_conversations(turns, section_turns=20).select(
+        "section",
+        chat.parsed_turns("formatted").alias("turns"),
+        chat.masked_text("formatted", "loss_spans").alias("trained"),
+        F.spark_partition_id().alias("task"),
+    )
+    found = sorted(examples.collect(), key=lambda row: (row.section is None, row.section))
+    assert [row.section for row in found] == [*range(-1, 200), None]
+    assert [turn.text for row in found for turn in row.turns] == [*(row[3] for row in rows), "last"]
+    assert "".join(row.trained for row in found) == "".join(row[3] for row in rows[1::2])
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
