@@ -1,10 +1,11 @@
 """Pick a page's article from its blocks, by what the site's wrapper knows about their slots.
 
 The wrapper tells which texts are part of the template, which slots hold links, which hold lists of
-records such as comments, and where the site puts most of its own words. Tags and names that mark
-menus, adverts and the like are honoured too, as those may vary from page to page like any article.
+records such as comments, and where the site puts most of its own words. Tags, names and captions that
+mark menus, adverts and the like are honoured too, as those may vary from page to page like any article.
 """
 
+import re
 from collections.abc import Iterator
 
 from matchprint.llm.html_blocks import HEADINGS, PROSE, TEXT, Block
@@ -19,6 +20,18 @@ _RECORD_WEIGHT, _TITLE_WEIGHT, _ARTICLE_WEIGHT = 0.2, 3, 10
 
 # How many levels above the article's body its title may hang.
 _TITLE_LEVELS = 2
+_SUBHEADINGS = HEADINGS - {"h1"}
+
+# The usual captions of reader comments and of adverts, in English, German, French and Spanish.
+_COMMENTS_CAPTION = re.compile(
+    r"(\d+ |no |readers?'? |user |leave a |add a )?"
+    r"(?:comments?|reply|replies|responses|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
+_ADVERT_CAPTION = re.compile(
+    r"(advertisement|sponsored|anzeige|werbung|publicité|publicidad):?", re.IGNORECASE
+)
+_LONGEST_ADVERT = 500
 
 
 def _has(block: Block, tag: str) -> bool:
@@ -29,9 +42,38 @@ def _length(block: Block) -> int:
     return sum(len(inner.text) for inner in block.walk())
 
 
+def _text(block: Block) -> str:
+    return " ".join(inner.text for inner in block.walk() if inner.text)
+
+
+def _is_box(block: Block) -> bool:
+    return block.tag not in PROSE and block.tag != TEXT
+
+
+def _has_own_paragraph(block: Block) -> bool:
+    """Whether a block has a paragraph outside the articles that are nested in it."""
+    own = (child for child in block.children if child.tag != "article")
+    return any(child.tag == "p" or _has_own_paragraph(child) for child in own)
+
+
+def _before_comments(blocks: list[Block]) -> list[Block]:
+    """The siblings before a caption of reader comments. A bare "Comments" over prose is a mere heading."""
+    for at, block in enumerate(blocks):
+        if block.tag in _SUBHEADINGS and (caption := _COMMENTS_CAPTION.fullmatch(_text(block))):
+            if any(caption.groups()) or at + 1 == len(blocks) or blocks[at + 1].tag not in ("p", "pre", TEXT):
+                return blocks[:at]
+    return blocks
+
+
+def _is_captioned_advert(block: Block) -> bool:
+    if not _is_box(block) or _is_box(first := block.children[0]) or first.tag == "h1":
+        return False
+    return bool(_ADVERT_CAPTION.fullmatch(_text(first))) and _length(block) <= _LONGEST_ADVERT
+
+
 class _Page:
     def __init__(self, root: Block, wrapper: Term) -> None:
-        self.root = root
+        self.root, self.length = root, _length(root)
         self.terms: dict[Block, Term] = {}
         self.records: set[Block] = set()
         for block, term, repeats in match(wrapper, root):
@@ -42,21 +84,36 @@ class _Page:
     def slot(self, text: Block) -> Term:
         return self.terms.get(text) or expression_of(text)
 
-    def drop_clutter(self, block: Block, in_article: bool = False) -> None:
-        """Remove what is marked as clutter, unless it frames the article or is its heading."""
+    def drop_clutter(self, block: Block, in_article: bool = False, is_told: bool = False) -> None:
+        """Remove what is marked as clutter, unless it frames the article or is its heading.
+
+        Once an <article> `is_told` in paragraphs of its own, those nested in it are comments or teasers.
+        """
         kept = []
-        for child in block.children:
-            if child.tag == "header" and in_article:
+        for child in _before_comments(block.children):
+            is_aside = child.is_clutter or (is_told and child.tag == "article") or _is_captioned_advert(child)
+            if child.tag == "header" and (in_article or self._has_page_title(child)):
                 kept += [inner for inner in child.walk() if inner.tag in HEADINGS]
-            elif not child.is_clutter or self._is_frame(child):
-                self.drop_clutter(child, in_article or child.tag in ("article", "main"))
-                kept += [child] if child.children or child.text else []
+            elif child.tag == TEXT:
+                kept.append(child)
+            elif not is_aside or self._is_frame(child):
+                tells = is_told or (child.tag == "article" and _has_own_paragraph(child))
+                self.drop_clutter(child, in_article or child.tag in ("article", "main"), tells)
+                kept += [child] if child.children else []
         block.children = kept
 
+    def _has_page_title(self, header: Block) -> bool:
+        """Whether a header's main heading differs from page to page, as the name of a site does not."""
+        texts = (text for title in header.walk() if title.tag == "h1" for text in title.walk() if text.text)
+        return any(self.slot(text).constant is None for text in texts) and not _has(header, "main")
+
     def _is_frame(self, block: Block) -> bool:
         tags = {inner.tag for inner in block.walk()}
-        is_titled = block.tag != "header" and {"h1", "p"} <= tags
-        return "main" in tags or (is_titled and 2 * _length(block) > _length(self.root))
+        if "main" in tags or {"article", "aside"} <= {child.tag for child in block.children}:
+            return True
+        if block.tag == "form" and self.root.children == [block] and sum(map(_is_box, block.children)) > 1:
+            return "p" in tags
+        return block.tag != "header" and {"h1", "p"} <= tags and 2 * _length(block) > self.length
 
     def is_template(self, block: Block) -> bool:
         """Whether all texts of a block are fixed, or its slots hold mostly links. Plain prose never is."""
@@ -72,30 +129,39 @@ class _Page:
         box = path[-1]
         weight *= _ARTICLE_WEIGHT if box.tag in ("article", "main") and weight <= 1 else 1
         weight *= _RECORD_WEIGHT if box in self.records else 1
-        prose = [child for child in box.children if child.tag in PROSE or child.tag == TEXT]
+        prose = [child for child in box.children if not _is_box(child)]
         slots = {self.slot(inner) for child in prose for inner in child.walk() if inner.tag == TEXT}
         varied = [slot for slot in slots if slot.constant is None or slot.seen < _MIN_SIGHTINGS]
         own = weight * (_TITLE_WEIGHT if any(child.tag == "h1" for child in prose) else 1)
         yield tuple(own * sum(slot.chars - slot.linked for slot in some) for some in (varied, slots)), path
-        for child in box.children:
-            if child.tag not in PROSE and child.tag != TEXT:
-                yield from self.bodies([*path, child], weight)
+        for child in filter(_is_box, box.children):
+            yield from self.bodies([*path, child], weight)
 
     def article(self) -> list[Block]:
         """The best body, with its sibling sections and all from its title on."""
         _, path = max(self.bodies([self.root]), key=lambda scored: scored[0])
         if outer := next((block for block in path if block.tag == "article"), None):
             return outer.children
+        while len(path) > 2 and len(path[-2].children) == 1:
+            path.pop()
         if not _has(path[-1], "h1"):
             for parent, body in list(zip(path, path[1:]))[: -_TITLE_LEVELS - 1 : -1]:
                 siblings = parent.children
                 titles = [at for at in range(siblings.index(body)) if _has(siblings[at], "h1")]
                 if titles and not self._is_site_name(siblings[titles[-1]]):
-                    like = [at for at, block in enumerate(siblings) if self._continues(block, body)]
-                    return siblings[titles[-1] : like[-1] + 1]
+                    return siblings[titles[-1] : self._end(parent, body)]
         siblings = path[-2].children if len(path) > 1 else path
-        sections = [block for block in siblings if self._is_like(block, path[-1])]
-        return [child for section in sections for child in section.children]
+        like = [at for at, block in enumerate(siblings) if self._is_like(block, path[-1])]
+        heading = [block for block in siblings[: like[0]][-1:] if block.tag in HEADINGS and len(path) > 2]
+        return heading + [child for at in like for child in siblings[at].children]
+
+    def _end(self, parent: Block, body: Block) -> int:
+        """Where the siblings that continue a body end. In a box, nameless ones in a row are paragraphs."""
+        siblings = parent.children
+        end = max(at for at, block in enumerate(siblings) if self._continues(block, body)) + 1
+        while parent is not self.root and end < len(siblings) and siblings[end].label == body.label:
+            end += 1
+        return end
 
     def _is_like(self, block: Block, body: Block) -> bool:
         is_same_term = self.terms.get(block) is self.terms.get(body)

@@ -16,7 +16,7 @@ _BOXES = frozenset("div section article main center details summary address hgro
 _SURROUNDINGS = frozenset("nav aside header footer form menu dialog button select".split())
 _BLOCKS = PROSE | _TABLES | _BOXES | _SURROUNDINGS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = "script|style|title|textarea|noscript|template|iframe|svg"
+_UNREAD = "script|style|title|textarea|noscript|template|iframe|svg|video|audio|canvas"
 _CLOSED_BY_OPENING = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -82,6 +82,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     worded = [words for name in names if (words := [word.lower() for word in _NAME_WORD.findall(name)])]
+    worded.append([values.get("aria-label", "").lower()])
     is_clutter = any(_CLUTTER_WORDS.intersection(words) and _QUALIFIERS.isdisjoint(words) for words in worded)
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     label = f"{tag}.{re.sub(r'[-_][0-9]+', '', names[0])[:40]}" if names else tag

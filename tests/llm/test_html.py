@@ -1,6 +1,7 @@
 """Wrapper inference and article extraction, on sites made up for the tests."""
 
 import time
+from itertools import product
 
 import pytest
 
@@ -27,6 +28,16 @@ LAYOUTS = {
     "bare boxes": "<div>{links}</div><div><h1>{title}</h1>{body}</div><div><p>{notice}</p></div><div>{ad}</div>",
     "table": "<table><tr><td colspan=2>{notice}<tr><td>{links}<td><h2>{title}</h2>{body}<tr><td>{ad}</table>",
     "inside a form": "<form><div class=top>{links}</div><div class=story><h1>{title}</h1>{body}</div></form>",
+    "form around the page": "<form><div>{links}</div><div class=story><h2>{title}</h2>{body}</div></form>",
+    "captioned comments": "<article><h1>{title}</h1>{body}<section><h3>12 Comments</h3>{comments}</section>",
+    "listed comments": "<main><div><h1>{title}</h1>{body}</div><div><h2>Kommentare</h2><ol><li>{long}</ol></div>",
+    "nested comments": "<article><h1>{title}</h1>{body}<div><article><p>{long}</p></article></div></article>",
+    "captioned adverts": "<article><h1>{title}</h1><div><i>Advertisement</i><p>{ad}</p></div>{body}"
+    "<div aria-label=Sponsored>{ad}</div><video>{ad}</video></article>",
+    "frame named like a sidebar": "<div class=content-sidebar-wrap><article><h2>{title}</h2>{body}</article>"
+    "<aside><p>{long}</p></aside></div><div>{ad}</div>",
+    "title in a header": "<header><h1>Site</h1></header><div class=post><header><h1>{title}</h1></header>"
+    "<div class=entry>{body}</div></div>",
 }
 
 
@@ -74,6 +85,28 @@ def test_articles_of_pages_that_the_wrapper_has_not_seen(layout):
         assert main_text(read_blocks(page), wrapper) == article
 
 
+@pytest.mark.parametrize(
+    ("layout", "paragraph"),
+    [
+        ("<div class=a><h1>{}</h1>{}</div>", "<div>{}</div>"),
+        ("<div class=a><h2>{}</h2>{}</div>", "<div class=b>{}</div>"),
+        ("<div class=a><h1>{}</h1><div class=b>{}</div></div>", "<div class=c><div class=d><p>{}</div></div>"),
+    ],
+    ids=["nameless", "named", "wrapped twice"],
+)
+def test_paragraphs_in_boxes_of_their_own_are_all_kept(layout, paragraph):
+    articles = [[prose(n, 5), *(prose((n, at), 30) for at in range(2 + n % 5))] for n in range(20)]
+    pages = [layout.format(title, "".join(map(paragraph.format, rest))) for title, *rest in articles]
+    pages = [f"<div class=top><a href=/>Home</a></div>{page}<div>All rights reserved</div>" for page in pages]
+    wrapper = _wrapper(*pages)
+    assert [main_text(read_blocks(page), wrapper) for page in pages] == list(map(" ".join, articles))
+
+
+def test_an_article_may_be_about_comments_and_adverts():
+    page = "<article><h1>Advertisement</h1><p>How to.<h2>Comments</h2><p>They start with #.</article>"
+    assert _alone(page) == "Advertisement How to. Comments They start with #."
+
+
 def test_only_the_wrapper_tells_a_long_notice_from_the_article():
     assert _alone(_page(LAYOUTS["opaque names"], 0)[0]) == NOTICE
 
@@ -104,8 +137,8 @@ def test_long_and_hostile_pages_take_linear_time():
 
 
 def test_extraction_with_a_hot_host_and_odd_rows(tight):
-    hosts = [*LAYOUTS, *["opaque names"] * 4]
-    rows = [(n, f"http://{hosts[n % 10]}/{n}", *_page(LAYOUTS[hosts[n % 10]], n // 10)) for n in range(90)]
+    visits = product(range(9), [*LAYOUTS, *["opaque names"] * len(LAYOUTS)])
+    rows = [(n, f"http://{host}/{n}", *_page(LAYOUTS[host], seed)) for n, (seed, host) in enumerate(visits)]
     rows += [rows[0], (None, None, "<p>alone", "alone"), (100, "http://table/", None, ""), (101, "", "", "")]
     pages = tight.createDataFrame([row[:3] for row in rows], PAGES).selectExpr("*", "1 AS host", "2 AS text")
     wanted = tight.createDataFrame([(page_id, url, text) for page_id, url, _, text in rows], PAGES)
