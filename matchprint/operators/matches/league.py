@@ -1,12 +1,14 @@
 """Players, matches and results, and the outcomes that follow from them."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.operators.sequences import Sequences
 from matchprint.operators.skew import Crowds, broadcast_if_small
+from matchprint.session import side_by_side
 
 ROLES = (1, 2, 3, 4, 5)
 STATISTICS = ("gold", "kill", "death", "assist")
@@ -88,7 +90,8 @@ class League:
 
     def participations(self) -> DataFrame:
         """The outcomes of known players, with their names. Hot players and matches are salted."""
-        by_player, by_match = (Crowds.hot_keys(self.results, [key]) for key in ("player_id", "match_id"))
+        searches = (partial(Crowds.hot_keys, self.results, [key]) for key in ("player_id", "match_id"))
+        by_player, by_match = side_by_side(self.results.sparkSession, *searches)
         named = by_player.lookup(self.results, self.names(), salt_by="match_id")
         return _with_outcome(by_match.lookup(named, self.matches, salt_by="player_id"))
 

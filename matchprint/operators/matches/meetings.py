@@ -1,6 +1,7 @@
 """Head-to-head records. A *meeting* pairs a won and a lost participation of one match."""
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from matchprint.operators.graphs import directed_triangles
 from matchprint.operators.matches.league import ROLES, League
 from matchprint.operators.skew import Crowds, unite, with_totals
+from matchprint.session import side_by_side
 
 MIN_MEETINGS = 5
 
@@ -124,22 +126,27 @@ def records_by_name(league: League, min_meetings: int = MIN_MEETINGS) -> DataFra
     Namesakes play under their smallest id, so names are looked up only for the pairs that are kept.
     """
     accounts = league.players.select("player_id", F.struct("name").alias("name"))
-    aliases = with_totals(accounts, ["name"], "player_id", alias=F.min("player_id")).drop("name")
-    seats = Crowds.hot_keys(league.results, ["player_id"]).lookup(league.results, aliases, "match_id")
+    aliases, busy, crowded = side_by_side(
+        accounts.sparkSession,
+        lambda: with_totals(accounts, ["name"], "player_id", alias=F.min("player_id")).drop("name"),
+        lambda: Crowds.hot_keys(league.results, ["player_id"]),
+        lambda: Crowds.for_pairing(league.results, ["match_id"]),
+    )
+    seats = busy.lookup(league.results, aliases, "match_id")
     merged = league.with_results(seats.selectExpr("alias AS player_id", "match_id", "is_radiant"))
-    met = meetings(merged, crowds=Crowds.for_pairing(league.results, ["match_id"]))
-    counts = _by_pair(met).agg(*_wins_of_each())
-    counts = counts.where(F.expr("(low_wins + high_wins) * if(low = high, 2, 1)") >= min_meetings)
+    counts = (
+        _by_pair(meetings(merged, crowds=crowded))
+        .agg(*_wins_of_each())
+        .selectExpr("*", "if(low = high, 1, 2) AS sides")
+        .withColumn("total", F.expr("low_wins + if(low = high, low_wins, high_wins)"))
+        .where(F.col("total") >= min_meetings)
+    )
     for end in ("low", "high"):
         named = counts.join(league.names().withColumnRenamed("player_id", end), end)
         counts = named.drop(end).withColumnRenamed("player_name", end)
-    records = (
-        _from_both_sides(counts)
-        .toDF("player_name", "nemesis_name", "meetings", "wins")
-        .groupBy("player_name", "nemesis_name")
-        .agg(F.sum("meetings").alias("total_matches"), F.sum("wins").alias("winning_matches"))
-    )
-    return _with_win_rate(records)
+    record = "struct({} AS player_name, {} AS nemesis_name, total AS total_matches, {} AS winning_matches)"
+    both = [F.expr(record.format(own, other, f"{own}_wins")) for own, other in permutations(["low", "high"])]
+    return _with_win_rate(counts.select(F.inline(F.slice(F.array(*both), 1, "sides"))))
 
 
 def records_by_role(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:

@@ -1,5 +1,9 @@
 """The recommended Spark session and the settings that the library reads from a session."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.matchprint.maxGroupRows"
@@ -58,3 +62,10 @@ def task_count(spark: SparkSession) -> int:
     if partitions == _DEFAULT_PARTITIONS and context.master.startswith("local"):
         return context.defaultParallelism
     return max(partitions, context.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent actions, whose Spark jobs run at the same time."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in started]

@@ -1,12 +1,12 @@
 """Exchange a league as three CSV inputs with headers, without changing any value."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from matchprint.operators.matches.league import League
+from matchprint.session import side_by_side
 from matchprint.sources.schemas import (
     COLUMNS_BY_FILE,
     MATCH_FILE,
@@ -68,10 +68,7 @@ def write_league(league: League, folder: str) -> None:
 
 def _for_each_file[Result](spark: SparkSession, action: Callable[[str], Result]) -> list[Result]:
     """The action's results for the player, match and result file, whose jobs run side by side."""
-    with ThreadPoolExecutor() as pool:
-        names = PLAYER_FILE, MATCH_FILE, RESULT_FILE
-        started = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
-        return [future.result() for future in started]
+    return side_by_side(spark, *(partial(action, name) for name in (PLAYER_FILE, MATCH_FILE, RESULT_FILE)))
 
 
 def read_league_csv(spark: SparkSession, folder: str, infer_types: bool = False) -> League:
