@@ -93,6 +93,16 @@ def _open_folders(connect: Callable, base: str, enough: int | None) -> Callable[
     return expand
 
 
+def _root_entry(spark: SparkSession) -> DataFrame:
+    """The one row from which a listing grows, with its size hidden from the optimiser.
+
+    Grown from a literal, the whole corpus would be taken for a few bytes, and broadcast. Spark knows
+    no size for rows from an RDD, and one that stays in the JVM starts no Python workers of its own.
+    """
+    root = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(root.rdd(), root.schema()), spark)
+
+
 def list_tree(spark: SparkSession, root: str, spread_levels: int = 2) -> DataFrame:
     """The `path` of every file below `root`, relative to it.
 
@@ -100,9 +110,7 @@ def list_tree(spark: SparkSession, root: str, spread_levels: int = 2) -> DataFra
     out to all tasks. Those walk the rest, holding one folder's listing at a time.
     """
     store = store_of(spark, root)
-    # Spark knows no size for rows from an RDD. Grown from a literal, the whole corpus would be
-    # taken for a few bytes, and broadcast.
-    entries = spark.createDataFrame(spark.sparkContext.parallelize([("", True)], 1), _ENTRIES)
+    entries = _root_entry(spark)
     for _ in range(spread_levels):
         entries = entries.mapInArrow(_open_folders(*store, enough=1), _ENTRIES)
         entries = entries.repartition(task_count(spark), "path")

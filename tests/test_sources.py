@@ -117,3 +117,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 def test_rows_with_other_columns_are_refused(spark, table):
     with pytest.raises(ValueError, match="columns"):
         table.append(spark.range(1))
+
+
+def test_a_tree_is_never_taken_for_small_enough_to_broadcast(spark, tmp_path, capsys):
+    files = read_tree(spark, str(tmp_path))
+    files.join(files.toDF("path", "other"), "path").explain()
+    assert "Broadcast" not in capsys.readouterr().out
