@@ -29,7 +29,7 @@ from matchprint.operators.copies.pairs import (
 from matchprint.operators.copies.ranking import best_holders, best_pairs, first_copies
 from matchprint.operators.copies.search import fits_broadcast
 from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast, unite, with_totals
-from matchprint.session import task_count
+from matchprint.session import side_by_side, task_count
 from matchprint.sources.file_tree import read_tree
 from matchprint.sources.scratch import materialize
 from matchprint.sources.views import publish
@@ -114,9 +114,12 @@ def copy_report(files: DataFrame, scheme: Winnowing = STANDARD) -> DataFrame:
 def sorted_copy_report(spark: SparkSession, root: str, scheme: Winnowing = STANDARD) -> DataFrame:
     """The copy report of a tree of files, highest score first; also the view `copy_report`."""
     corpus = open_corpus(spark, root)
-    publish_stages(corpus, scheme)
-    # Sorting samples its input first, which would otherwise compare all the files twice.
-    scores = materialize(_scores(folder_matrices(signatures(source_documents(corpus), scheme))))
+
+    def score() -> DataFrame:
+        # Sorting samples its input first, which would otherwise compare all the files twice.
+        return materialize(_scores(folder_matrices(signatures(source_documents(corpus), scheme))))
+
+    scores, _ = side_by_side(spark, score, lambda: publish_stages(corpus, scheme))
     order = [F.desc_nulls_last("plagiarism_measure"), "inspected_path", "instance_path"]
     return publish("copy_report", _labelled(scores.orderBy(*order)))
 
