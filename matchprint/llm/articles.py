@@ -6,10 +6,10 @@ mark menus, adverts and the like are honoured too, as those may vary from page t
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from matchprint.llm.html_blocks import HEADINGS, PROSE, TEXT, Block
-from matchprint.llm.wrappers import Term, expression_of, match
+from matchprint.llm.wrappers import Match, Term, expression_of, match
 
 # A text belongs to the template once it has been the same this often.
 _MIN_SIGHTINGS = 3
@@ -71,12 +71,16 @@ def _is_captioned_advert(block: Block) -> bool:
     return bool(_ADVERT_CAPTION.fullmatch(_text(first))) and _length(block) <= _LONGEST_ADVERT
 
 
+def _varies(slot: Term) -> bool:
+    return slot.constant is None or slot.seen < _MIN_SIGHTINGS
+
+
 class _Page:
-    def __init__(self, root: Block, wrapper: Term) -> None:
-        self.root, self.length = root, _length(root)
+    def __init__(self, root: Block, matches: Iterable[Match], pages: int) -> None:
+        self.root, self.length, self.pages = root, _length(root), pages
         self.terms: dict[Block, Term] = {}
         self.records: set[Block] = set()
-        for block, term, repeats in match(wrapper, root):
+        for block, term, repeats in matches:
             self.terms[block] = term
             if repeats and block.tag not in PROSE and block.tag != "section":
                 self.records.add(block)
@@ -124,6 +128,21 @@ class _Page:
             return True
         return sum(slot.linked for slot in slots) > _MAX_LINK_SHARE * sum(slot.chars for slot in slots)
 
+    def layout_scales(self) -> dict[Block, float]:
+        """For each box around the title, by how much the site's pages outnumber those that have the box.
+
+        Unscaled, the article of a rare or new layout would lose to any small box that all layouts share.
+        """
+        _, *blocks = self.root.walk()
+        headings = (block for block in blocks if block.tag in HEADINGS)
+        titles = [one for one in headings if any(_varies(self.slot(t)) for t in one.walk() if t.text)]
+        marked = titles or [block for block in blocks if block.tag in ("article", "main")]
+        title, scales = min(marked, key=lambda block: block.tag, default=None), {}
+        for block in reversed(blocks):
+            if block is title or not scales.keys().isdisjoint(block.children):
+                scales[block] = self.pages / (self.terms[block].seen if block in self.terms else 1)
+        return scales
+
     def bodies(self, path: list[Block], weight: float = 1) -> Iterator[tuple[tuple, list[Block]]]:
         """Each box with running text, as the path to it, with the site's words in its slots as a score."""
         box = path[-1]
@@ -131,7 +150,7 @@ class _Page:
         weight *= _RECORD_WEIGHT if box in self.records else 1
         prose = [child for child in box.children if not _is_box(child)]
         slots = {self.slot(inner) for child in prose for inner in child.walk() if inner.tag == TEXT}
-        varied = [slot for slot in slots if slot.constant is None or slot.seen < _MIN_SIGHTINGS]
+        varied = list(filter(_varies, slots))
         own = weight * (_TITLE_WEIGHT if any(child.tag == "h1" for child in prose) else 1)
         yield tuple(own * sum(slot.chars - slot.linked for slot in some) for some in (varied, slots)), path
         for child in filter(_is_box, box.children):
@@ -139,7 +158,13 @@ class _Page:
 
     def article(self) -> list[Block]:
         """The best body, with its sibling sections and all from its title on."""
-        _, path = max(self.bodies([self.root]), key=lambda scored: scored[0])
+        scales = self.layout_scales()
+
+        def scaled(score: tuple, path: list[Block]) -> list[float]:
+            scale = max(scales.get(box, 1) for box in path)
+            return [scale * words for words in score]
+
+        _, path = max(self.bodies([self.root]), key=lambda scored: scaled(*scored))
         if outer := next((block for block in path if block.tag == "article"), None):
             return outer.children
         while len(path) > 2 and len(path[-2].children) == 1:
@@ -186,6 +211,11 @@ class _Page:
 
 def main_text(root: Block, wrapper: Term) -> str:
     """The blocks of the page's article, joined by spaces. `root` is used up."""
-    page = _Page(root, wrapper)
+    return matched_text(root, match(wrapper, root), wrapper.seen)
+
+
+def matched_text(root: Block, matches: Iterable[Match], pages: int) -> str:
+    """Like `main_text`, given the terms that match the page's blocks and how many `pages` made them."""
+    page = _Page(root, matches, pages)
     page.drop_clutter(root)
     return " ".join(filter(None, page.texts(page.article())))

@@ -2,76 +2,192 @@
 
 Each task aligns the pages that it reads into one wrapper per host. Only those small wrappers are
 shuffled, and merged in two steps, so a host with a third of all pages costs no task more than others.
+
+A wrapper that outgrows a row is spread over many: its totals are summed by host and path over all
+pages of the host, and each page looks up the paths that it has. No term is ever left out for size.
 """
 
+import json
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.llm import wrappers
-from matchprint.llm.articles import main_text
-from matchprint.llm.html_blocks import read_blocks
+from matchprint.llm.articles import main_text, matched_text
+from matchprint.llm.html_blocks import PROSE, Block, read_blocks
 from matchprint.llm.tasks import followed_by, map_rows
 from matchprint.llm.urls import url_host
+from matchprint.llm.wrapper_paths import PagePaths
 from matchprint.llm.wrappers import Term
-from matchprint.operators.skew import Crowds, never_broadcast
+from matchprint.operators.skew import Crowds, join_totals, never_broadcast, unite
 from matchprint.session import max_broadcast_rows, max_group_rows, task_count
 from matchprint.sources.scratch import materialize_as_table
 
 _WRAPPERS = "host string, pages long, wrapper string"
+_FEWEST = "host string, path string, fewest long"
+_TERMS = "host string, path string, repeated boolean, seen long, chars long, linked long, constant long"
 _OPEN_HOSTS = 512
-_MERGES_PER_TRIM = 16
+_MERGES_PER_COUNT = 16
 _BYTES_PER_ROW = 32
 
+# A wrapper of up to this many terms travels with each page of its host. A larger one is spread over rows.
+_TERMS_PER_ROW = 1000
+_IS_SPREAD = "pages IS NOT NULL AND wrapper IS NULL"
+
+
+def _expression(root: Block) -> Term | None:
+    """A page's expression, or None if it has more labels or siblings than a row has terms."""
+    blocks = list(root.walk())
+    if len(blocks) > _TERMS_PER_ROW:
+        siblings = max(sum(child.label not in PROSE for child in block.children) for block in blocks)
+        if max(siblings, len({block.label for block in blocks})) > _TERMS_PER_ROW:
+            return None
+    return wrappers.expression_of(root)
+
+
+def _if_small(wrapper: Term | None) -> Term | None:
+    return wrapper if wrapper and wrappers.size(wrapper) <= _TERMS_PER_ROW else None
 
-def _merged(expressions: Iterator[tuple[str, Term]], open_hosts: int) -> Iterator[tuple]:
-    """Rows of `_WRAPPERS` that align each host's expressions, with a bounded number held at a time."""
-    held: dict[str, Term] = {}
+
+def _merged(rows: Iterator[tuple], parse: Callable[[str], Term | None], open_hosts: int) -> Iterator[tuple]:
+    """Rows of `_WRAPPERS` that align each host's expressions, with a bounded number held at a time.
+
+    The wrapper is null if it has to be spread.
+    """
+    held: dict[str, Term | None] = {}
+    counts: Counter[str] = Counter()
 
     def release(host: str) -> tuple:
-        wrapper = held.pop(host)
-        wrappers.trim(wrapper)
-        return host, wrapper.seen, wrappers.dumps(wrapper)
+        wrapper = _if_small(held.pop(host))
+        return host, counts.pop(host), wrapper and wrappers.dumps(wrapper)
 
-    for host, expression in expressions:
-        if host in held:
-            wrappers.generalize(held[host], expression)
-            if expression.seen > 1 or held[host].seen % _MERGES_PER_TRIM == 0:
-                wrappers.trim(held[host])
-        else:
+    for host, pages, source in rows:
+        counts[host] += pages
+        if host not in held:
             if len(held) == open_hosts:
                 yield release(next(iter(held)))
-            held[host] = expression
+            held[host] = parse(source) if source else None
+        elif held[host] and source and (expression := parse(source)):
+            wrappers.generalize(held[host], expression)
+            if pages > 1 or counts[host] % _MERGES_PER_COUNT == 0:
+                held[host] = _if_small(held[host])
+        else:
+            held[host] = None
     yield from map(release, list(held))
 
 
 def _from_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
-    return _merged(((host, wrappers.expression_of(read_blocks(html))) for host, html in rows), _OPEN_HOSTS)
+    singly = ((host, 1, html) for host, html in rows)
+    return _merged(singly, lambda html: _expression(read_blocks(html)), _OPEN_HOSTS)
 
 
 def _from_wrappers(rows: Iterator[tuple]) -> Iterator[tuple]:
-    return _merged(((host, wrappers.loads(wrapper)) for host, _, wrapper in rows), 1)
+    return _merged(rows, wrappers.loads, 1)
+
+
+def _with_wrappers(pages: DataFrame, known: DataFrame) -> tuple[DataFrame, bool]:
+    """The pages with a hash `page` and their host's row of `known`, and whether any wrapper is spread."""
+    spark = pages.sparkSession
+    hosted = pages.select("*", F.xxhash64(*pages.columns).alias("page"), url_host("url").alias("host"))
+    octets = F.sum(F.octet_length(F.concat_ws("", "host", "wrapper")))
+    size, spread = known.agg(octets, F.count_if(F.expr(_IS_SPREAD))).first()
+    if (size or 0) // _BYTES_PER_ROW <= max_broadcast_rows(spark):
+        return hosted.join(F.broadcast(known), "host", "left"), spread > 0
+    # No host has a slash, so this spreads the pages without one and still matches no wrapper.
+    hosted = hosted.withColumn("host", F.coalesce(F.nullif("host", F.lit("")), F.concat(F.lit("/"), "page")))
+    crowds = Crowds.among(known, ["host"], "pages", max_group_rows(spark))
+    return crowds.lookup(hosted, never_broadcast(known), "page", "left"), spread > 0
+
+
+def _map_paths(pages: DataFrame, key: str, function: Callable, schema: str, *found: str) -> DataFrame:
+    """The column `key` before each row that `function` makes of a page's paths and its look-ups `found`."""
+
+    def mapped(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for value, host, html, *objects in rows:
+            for row in function(PagePaths(read_blocks(html), host), *map(json.loads, objects)):
+                yield value, *row
+
+    return map_rows(pages.select(F.col(key).alias("key"), "host", "html", *found), mapped, schema)
+
+
+def _looked_up(pages: DataFrame, name: str, known: DataFrame, wanted: Callable, *found: str) -> DataFrame:
+    """Add `name`, a JSON object of what is `known` of the paths that each page has `wanted`.
+
+    Pages with equal hashes get each other's paths as well, which does no harm.
+    """
+    asked = _map_paths(pages, "page", lambda *page: zip(wanted(*page)), "page long, path string", *found)
+    answers = join_totals(asked, known.where("path IS NOT NULL"), ["path"], "pages", "page")
+    entries = F.collect_set(F.concat(F.lit('"'), "path", F.lit('":'), "wrapper")).alias(name)
+    joined = pages.join(never_broadcast(answers.groupBy("page").agg(entries)), "page", "left")
+    return joined.withColumn(name, F.concat(F.lit("{"), F.concat_ws(",", name), F.lit("}")))
+
+
+def _own_paths(page: PagePaths, fewest: dict[str, int]) -> set[str]:
+    return {path for _, path, _ in page.paths(fewest)}
+
+
+def _own_terms(page: PagePaths, fewest: dict[str, int]) -> Iterator[tuple]:
+    for path, term in page.terms(fewest).items():
+        yield path, term.repeated, term.seen, term.chars, term.linked, term.constant
+
+
+def _by_path(rows: DataFrame, wrapper: str) -> DataFrame:
+    totals = rows.groupBy("host", "path").agg(F.count("*").alias("pages"), F.expr(wrapper).alias("wrapper"))
+    return materialize_as_table(totals)
+
+
+def _spread_wrappers(pages: DataFrame) -> DataFrame:
+    """A row for each kind of block with the fewest side by side, and one for each term with its totals."""
+    counts = _map_paths(pages, "host", lambda page: page.fewest.items(), _FEWEST)
+    fewest = _by_path(counts, "string(min(fewest))")
+    ranked = _looked_up(pages, "fewest", fewest, PagePaths.recurring)
+    totals = """to_json(struct(
+        bool_or(repeated) AS repeated, sum(seen) AS seen, sum(chars) AS chars, sum(linked) AS linked,
+        if(count(constant) = count(*) AND min(constant) = max(constant), min(constant), NULL) AS constant))"""
+    return unite(fewest, _by_path(_map_paths(ranked, "host", _own_terms, _TERMS, "fewest"), totals))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(`host`, `pages`, `wrapper`) from (`url`, `html`) rows; those that lack a host or HTML are left out."""
+    """(`host`, `pages`, `wrapper`, `path`) from the (`url`, `html`) rows that have a host and HTML.
+
+    Each host has one row without a `path`. If its `wrapper` is null, the host's other rows hold it.
+    """
     tasks = task_count(pages.sparkSession)
-    hosted = pages.select(url_host("url").alias("host"), "html").where("host != '' AND html != ''")
+    pages = pages.select("url", "html").where("html != ''")
+    hosted = pages.select(url_host("url").alias("host"), "html").where("host != ''")
     merged = map_rows(hosted, _from_pages, _WRAPPERS)
     for salts in (math.isqrt(tasks), 1):
-        dealt = merged.repartition(tasks, "host", F.crc32("wrapper") % salts)
+        dealt = merged.repartition(tasks, "host", F.coalesce(F.crc32("wrapper"), "pages") % salts)
         merged = map_rows(dealt.sortWithinPartitions("host", "wrapper"), _from_wrappers, _WRAPPERS)
-    return materialize_as_table(merged)
+    hosts = materialize_as_table(merged)
+    known = hosts.withColumn("path", F.lit(None).cast("string"))
+    wrapped, any_spread = _with_wrappers(pages, hosts)
+    return unite(known, _spread_wrappers(wrapped.where(_IS_SPREAD))) if any_spread else known
+
+
+def _text_alone(root: Block) -> str:
+    if wrapper := _if_small(_expression(root)):
+        return main_text(root, wrapper)
+    page = PagePaths(root, "")
+    return matched_text(root, page.match(page.fewest, page.terms(page.fewest)), 1)
 
 
 def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:
     parsed = lru_cache(_OPEN_HOSTS)(wrappers.loads)
     for page_id, url, html, wrapper in rows:
         root = read_blocks(html)
-        yield page_id, url, main_text(root, parsed(wrapper) if wrapper else wrappers.expression_of(root))
+        yield page_id, url, main_text(root, parsed(wrapper)) if wrapper else _text_alone(root)
+
+
+def _extract_spread(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for page_id, url, html, host, pages, fewest, totals in rows:
+        root = read_blocks(html)
+        terms = {path: Term(path, **values) for path, values in json.loads(totals).items()}
+        yield page_id, url, matched_text(root, PagePaths(root, host).match(json.loads(fewest), terms), pages)
 
 
 def extract_articles(pages: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -85,17 +201,14 @@ def extract_articles(pages: DataFrame, known: DataFrame | None = None) -> DataFr
     wrapper, is judged on its own. Ids play no part, so repeated rows get equal texts. Other columns are
     ignored, and an empty table gives an empty one.
     """
-    spark = pages.sparkSession
     known = infer_wrappers(pages) if known is None else known
-    hosted = pages.select("page_id", "url", "html", url_host("url").alias("host"))
-    size = known.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
-    if size // _BYTES_PER_ROW <= max_broadcast_rows(spark):
-        wrapped = hosted.join(F.broadcast(known), "host", "left")
-    else:
-        # No host has a slash, so this spreads the pages without one and still matches no wrapper.
-        own = F.xxhash64("page_id", "url")
-        hosted = hosted.withColumn("host", F.coalesce(F.nullif("host", F.lit("")), F.concat(F.lit("/"), own)))
-        crowds = Crowds.among(known, ["host"], "pages", max_group_rows(spark))
-        wrapped = crowds.lookup(hosted, never_broadcast(known), own, "left")
-    schema = followed_by(pages.select("page_id", "url"), "text string")
-    return map_rows(wrapped.select("page_id", "url", "html", "wrapper"), _extract, schema)
+    columns, schema = ["page_id", "url", "html"], followed_by(pages.select("page_id", "url"), "text string")
+    wrapped, any_spread = _with_wrappers(pages.select(*columns), known.where("path IS NULL").drop("path"))
+    if not any_spread:
+        return map_rows(wrapped.select(*columns, "wrapper"), _extract, schema)
+    spread = _looked_up(wrapped.where(_IS_SPREAD), "fewest", known, PagePaths.recurring)
+    spread = _looked_up(spread, "totals", known, _own_paths, "fewest")
+    return unite(
+        map_rows(wrapped.where(f"NOT ({_IS_SPREAD})").select(*columns, "wrapper"), _extract, schema),
+        map_rows(spread.select(*columns, "host", "pages", "fewest", "totals"), _extract_spread, schema),
+    )

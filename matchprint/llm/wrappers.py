@@ -9,13 +9,14 @@ import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
-from matchprint.llm.html_blocks import PROSE, TEXT, Block
+from matchprint.llm.html_blocks import HEADINGS, PROSE, TEXT, Block
 
 GROUP = "()"
 
-# A wrapper takes no more terms than this. Blocks that it does not match are judged by their own page.
-MAX_TERMS = 1000
+# Clutter that holds one of these may turn out to frame the article or to have its title.
+_ARTICLE_SIGNS = HEADINGS | {"main", "article"}
 
 
 @dataclass(slots=True, eq=False)
@@ -54,9 +55,12 @@ class Term:
         return f"({inner}){mark}" if mark else inner
 
 
+Match = tuple[Block, Term, bool]
+
+
 def _nearest(terms: list[Term], at: int, label: str) -> int | None:
     """Where `label` is matched next: here, else by repeating what has just passed, else further on."""
-    for place in (*range(min(at, len(terms) - 1), -1, -1), *range(at + 1, len(terms))):
+    for place in chain(range(min(at, len(terms) - 1), -1, -1), range(at + 1, len(terms))):
         if terms[place].member(label):
             return place
     return None
@@ -68,7 +72,7 @@ def _iterated(terms: list[Term]) -> Term:
     for member in (member for term in terms for member in term.members()):
         if (known := by_label.setdefault(member.label, member)) is not member:
             generalize(known, member)
-    members, optional = list(by_label.values())[:MAX_TERMS], all(term.optional for term in terms)
+    members, optional = list(by_label.values()), all(term.optional for term in terms)
     for member in members:
         member.optional, member.repeated = True, False
     whole = members[0] if len(members) == 1 else Term(GROUP, parts=members)
@@ -83,10 +87,9 @@ def _align(terms: list[Term], others: list[Term]) -> None:
         places = [_nearest(terms, at, member.label) for member in other.members()]
         place = min((place for place in places if place is not None), default=None)
         if place is None:
-            if len(terms) < MAX_TERMS:
-                other.optional = True
-                terms.insert(at, other)
-                at += 1
+            other.optional = True
+            terms.insert(at, other)
+            at += 1
             continue
         for skipped in terms[at:place]:
             skipped.optional = True
@@ -117,29 +120,35 @@ def generalize(term: Term, other: Term) -> None:
         _align(term.parts, other.parts)
 
 
+def runs_of(block: Block) -> list[list[Block]]:
+    """The children to align, each alone or in a run of running text. Mere clutter has none."""
+    if block.is_clutter and block.tag != "form":
+        if _ARTICLE_SIGNS.isdisjoint(inner.tag for inner in block.walk()):
+            return []
+    runs: list[list[Block]] = []
+    for child in block.children:
+        if runs and child.label in PROSE and runs[-1][0].label in PROSE and runs[-1][0].label != "h1":
+            runs[-1].append(child)
+        else:
+            runs.append([child])
+    return runs
+
+
 def expression_of(block: Block) -> Term:
     """The expression of one page. Running text already counts as repeated, however long it is."""
     if block.tag == TEXT:
         checksum = zlib.crc32(block.text.encode())
         return Term(TEXT, chars=len(block.text), linked=block.linked, constant=checksum)
-    runs: list[list[Term]] = []
-    for child in block.children:
-        if runs and child.label in PROSE and runs[-1][0].label in PROSE and runs[-1][0].label != "h1":
-            runs[-1].append(expression_of(child))
-        elif len(runs) < MAX_TERMS:
-            runs.append([expression_of(child)])
+    runs = [[expression_of(child) for child in run] for run in runs_of(block)]
     return Term(block.label, parts=[run[0] if len(run) == 1 else _iterated(run) for run in runs])
 
 
-def trim(wrapper: Term) -> None:
-    """Keep the outermost `MAX_TERMS` terms, so that a site without a template has a bounded wrapper."""
-    kept = [wrapper]
-    for term in kept:
-        del term.parts[max(MAX_TERMS - len(kept), 0) :]
-        kept += term.parts
+def size(wrapper: Term) -> int:
+    """The number of terms."""
+    return 1 + sum(map(size, wrapper.parts))
 
 
-def match(term: Term, block: Block) -> Iterator[tuple[Block, Term, bool]]:
+def match(term: Term, block: Block) -> Iterator[Match]:
     """Each block below `block` that the wrapper matches, with its term and whether that repeats."""
     at = 0
     for child in block.children:

@@ -8,7 +8,7 @@ import pytest
 from matchprint.llm import wrappers
 from matchprint.llm.articles import main_text
 from matchprint.llm.html_blocks import read_blocks
-from matchprint.llm.html_extraction import extract_articles
+from matchprint.llm.html_extraction import extract_articles, infer_wrappers
 from tests.comparing import rows_of
 from tests.llm.samples import PAGES, prose
 
@@ -144,3 +144,56 @@ def test_extraction_with_a_hot_host_and_odd_rows(tight):
     wanted = tight.createDataFrame([(page_id, url, text) for page_id, url, _, text in rows], PAGES)
     assert rows_of(extract_articles(pages)) == rows_of(wanted)
     assert extract_articles(pages.limit(0)).count() == 0
+
+
+def _menu(name: str, entries: int) -> str:
+    links = "".join(f"<div class=m{at}><a href=/{at}>Topic {at}</a></div>" for at in range(entries))
+    return f"<div class={name}>{links}</div>"
+
+
+def _deep_story(n: int, before: str = "", name: str = "story") -> tuple:
+    """A page whose article lies deeper than a short box that also varies, and the article's text."""
+    title, body = prose((n, "title"), 5), prose(n, 60)
+    story = f"<div class={name}><div class=a><div class=b><h1>{title}</h1><p>{body}</div></div></div>"
+    return n, f"http://site/{n}", f"{before}<div class=tip>{prose((n, 0), 8)}</div>{story}", f"{title} {body}"
+
+
+def _pages(spark, rows: list[tuple]):
+    return spark.createDataFrame([row[:3] for row in rows], PAGES)
+
+
+def _wrong_ids(spark, rows: list[tuple], known=None) -> list[int]:
+    found = sorted(extract_articles(_pages(spark, rows), known).collect())
+    return [row[0] for row, got in zip(sorted(rows), found, strict=True) if got.text != row[3]]
+
+
+@pytest.mark.parametrize("count", [10, 10_000])
+def test_a_large_template_keeps_its_articles_however_many_pages_there_are(spark, count):
+    menu = _menu("topics", 520)
+    assert _wrong_ids(spark, [_deep_story(n, menu if n < 100 else "") for n in range(count)]) == []
+
+
+def test_a_host_with_hundreds_of_layouts_keeps_the_articles_of_each(spark):
+    assert _wrong_ids(spark, [_deep_story(n, name=f"s{n % 300}") for n in range(900)]) == []
+
+
+def test_a_new_layout_does_not_lose_to_a_box_that_all_pages_have():
+    wrapper = _wrapper(*(_deep_story(n)[2] for n in range(100)))
+    *_, page, article = _deep_story(100, name="feature")
+    assert main_text(read_blocks(page), wrapper) == article
+
+
+def test_marked_menus_take_no_room_in_a_wrapper():
+    assert str(_wrapper(_menu("menu", 1200) + "<p>text")) == "<html><div.menu></><p>#fixed</></>"
+
+
+def test_large_wrappers_serve_every_layout_and_pages_that_they_have_not_seen(tight):
+    layouts = {host: layout + _menu("topics", 1100) for host, layout in LAYOUTS.items() if "form" not in host}
+    layouts["rows"] = "<div class=r><div>{notice}</div></div><div class=r><h1>{title}</h1>{body}</div>"
+    layouts["rows"] += _menu("topics", 600)
+    layouts["small"] = LAYOUTS["opaque names"]
+    visits = [*product(range(6), layouts), *product(range(6, 36), ["opaque names"]), *product([40], layouts)]
+    rows = [(n, f"http://{host}/{n}", *_page(layouts[host], seed)) for n, (seed, host) in enumerate(visits)]
+    seen, unseen = rows[: -len(layouts)], rows[-len(layouts) :]
+    unseen += [unseen[0], (-1, "http://table/", None, ""), (-2, "", *_page(layouts["semantic"], 1))]
+    assert _wrong_ids(tight, unseen, infer_wrappers(_pages(tight, seen))) == []
