@@ -1,6 +1,7 @@
 """Read HTML, however broken, as nested blocks of text in one linear scan."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -48,8 +49,10 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
-# Deeper elements still end blocks and keep their text, but are not nested any further.
+# Elements are read at any depth, but what works on the blocks recurses. So between the outermost
+# `_MAX_DEPTH` and the innermost `_INNER_LEVELS` levels, elements give way to their children.
 _MAX_DEPTH = 100
+_INNER_LEVELS = 50
 
 
 @dataclass(slots=True, eq=False)
@@ -92,6 +95,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
 class _Reader:
     def __init__(self) -> None:
         self.open = [Block("html", "html")]
+        self.open_tags: Counter[str] = Counter()
+        self.is_deep = False
         self.pieces: list[str] = []
         self.linked = 0
         self.in_link = False
@@ -125,13 +130,14 @@ class _Reader:
                 self.nest(block)
 
     def nest(self, block: Block) -> None:
-        if len(self.open) < _MAX_DEPTH:
-            self.open.append(block)
+        self.open.append(block)
+        self.open_tags[block.tag] += 1
+        self.is_deep |= len(self.open) > _MAX_DEPTH
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self.in_link = False
-        elif tag != "html" and any(block.tag == tag for block in reversed(self.open)):
+        elif self.open_tags.get(tag):
             self.end_text()
             while self.close().tag != tag:
                 continue
@@ -141,6 +147,7 @@ class _Reader:
     def close(self) -> Block:
         """End the innermost element. A nameless box is told from its like by what it begins with."""
         block = self.open.pop()
+        self.open_tags[block.tag] -= 1
         self.in_link = False
         if block.children and not block.is_hidden:
             if block.label in ("div", "td"):
@@ -149,6 +156,39 @@ class _Reader:
         return block
 
 
+def _as_clutter(block: Block) -> Block:
+    marked = Block("div", "div", children=[block]) if block.tag == TEXT else block
+    marked.is_clutter = True
+    return marked
+
+
+def _shorten(root: Block) -> None:
+    """Unwrap the middle levels of very deep nesting. All texts stay, in order, and clutter stays marked.
+
+    Clutter and articles keep their boxes for `_INNER_LEVELS` more levels. Clutter below that hands its mark
+    to its children, unless it holds the page's main part or title.
+    """
+    heights: Counter[Block] = Counter()
+    frames: set[Block] = set()
+    for block in reversed(list(root.walk())):
+        heights[block] = max((heights[child] + 1 for child in block.children), default=0)
+        if block.tag in ("main", "h1") or not frames.isdisjoint(block.children):
+            frames.add(block)
+    parents = [(root, 1)]
+    for parent, depth in parents:
+        waiting, parent.children = parent.children[::-1], []
+        while waiting:
+            block = waiting.pop()
+            is_marked = block.is_clutter or block.tag in ("article", "main")
+            if heights[block] <= _INNER_LEVELS or depth < _MAX_DEPTH + is_marked * _INNER_LEVELS:
+                parent.children.append(block)
+                parents.append((block, depth + 1))
+            elif block.is_clutter and block not in frames:
+                waiting += map(_as_clutter, reversed(block.children))
+            else:
+                waiting += reversed(block.children)
+
+
 def read_blocks(html: str | None) -> Block:
     """The visible blocks of a page that hold text, with references decoded and white space collapsed."""
     reader, at, html = _Reader(), 0, html or ""
@@ -165,4 +205,6 @@ def read_blocks(html: str | None) -> Block:
     reader.end_text()
     while len(reader.open) > 1:
         reader.close()
+    if reader.is_deep:
+        _shorten(reader.open[0])
     return reader.open[0]

@@ -127,6 +127,28 @@ def test_broken_markup(page, text):
     assert _alone(page) == text
 
 
+@pytest.mark.parametrize("depth", [0, 98, 100, 160, 5000])
+def test_clutter_and_hidden_text_are_left_out_at_any_depth(depth):
+    chain = "<div>" * depth
+    page = (
+        f"{chain}<nav>{chain}menu</nav><div class=sidebar-wrap><main><h1>Title</h1><p>One"
+        f"<div hidden>unseen</div><section hidden>{chain}unseen</section><aside>tip{chain}tip</aside>"
+        "<div class=comments><p>reply</div><p>two <span class=ad>buy</span></main></div><footer>imprint"
+    )
+    assert _alone(page) == "Title One two"
+
+
+@pytest.mark.parametrize("depth", [120, 5000])
+def test_deep_end_tags_close_their_own_elements(depth):
+    replies = f"<div class=comments>{'<div>' * depth}first{'</div>' * depth}last</div>"
+    assert _alone(f"<article><h1>Title</h1>{replies}<p>Body</article>") == "Title Body"
+
+
+def test_clutter_stays_marked_below_any_number_of_marked_frames():
+    page = "<div class=sidebar-wrap>" * 400 + f"<main><h1>Title</h1><nav>menu{'<div>link' * 400}</nav><p>Body"
+    assert main_text(read_blocks(page), _wrapper(page, page)) == "Title Body"
+
+
 def test_long_and_hostile_pages_take_linear_time():
     started = time.process_time()
     assert len(_alone("<p>word " * 20_000).split()) == 20_000
