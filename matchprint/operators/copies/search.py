@@ -131,18 +131,12 @@ def _compare_families(
     return pairs.withColumns({side: F.col(side).dropFields("family") for side in SIDES})
 
 
-def search(
-    probes: DataFrame,
-    index: DataFrame | None = None,
-    scope: Sequence[str] = (),
-    clues: DataFrame | None = None,
-) -> DataFrame:
+def search(probes: DataFrame, index: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
     """Exactly the pairs in a scope that share at least the probe's `required` tokens.
 
-    Without an index, each probe is searched among the other probes. `clues` may stand in for the
-    probes while candidates are looked up in an index; pairs are then only as complete as the clues.
+    Without an index, each probe is searched among the other probes.
     """
-    prefixes, postings = index_terms(probes if clues is None else clues, index, scope)
+    prefixes, postings = index_terms(probes, index, scope)
     documents = probes if index is None else index
     if families := find_families(prefixes, postings):
         members, candidates = families

@@ -10,6 +10,9 @@ MAX_GROUP_ROWS = "spark.matchprint.maxGroupRows"
 MAX_PAIR_BLOCK = "spark.matchprint.maxPairBlock"
 MAX_DIRECT_SCOPE = "spark.matchprint.maxDirectScope"
 MAX_BROADCAST_ROWS = "spark.matchprint.maxBroadcastRows"
+ROWS_PER_TASK = "spark.matchprint.rowsPerTask"
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,7 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.unionOutputPartitioning": "false",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    _ARROW_BATCH_BYTES: "16m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,6 +28,9 @@ RECOMMENDED_SETTINGS = {
 
 _DEFAULT_PARTITIONS = 200
 
+# This many rows that are packed into arrays take the memory of one row in a hash table.
+_PACKED_ROWS_PER_ROW = 4
+
 
 def build_session(name: str = "matchprint", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by `settings`."""
@@ -64,6 +70,27 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, context.defaultParallelism)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The rows that one task should make, where it makes far more than it reads."""
+    return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+
+
+def packed_rows_per_task(spark: SparkSession) -> int:
+    """The tokens or edges that one task should hold in arrays."""
+    return rows_per_task(spark) * _PACKED_ROWS_PER_ROW
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks for a stage that makes about so many rows. Spark would size it by its far smaller input."""
+    return max(task_count(spark), -(-rows // rows_per_task(spark)))
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand large rows to Python in batches of the recommended size, unless the session names its own."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, RECOMMENDED_SETTINGS[_ARROW_BATCH_BYTES])
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of independent actions, whose Spark jobs run at the same time."""
     with ThreadPoolExecutor(len(actions)) as pool:
