@@ -5,18 +5,24 @@ enough, and joined by shuffle beyond that; loop state lives on shared storage.
 """
 
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.functions.dates import utc_month
+from matchprint.functions.packed import Arrays
 from matchprint.operators.matches.league import League
 from matchprint.operators.matches.meetings import decided_seats, pair_counts, records_from_counts
-from matchprint.operators.skew import Crowds, broadcast_if_small, with_totals
+from matchprint.operators.networks import Network, Rule
+from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast, unite, with_totals
 from matchprint.sources.scratch import materialize, materialize_as_table, materialize_iteration
 
 _STEPS_PER_CHECK = 5
+_NODES = ("layer", "id", "degree", "losses")
+_EDGES = ("layer", "source", "target", "weight")
 
 
 class _Hop(NamedTuple):
@@ -97,30 +103,45 @@ def pagerank(
     raise ArithmeticError(f"PageRank has not converged in {max_steps} steps")
 
 
+def _records_and_players(league: League) -> tuple[DataFrame, DataFrame]:
+    """All head-to-head records, and the `meetings`, `wins` and `opponents` of each player who has any."""
+    records = records_from_counts(materialize(pair_counts(league)), min_meetings=1)
+    players = records.groupBy("player_id").agg(
+        F.expr("sum(total_matches) AS meetings"),
+        F.expr("sum(winning_matches) AS wins"),
+        F.expr("count(*) AS opponents"),
+    )
+    return records, materialize(players)
+
+
 def bradley_terry(league: League, iterations: int = 20) -> DataFrame:
     """Bradley-Terry strengths by minorisation-maximisation (Hunter, Annals of Statistics, 2004).
 
     One imagined win and one loss against a player of strength 1 keep every strength positive.
     """
-    records = records_from_counts(pair_counts(league), min_meetings=1).drop("win_rate")
-    records = materialize(records.hint("rebalance", "player_id"))
-    exposure = "2 / (max(own) + 1) + sum(total_matches / (own + other))"
-    update = [
-        F.expr("sum(total_matches) AS meetings"),
-        F.expr("sum(winning_matches) AS wins"),
-        F.expr(f"(sum(winning_matches) + 1) / ({exposure}) AS strength"),
-    ]
 
-    rated = records.selectExpr("*", "1D AS own", "1D AS other")
-    state = materialize(rated.groupBy("player_id").agg(*update))
-    player_count = state.count()
-    busy, popular = (Crowds.for_lookups(records, [key], player_count) for key in ("player_id", "opponent_id"))
-    for iteration in range(iterations - 1):
-        strengths = broadcast_if_small(state.select("player_id", "strength"), player_count)
-        rated = busy.lookup(records, strengths.toDF("player_id", "own"), "opponent_id")
-        rated = popular.lookup(rated, strengths.toDF("opponent_id", "other"), "player_id")
-        state = materialize_iteration(rated.groupBy("player_id").agg(*update), iteration)
-    return state
+    def start(nodes: Arrays) -> Arrays:
+        return {"strength": np.ones(len(nodes["id"]))}
+
+    def gather(edges: Arrays, values: Arrays) -> Arrays:
+        own, other, strength = edges["own"][edges["target"]], edges["source"], values["strength"]
+        both = strength[own] + np.where(own == other, 1, strength[other])
+        exposure = np.bincount(edges["target"], edges["weight"] / both)
+        return {"target": np.arange(len(exposure)), "exposure": exposure}
+
+    def update(nodes: Arrays, arrivals: Arrays) -> Arrays:
+        return {"strength": (nodes["wins"] + 1) / np.bincount(arrivals["target"], arrivals["exposure"])}
+
+    records, players = _records_and_players(league)
+    # An edge from a player to themself stands for the two imagined meetings.
+    imagined = players.selectExpr("0", "player_id AS opponent_id", "player_id", "2L")
+    edges = records.selectExpr("0", "opponent_id", "player_id", "total_matches").union(imagined)
+    nodes = players.selectExpr("0 AS layer", "player_id AS id", "opponents + 1 AS degree", "wins")
+    network, rule, arrivals = Network.of(nodes, edges.toDF(*_EDGES)), Rule(start, gather, update), None
+    for steps in batched(range(max(iterations, 1)), _STEPS_PER_CHECK):
+        arrivals = network.advance(rule, arrivals, len(steps))
+    strengths = network.values(rule, arrivals, "strength double").toDF("player_id", "strength")
+    return players.drop("opponents").join(never_broadcast(strengths), "player_id")
 
 
 def monthly_elo(

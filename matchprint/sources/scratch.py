@@ -49,6 +49,18 @@ def materialize_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(rows: DataFrame, count: int, key: str) -> DataFrame:
+    """Like `materialize_as_table`, but in buckets, so that grouping by `key` never moves the rows."""
+    spark, name = rows.sparkSession, f"matchprint_buckets_{uuid.uuid4().hex}"
+    path = f"{scratch_folder(spark, 'buckets')}/rows"
+    rows.write.bucketBy(count, key).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name).select(*rows.columns)
+    finally:
+        # The table is external: only its name goes, and the resolved rows keep their files and buckets.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_iteration(rows: DataFrame, iteration: int) -> DataFrame:
     """Materialise the state of a loop that joins it with itself.
 
