@@ -7,17 +7,18 @@ fingerprinting a corpus needs no shuffle and works on streams too.
 """
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchprint.functions import winnow_batch
+from matchprint.functions.packed import portions
 from matchprint.functions.winnow_batch import SEED, Grams, murmur3
 
 # Both modules travel with their tasks, so executors need not have this package installed.
@@ -27,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # For each element of the arrays that a function returns: the number of its text, and its value.
 Elements = tuple[np.ndarray, pa.Array]
 
-# Texts are worked on in slices that fit the processor's cache. No text is ever cut.
+# Texts are worked on, and their far larger results handed back, in slices that fit the processor's
+# cache. No text is ever cut.
 _BYTES_PER_SLICE = 1 << 16
 
 # The distance between the tokens of successive occurrences of one hash.
@@ -60,6 +62,11 @@ class Winnowing:
         """The length from which a common substring always yields a common fingerprint."""
         return self.k + self.w - 1
 
+    @property
+    def density(self) -> float:
+        """The share of a text's grams that are expected to be fingerprints."""
+        return 2 / (self.w + 1)
+
     def gram_count(self, text: Column | str) -> Column:
         """The grams of a text: none if it is empty, one if it is shorter than `k`."""
         length = F.length(text)
@@ -161,18 +168,14 @@ class Winnowing:
     def _per_text(self, text: Column | str, elements: Callable[..., Elements], kind: str) -> Column:
         """A column with each text's `elements`, whose type is `kind` with the hash type put in."""
 
-        def winnow(texts: pa.Array) -> pa.Array:
-            data, bounds = winnow_batch.utf8_bytes(texts.fill_null("").cast(pa.large_string()))
-            cuts = np.flatnonzero(np.diff(bounds[:-1] // _BYTES_PER_SLICE)) + 1
-            sizes, values = [[0]], []
-            for first, last in pairwise([0, *cuts, len(texts)]):
-                piece = data[bounds[first] : bounds[last]]
-                grams = winnow_batch.cut_grams(piece, bounds[first : last + 1] - bounds[first], self.k)
-                text_no, found = elements(piece, grams)
-                sizes.append(np.bincount(text_no, minlength=last - first))
-                values.append(found)
-            offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
-            return pa.ListArray.from_arrays(offsets, pa.concat_arrays(values))
+        def winnow(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for part in portions(pc.binary_length(batch).fill_null(0).to_numpy(), _BYTES_PER_SLICE):
+                    texts = batch[part].fill_null("").cast(pa.large_string())
+                    data, bounds = winnow_batch.utf8_bytes(texts)
+                    text_no, found = elements(data, winnow_batch.cut_grams(data, bounds, self.k))
+                    offsets = np.append(0, np.cumsum(np.bincount(text_no, minlength=len(texts))))
+                    yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)
 
         element_type = kind.format("int" if self.hash_bits == 32 else "bigint")
         return F.arrow_udf(winnow, f"array<{element_type}>")(text)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchprint.functions.paths import folder_of
 from matchprint.functions.text import normalize_source
 from matchprint.functions.winnowing import STANDARD, Winnowing
+from matchprint.session import tasks_for
 from matchprint.sources.scratch import materialize
 
 _GRAMS_PER_BLOCK = 4096
@@ -22,6 +23,17 @@ def source_documents(files: DataFrame, *labels: str) -> DataFrame:
     )
 
 
+def tasks_for_content(files: DataFrame, rows_per_byte: float) -> int:
+    """Tasks for a stage that makes so many rows of each byte of the files' `content`."""
+    size = files.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    return tasks_for(files.sparkSession, int(size * rows_per_byte))
+
+
+def spread_files(files: DataFrame, rows_per_byte: float) -> DataFrame:
+    """The files in so many partitions that each makes a bounded number of rows."""
+    return files.repartition(tasks_for_content(files, rows_per_byte), "path")
+
+
 def _substrings(text: str, length: int, every: int) -> Column:
     """The substrings at regular offsets, in one scan; `substr` would rescan UTF-8 for each."""
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{length}}})).{{1,{every}}}"), 1)

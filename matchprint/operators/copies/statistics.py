@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchprint.functions.paths import folder_of, solution_name
 from matchprint.functions.winnowing import STANDARD, Winnowing, fingerprint_count
-from matchprint.operators.copies.corpus import fingerprint_rows, gram_rows, source_documents
+from matchprint.operators.copies.corpus import fingerprint_rows, gram_rows, source_documents, spread_files
 from matchprint.operators.copies.reports import BOILERPLATE_ABOVE
 from matchprint.operators.skew import broadcast_if_small
 from matchprint.sources.scratch import materialize
@@ -108,6 +108,7 @@ def _index_sizes(texts: DataFrame, k: int, windows: Sequence[int]) -> DataFrame:
 
 def compare_schemes(files: DataFrame, lengths: Sequence[int], windows: Sequence[int]) -> DataFrame:
     """The index size and selectivity that each gram length would give with each window size."""
+    files = spread_files(files, Winnowing(w=min(windows)).density)
     texts = materialize(source_documents(files).select("text"))
     gram_counts = texts.agg(*(F.sum(Winnowing(k).gram_count("text")) for k in lengths)).first()
     parts = (
