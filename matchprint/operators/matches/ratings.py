@@ -1,12 +1,12 @@
 """Iterative ratings that allow for the quality of a player's opponents.
 
-Each keeps one number per player. Those numbers are broadcast while the counted players are few
-enough, and joined by shuffle beyond that; loop state lives on shared storage.
+Each keeps one number per player. PageRank and Bradley-Terry pass those through a `Network`, whose
+edges never move. Elo broadcasts them while the counted players are few enough, and joins them by
+shuffle beyond that. Loop state lives on shared storage.
 """
 
 from functools import reduce
 from itertools import batched
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,54 +25,70 @@ _NODES = ("layer", "id", "degree", "losses")
 _EDGES = ("layer", "source", "target", "weight")
 
 
-class _Hop(NamedTuple):
-    """Weighted (`source`, `target`) edges, a bound on the number of their sources, and the hot ones."""
-
-    edges: DataFrame
-    sources: int
-    hubs: Crowds
-
-
-def _hop(edges: DataFrame, sources: int) -> _Hop:
-    by_target = materialize(edges.toDF("source", "target", "weight").hint("rebalance", "target"))
-    return _Hop(by_target, sources, Crowds.for_lookups(by_target, ["source"], sources))
+def _records_and_players(league: League) -> tuple[DataFrame, DataFrame]:
+    """All head-to-head records, and the `meetings`, `wins` and `opponents` of each player who has any."""
+    records = records_from_counts(materialize(pair_counts(league)), min_meetings=1)
+    players = records.groupBy("player_id").agg(
+        F.expr("sum(total_matches) AS meetings"),
+        F.expr("sum(winning_matches) AS wins"),
+        F.expr("count(*) AS opponents"),
+    )
+    return records, materialize(players)
 
 
-def _direct_route(league: League) -> tuple[DataFrame, list[_Hop]]:
+def _direct_route(league: League) -> tuple[DataFrame, Network]:
     """The players who have met anyone, and one hop from losers to those who beat them."""
-    records = materialize(records_from_counts(pair_counts(league), min_meetings=1))
-    lost = F.col("total_matches") - F.col("winning_matches")
-    players = materialize(records.groupBy("player_id").agg(F.sum(lost).alias("losses")))
-    count = players.count()
-    edges = records.join(broadcast_if_small(players, count), "player_id").where(lost > 0)
-    edges = edges.select("player_id", "opponent_id", lost / F.col("losses"))
-    return players, [_hop(edges.union(players.selectExpr("player_id", "player_id", "0D")), count)]
+    records, players = _records_and_players(league)
+    players = players.withColumn("losses", F.expr("meetings - wins"))
+    nodes = players.selectExpr("0", "player_id", "opponents", "losses").toDF(*_NODES)
+    edges = records.selectExpr("0", "opponent_id", "player_id", "winning_matches").toDF(*_EDGES)
+    return players, Network.of(nodes, edges.where("weight > 0"))
 
 
-def _route_by_match(league: League) -> tuple[DataFrame, list[_Hop]]:
+def _route_by_match(league: League) -> tuple[DataFrame, Network]:
     """The same flow in two hops, from losers into a match and on to its winners.
 
     This stays linear in a match with very many players. What an account on both sides would pass
-    to itself is taken off again by way of a stop of its own.
+    to itself is taken off again by way of a stop of its own. Stops have -1 in place of losses.
     """
-    seats = materialize(decided_seats(league))
-    sided = with_totals(seats, ["match_id"], "player_id", winners=F.sum("won"), losers=F.sum("lost"))
+    seats = materialize(decided_seats(league).withColumn("seat", F.monotonically_increasing_id()))
+    totals = {"winners": F.sum("won"), "losers": F.sum("lost"), "stop": F.min("seat")}
+    sided = with_totals(seats, ["match_id"], "player_id", **totals)
     players = sided.groupBy("player_id").agg(
         F.expr("sum(won * (losers - lost)) AS wins"),
         F.expr("sum(lost * (winners - won)) AS losses"),
         F.expr("sum(won * lost) AS self_meetings"),
+        F.expr("count(*) AS matches"),
+        F.expr("-1 - min(seat) AS own_stop"),
     )
-    per_loss = F.coalesce(F.try_divide(F.lit(1), "losses"), F.lit(0.0))
-    players = materialize(players.where("wins + losses > 0").withColumn("per_loss", per_loss))
-    count = players.count()
+    players = materialize(players.where("wins + losses > 0"))
+
+    listed = sided.join(broadcast_if_small(players.select("player_id"), players.count()), "player_id")
+    own = players.selectExpr("player_id", "own_stop AS stop", "1L AS won", "-self_meetings AS lost")
+    visits = materialize(unite(listed.select(*own.columns), own.where("lost != 0")))
+    stops = visits.groupBy("stop").count().selectExpr("1", "stop", "count", "-1L")
+    nodes = players.selectExpr("0", "player_id", "matches + 1", "losses").union(materialize(stops))
+    outward = visits.where("lost != 0").selectExpr("1", "player_id", "stop", "lost")
+    inward = visits.where("won != 0").selectExpr("0", "stop", "player_id", "won")
+    return players, Network.of(nodes.toDF(*_NODES), outward.union(inward).toDF(*_EDGES), layers=2)
+
+
+def _score_flow(damping: float) -> Rule:
+    """A player's `flow` is their score for each meeting lost. A stop passes on what it receives."""
+
+    def start(nodes: Arrays) -> Arrays:
+        return {"flow": 1 / np.maximum(nodes["losses"], 1)}
+
+    def gather(edges: Arrays, values: Arrays) -> Arrays:
+        inflow = np.bincount(edges["target"], edges["weight"] * values["flow"][edges["source"]])
+        return {"target": np.arange(len(inflow)), "inflow": inflow}
+
+    def update(nodes: Arrays, arrivals: Arrays) -> Arrays:
+        inflow = np.bincount(arrivals["target"], arrivals["inflow"], len(nodes["id"]))
+        score = np.where(nodes["losses"] < 0, inflow, 1 - damping + damping * inflow)
+        return {"flow": score / np.maximum(nodes["losses"], 1)}
 
-    listed = seats.join(broadcast_if_small(players, count), "player_id")
-    match, own = "struct(match_id AS id, false AS is_own)", "struct(player_id AS id, true AS is_own)"
-    outward = listed.where("lost > 0").selectExpr("player_id", match, "lost * per_loss")
-    outward = outward.union(players.selectExpr("player_id", own, "-self_meetings * per_loss"))
-    inward = listed.where("won > 0").selectExpr(match, "player_id", "won")
-    inward = inward.union(players.selectExpr(own, "player_id", "1"))
-    return players, [_hop(outward, count), _hop(inward, count + league.matches.count())]
+    return Rule(start, gather, update)
 
 
 def pagerank(
@@ -85,35 +101,21 @@ def pagerank(
     usual damping, less than that much movement is then still to come.
     """
     has_crowds = bool(Crowds.for_pairing(league.results, ["match_id"]))
-    players, hops = _route_by_match(league) if has_crowds else _direct_route(league)
-    inflow = F.sum(F.col("weight") * F.col("score"))
-    arrivals = [*[inflow] * (len(hops) - 1), 1 - damping + damping * inflow]
-
-    scores = players.selectExpr("player_id AS source", "1D AS score")
+    players, network = _route_by_match(league) if has_crowds else _direct_route(league)
+    rule, arrivals = _score_flow(damping), None
+    flows = players.selectExpr("player_id AS id", "1 / greatest(losses, 1) AS flow")
     for _ in range(0, max_steps, _STEPS_PER_CHECK):
-        earlier = broadcast_if_small(scores.toDF("source", "earlier"), hops[0].sources)
-        for hop, arrival in list(zip(hops, arrivals)) * _STEPS_PER_CHECK:
-            flows = hop.hubs.lookup(hop.edges, broadcast_if_small(scores, hop.sources), "target")
-            scores = flows.groupBy("target").agg(arrival).toDF("source", "score")
-        scores = materialize(scores)
-        compared = scores.join(earlier, "source")
-        change, mean = compared.selectExpr("max(abs(earlier / score - 1))", "avg(score)").first()
+        arrivals = network.advance(rule, arrivals, _STEPS_PER_CHECK)
+        earlier = never_broadcast(flows.toDF("id", "earlier"))
+        flows = materialize(network.values(rule, arrivals, "flow double"))
+        (change,) = flows.join(earlier, "id").selectExpr("max(abs(earlier / flow - 1))").first()
         if change is None or change <= tolerance:
-            return scores.select("source", F.col("score") / (mean or 1.0)).toDF("player_id", "score")
+            scores = players.join(never_broadcast(flows.toDF("player_id", "flow")), "player_id")
+            scores = materialize(scores.selectExpr("player_id", "flow * greatest(losses, 1) AS score"))
+            return scores.withColumn("score", F.col("score") / (scores.agg(F.avg("score")).first()[0] or 1.0))
     raise ArithmeticError(f"PageRank has not converged in {max_steps} steps")
 
 
-def _records_and_players(league: League) -> tuple[DataFrame, DataFrame]:
-    """All head-to-head records, and the `meetings`, `wins` and `opponents` of each player who has any."""
-    records = records_from_counts(materialize(pair_counts(league)), min_meetings=1)
-    players = records.groupBy("player_id").agg(
-        F.expr("sum(total_matches) AS meetings"),
-        F.expr("sum(winning_matches) AS wins"),
-        F.expr("count(*) AS opponents"),
-    )
-    return records, materialize(players)
-
-
 def bradley_terry(league: League, iterations: int = 20) -> DataFrame:
     """Bradley-Terry strengths by minorisation-maximisation (Hunter, Annals of Statistics, 2004).
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from matchprint.operators.matches.ratings import _score_flow
 from matchprint.operators.networks import Network, Rule
 from tests.comparing import rows_of
 
@@ -27,3 +28,10 @@ def test_edges_stay_in_place_and_those_of_a_hub_are_spread(cramped, capsys):
     assert arrivals.where("block != sender").count() == network.parts.count() - 1
     totals = rows_of(network.values(rule, arrivals, "total double"))
     assert totals == [(0, 0), *((leaf, 820) for leaf in range(1, 41))]
+
+
+def test_scores_reach_a_hub_from_all_parts(cramped):
+    network, rule = star(cramped), _score_flow(0.85)
+    flows = dict(rows_of(network.values(rule, network.advance(rule), "flow double")))
+    assert flows.pop(0) == pytest.approx((0.15 + 0.85 * 40) / 40)
+    assert list(flows.values()) == pytest.approx([0.15 + 0.85 / 40] * 40)
