@@ -7,6 +7,7 @@ from matchprint.functions.paths import solution_name
 from matchprint.functions.text import normalize_source
 from matchprint.functions.winnowing import STANDARD
 from matchprint.operators.changes import latest_per_key
+from matchprint.operators.copies.corpus import tasks_for_content
 from matchprint.plans.copy_reports import export_tree
 from matchprint.plans.definitions import FILES, NORMALIZED, murmur3_of, solution, winnowed
 from matchprint.sources.file_tree import read_tree
@@ -146,9 +147,11 @@ def retained_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint hashes, with repeats, that a file and its latest resubmission both have."""
     resubmitted = read_table(spark, data_dir, "source_changes").where(~F.col("is_deleted"))
     latest = latest_per_key(resubmitted, ["path"], ["modified_at", "change_id"])
-    originals = read_texts(spark, data_dir).join(resubmitted, "path", "left_semi")
+    originals = read_table(spark, data_dir, "source_files").join(resubmitted, "path", "left_semi")
+    tasks = tasks_for_content(originals.select("content").union(latest.select("content")), STANDARD.density)
     gram_hash = F.explode(STANDARD.fingerprints(normalize_source("content"))["gram_hash"]).alias("gram_hash")
-    return originals.select("path", gram_hash).intersectAll(latest.select("path", gram_hash))
+    before, after = (side.repartition(tasks, "path") for side in (originals, latest))
+    return before.select("path", gram_hash).intersectAll(after.select("path", gram_hash))
 
 
 _LATEST = f"""

@@ -48,3 +48,19 @@ def assert_small_slices(slices):
 def test_winnowing_hands_back_a_large_batch_in_slices(monkeypatch, column):
     monkeypatch.setattr(winnowing, "F", BareFunctions())
     assert_small_slices(column(winnowing.STANDARD)(iter([TEXTS])))
+
+
+@pytest.mark.parametrize(
+    ("job", "key", "rows"),
+    [
+        (corpus_lookups.retained_fingerprints, "path", 200),
+    ],
+)
+def test_tasks_follow_the_rows_that_they_make(spark, data_dirs, capsys, job, key, rows):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, str(rows * 8 // task_count(session)))
+    result = job(session, data_dirs["small"])
+    result.explain()
+    tasks = re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert max(map(int, tasks)) > task_count(session)
+    assert_matches_sql(result.toArrow(), sql_of(job), data_dirs["small"])
