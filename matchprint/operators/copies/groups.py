@@ -12,6 +12,7 @@ from matchprint.operators.copies.corpus import numbered
 from matchprint.operators.copies.overlap import describe
 from matchprint.operators.copies.pairs import differ_in
 from matchprint.operators.copies.search import search
+from matchprint.operators.copies.shards import search_among
 from matchprint.operators.skew import Crowds
 from matchprint.sources.scratch import materialize
 
@@ -52,7 +53,8 @@ class CopyGroups:
 
     def contained_groups(self, threshold: float) -> DataFrame:
         """The pairs of different groups with a containment of at least `threshold`."""
-        return search(self.probes(threshold), scope=self.scope)
+        probes = self.probes(threshold)
+        return search(probes, scope=self.scope) if self.scope else search_among(probes)
 
     def pairs_with(self, instances: "CopyGroups", group_pairs: DataFrame) -> DataFrame:
         """The pairs of documents behind pairs of one of these groups and one of `instances`."""

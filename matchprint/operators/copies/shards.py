@@ -111,9 +111,58 @@ def _pairs(tiles: DataFrame, visitors_only: bool = False) -> DataFrame:
     return tiles.mapInArrow(measure, schema)
 
 
+def _routes(shards: DataFrame, shard_count: int, per_bundle: int = 32) -> DataFrame:
+    """(`id`, `shards`) of the probes that pass other shards' filters; null stands for very many."""
+
+    def summarize(batches: Batches) -> Batches:
+        for batch in batches:
+            filters = [pack(bits=term_filter(unpack(index))) for index in batch["index"]]
+            yield pa.record_batch({"shard": batch["shard"], "bits": pa.array(filters, pa.binary())})
+
+    def screen(batches: Batches) -> Batches:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            labels, (others, filters) = row["labels"].values, row["filters"].values.flatten()
+            filters, others = (unpack(bits)["bits"] for bits in filters), others.to_numpy()
+            passes = pass_filters(unpack(row["index"]), labels.field("required").to_numpy(), filters)
+            passes &= others != row["shard"].as_py()
+            counts = passes.sum(axis=1)
+            routes = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), others[passes.nonzero()[1]])
+            yield pa.record_batch({"id": labels.field("id"), "shards": routes}).filter(counts > 0)
+
+    filters = shards.select("shard", "index").mapInArrow(summarize, "shard long, bits binary")
+    bundles = shard_count // per_bundle + 1
+    filters = filters.withColumn("bundle", F.pmod(F.hash("shard"), bundles)).repartition(bundles, "bundle")
+    filters = filters.groupBy("bundle").agg(F.collect_list(F.struct("shard", "bits")).alias("filters"))
+    passed = _each_with_each(shards, materialize(filters)).mapInArrow(screen, "id long, shards array<long>")
+    few = F.flatten(F.collect_list(F.when(F.size("shards") <= _MAX_ROUTES, F.col("shards"))))
+    return passed.groupBy("id").agg(F.when(F.sum(F.size("shards")) <= _MAX_ROUTES, few).alias("shards"))
+
+
 def search_all_shards(probes: DataFrame, index: DataFrame) -> DataFrame:
     """Exactly the pairs of a probe and an indexed document that share the probe's `required` tokens.
 
     Every probe is shown to every shard, which suits small probes that most shards could satisfy.
     """
     return _pairs(_with_all_shards(_members(probes), _shards(index)))
+
+
+def search_among(probes: DataFrame) -> DataFrame:
+    """Exactly the pairs of different probes that share the first one's `required` tokens.
+
+    Each shard is searched for its own probes. A probe travels only to those other shards whose
+    Bloom filter passes enough of its tokens, so most never leave their own.
+    """
+    shards = _shards(probes)
+    shard_count = shards.count()
+    at_home = shards.selectExpr("*", "labels AS probe_labels", "index AS probes")
+
+    routes = materialize(_routes(shards, shard_count))
+    route_count = routes.agg(F.sum(F.greatest(F.size("shards"), F.lit(1)))).first()[0] or 0
+    leaving = materialize(_members(probes).join(broadcast_if_small(routes, route_count), "id"))
+    tasks = max(shard_count, 1)
+    routed = leaving.withColumn("shard", F.explode("shards")).drop("shards")
+    routed = _as_probes(_blocks(routed.repartition(tasks, "shard").sortWithinPartitions("shard")))
+    hosts, visitors = (side.repartition(tasks, "shard") for side in (shards, routed))
+    visits = hosts.join(never_broadcast(visitors), "shard")
+    abroad = visits.unionByName(_with_all_shards(leaving.where("shards IS NULL"), shards))
+    return unite(_pairs(at_home).where("inspected.id != instance.id"), _pairs(abroad, visitors_only=True))

@@ -31,3 +31,12 @@ def test_screening_shuffles_no_candidates_and_misses_no_small_document(cramped,
     pairs.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert_all_pairs(pairs, sets, 50)
+
+
+def test_a_corpus_in_many_shards_is_searched_without_a_row_per_token(cramped, capsys):
+    cramped.conf.set(ROWS_PER_TASK, "10")
+    sets, documents = skewed_sets(cramped)
+    pairs = contained_pairs(documents, key="id")
+    pairs.explain()
+    assert "term#" not in capsys.readouterr().out
+    assert_all_pairs(pairs, sets, 80)
