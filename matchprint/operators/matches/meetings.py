@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from matchprint.operators.graphs import directed_triangles
 from matchprint.operators.matches.league import ROLES, League
 from matchprint.operators.skew import Crowds, unite, with_totals
-from matchprint.session import side_by_side
+from matchprint.session import side_by_side, tasks_for
 
 MIN_MEETINGS = 5
 
+# The ten seats of an ordinary match make 25 meetings.
+_MEETINGS_PER_SEAT = 2.5
+
 # HyperLogLog sketches with 2^13 registers: a standard error of 1.15%, and exact for small sets.
 _SKETCH_BITS = 13
 
@@ -23,20 +26,26 @@ def meetings(
     carry: Sequence[str] = (),
     totals: dict[str, Column] | None = None,
     crowds: Crowds | None = None,
+    seat_count: int | None = None,
 ) -> DataFrame:
     """Meetings as the `within` columns, `winner`, `loser` and their number, `meetings`.
 
     The two sides are structs of the account's `id`, the `carry` columns, `seats` and the sums in
     `totals`. Unknown accounts are still there, and one on both sides meets itself. Ordinary matches
     are small and simply joined. In one with very many rows, each account's rows are first merged
-    and the join is cut into tiles. Pass those `crowds` if a cheaper table than the results shows them.
+    and the join is cut into tiles. Matches are dealt out by the meetings that they make, so that a
+    task has a bounded number. Pass `crowds` and `seat_count` if a cheaper table than the results shows them.
     """
     totals = {"seats": F.lit(1).cast("long")} | (totals or {})
     if crowds is None:
         crowds = Crowds.for_pairing(league.results, within)
     seats = league.results.dropna(subset="player_id").withColumns(totals)
     seats = seats.selectExpr(*within, "player_id AS id", "is_radiant", *totals)
-    seats = league.with_results(crowds.compress(seats, list(totals))).outcomes()
+    if seat_count is None:
+        seat_count = league.results.count()
+    tasks = tasks_for(seats.sparkSession, int(seat_count * _MEETINGS_PER_SEAT))
+    seats = crowds.compress(seats, list(totals)).repartition(tasks, "match_id")
+    seats = league.with_results(seats).outcomes()
     side = F.struct("id", *carry, *totals)
     winners = seats.where("is_winner").select(*within, side.alias("winner"))
     losers = seats.where("NOT is_winner").select(*within, side.alias("loser"))
@@ -135,7 +144,7 @@ def records_by_name(league: League, min_meetings: int = MIN_MEETINGS) -> DataFra
     seats = busy.lookup(league.results, aliases, "match_id")
     merged = league.with_results(seats.selectExpr("alias AS player_id", "match_id", "is_radiant"))
     counts = (
-        _by_pair(meetings(merged, crowds=crowded))
+        _by_pair(meetings(merged, crowds=crowded, seat_count=league.results.count()))
         .agg(*_wins_of_each())
         .selectExpr("*", "if(low = high, 1, 2) AS sides")
         .withColumn("total", F.expr("low_wins + if(low = high, low_wins, high_wins)"))

@@ -179,7 +179,8 @@ SELECT match_id, player_id, player_name, pos, gold, duration_sec FROM participat
 def match_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who faced whom in each match, from both sides."""
     league = read_league(spark, data_dir)
-    met = between_different_players(meetings(league.with_results(league.of_known_seats(league.results))))
+    known = league.with_results(league.of_known_seats(league.results))
+    met = between_different_players(meetings(known, seat_count=league.results.count()))
     beat = met.selectExpr("match_id", "winner.id AS winner", "loser.id AS loser").distinct()
     return beat.selectExpr(
         "match_id",
