@@ -71,7 +71,7 @@ def widespread_hashes(
 def colliding_hashes(files: DataFrame, scheme: Winnowing = STANDARD) -> DataFrame:
     """The hashes whose fingerprints stand for more than one gram."""
     grams = materialize(
-        _hash_holdings(files, scheme)
+        _hash_holdings(spread_files(files, scheme.density), scheme)
         .groupBy("gram_hash", "k_gram")
         .agg(F.count_if("is_first").alias("files"), F.count("*").alias("occurrences"))
     )
