@@ -10,7 +10,8 @@ from matchprint.functions.paths import folder_of, solution_name
 from matchprint.functions.winnowing import STANDARD, Winnowing, fingerprint_count
 from matchprint.operators.copies.corpus import fingerprint_rows, gram_rows, source_documents, spread_files
 from matchprint.operators.copies.reports import BOILERPLATE_ABOVE
-from matchprint.operators.skew import broadcast_if_small
+from matchprint.operators.skew import Crowds, broadcast_if_small
+from matchprint.session import max_broadcast_rows, max_group_rows, tasks_for
 from matchprint.sources.scratch import materialize
 
 # This selects HyperLogLog sketches with 2^13 registers.
@@ -53,11 +54,19 @@ def widespread_hashes(
     files: DataFrame, above: int = BOILERPLATE_ABOVE, scheme: Winnowing = STANDARD
 ) -> DataFrame:
     """The hashes that more than `above` files have as a fingerprint."""
+    spark, files = files.sparkSession, spread_files(files, scheme.density)
     held = source_documents(files).select(F.inline(scheme.hash_counts("text")))
     counts = held.groupBy("gram_hash").agg(F.count("*").alias("files"))
+    hashes, holdings = materialize(counts.where(F.col("files") > above)), _hash_holdings(files, scheme)
+    count, holders = hashes.agg(F.count("*"), F.sum("files")).first()
+    if count <= max_broadcast_rows(spark):
+        holdings = holdings.join(F.broadcast(hashes), "gram_hash")
+    else:
+        everywhere = Crowds.among(hashes, ["gram_hash"], "files", max_group_rows(spark))
+        salt, tasks = F.struct("folder", "position"), tasks_for(spark, holders)
+        holdings = everywhere.lookup(holdings, hashes.hint("shuffle_hash"), salt, tasks=tasks)
     return (
-        _narrowed_to(_hash_holdings(files, scheme), counts.where(F.col("files") > above))
-        .groupBy("gram_hash", "files", "folder", "k_gram")
+        holdings.groupBy("gram_hash", "files", "folder", "k_gram")
         .count()
         .groupBy("gram_hash", "files")
         .agg(

@@ -137,17 +137,31 @@ class Crowds:
         return self._join(rows, "left").select(*rows.columns, block.alias("block"))
 
     def lookup(
-        self, rows: DataFrame, entities: DataFrame, salt_by: Column | str, how: str = "inner"
+        self,
+        rows: DataFrame,
+        entities: DataFrame,
+        salt_by: Column | str,
+        how: str = "inner",
+        tasks: int | None = None,
     ) -> DataFrame:
-        """Join a table with one row per key, salting the crowded keys over all tasks."""
+        """Join a table with one row per key, salting the crowded keys over all tasks.
+
+        Give the number of `tasks` where the joined rows are too many for Spark's own choice.
+        """
+
+        def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+            if tasks:
+                left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+            return left.join(right, keys, how)
+
         if not self:
-            return rows.join(entities, self.keys, how)
+            return join(rows, entities, self.keys)
         salts = F.when(F.col(_SIZE).isNull(), 1).otherwise(task_count(rows.sparkSession) * _SALTS_PER_TASK)
         one_salt = F.pmod(F.xxhash64(salt_by), salts).alias("_salt")
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)).alias("_salt")
         salted = self._join(rows, "left").select(*rows.columns, one_salt)
         copied = self._join(entities, "left").select(*entities.columns, every_salt)
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return join(salted, copied, [*self.keys, "_salt"]).drop("_salt")
 
     def join(
         self, left: DataFrame, right: DataFrame, left_id: Column | str, right_id: Column | str

@@ -55,6 +55,7 @@ def test_winnowing_hands_back_a_large_batch_in_slices(monkeypatch, column):
     [
         (corpus_lookups.retained_fingerprints, "path", 200),
         (match_lookups.match_opponents, "match_id", 500),
+        (corpus_audits.boilerplate_fingerprints, "path", 500),
     ],
 )
 def test_tasks_follow_the_rows_that_they_make(spark, data_dirs, capsys, job, key, rows):
