@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from matchprint.functions.packed import portions
+
 # The module travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -89,19 +91,24 @@ def _matches(texts: pa.Array, others: pa.Array, length: int) -> Iterator[tuple[n
 
     A text that is in several neighbouring pairs is cut into grams only once.
     """
-    sizes = pc.add(pc.binary_length(texts), pc.binary_length(others)).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_PER_SLICE)) + 1
-    for first, last in pairwise([0, *cuts, len(texts)]):
-        both = pa.concat_arrays([texts[first:last], others[first:last]]).dictionary_encode()
-        codes, grams, different = _gram_numbers(both.dictionary, length)
-        offered_by = np.full(different, -1)
-        for own, other in both.indices.to_numpy().reshape(2, -1).T:
-            offered_by[grams[other]] = other
-            starts = np.flatnonzero(offered_by[grams[own]] == other)
-            depth = np.zeros(len(codes[own]) + 1, np.int32)
-            depth[starts] = 1
-            depth[starts + length] -= 1
-            yield codes[own], np.cumsum(depth[:-1]) > 0
+    both = pa.concat_arrays([texts, others]).dictionary_encode()
+    codes, grams, different = _gram_numbers(both.dictionary, length)
+    offered_by = np.full(different, -1)
+    for own, other in both.indices.to_numpy().reshape(2, -1).T:
+        offered_by[grams[other]] = other
+        starts = np.flatnonzero(offered_by[grams[own]] == other)
+        depth = np.zeros(len(codes[own]) + 1, np.int32)
+        depth[starts] = 1
+        depth[starts + length] -= 1
+        yield codes[own], np.cumsum(depth[:-1]) > 0
+
+
+def _slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[list[pa.Array]]:
+    """Batches that start with two columns of texts, in slices of a bounded number of bytes."""
+    for columns in batches:
+        sizes = pc.add(*map(pc.binary_length, columns[:2])).to_numpy()
+        for part in portions(sizes, _BYTES_PER_SLICE):
+            yield [column[part] for column in columns]
 
 
 def common_passages(text: Column | str, other: Column | str, length: int) -> Column:
@@ -111,9 +118,10 @@ def common_passages(text: Column | str, other: Column | str, length: int) -> Col
         edges = np.flatnonzero(np.diff(matched, prepend=False, append=False)).reshape(-1, 2).tolist()
         return [(start, end - start, codes[start:end].tobytes().decode("utf-32-le")) for start, end in edges]
 
-    def passages(texts: pa.Array, others: pa.Array) -> pa.Array:
+    def passages(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         fields = pa.struct({"start_position": pa.int32(), "n_chars": pa.int32(), "passage": pa.string()})
-        return pa.array([stretches(*found) for found in _matches(texts, others, length)], pa.list_(fields))
+        for texts, others in _slices(batches):
+            yield pa.array([stretches(*found) for found in _matches(texts, others, length)], pa.list_(fields))
 
     return F.arrow_udf(passages, "array<struct<start_position:int,n_chars:int,passage:string>>")(text, other)
 
@@ -123,10 +131,11 @@ def matched_chars_per_line(
 ) -> Column:
     """For each raw line, its matched non-space characters, given how many of those `text` kept."""
 
-    def per_line(texts: pa.Array, others: pa.Array, kept: pa.Array) -> pa.Array:
-        visible = [matched[codes != ord(" ")] for codes, matched in _matches(texts, others, length)]
-        matched_before = np.cumsum(np.concatenate([[False], *visible]), dtype=np.int32)
-        counts = np.diff(matched_before[np.append(0, np.cumsum(kept.flatten().to_numpy()))])
-        return pa.ListArray.from_arrays(pc.subtract(kept.offsets, kept.offsets[0]), counts)
+    def per_line(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, others, kept in _slices(batches):
+            visible = [matched[codes != ord(" ")] for codes, matched in _matches(texts, others, length)]
+            matched_before = np.cumsum(np.concatenate([[False], *visible]), dtype=np.int32)
+            counts = np.diff(matched_before[np.append(0, np.cumsum(kept.flatten().to_numpy()))])
+            yield pa.ListArray.from_arrays(pc.subtract(kept.offsets, kept.offsets[0]), counts)
 
     return F.arrow_udf(per_line, "array<int>")(text, other, kept_per_line)

@@ -50,6 +50,14 @@ def test_winnowing_hands_back_a_large_batch_in_slices(monkeypatch, column):
     assert_small_slices(column(winnowing.STANDARD)(iter([TEXTS])))
 
 
+def test_matched_lines_come_back_in_slices(monkeypatch):
+    monkeypatch.setattr(overlaps, "F", BareFunctions())
+    per_line = overlaps.matched_chars_per_line("texts", "others", "kept", 19)
+    slices = list(per_line(iter([(TEXTS, TEXTS, pa.array([[400, 600]] * len(TEXTS)))])))
+    assert_small_slices(slices)
+    assert pa.concat_arrays(slices).to_pylist() == [[400, 600]] * len(TEXTS)
+
+
 @pytest.mark.parametrize(
     ("job", "key", "rows"),
     [
