@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchprint.functions.overlaps import shared_tokens, with_shared_matrix
 from matchprint.operators.copies.pairs import SIDES, differ_in
 from matchprint.operators.skew import Crowds
-from matchprint.session import max_direct_scope, task_count
+from matchprint.session import bound_arrow_batches, max_direct_scope, task_count
 
 
 def describe(documents: DataFrame) -> Column:
@@ -38,6 +38,7 @@ def compare_directly(probes: DataFrame, index: DataFrame | None, scopes: Crowds)
     Without an index, the probes are measured against all probes, themselves included. This suits
     scopes of bounded size, and reports whose very result is the whole matrix.
     """
+    bound_arrow_batches(probes.sparkSession)
     blocks = _blocks(probes, scopes)
     if index is None and not scopes:
         tiles = blocks.withColumn("others", F.col("members"))

@@ -58,6 +58,16 @@ def test_matched_lines_come_back_in_slices(monkeypatch):
     assert pa.concat_arrays(slices).to_pylist() == [[400, 600]] * len(TEXTS)
 
 
+@pytest.mark.parametrize("own", [None, "32m"])
+def test_folders_reach_python_in_bounded_batches(cramped, data_dirs, own):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    cramped.conf.unset(setting)
+    if own:
+        cramped.conf.set(setting, own)
+    copy_reports.containment_matrix(cramped, data_dirs["small"])
+    assert cramped.conf.get(setting) == (own or "16m")
+
+
 @pytest.mark.parametrize(
     ("job", "key", "rows"),
     [
