@@ -75,6 +75,7 @@ def test_folders_reach_python_in_bounded_batches(cramped, data_dirs, own):
         (match_lookups.match_opponents, "match_id", 500),
         (corpus_audits.boilerplate_fingerprints, "path", 500),
         (rivalries.head_to_head, "match_id", 500),
+        (rivalries.player_nemesis, "match_id", 500),
     ],
 )
 def test_tasks_follow_the_rows_that_they_make(spark, data_dirs, capsys, job, key, rows):
