@@ -113,3 +113,15 @@ def matches(probes: Arrays, required: np.ndarray, shard: Arrays) -> Iterator[tup
             shared = counts[part] + np.diff(np.append(0, np.cumsum(found))[np.cumsum(left)], prepend=0)
             if (reached := shared >= required[probe]).any():
                 yield probe[reached], other[reached], shared[reached]
+
+
+def with_evidence(
+    found: Iterable[tuple[np.ndarray, ...]], clues: pa.ListArray, evidence: np.ndarray, shard: Arrays
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Those of a shard's `matches` in which the set holds `evidence` of the probe's rare `clues`."""
+    shown = [probe << 16 | other for probe, other, _ in matches(invert(clues), evidence, shard)]
+    shown = np.concatenate([*shown, [np.iinfo(np.int64).max]])
+    for probe, other, shared in found:
+        pairs = probe << 16 | other
+        if (kept := (evidence[probe] == 0) | (shown[np.searchsorted(shown, pairs)] == pairs)).any():
+            yield probe[kept], other[kept], shared[kept]

@@ -72,6 +72,16 @@ def _prefixes(wanted: DataFrame) -> DataFrame:
     return materialize(ranked.where("commonness > required - evidence").drop("commonness", "required"))
 
 
+def rare_clues(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """(`id`, `clues`, `evidence`): each prefix, and how much of it a partner has. A common one asks none."""
+    block = max_pair_block(probes.sparkSession)
+    is_common = f"max(holders) > {block} AND sum(holders) > {block} * min(evidence)"
+    return index_terms(probes, index).prefixes.groupBy("id").agg(
+        F.expr(f"if({is_common}, array(), collect_list(term)) AS clues"),
+        F.expr(f"if({is_common}, 0, min(evidence)) AS evidence"),
+    )
+
+
 def find_candidates(prefixes: DataFrame, postings: DataFrame) -> DataFrame:
     """(`inspected_id`, `instance_id`) wherever the evidence suffices. Long postings are salted."""
     spark = prefixes.sparkSession

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from matchprint.functions.packed import pack, portions, unpack
-from matchprint.functions.shard_batch import MAX_SETS, invert, matches, pass_filters, term_filter
+from matchprint.functions.shard_batch import (
+    MAX_SETS,
+    invert,
+    matches,
+    pass_filters,
+    term_filter,
+    with_evidence,
+)
 from matchprint.operators.copies.overlap import describe
 from matchprint.operators.skew import broadcast_if_small, never_broadcast, unite
 from matchprint.session import bound_arrow_batches, packed_rows_per_task
@@ -28,6 +35,7 @@ Batches = Iterator[pa.RecordBatch]
 _MAX_ROUTES = 16
 
 _PIECES_PER_BLOCK = 16
+_CLUES = ("clues", "evidence")
 
 
 def _token_count(documents: DataFrame) -> int:
@@ -94,10 +102,10 @@ def _as_probes(blocks: DataFrame) -> DataFrame:
 
 def _pairs(tiles: DataFrame, visitors_only: bool = False) -> DataFrame:
     """The pairs in rows of a shard and a block of probes; if asked, only of probes from other shards."""
-    schema = StructType()
-    for side, labels in (("inspected", "probe_labels"), ("instance", "labels")):
-        schema.add(side, tiles.schema[labels].dataType.elementType)
-    names = schema.add("shared", "long").names
+    asked, held = (tiles.schema[labels].dataType.elementType for labels in ("probe_labels", "labels"))
+    inspected = StructType([field for field in asked if field.name not in _CLUES])
+    schema = StructType().add("inspected", inspected).add("instance", held).add("shared", "long")
+    names, labels, has_clues = schema.names, inspected.names, "clues" in asked.names
 
     def measure(batches: Batches) -> Batches:
         for tile in (tile for batch in batches for tile in batch.to_struct_array()):
@@ -105,7 +113,13 @@ def _pairs(tiles: DataFrame, visitors_only: bool = False) -> DataFrame:
             required = asking.field("required").to_numpy().astype(np.int64)
             if visitors_only:
                 required[np.isin(asking.field("id"), offered.field("id"))] = np.iinfo(np.int32).max
-            for probe, other, shared in matches(unpack(tile["probes"]), required, unpack(tile["index"])):
+            shard = unpack(tile["index"])
+            found = matches(unpack(tile["probes"]), required, shard)
+            if has_clues:
+                clues, evidence = map(asking.field, _CLUES)
+                found = with_evidence(found, clues, evidence.to_numpy(), shard)
+                asking = pa.RecordBatch.from_struct_array(asking).select(labels).to_struct_array()
+            for probe, other, shared in found:
                 yield pa.record_batch([asking.take(probe), offered.take(other), shared], names)
 
     return tiles.mapInArrow(measure, schema)
@@ -141,7 +155,8 @@ def _routes(shards: DataFrame, shard_count: int, per_bundle: int = 32) -> DataFr
 def search_all_shards(probes: DataFrame, index: DataFrame) -> DataFrame:
     """Exactly the pairs of a probe and an indexed document that share the probe's `required` tokens.
 
-    Every probe is shown to every shard, which suits small probes that most shards could satisfy.
+    Every probe is shown to every shard, which suits small probes that most shards could satisfy. If the
+    probes have the columns of `search.rare_clues`, a partner must also show that evidence.
     """
     return _pairs(_with_all_shards(_members(probes), _shards(index)))
 
