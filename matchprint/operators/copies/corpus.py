@@ -14,6 +14,7 @@ from matchprint.session import tasks_for
 from matchprint.sources.scratch import materialize
 
 _GRAMS_PER_BLOCK = 4096
+_GRAMS_PER_PIECE = 32
 
 
 def source_documents(files: DataFrame, *labels: str) -> DataFrame:
@@ -43,20 +44,25 @@ def gram_rows(documents: DataFrame, k: int) -> DataFrame:
     """The `k_gram` at every `position`, shorter near the end of a text.
 
     `is_kept` marks those that fingerprinting uses: the full ones, and a short text's first. Texts
-    are exploded block by block, so that a long one never becomes one huge array.
+    are exploded block by block, so that a long one never becomes one huge array, and grams are cut
+    from pieces so short that `substr` has little to rescan.
     """
     labels = documents.drop("text").columns
     blocks = _substrings("text", _GRAMS_PER_BLOCK + k - 1, every=_GRAMS_PER_BLOCK)
-    grams = _substrings("block", k, every=1)
-    position = F.col("block_no") * _GRAMS_PER_BLOCK + F.col("offset")
+    pieces = _substrings("block", _GRAMS_PER_PIECE + k - 1, every=_GRAMS_PER_PIECE)
+    pieces = F.slice(pieces, 1, _GRAMS_PER_BLOCK // _GRAMS_PER_PIECE)
+    offset, length = F.col("offset"), F.col("piece_length")
+    position = F.col("block_no") * _GRAMS_PER_BLOCK + F.col("piece_no") * _GRAMS_PER_PIECE + offset
     return (
         documents.select(*labels, F.posexplode(blocks).alias("block_no", "block"))
-        .select("*", F.posexplode(F.slice(grams, 1, _GRAMS_PER_BLOCK)).alias("offset", "k_gram"))
+        .select("*", F.posexplode(pieces).alias("piece_no", "piece"))
+        .withColumn("piece_length", F.length("piece"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.least(length, F.lit(_GRAMS_PER_PIECE)) - 1)))
         .select(
             *labels,
             position.alias("position"),
-            "k_gram",
-            ((F.length("k_gram") == k) | (position == 0)).alias("is_kept"),
+            F.substr("piece", offset + 1, F.lit(k)).alias("k_gram"),
+            ((offset + k <= length) | (position == 0)).alias("is_kept"),
         )
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchprint.functions.overlaps import shared_tokens
 from matchprint.functions.paths import folder_of, solution_name
+from matchprint.functions.run_counts import count_runs
 from matchprint.functions.shares import least_part
 from matchprint.functions.text import mask_identifiers, normalize_source, register_sql_functions
 from matchprint.functions.winnowing import STANDARD, Winnowing, tokens_of_counts, tokens_of_hash
@@ -29,7 +30,7 @@ from matchprint.operators.copies.pairs import (
 from matchprint.operators.copies.ranking import best_holders, best_pairs, first_copies
 from matchprint.operators.copies.search import fits_broadcast
 from matchprint.operators.skew import Crowds, broadcast_if_small, never_broadcast, unite, with_totals
-from matchprint.session import side_by_side, task_count
+from matchprint.session import side_by_side
 from matchprint.sources.file_tree import read_tree
 from matchprint.sources.scratch import materialize
 from matchprint.sources.views import publish
@@ -60,8 +61,12 @@ def open_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_stages(files: DataFrame, scheme: Winnowing = STANDARD) -> None:
     """Name the stages of fingerprinting for SQL. A stage is computed only if it is queried."""
-    register_sql_functions(files.sparkSession)
-    documents = publish("normalized_texts", source_documents(files))
+    _publish_stages_of(source_documents(files), scheme)
+
+
+def _publish_stages_of(documents: DataFrame, scheme: Winnowing) -> None:
+    register_sql_functions(documents.sparkSession)
+    publish("normalized_texts", documents)
     publish("characters", gram_rows(documents, 1).drop("is_kept").withColumnRenamed("k_gram", "ch"))
     grams = publish("grams", gram_rows(documents, scheme.k))
     publish("kept_grams", grams.where("is_kept").drop("is_kept"))
@@ -72,11 +77,11 @@ def publish_stages(files: DataFrame, scheme: Winnowing = STANDARD) -> None:
 def stage_counts(spark: SparkSession, root: str, scheme: Winnowing = STANDARD) -> DataFrame:
     """Publish the stages of a tree of files; count each file's rows and different values in each."""
     corpus = publish("corpus", materialize(open_corpus(spark, root)))
-    publish_stages(corpus.repartition(task_count(spark), "path"), scheme)
+    _publish_stages_of(materialize(source_documents(corpus)), scheme)
     counts = corpus.select("path", F.explode(F.lit(list(STAGE_VALUES))).alias("stage"))
     for stage, value in STAGE_VALUES.items():
-        values = spark.table(stage).groupBy("path", value).count()
-        totals = values.groupBy("path").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_distinct"))
+        # A stage spreads each file's one row without a shuffle, so the file's values come in one run.
+        totals = count_runs(spark.table(stage), "path", value)
         counts = counts.unionByName(totals.withColumn("stage", F.lit(stage)), allowMissingColumns=True)
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_distinct"))
     return counts.groupBy("path", "stage").agg(*sums)

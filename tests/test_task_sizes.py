@@ -68,6 +68,21 @@ def test_folders_reach_python_in_bounded_batches(cramped, data_dirs, own):
     assert cramped.conf.get(setting) == (own or "16m")
 
 
+def test_stages_are_counted_file_by_file(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    files = [("t/long.cs", "aя🧩" * 3000, START), ("t/short.cs", "a" * 25, START)]
+    counts = copy_reports.fingerprint_stage_views(session, write_tables(tmp_path, {"source_files": files}))
+    counts.explain()
+    assert not any("Aggregate" in line and "k_gram" in line for line in capsys.readouterr().out.splitlines())
+    assert rows_of(counts.where("stage LIKE '%grams'")) == [
+        ("t/long.cs", "grams", 9000, 12),
+        ("t/long.cs", "kept_grams", 8991, 3),
+        ("t/short.cs", "grams", 25, 10),
+        ("t/short.cs", "kept_grams", 16, 1),
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "key", "rows"),
     [
