@@ -7,43 +7,71 @@ visitor's history. Players are never paired up, so each pass is linear in the nu
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchprint.functions.packed import Arrays
 from matchprint.operators.matches.league import League
-from matchprint.operators.skew import Crowds, broadcast_if_small, unite, with_totals
-from matchprint.sources.scratch import materialize, materialize_iteration
-
-
-def _majority(votes: DataFrame, voter: str, weight: Column) -> DataFrame:
-    """Each voter's best supported label; ties go to the label of the more active founder."""
-    tally = votes.groupBy(voter, "founder_games", "founder").agg(F.sum(weight).alias("support"))
-    best = F.max(F.struct("support", "founder_games", "founder")).alias("best")
-    return (
-        tally.groupBy(voter)
-        .agg(best, F.sum("support").alias("all_support"))
-        .select(voter, "best.*", "all_support")
+from matchprint.operators.networks import Network, Rule
+from matchprint.operators.skew import broadcast_if_small, unite, with_totals
+from matchprint.sources.scratch import materialize
+
+
+def _majority() -> Rule:
+    """Matches and players take their best supported label, a `founder`; ties go to the greater one.
+
+    A player has one vote in a match, and a match has as many as its label got.
+    """
+
+    def tally(voters: np.ndarray, founders: np.ndarray, votes: np.ndarray) -> Arrays:
+        labels, codes = np.unique(founders, return_inverse=True)
+        keys, groups = np.unique(voters.astype(np.int64) << 32 | codes, return_inverse=True)
+        support = np.bincount(groups, votes).astype(np.int64)
+        return {"target": keys >> 32, "founder": labels[keys.astype(np.int32)], "support": support}
+
+    def start(nodes: Arrays) -> Arrays:
+        return {"founder": nodes["founder"], "votes": np.ones(len(nodes["id"]), np.int32)}
+
+    def gather(edges: Arrays, values: Arrays) -> Arrays:
+        return tally(edges["target"], values["founder"][edges["source"]], values["votes"][edges["source"]])
+
+    def update(nodes: Arrays, arrivals: Arrays) -> Arrays:
+        voters, founders, support = tally(*map(arrivals.get, ("target", "founder", "support"))).values()
+        starts = np.flatnonzero(np.diff(voters, prepend=-1))
+        best = np.maximum.reduceat(support, starts)
+        return {
+            "founder": np.maximum.reduceat(np.where(support == best[voters], founders, -1), starts),
+            "votes": np.where(nodes["founder"] < 0, best, 1).astype(np.int32),
+            "affinity": best / np.add.reduceat(support, starts),
+        }
+
+    return Rule(start, gather, update, kept=("affinity",))
+
+
+def _seating(seats: DataFrame, players: DataFrame) -> Network:
+    """Players and matches as two layers. Founders are numbered by activity, then id; a match has -1."""
+    founders = players.orderBy("matches", "player_id").selectExpr(
+        "0 AS layer", "player_id AS id", "matches AS degree", "monotonically_increasing_id() AS founder"
     )
+    matches = seats.groupBy("match_id").count().selectExpr("1", "match_id", "count", "-1L")
+    both_ways = "stack(2, 1, player_id, match_id, 0, match_id, player_id) AS (layer, source, target)"
+    ids = seats.select(*(F.col(name).cast("long") for name in ("match_id", "player_id")))
+    return Network.of(materialize(founders).union(materialize(matches)), ids.selectExpr(both_ways), layers=2)
 
 
-def _propagate(seats: DataFrame, labels: DataFrame, max_passes: int) -> DataFrame:
+def _propagate(network: Network, max_passes: int) -> DataFrame:
     """Relabel the players until a pass repeats an earlier labelling, which a checksum shows."""
-    players = labels.count()
-    busy = Crowds.for_lookups(seats, ["player_id"], players)
-    huge = Crowds.hot_keys(seats, ["match_id"])
+    rule, arrivals = _majority(), None
     history: dict[int | None, DataFrame] = {}
-    for iteration in range(max_passes):
-        seated = busy.lookup(seats, broadcast_if_small(labels, players), "match_id")
-        hosts = _majority(seated, "match_id", F.lit(1))
-        played = huge.lookup(seated.select("match_id", "player_id"), hosts, "player_id")
-        chosen = _majority(played, "player_id", F.col("support")).selectExpr(
-            "player_id", "founder_games", "founder", "support / all_support AS affinity"
-        )
-        labels = materialize_iteration(chosen, iteration)
+    for _ in range(max_passes):
+        arrivals = network.advance(rule, arrivals)
+        labels = network.values(rule, arrivals, "founder long, votes int, affinity double")
+        labels = labels.selectExpr("id AS player_id", "founder", "affinity")
         checksum = labels.agg(F.bit_xor(F.xxhash64("player_id", "founder"))).first()[0]
         if checksum in history:
             cycle = list(history.values())[list(history).index(checksum) + 1 :]
-            best = F.max(F.struct("affinity", "founder_games", "founder")).alias("best")
+            best = F.max(F.struct("affinity", "founder")).alias("best")
             return reduce(unite, cycle, labels).groupBy("player_id").agg(best).select("player_id", "best.*")
         history[checksum] = labels
     raise ArithmeticError(f"the clubs have not settled in {max_passes} passes")
@@ -68,10 +96,9 @@ def discover_clubs(league: League, shared_above: float = 0.02, max_passes: int =
             ((doubled >= 3) & (doubled > F.count("*") * shared_above)).alias("is_shared_account"),
         )
     )
-    labels = accounts.where(~F.col("is_shared_account")).selectExpr(
-        "player_id", "matches AS founder_games", "player_id AS founder", "1.0D AS affinity"
-    )
-    settled = materialize(_propagate(seats, labels, max_passes))
+    shared = accounts.where("is_shared_account").select("player_id")
+    personal = seats.join(broadcast_if_small(shared, shared.count()), "player_id", "left_anti")
+    settled = materialize(_propagate(_seating(personal, accounts.where("NOT is_shared_account")), max_passes))
     totals = {"community_id": F.min("player_id"), "community_size": F.count("*")}
     members = with_totals(settled, ["founder"], "player_id", **totals)
     return accounts.join(members, "player_id", "left").select(

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from matchprint.operators.matches.clubs import _propagate, _seating
 from matchprint.operators.matches.ratings import _score_flow
 from matchprint.operators.networks import Network, Rule
 from tests.comparing import rows_of
@@ -35,3 +36,13 @@ def test_scores_reach_a_hub_from_all_parts(cramped):
     flows = dict(rows_of(network.values(rule, network.advance(rule), "flow double")))
     assert flows.pop(0) == pytest.approx((0.15 + 0.85 * 40) / 40)
     assert list(flows.values()) == pytest.approx([0.15 + 0.85 / 40] * 40)
+
+
+def test_a_visitor_is_outvoted_over_stored_seats(cramped):
+    lineups = [(1, 2, 3)] * 30 + [(4, 5, 6)] * 3 + [(1, 4, 5)]
+    rows = [(match, player) for match, lineup in enumerate(lineups) for player in lineup]
+    seats = cramped.createDataFrame(rows, "match_id long, player_id long")
+    players = seats.groupBy("player_id").count().toDF("player_id", "matches")
+    labels = _propagate(_seating(seats, players), max_passes=10)
+    founders = [founder for _, founder in rows_of(labels.select("player_id", "founder"))]
+    assert founders == [founders[0]] * 3 + [founders[3]] * 3 and founders[0] != founders[3]
