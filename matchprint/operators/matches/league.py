@@ -1,14 +1,14 @@
 """Players, matches and results, and the outcomes that follow from them."""
 
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.operators.sequences import Sequences
 from matchprint.operators.skew import Crowds, broadcast_if_small
-from matchprint.session import side_by_side
+from matchprint.session import max_broadcast_rows, side_by_side, tasks_for
 
 ROLES = (1, 2, 3, 4, 5)
 STATISTICS = ("gold", "kill", "death", "assist")
@@ -20,7 +20,10 @@ HISTORY_ORDER = ("finished_at", "match_id", "is_winner")
 
 
 def _with_outcome(seats: DataFrame) -> DataFrame:
-    return seats.selectExpr("*", "is_radiant = radiant_won AS is_winner")
+    # A filter on `is_radiant = radiant_won` would become a second key of the join with the matches, and
+    # Spark would shuffle seats that are already dealt out by match again, into tasks of any size.
+    same_side = "(is_radiant AND radiant_won) OR NOT (is_radiant OR radiant_won)"
+    return seats.selectExpr("*", f"{same_side} AS is_winner")
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,16 @@ class League:
     matches: DataFrame
     results: DataFrame
 
+    @cached_property
+    def seat_count(self) -> int:
+        """The number of result rows, by which stages are sized."""
+        return self.results.count()
+
+    @cached_property
+    def busy_accounts(self) -> Crowds:
+        """The accounts with more seats than one task should take."""
+        return Crowds.for_merging(self.results, ["player_id"], self.seat_count)
+
     def with_matches(self, matches: DataFrame) -> "League":
         """The same league with other matches."""
         return replace(self, matches=matches)
@@ -61,11 +74,13 @@ class League:
 
     def of_known_pairs(self, pairs: DataFrame) -> DataFrame:
         """The rows whose `low` and `high` both exist. An account that has met nearly everyone is salted."""
-        player_count = self.players.count()
+        spark, player_count = pairs.sparkSession, self.players.count()
+        # Unless the players are broadcast, the pairs are sorted, and there are a few for every seat.
+        tasks = tasks_for(spark, self.seat_count) if player_count > max_broadcast_rows(spark) else None
         crowds = Crowds.for_lookups(self.results, ["player_id"], player_count)
         known, ids = pairs, broadcast_if_small(self.players.select("player_id"), player_count)
         for end, other in (("low", "high"), ("high", "low")):
-            found = crowds.lookup(known.withColumnRenamed(end, "player_id"), ids, salt_by=other)
+            found = crowds.lookup(known.withColumnRenamed(end, "player_id"), ids, salt_by=other, tasks=tasks)
             known = found.withColumnRenamed("player_id", end)
         return known.select(*pairs.columns)
 

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.operators.graphs import directed_triangles
 from matchprint.operators.matches.league import ROLES, League
-from matchprint.operators.skew import Crowds, unite, with_totals
+from matchprint.operators.skew import Crowds, merge_groups, unite, with_totals
 from matchprint.session import side_by_side, tasks_for
 
 MIN_MEETINGS = 5
@@ -20,6 +20,10 @@ _MEETINGS_PER_SEAT = 2.5
 _SKETCH_BITS = 13
 
 
+def _meeting_tasks(rows: DataFrame, seat_count: int) -> int:
+    return tasks_for(rows.sparkSession, int(seat_count * _MEETINGS_PER_SEAT))
+
+
 def meetings(
     league: League,
     within: Sequence[str] = ("match_id",),
@@ -41,9 +45,7 @@ def meetings(
         crowds = Crowds.for_pairing(league.results, within)
     seats = league.results.dropna(subset="player_id").withColumns(totals)
     seats = seats.selectExpr(*within, "player_id AS id", "is_radiant", *totals)
-    if seat_count is None:
-        seat_count = league.results.count()
-    tasks = tasks_for(seats.sparkSession, int(seat_count * _MEETINGS_PER_SEAT))
+    tasks = _meeting_tasks(seats, league.seat_count if seat_count is None else seat_count)
     seats = crowds.compress(seats, list(totals)).repartition(tasks, "match_id")
     seats = league.with_results(seats).outcomes()
     side = F.struct("id", *carry, *totals)
@@ -68,15 +70,27 @@ def as_pairs(met: DataFrame) -> DataFrame:
     )
 
 
-def _by_pair(met: DataFrame, *keys: str) -> GroupedData:
-    return as_pairs(met).groupBy("low", "high", *keys)
+def _sum_by_pair(met: DataFrame, seat_count: int, busy: Crowds, *keys: str, **terms: Column) -> DataFrame:
+    """Each pair's `low_wins`, `high_wins` and sums of `terms`, in tasks of a bounded number of meetings.
+
+    Only a pair of `busy` accounts can meet more often than that. Its meetings are summed in parts.
+    """
+    wins = {"low_wins": F.expr("if(low_won, meetings, 0)"), "high_wins": F.expr("if(low_won, 0, meetings)")}
+    rows, salt = as_pairs(met).withColumns(wins | terms), None
+    if busy:
+        for end in ("low", "high"):
+            dealt = busy.with_block(rows.withColumn("player_id", F.col(end)), "match_id")
+            rows = dealt.withColumnRenamed("block", f"{end}_block")
+        salt = F.least("low_block", "high_block")
+    sums = dict.fromkeys(wins | terms, F.sum)
+    return merge_groups(rows, ["low", "high", *keys], _meeting_tasks(met, seat_count), sums, salt)
 
 
-def _wins_of_each() -> list[Column]:
-    return [
-        F.expr("sum(if(low_won, meetings, 0)) AS low_wins"),
-        F.expr("sum(if(low_won, 0, meetings)) AS high_wins"),
-    ]
+def _sum_by_opponents(league: League, met: DataFrame, *keys: str, **terms: Column) -> DataFrame:
+    """`_sum_by_pair` for different, known players, of whom it takes two busy ones to overfill a task."""
+    busy = league.busy_accounts if league.busy_accounts.count > 1 else Crowds(["player_id"])
+    sums = _sum_by_pair(between_different_players(met), league.seat_count, busy, *keys, **terms)
+    return league.of_known_pairs(sums)
 
 
 def pair_counts(league: League, met: DataFrame | None = None) -> DataFrame:
@@ -84,8 +98,7 @@ def pair_counts(league: League, met: DataFrame | None = None) -> DataFrame:
 
     `met` may give some of the league's meetings in place of all.
     """
-    met = between_different_players(meetings(league) if met is None else met)
-    return league.of_known_pairs(_by_pair(met).agg(*_wins_of_each()))
+    return _sum_by_opponents(league, meetings(league) if met is None else met)
 
 
 def new_pair_counts(league: League, is_new: Column) -> DataFrame:
@@ -143,9 +156,10 @@ def records_by_name(league: League, min_meetings: int = MIN_MEETINGS) -> DataFra
     )
     seats = busy.lookup(league.results, aliases, "match_id")
     merged = league.with_results(seats.selectExpr("alias AS player_id", "match_id", "is_radiant"))
+    met = meetings(merged, crowds=crowded, seat_count=league.seat_count)
+    busy_names = Crowds.for_merging(merged.results, ["player_id"], league.seat_count)
     counts = (
-        _by_pair(meetings(merged, crowds=crowded, seat_count=league.results.count()))
-        .agg(*_wins_of_each())
+        _sum_by_pair(met, league.seat_count, busy_names)
         .selectExpr("*", "if(low = high, 1, 2) AS sides")
         .withColumn("total", F.expr("low_wins + if(low = high, low_wins, high_wins)"))
         .where(F.col("total") >= min_meetings)
@@ -163,16 +177,16 @@ def records_by_role(league: League, min_meetings: int = MIN_MEETINGS) -> DataFra
     in_role = league.with_results(league.results.where(F.col("pos").isin(*ROLES)))
     gold = F.col("gold").cast("long")
     totals = {"gold": F.coalesce(gold, F.lit(0)), "gold_seats": gold.isNotNull().cast("long")}
-    met = between_different_players(meetings(in_role, within=["match_id", "pos"], totals=totals))
+    met = meetings(in_role, within=["match_id", "pos"], totals=totals)
 
     winner, loser = F.col("winner"), F.col("loser")
     winner_lead = winner["gold"] * loser["gold_seats"] - loser["gold"] * winner["gold_seats"]
-    low_lead = F.try_divide(
-        F.sum(F.when(F.col("low_won"), winner_lead).otherwise(-winner_lead)),
-        F.sum(winner["gold_seats"] * loser["gold_seats"]),
-    )
-    counts = _by_pair(met, "pos").agg(*_wins_of_each(), low_lead.alias("low_lead"))
-    counts = league.of_known_pairs(counts)
+    leads = {
+        "lead_sum": F.when(F.col("low_won"), winner_lead).otherwise(-winner_lead),
+        "lead_count": winner["gold_seats"] * loser["gold_seats"],
+    }
+    counts = _sum_by_opponents(in_role, met, "pos", **leads)
+    counts = counts.withColumn("low_lead", F.try_divide("lead_sum", "lead_count"))
     is_low = F.col("player_id") < F.col("opponent_id")
     return records_from_counts(counts, min_meetings).select(
         "player_id",

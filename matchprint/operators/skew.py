@@ -1,13 +1,13 @@
 """Find the groups that are too large for one task, and spread their work."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchprint.session import max_broadcast_rows, max_group_rows, max_pair_block, task_count
+from matchprint.session import max_broadcast_rows, max_group_rows, max_pair_block, rows_per_task, task_count
 from matchprint.sources.scratch import materialize
 
 _SIZE = "_size"
@@ -104,6 +104,12 @@ class Crowds:
         is_small = entity_count <= max_broadcast_rows(rows.sparkSession)
         return cls(list(keys)) if is_small else cls.hot_keys(rows, keys)
 
+    @classmethod
+    def for_merging(cls, rows: DataFrame, keys: Sequence[str], row_count: int) -> "Crowds":
+        """The groups, among at most `row_count` rows, that overfill a task. Null keys don't count."""
+        limit = rows_per_task(rows.sparkSession)
+        return cls.find(rows.dropna(subset=list(keys)), keys, limit) if row_count > limit else cls(list(keys))
+
     def __bool__(self) -> bool:
         return self.count > 0
 
@@ -193,6 +199,24 @@ class Crowds:
         return rows.join(broadcast_if_small(self.groups, self.count), same_group, how)
 
 
+def merge_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    tasks: int,
+    merges: dict[str, Callable[[str], Column]],
+    salt: Column | None = None,
+) -> DataFrame:
+    """One row per group, with each column of `merges` reduced by its function, such as `F.sum`.
+
+    Unlike a plain aggregate, it runs in so many `tasks` whatever the session's shuffle partitions are.
+    Rows are shuffled unmerged, so large groups need a `salt`, by which they are first merged in parts.
+    """
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    if salt is not None:
+        rows = merge_groups(rows.withColumn("_salt", salt), [*keys, "_salt"], tasks, merges)
+    return rows.repartition(tasks, *keys).groupBy(*keys).agg(*merged)
+
+
 def join_totals(
     rows: DataFrame,
     totals: DataFrame,

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchprint.functions import overlaps, winnowing
+from matchprint.operators.matches import meetings
+from matchprint.operators.matches.league import League
 from matchprint.plans import copy_reports, corpus_audits, corpus_lookups, match_lookups, rivalries
 from matchprint.plans.catalog import sql_of
-from matchprint.session import ROWS_PER_TASK, task_count
+from matchprint.session import MAX_BROADCAST_ROWS, ROWS_PER_TASK, task_count
 from tests.awkward_tables import START, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -101,3 +103,66 @@ def test_tasks_follow_the_rows_that_they_make(spark, data_dirs, capsys, job, key
     tasks = re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert max(map(int, tasks)) > task_count(session)
     assert_matches_sql(result.toArrow(), sql_of(job), data_dirs["small"])
+
+
+@pytest.fixture
+def small_tasks(cramped):
+    """A session whose tasks should make 100 rows each."""
+    cramped.conf.set(ROWS_PER_TASK, "100")
+    return cramped
+
+
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def duels(spark, count, winner, loser):
+    """A league of matches with two seats, whose accounts are expressions of the `match_id`."""
+    matches = spark.range(count).selectExpr("id AS match_id", "true AS radiant_won")
+    seats = f"stack(2, bigint({winner}), true, bigint({loser}), false) AS (player_id, is_radiant)"
+    players = spark.range(2 * count).selectExpr("id AS player_id", "string(id) AS name")
+    return League(players, matches, matches.selectExpr("match_id", seats))
+
+
+def shuffles_by(rows, capsys, *keys):
+    """The numbers of tasks of the shuffles by exactly these keys."""
+    rows.explain()
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    return [int(n) for n in re.findall(rf"hashpartitioning\({columns}(\d+)\)", capsys.readouterr().out)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 10_000])
+def test_a_task_sums_and_looks_up_a_bounded_number_of_pairs(small_tasks, broadcast_rows):
+    small_tasks.conf.set(MAX_BROADCAST_ROWS, str(broadcast_rows))
+    counts = meetings.pair_counts(duels(small_tasks, 1000, "2 * match_id", "2 * match_id + 1"))
+    assert rows_of(counts) == [(low, low + 1, 1, 0) for low in range(0, 2000, 2)]
+    assert largest_task(counts) <= 100
+
+
+def test_the_meetings_of_two_busy_accounts_are_summed_in_parts(small_tasks, capsys):
+    league = duels(small_tasks, 300, "int(match_id % 3 = 0)", "if(match_id = 1, 7, int(match_id % 3 > 0))")
+    counts = meetings.pair_counts(league)
+    assert shuffles_by(counts, capsys, "low", "high", "_salt")
+    assert rows_of(counts) == [(0, 1, 199, 100), (0, 7, 1, 0)]
+
+
+def test_the_meetings_of_a_busy_name_with_itself_are_summed_in_parts(small_tasks, capsys):
+    records = meetings.records_by_name(duels(small_tasks, 300, "4", "4"))
+    assert shuffles_by(records, capsys, "low", "high", "_salt")
+    assert rows_of(records) == [("4", "4", 600, 300, 0.5)]
+
+
+def test_winners_stay_in_the_tasks_of_their_matches(small_tasks, capsys):
+    meetings.meetings(duels(small_tasks, 1000, "2 * match_id", "2 * match_id + 1")).explain()
+    tasks = re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    assert min(map(int, tasks)) >= 50
+
+
+def test_an_outcome_is_undecided_if_the_side_or_the_winner_is_unknown(spark):
+    values = [None, False, True]
+    matches = spark.createDataFrame(list(enumerate(values)), "match_id long, radiant_won boolean")
+    results = matches.selectExpr("match_id", "explode(array(NULL, false, true)) AS is_radiant")
+    outcomes = League(spark.range(0), matches, results).outcomes()
+    assert rows_of(outcomes.select("is_radiant", "radiant_won", "is_winner")) == [
+        (side, won, None if None in (side, won) else side == won) for side in values for won in values
+    ]
