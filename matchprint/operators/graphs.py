@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchprint.operators.skew import Crowds, join_totals
-from matchprint.session import max_group_rows
+from matchprint.session import max_group_rows, tasks_for
 from matchprint.sources.scratch import materialize, materialize_iteration
 
 # The first passes rank nodes by their names, which folds a star around its least node at once.
@@ -96,19 +96,30 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     """Every cycle of three among distinct (`source`, `target`, `weight`) edges, once.
 
     Returns `nodes`, in the direction of the edges, and their `weights`. A cycle is looked for only
-    from its node with the fewest edges, so a hub never has its neighbours paired up.
+    from its node with the fewest edges, so a hub never has its neighbours paired up. The paths of two
+    edges through those nodes are counted first, so that a task closes a bounded number.
     """
-    edges = materialize(edges)
+    spark, edges = edges.sparkSession, materialize(edges)
+    edge_count = edges.count()
+    tasks = tasks_for(spark, edge_count)
     degrees = materialize(both_directions(edges).groupBy("source").count())
     ranked = edges
     for end, other in (("source", "target"), ("target", "source")):
-        ranked = join_totals(ranked, degrees.toDF(end, f"{end}_degree"), [end], f"{end}_degree", other)
+        degree = f"{end}_degree"
+        ranked = join_totals(ranked, degrees.toDF(end, degree), [end], degree, other, tasks=tasks)
     rises = F.struct("source_degree", "source") < F.struct("target_degree", "target")
-    leaving = ranked.where(rises).selectExpr("source AS a", "target AS b", "weight AS ab")
-    entering = ranked.where(~rises).selectExpr("source AS c", "target AS a", "weight AS ca")
+    lesser = F.when(rises, F.col("source")).otherwise(F.col("target"))
+    ranked = materialize(ranked.select("source", "target", "weight", rises.alias("rises"), lesser.alias("a")))
+    through = ranked.groupBy("a").agg(F.expr("count_if(rises) * count_if(NOT rises) AS paths"))
+    path_tasks = tasks_for(spark, edge_count + (through.agg(F.sum("paths")).first()[0] or 0))
+
+    leaving = ranked.where("rises").selectExpr("a", "target AS b", "weight AS ab")
+    entering = ranked.where("NOT rises").selectExpr("source AS c", "a", "weight AS ca")
     closing = edges.selectExpr("source AS b", "target AS c", "weight AS bc")
     return (
-        leaving.join(entering, "a")
-        .join(closing, ["b", "c"])
+        leaving.repartition(tasks, "a")
+        .join(entering.repartition(tasks, "a"), "a")
+        .repartition(path_tasks, "b", "c")
+        .join(closing.repartition(path_tasks, "b", "c"), ["b", "c"])
         .select(F.array("a", "b", "c").alias("nodes"), F.array("ab", "bc", "ca").alias("weights"))
     )

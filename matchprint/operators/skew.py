@@ -224,10 +224,12 @@ def join_totals(
     size: str,
     salt_by: Column | str,
     how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows to their group's one row of materialised `totals`, which has the group's `size`.
 
-    Few totals are broadcast. Otherwise the groups that are too large for a task are salted.
+    Few totals are broadcast. Otherwise the groups that are too large for a task are salted, and
+    `tasks` is as in `Crowds.lookup`.
     """
     spark = rows.sparkSession
     count, largest = totals.agg(F.count("*"), F.max(size)).first()
@@ -235,7 +237,7 @@ def join_totals(
         return rows.join(F.broadcast(totals), list(keys), how)
     limit = max_group_rows(spark)
     crowds = Crowds.among(totals, keys, size, limit) if largest > limit else Crowds(list(keys))
-    return crowds.lookup(rows, never_broadcast(totals), salt_by, how)
+    return crowds.lookup(rows, never_broadcast(totals), salt_by, how, tasks)
 
 
 def with_totals(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchprint.functions import overlaps, winnowing
+from matchprint.operators.graphs import directed_triangles
 from matchprint.operators.matches import meetings
 from matchprint.operators.matches.league import League
 from matchprint.plans import copy_reports, corpus_audits, corpus_lookups, match_lookups, rivalries
@@ -166,3 +167,15 @@ def test_an_outcome_is_undecided_if_the_side_or_the_winner_is_unknown(spark):
     assert rows_of(outcomes.select("is_radiant", "radiant_won", "is_winner")) == [
         (side, won, None if None in (side, won) else side == won) for side in values for won in values
     ]
+
+
+def test_a_task_closes_a_bounded_number_of_paths_into_cycles(small_tasks, capsys):
+    nodes = range(31)
+    beats = {(node, (node + step) % 31) for node in nodes for step in range(1, 16)}
+    edges = small_tasks.createDataFrame([(*edge, 1) for edge in beats], "source int, target int, weight int")
+    paths = [(a, b, c) for a, b in beats for c in nodes if (c, a) in beats and a < min(b, c)]
+    cycles = directed_triangles(edges)
+    assert min(shuffles_by(cycles, capsys, "b", "c")) >= len(paths) / 100
+    assert rows_of(cycles.selectExpr("nodes[0]", "nodes[1]", "nodes[2]")) == sorted(
+        (a, b, c) for a, b, c in paths if (b, c) in beats
+    )
