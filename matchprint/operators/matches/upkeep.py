@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchprint.operators.changes import effective_changes
-from matchprint.operators.matches.league import HISTORY_ORDER, League
+from matchprint.operators.matches.league import HISTORY_ORDER, SEAT_COLUMNS, League
 from matchprint.operators.matches.meetings import (
     MIN_MEETINGS,
     add_pair_counts,
@@ -95,7 +95,7 @@ class StoredPairCounts:
             self.add(pair_counts(league.with_matches(matches.read())), matches_version=version)
         elif counted < version:
             altered = matches.altered_since(counted, ["radiant_won"])
-            results = materialize(touched_by(league.results, altered, "match_id"))
+            results = materialize(touched_by(league.results.select(*SEAT_COLUMNS), altered, "match_id"))
             before, after = (
                 pair_counts(League(league.players, altered.select("match_id", state), results))
                 for state in ("before.*", "after.*")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchprint.session import max_broadcast_rows, tasks_for
 from matchprint.sources.folders import Folder
 
 _VERSION = "_version"
@@ -182,5 +183,14 @@ def around(rows: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
 
 
 def touched_by(rows: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
-    """The rows that agree with one of the batch's in `columns`, read only from `around` those."""
-    return around(rows, batch, *columns).join(batch, list(columns), "left_semi")
+    """The rows that agree with one of the batch's in `columns`, read only from `around` those.
+
+    The rows may be a whole table, so they are never sorted. They stream past the batch's keys, which
+    are broadcast if few, and otherwise dealt out so that a task holds a bounded number.
+    """
+    spark, keys, key_count = rows.sparkSession, batch.select(*columns), batch.count()
+    rows = around(rows, batch, *columns)
+    if key_count <= max_broadcast_rows(spark):
+        return rows.join(F.broadcast(keys), list(columns), "left_semi")
+    rows, keys = (side.repartition(tasks_for(spark, key_count), *columns) for side in (rows, keys))
+    return rows.join(keys.distinct().hint("shuffle_hash"), list(columns), "left_semi")

@@ -14,6 +14,7 @@ from matchprint.operators.matches.league import League
 from matchprint.plans import copy_reports, corpus_audits, corpus_lookups, match_lookups, rivalries
 from matchprint.plans.catalog import sql_of
 from matchprint.session import MAX_BROADCAST_ROWS, ROWS_PER_TASK, task_count
+from matchprint.sources.stored import touched_by
 from tests.awkward_tables import START, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -179,3 +180,14 @@ def test_a_task_closes_a_bounded_number_of_paths_into_cycles(small_tasks, capsys
     assert rows_of(cycles.selectExpr("nodes[0]", "nodes[1]", "nodes[2]")) == sorted(
         (a, b, c) for a, b, c in paths if (b, c) in beats
     )
+
+
+@pytest.mark.parametrize("changed", [5, 1500])
+def test_the_rows_of_changed_matches_are_found_without_sorting_all(small_tasks, capsys, changed):
+    seats = small_tasks.range(6000).selectExpr("nullif(id div 2, 1) AS match_id", "id AS player_id")
+    batch = small_tasks.range(2 * changed).selectExpr("nullif(id div 2 * 2, 0) AS match_id")
+    touched = touched_by(seats, batch, "match_id")
+    touched.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert all(tasks >= changed / 100 for tasks in shuffles_by(touched, capsys, "match_id"))
+    assert rows_of(touched) == [(n, 2 * n + seat) for n in range(2, 2 * changed, 2) for seat in (0, 1)]
