@@ -207,8 +207,11 @@ def nemeses(league: League, min_meetings: int = MIN_MEETINGS) -> DataFrame:
         "total_matches",
         "winning_matches",
     )
-    worst = records_by_account(league, min_meetings).groupBy("player_id")
-    worst = worst.agg(F.min(badness).alias("worst"), F.count("*").alias("regular_opponents"))
+    busy, tasks = league.busy_accounts, tasks_for(league.results.sparkSession, league.seat_count)
+    records = busy.with_block(records_by_account(league, min_meetings), "opponent_id")
+    records = records.withColumns({"worst": badness, "regular_opponents": F.lit(1)})
+    merges = {"worst": F.min, "regular_opponents": F.sum}
+    worst = merge_groups(records, ["player_id"], tasks, merges, F.col("block") if busy else None)
     names = league.players.selectExpr("player_id AS nemesis_id", "name AS nemesis_name")
     return worst.join(names, F.col("worst.nemesis_id") == F.col("nemesis_id")).select(
         "player_id",

@@ -191,3 +191,12 @@ def test_the_rows_of_changed_matches_are_found_without_sorting_all(small_tasks,
     assert "Sort" not in capsys.readouterr().out
     assert all(tasks >= changed / 100 for tasks in shuffles_by(touched, capsys, "match_id"))
     assert rows_of(touched) == [(n, 2 * n + seat) for n in range(2, 2 * changed, 2) for seat in (0, 1)]
+
+
+def test_a_task_picks_nemeses_from_a_bounded_number_of_records(small_tasks, capsys):
+    small_tasks.conf.set(MAX_BROADCAST_ROWS, "10000")
+    found = meetings.nemeses(duels(small_tasks, 600, "0", "match_id + 1"), min_meetings=1)
+    assert min(shuffles_by(found, capsys, "player_id")) >= 12
+    assert shuffles_by(found, capsys, "player_id", "_salt")
+    beaten = [(player, 0, "0", 1, 0, 0.0, 1) for player in range(1, 601)]
+    assert rows_of(found) == [(0, 1, "1", 1, 1, 1.0, 600), *beaten]
