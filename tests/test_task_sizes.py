@@ -155,7 +155,9 @@ def test_the_meetings_of_a_busy_name_with_itself_are_summed_in_parts(small_tasks
 
 
 def test_winners_stay_in_the_tasks_of_their_matches(small_tasks, capsys):
-    meetings.meetings(duels(small_tasks, 1000, "2 * match_id", "2 * match_id + 1")).explain()
+    league = duels(small_tasks, 1000, "2 * match_id", "2 * match_id + 1")
+    mixed = league.matches.withColumn("radiant_won", F.expr("match_id % 2 = 0"))
+    meetings.meetings(league.with_matches(mixed)).explain()
     tasks = re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
     assert min(map(int, tasks)) >= 50
 
