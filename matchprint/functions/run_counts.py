fingerprint_stage_views: count three stages in one pass over the grams

Symptom: Counting the stages took 8,223 CPU seconds per GB of source files.
Evidence: On 50,000 files the counting stage held 193 of 202 JVM seconds; characters, grams and kept grams each cut every text anew and sent Python a row per character.
Fix: Characters are now the first letters of the published grams, as kept grams are a filter of them, and count_runs counts all three in one pass over that view.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4857 -> 3133 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 23964 -> 16181 s, shuffle 1.24 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.99 GB, longest task 39 -> 47 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 4261 -> 3112 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -7,28 +7,36 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-_RUNS_PER_BATCH = 1000
+_COUNTS_PER_BATCH = 1000
 
 
-def count_runs(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """`n_rows` and the exact `n_distinct` values of each run of rows with the same string as `key`.
+def count_runs(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """`n_rows` and the exact `n_distinct` values of each `column`, in each run of one string as `key`.
 
-    A task holds the different values of one run at a time.
+    As in SQL, nulls are not counted. Handing a row to Python costs more than counting it, so all
+    columns are counted in one pass. A task holds the different values of one run at a time.
     """
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict[str, pa.Array]]]:
         for batch in batches:
             runs = pc.run_end_encode(batch[key])
             for name, (first, last) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.tolist()])):
-                yield name, batch[value][first:last]
+                yield name, {column: batch[column][first:last] for column in columns}
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int]]:
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, int, int]]:
         for name, run in groupby(pieces(batches), lambda piece: piece[0]):
-            sizes, values = zip(*((len(piece), piece.unique()) for _, piece in run))
-            yield name, sum(sizes), len(values[0] if len(values) == 1 else pa.chunked_array(values).unique())
+            found = {column: [] for column in columns}
+            for _, piece in run:
+                for column, values in piece.items():
+                    found[column].append((len(values) - values.null_count, values.unique()))
+            for column, parts in found.items():
+                sizes, values = zip(*parts)
+                distinct = values[0] if len(values) == 1 else pa.chunked_array(values).unique()
+                yield name, column, sum(sizes), len(distinct) - distinct.null_count
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(totals(batches), _RUNS_PER_BATCH):
-            yield pa.record_batch(list(zip(*some)), [key, "n_rows", "n_distinct"])
+        for some in batched(totals(batches), _COUNTS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), [key, "column", "n_rows", "n_distinct"])
 
-    return rows.select(key, value).mapInArrow(count, f"{key} string, n_rows long, n_distinct long")
+    schema = f"{key} string, column string, n_rows long, n_distinct long"
+    return rows.select(key, *columns).mapInArrow(count, schema)

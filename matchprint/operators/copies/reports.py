@@ -37,13 +37,16 @@ from matchprint.sources.views import publish
 
 BOILERPLATE_ABOVE = 10
 
-# The view of each stage of fingerprinting, and the column that holds its values.
+# A gram starts at every character of a text.
+_CHARACTER = "left(k_gram, 1)"
+
+# For each stage of fingerprinting, the view that it draws its rows from and its value in those rows.
 STAGE_VALUES = {
-    "characters": "ch",
-    "grams": "k_gram",
-    "kept_grams": "k_gram",
-    "window_minima": "min_hash",
-    "fingerprints": "gram_hash",
+    "characters": ("grams", _CHARACTER),
+    "grams": ("grams", "k_gram"),
+    "kept_grams": ("grams", "if(is_kept, k_gram, NULL)"),
+    "window_minima": ("window_minima", "min_hash"),
+    "fingerprints": ("fingerprints", "gram_hash"),
 }
 
 
@@ -67,8 +70,8 @@ def publish_stages(files: DataFrame, scheme: Winnowing = STANDARD) -> None:
 def _publish_stages_of(documents: DataFrame, scheme: Winnowing) -> None:
     register_sql_functions(documents.sparkSession)
     publish("normalized_texts", documents)
-    publish("characters", gram_rows(documents, 1).drop("is_kept").withColumnRenamed("k_gram", "ch"))
     grams = publish("grams", gram_rows(documents, scheme.k))
+    publish("characters", grams.selectExpr("path", "folder", "position", f"{_CHARACTER} AS ch"))
     publish("kept_grams", grams.where("is_kept").drop("is_kept"))
     publish("window_minima", documents.select("path", "folder", F.inline(scheme.window_minima("text"))))
     publish("fingerprints", fingerprint_rows(documents, scheme))
@@ -79,10 +82,13 @@ def stage_counts(spark: SparkSession, root: str, scheme: Winnowing = STANDARD) -
     corpus = publish("corpus", materialize(open_corpus(spark, root)))
     _publish_stages_of(materialize(source_documents(corpus)), scheme)
     counts = corpus.select("path", F.explode(F.lit(list(STAGE_VALUES))).alias("stage"))
-    for stage, value in STAGE_VALUES.items():
-        # A stage spreads each file's one row without a shuffle, so the file's values come in one run.
-        totals = count_runs(spark.table(stage), "path", value)
-        counts = counts.unionByName(totals.withColumn("stage", F.lit(stage)), allowMissingColumns=True)
+    values_by_view = {}
+    for stage, (view, value) in STAGE_VALUES.items():
+        values_by_view.setdefault(view, {})[stage] = F.expr(value)
+    for view, values in values_by_view.items():
+        # A view spreads each file's one row without a shuffle, so the file's values come in one run.
+        totals = count_runs(spark.table(view).withColumns(values), "path", *values)
+        counts = counts.unionByName(totals.withColumnRenamed("column", "stage"), allowMissingColumns=True)
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_distinct"))
     return counts.groupBy("path", "stage").agg(*sums)
 

@@ -42,6 +42,12 @@ def test_a_text_is_normalised_and_winnowed_once(plan_of):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == plan.count("IsWhite_Space") == 1
 
 
+def test_a_text_is_cut_into_grams_once_for_all_stage_counts(plan_of):
+    plan = plan_of(copy_reports.fingerprint_stage_views)
+    assert plan.count("regexp_extract_all(text#") == 1
+    assert len(re.findall(r"\(\d+\) MapInArrow", plan)) == 3
+
+
 def test_a_folder_is_compared_after_one_shuffle(plan_of):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(copy_reports.containment_matrix))) == 1
 

@@ -107,6 +107,23 @@ def test_stage_views_of_equal_letters_and_of_nothing(spark, tmp_path):
     assert rows_of(spread) == rows_of(spark.table("characters").drop("folder"))
 
 
+def test_stage_counts_of_odd_files_are_those_of_the_views(spark, tmp_path):
+    # These texts are made up for the test.
+    texts = [None, "", " \n", "я🧩", "Aa\x00e\u0301é", "123456789", "1234567890", "ab 🧩" * 3000, "я🧩"]
+    files = [(f"t/{number}.cs", text, START) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, {"source_files": files + files[3:5]})
+    found = rows_of(copy_reports.fingerprint_stage_views(spark, data_dir))
+    values = {"characters": "ch", "grams": "k_gram", "kept_grams": "k_gram"}
+    values |= {"window_minima": "min_hash", "fingerprints": "gram_hash"}
+    expected = {(path, stage): (0, 0) for path, _, _ in files for stage in values}
+    for stage, value in values.items():
+        counted = spark.sql(f"SELECT path, count(*), count(DISTINCT {value}) FROM {stage} GROUP BY path")
+        expected |= {(path, stage): (rows, distinct) for path, rows, distinct in counted.collect()}
+    assert found == sorted(key + counts for key, counts in expected.items())
+    spread = spark.sql("SELECT path, folder, position, ch FROM corpus, LATERAL spread_source(content)")
+    assert rows_of(spread) == rows_of(spark.table("characters"))
+
+
 def test_quarantine_gives_the_first_reason_and_counts_skipped_lines(spark, tmp_path):
     files = {
         "a/player.csv": f"{BOM}\r\nplayer_id,name\r\n1,ann\nplayer_id,name\n\nx,y,z\n 2,bo\n,\n",
