@@ -49,8 +49,9 @@ def meetings(
     seats = crowds.compress(seats, list(totals)).repartition(tasks, "match_id")
     seats = league.with_results(seats).outcomes()
     side = F.struct("id", *carry, *totals)
-    winners = seats.where("is_winner").select(*within, side.alias("winner"))
-    losers = seats.where("NOT is_winner").select(*within, side.alias("loser"))
+    # Under filters of the same form, both sides share one scan and one shuffle of the seats and matches.
+    winners = seats.where("is_winner IS TRUE").select(*within, side.alias("winner"))
+    losers = seats.where("is_winner IS FALSE").select(*within, side.alias("loser"))
     met = crowds.join(winners, losers, "winner.id", "loser.id")
     return met.selectExpr("*", "winner.seats * loser.seats AS meetings")
 

@@ -84,7 +84,7 @@ class StoredPairCounts:
         """Add signed pair counts, rewriting only the pairs that they alter."""
         if self.table.exists():
             difference = materialize(difference.where("low_wins != 0 OR high_wins != 0"))
-            stored = touched_by(self.table.read(), difference, *self.table.key)
+            stored = self.table.read_touched(difference, *self.table.key)
             difference = add_pair_counts(unite(stored, difference))
         self.table.upsert(difference, **properties)
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,6 +72,25 @@ class StoredTable:
         """The rows of a version, by default the latest. Later writes do not change the result."""
         return self._live_rows(self.version if version is None else version).drop(_VERSION)
 
+    def read_touched(self, batch: DataFrame, *columns: str) -> DataFrame:
+        """The current rows that are `touched_by` a batch in `columns`, which must be part of the key.
+
+        This takes one scan. All versions of the rows that agree in `columns` meet in one task, so there
+        should be a bounded number of them; grouping the result by `columns` does not move it again.
+        """
+        manifest = self._manifest(self.version)
+        if not any(part["removes"] for part in manifest["parts"][1:]):
+            return touched_by(self.read(), batch, *columns)
+        folders = [f"{self.path}/{part['folder']}" for part in manifest["parts"]]
+        rows = self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
+        removal = F.when(F.col(_ACTION).isin("upsert", "clear"), F.col(_VERSION))
+        return (
+            touched_by(rows.repartition(*columns), batch, *columns)
+            .withColumn("_removed_at", F.max(removal).over(Window.partitionBy(*self.key)))
+            .where(f"{_ACTION} != 'clear' AND {_VERSION} >= nvl(_removed_at, 0)")
+            .select(*manifest["columns"])
+        )
+
     def written_since(self, version: int) -> DataFrame:
         """The current rows that were written after `version`."""
         return self._live_rows(self.version, written_after=version).drop(_VERSION)
@@ -168,16 +187,30 @@ def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
-def around(rows: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+def _extent(batch: DataFrame, columns: Sequence[str]) -> Row:
+    """From one pass, the batch's `size` and each column's `least`, `greatest` and estimated `variety`."""
+    spans = (
+        F.struct(
+            F.min(name).alias("least"),
+            F.max(name).alias("greatest"),
+            F.approx_count_distinct(name).alias("variety"),
+        ).alias(name)
+        for name in columns
+    )
+    return batch.agg(F.count("*").alias("size"), F.struct(*spans).alias("spans")).first()
+
+
+def around(rows: DataFrame, batch: DataFrame, *columns: str, extent: Row | None = None) -> DataFrame:
     """Narrow `rows` to about those with the batch's values in `columns`, by filters that reach a scan.
 
     A few values are named one by one, and more by their range. No row with those values is lost.
+    Pass the batch's `extent` if it is known.
     """
-    for name in columns:
-        values = [value for (value,) in batch.select(name).distinct().take(_FEW_VALUES + 1)]
-        if len(values) > _FEW_VALUES:
-            rows = rows.where(F.col(name).between(*batch.agg(F.min(name), F.max(name)).first()))
+    for name, span in zip(columns, (extent or _extent(batch, columns)).spans):
+        if span.variety > _FEW_VALUES:
+            rows = rows.where(F.col(name).between(span.least, span.greatest))
         else:
+            values = [value for (value,) in batch.select(name).distinct().collect()]
             rows = rows.where(reduce(or_, (F.col(name) == value for value in values), F.lit(False)))
     return rows
 
@@ -188,9 +221,9 @@ def touched_by(rows: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
     The rows may be a whole table, so they are never sorted. They stream past the batch's keys, which
     are broadcast if few, and otherwise dealt out so that a task holds a bounded number.
     """
-    spark, keys, key_count = rows.sparkSession, batch.select(*columns), batch.count()
-    rows = around(rows, batch, *columns)
-    if key_count <= max_broadcast_rows(spark):
+    spark, keys, extent = rows.sparkSession, batch.select(*columns), _extent(batch, columns)
+    rows = around(rows, batch, *columns, extent=extent)
+    if extent.size <= max_broadcast_rows(spark):
         return rows.join(F.broadcast(keys), list(columns), "left_semi")
-    rows, keys = (side.repartition(tasks_for(spark, key_count), *columns) for side in (rows, keys))
+    rows, keys = (side.repartition(tasks_for(spark, extent.size), *columns) for side in (rows, keys))
     return rows.join(keys.distinct().hint("shuffle_hash"), list(columns), "left_semi")

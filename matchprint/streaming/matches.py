@@ -76,10 +76,12 @@ class LiveHeadToHead:
     def apply(self, seats: DataFrame, batch_id: int) -> None:
         """Add the meetings of the new rows with each other and with their matches' earlier rows."""
         if lacks_batch(self.counts.table, batch_id):
+            # Every action on a micro-batch would read it from its source again.
+            seats = materialize(seats)
             touched = seats.withColumn("is_new", F.lit(True))
             if self.seats.exists():
-                earlier = touched_by(self.seats.read(), seats, "match_id")
-                touched = materialize(touched.unionByName(earlier.withColumn("is_new", F.lit(False))))
+                earlier = materialize(touched_by(self.seats.read(), seats, "match_id"))
+                touched = touched.unionByName(earlier.withColumn("is_new", F.lit(False)))
             added = new_pair_counts(self.league.with_results(touched), F.col("is_new"))
             self.counts.add(added, batch_id=batch_id)
         if lacks_batch(self.seats, batch_id):

@@ -2,9 +2,12 @@
 
 from datetime import timedelta
 
+import pytest
+
+from matchprint.operators.matches.league import League
 from matchprint.operators.matches.meetings import records_by_account
 from matchprint.plans import streams
-from matchprint.sources.stored import StoredTable, around
+from matchprint.sources.stored import StoredTable, around, touched_by
 from matchprint.sources.tables import read_league, read_table
 from matchprint.streaming.copies import LiveCorpus
 from matchprint.streaming.matches import LiveHeadToHead, LiveStreaks
@@ -13,6 +16,24 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.test_worked_examples import league_of
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
+def final_plan(rows):
+    """The plan by which the rows are computed, after Spark has adapted it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def test_records_and_streaks_are_current_after_each_batch(spark, data_dirs, tmp_path):
     league = read_league(spark, data_dirs["awkward"])
     records = LiveHeadToHead(league, f"{tmp_path}/records")
@@ -61,3 +82,47 @@ def test_a_few_keys_are_read_from_a_few_pages(spark, tmp_path):
         assert rows_of(near) == rows_of(batch)
         scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert 0 < scan.metrics().apply("numOutputRows").value() <= 60_000
+
+
+def test_a_batch_of_odd_results_is_read_once(spark, tmp_path):
+    matches = spark.sql("VALUES (1L, true), (2L, NULL) AS t(match_id, radiant_won)")
+    results = spark.sql(
+        "VALUES (0, 1L, 1L, true), (0, 1L, 1L, true), (0, 2L, 1L, false), (0, NULL, 1L, false),"
+        " (0, 1L, 2L, true), (2, 2L, 2L, false), (2, 2L, 1L, false), (2, 1L, 1L, false), (2, 9L, 1L, false),"
+        " (2, 2L, NULL, false), (2, 0L, 1L, NULL) AS t(batch, player_id, match_id, is_radiant)"
+    )
+    job = LiveHeadToHead(League(spark.range(3).toDF("player_id"), matches, results), str(tmp_path))
+    for batch, (size, wins) in enumerate([(5, 2), (0, 2), (6, 4)]):
+        seats, reads = counting_reads(results.where(f"batch = {batch}").drop("batch"))
+        job.apply(seats, batch)
+        assert rows_of(job.counts.table.read()) == [(1, 2, wins, 0)]
+        assert reads.value == size
+
+
+@pytest.mark.parametrize("columns", [["low"], ["low", "high"]])
+def test_many_keys_are_measured_in_one_pass(cramped, columns):
+    pairs = cramped.range(1000, numPartitions=2).selectExpr("nullif(id, 4) AS low", "id + 1 AS high")
+    batch, reads = counting_reads(pairs.where("high % 2 = 1"))
+    touched = touched_by(pairs, batch, *columns)
+    assert reads.value == 500
+    assert rows_of(touched) == [(low, low + 1) for low in range(0, 1000, 2) if low != 4]
+
+
+@pytest.mark.parametrize("players", [3, 50])
+def test_touched_rows_are_read_in_one_scan_and_grouped_in_place(cramped, tmp_path, players):
+    table = StoredTable(cramped, str(tmp_path), key=["player_id", "period"])
+    rows = cramped.range(400).selectExpr("id div 4 AS player_id", "id % 4 AS period", "0 AS wins")
+    table.replace(rows)
+    table.upsert(rows.where("period = 0").replace(0, 1, "wins"), clear=rows.where("period < 2"))
+    table.append(rows.where("period = 3"))
+    touched = table.read_touched(cramped.range(players).selectExpr("nullif(id, 1) AS player_id"), "player_id")
+    assert rows_of(touched) == rows_of(table.read().where(f"player_id < {players} AND player_id != 1"))
+    plan = final_plan(touched.groupBy("player_id").sum("wins"))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan.partition("Window")[0]
+
+
+def test_winners_and_losers_come_from_one_scan(spark, data_dirs):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = final_plan(records_by_account(read_league(session, data_dirs["small"])))
+    assert plan.count("is_radiant:boolean") == plan.count("radiant_won:boolean") == 1
