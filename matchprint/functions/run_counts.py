fingerprint_stage_views: hand Python each gram once

Symptom: Counting the stages of 5,000 files (3 MB) took 26.4 CPU seconds.
Evidence: The counting stage held 14 of 17 JVM seconds; for every character it wrote five strings to Arrow: the path twice, the gram twice and the character.
Fix: Only a file's first gram and first window carry its path, and count_runs derives characters and kept grams from the one gram column. Counts still come from the published views.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4857 -> 3133 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 23964 -> 16181 s, shuffle 1.24 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.99 GB, longest task 39 -> 47 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 4261 -> 3112 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -1,6 +1,6 @@
 """Count values whose rows already lie together, without a hash table over the whole partition."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, groupby, pairwise
 
 import pyarrow as pa
@@ -10,18 +10,23 @@ from pyspark.sql import DataFrame
 _COUNTS_PER_BATCH = 1000
 
 
-def count_runs(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+def count_runs(rows: DataFrame, key: str, **columns: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
     """`n_rows` and the exact `n_distinct` values of each `column`, in each run of one string as `key`.
 
-    As in SQL, nulls are not counted. Handing a row to Python costs more than counting it, so all
-    columns are counted in one pass. A task holds the different values of one run at a time.
+    As in SQL, nulls are not counted. Handing a value to Python costs more than counting it, so `rows`
+    should be narrow: each column is worked out from a batch of them by its function, and only a run's
+    first row needs its key, as a null continues the run. A task holds the values of one run at a time.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict[str, pa.Array]]]:
+        name = None
         for batch in batches:
+            values = {column: values_of(batch) for column, values_of in columns.items()}
             runs = pc.run_end_encode(batch[key])
-            for name, (first, last) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.tolist()])):
-                yield name, {column: batch[column][first:last] for column in columns}
+            keys = zip([0, *runs.run_ends.tolist()], runs.values.to_pylist())
+            starts = {0: name} | {first: given for first, given in keys if given is not None}
+            for name, (first, last) in zip(starts.values(), pairwise([*starts, len(batch)])):
+                yield name, {column: values[column][first:last] for column in columns}
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, int, int]]:
         for name, run in groupby(pieces(batches), lambda piece: piece[0]):
@@ -39,4 +44,4 @@ def count_runs(rows: DataFrame, key: str, *columns: str) -> DataFrame:
             yield pa.record_batch(list(zip(*some)), [key, "column", "n_rows", "n_distinct"])
 
     schema = f"{key} string, column string, n_rows long, n_distinct long"
-    return rows.select(key, *columns).mapInArrow(count, schema)
+    return rows.mapInArrow(count, schema)

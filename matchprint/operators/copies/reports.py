@@ -1,5 +1,6 @@
 """Copy reports over source files, given as rows of (path, content, modified_at)."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +41,20 @@ BOILERPLATE_ABOVE = 10
 # A gram starts at every character of a text.
 _CHARACTER = "left(k_gram, 1)"
 
+# What counting reads of each view. Where every character has a row, only a file's first carries its path.
+_COUNTED_COLUMNS = {
+    "grams": ("if(position = 0, path, NULL) AS path", "k_gram", "is_kept"),
+    "window_minima": ("if(window_position = 0, path, NULL) AS path", "min_hash"),
+    "fingerprints": ("path", "gram_hash"),
+}
+
 # For each stage of fingerprinting, the view that it draws its rows from and its value in those rows.
 STAGE_VALUES = {
-    "characters": ("grams", _CHARACTER),
-    "grams": ("grams", "k_gram"),
-    "kept_grams": ("grams", "if(is_kept, k_gram, NULL)"),
-    "window_minima": ("window_minima", "min_hash"),
-    "fingerprints": ("fingerprints", "gram_hash"),
+    "characters": ("grams", lambda rows: pc.utf8_slice_codeunits(rows["k_gram"], 0, 1)),
+    "grams": ("grams", lambda rows: rows["k_gram"]),
+    "kept_grams": ("grams", lambda rows: pc.if_else(rows["is_kept"], rows["k_gram"], None)),
+    "window_minima": ("window_minima", lambda rows: rows["min_hash"]),
+    "fingerprints": ("fingerprints", lambda rows: rows["gram_hash"]),
 }
 
 
@@ -84,10 +92,10 @@ def stage_counts(spark: SparkSession, root: str, scheme: Winnowing = STANDARD) -
     counts = corpus.select("path", F.explode(F.lit(list(STAGE_VALUES))).alias("stage"))
     values_by_view = {}
     for stage, (view, value) in STAGE_VALUES.items():
-        values_by_view.setdefault(view, {})[stage] = F.expr(value)
+        values_by_view.setdefault(view, {})[stage] = value
     for view, values in values_by_view.items():
         # A view spreads each file's one row without a shuffle, so the file's values come in one run.
-        totals = count_runs(spark.table(view).withColumns(values), "path", *values)
+        totals = count_runs(spark.table(view).selectExpr(*_COUNTED_COLUMNS[view]), "path", **values)
         counts = counts.unionByName(totals.withColumnRenamed("column", "stage"), allowMissingColumns=True)
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_distinct"))
     return counts.groupBy("path", "stage").agg(*sums)

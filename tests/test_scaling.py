@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from matchprint.functions.run_counts import count_runs
 from matchprint.operators.copies.groups import CopyGroups
 from matchprint.operators.copies.search import find_candidates, find_families, index_terms, search
 from matchprint.plans import copy_reports, rivalries, streaks, text_stages
@@ -48,6 +49,18 @@ def test_a_text_is_cut_into_grams_once_for_all_stage_counts(plan_of):
     assert len(re.findall(r"\(\d+\) MapInArrow", plan)) == 3
 
 
+@pytest.mark.parametrize("batch_rows", [1, 2, 100])
+def test_a_run_needs_its_key_only_on_its_first_row(spark, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    rows = session.sql(
+        "VALUES ('a', 1), (NULL, 1), (NULL, NULL), (NULL, 2), ('', NULL), ('b', 1), ('b', 1), (NULL, 3)"
+        " AS t(path, value)"
+    )
+    counts = count_runs(rows.coalesce(1), "path", value=lambda batch: batch["value"])
+    assert set(rows_of(counts.drop("column"))) == {("a", 3, 2), ("", 0, 0), ("b", 3, 2)}
+
+
 def test_a_folder_is_compared_after_one_shuffle(plan_of):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(copy_reports.containment_matrix))) == 1
 
