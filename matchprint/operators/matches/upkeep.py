@@ -117,19 +117,23 @@ class StoredStreaks:
         self.table = StoredTable(spark, f"{path}/figures", key=["player_id"])
         self.periods = StoredTable(spark, f"{path}/periods", key=_CELL, order=_CELL)
 
-    def repair(self, league: League, altered: DataFrame, **properties) -> None:
-        """Redo the figures of the players of matches that are, or were, at (`match_id`, `finished_at`)."""
+    def repair(self, league: League, altered: DataFrame, only_added: bool = False, **properties) -> None:
+        """Redo the figures of the players of matches that are, or were, at (`match_id`, `finished_at`).
+
+        If matches were `only_added`, every row that they touch is written anew, so none needs clearing.
+        """
         seats = around(league.results, altered, "match_id").join(altered, "match_id")
         cells = materialize(league.of_known_players(seats.select("player_id", _period()).distinct()))
         matches = league.matches.withColumn("period", _period())
         matches = materialize(matches.join(cells.select("period").distinct(), "period", "left_semi"))
         results = around(around(league.results, matches, "match_id"), cells, "player_id")
         outcomes = League(league.players, matches, results).outcomes().select(*_CELL, *HISTORY_ORDER)
-        self.periods.upsert(period_summaries(materialize(outcomes.join(cells, _CELL, "left_semi"))), cells)
+        summaries = period_summaries(materialize(outcomes.join(cells, _CELL, "left_semi")))
+        self.periods.upsert(summaries, clear=None if only_added else cells)
 
         affected = cells.select("player_id").distinct()
-        figures = win_streak_figures(touched_by(self.periods.read(), affected, "player_id"))
-        self.table.upsert(figures, clear=affected, **properties)
+        figures = win_streak_figures(self.periods.read_touched(affected, "player_id"))
+        self.table.upsert(figures, clear=None if only_added else affected, **properties)
 
     def refresh(self, league: League, matches: StoredMatches) -> None:
         """Catch up with `matches`. Only a match's presence, winner and time bear on streaks."""

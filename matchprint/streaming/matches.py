@@ -111,7 +111,7 @@ class LiveStreaks:
             self.matches.append(matches, batch_id=batch_id)
         if lacks_batch(self.streaks.table, batch_id):
             arrived = self.league.with_matches(self.matches.read())
-            self.streaks.repair(arrived, matches, batch_id=batch_id)
+            self.streaks.repair(arrived, matches, only_added=True, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The figures so far."""

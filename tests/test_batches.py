@@ -74,6 +74,23 @@ def test_a_late_match_of_the_guest_is_worked_in_from_its_own_week_alone(spark, t
     assert job.streaks.periods.written_since(1).count() == 2
 
 
+def test_arriving_odd_matches_store_one_row_for_each_key_that_they_touch(spark, tmp_path):
+    matches = spark.sql(
+        "VALUES (0, 1L, true), (0, 3L, true), (0, NULL, true), (1, 2L, NULL), (1, 3L, true)"
+        " AS t(batch, match_id, radiant_won)"
+    ).selectExpr("*", "CAST(NULL AS TIMESTAMP) AS finished_at")
+    results = spark.sql(
+        "VALUES (1L, 1L, true), (1L, 2L, true), (1L, 3L, true), (1L, 3L, true), (2L, 1L, NULL),"
+        " (NULL, 2L, true), (9L, 2L, true), (2L, NULL, true) AS t(player_id, match_id, is_radiant)"
+    )
+    job = LiveStreaks(League(spark.range(3).toDF("player_id"), matches, results), str(tmp_path))
+    for batch in range(2):
+        job.apply(matches.where(f"batch = {batch}").drop("batch"), batch)
+    assert rows_of(job.read()) == [(1, 2, 4, 2.5, 4), (2, 0, 0, None, 0)]
+    for table in (job.streaks.periods, job.streaks.table):
+        assert spark.read.parquet(f"{table.path}/0*").count() == 3
+
+
 def test_a_few_keys_are_read_from_a_few_pages(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), order=["match_id"])
     table.append(spark.range(600_000, numPartitions=1).selectExpr("id * 7919 % 600000 AS match_id"))
