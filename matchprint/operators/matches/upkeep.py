stream_head_to_head: read the stored records in one scan

Symptom: Streaming 603,958 results read 3,055,016 rows.
Evidence: Returning the records read 667,462 rows of 372,821 stored ones, as the pair counts were scanned once for each pair's latest version and again to be joined with it.
Fix: A stored table can be declared narrow, as the pair counts now are; one scan and one window by key then drop the replaced rows, with no join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2653 -> 2401 s, shuffle 11.00 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.05 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 11203 -> 10107 s, shuffle 67.85 -> 57.04 GB, spill 1.56 -> 0.00 GB, read 27.58 -> 11.77 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1208 -> 738 MB.

@@ -78,7 +78,7 @@ class StoredPairCounts:
     """Wins between every two accounts that have met, whether or not they are regulars yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, key=["low", "high"], order=["low", "high"])
+        self.table = StoredTable(spark, path, key=["low", "high"], order=["low", "high"], is_narrow=True)
 
     def add(self, difference: DataFrame, **properties) -> None:
         """Add signed pair counts, rewriting only the pairs that they alter."""

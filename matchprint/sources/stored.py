@@ -29,6 +29,9 @@ class StoredTable:
 
     The keyword arguments of a write are recorded as properties in the same atomic step. Jobs use
     them to note how far they have come. Files are sorted by `order`, so that `around` can skip pages.
+
+    A table `is_narrow` if its rows are little more than their keys. Reading it then brings each key's
+    versions together in one scan, which is cheaper than finding the latest in a second scan and joining.
     """
 
     def __init__(
@@ -38,12 +41,14 @@ class StoredTable:
         key: Sequence[str] = (),
         order: Sequence[str] = (),
         max_parts: int = 100,
+        is_narrow: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.order = list(order)
         self.max_parts = max_parts
+        self.is_narrow = is_narrow
         self._manifests = Folder(spark, f"{self.path}/manifests")
         self._version_seen = 0
 
@@ -83,13 +88,8 @@ class StoredTable:
             return touched_by(self.read(), batch, *columns)
         folders = [f"{self.path}/{part['folder']}" for part in manifest["parts"]]
         rows = self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
-        removal = F.when(F.col(_ACTION).isin("upsert", "clear"), F.col(_VERSION))
-        return (
-            touched_by(rows.repartition(*columns), batch, *columns)
-            .withColumn("_removed_at", F.max(removal).over(Window.partitionBy(*self.key)))
-            .where(f"{_ACTION} != 'clear' AND {_VERSION} >= nvl(_removed_at, 0)")
-            .select(*manifest["columns"])
-        )
+        touched = touched_by(rows.repartition(*columns), batch, *columns)
+        return self._without_removed(touched).select(*manifest["columns"])
 
     def written_since(self, version: int) -> DataFrame:
         """The current rows that were written after `version`."""
@@ -164,6 +164,12 @@ class StoredTable:
         if len(manifest["parts"]) > self.max_parts:
             self.compact()
 
+    def _without_removed(self, rows: DataFrame) -> DataFrame:
+        """Of all versions of some keys, the rows that no later write has removed."""
+        removal = F.when(F.col(_ACTION).isin("upsert", "clear"), F.col(_VERSION))
+        rows = rows.withColumn("_removed_at", F.max(removal).over(Window.partitionBy(*self.key)))
+        return rows.where(f"{_ACTION} != 'clear' AND {_VERSION} >= nvl(_removed_at, 0)")
+
     def _live_rows(self, version: int, written_after: int = 0) -> DataFrame:
         manifest = self._manifest(version)
         if not manifest["parts"]:
@@ -176,7 +182,10 @@ class StoredTable:
 
         parts = [part for part in manifest["parts"] if part["version"] > written_after]
         rows = scan(parts).where(f"{_ACTION} != 'clear' AND {_VERSION} > {written_after}")
-        if removing := [part for part in parts[1:] if part["removes"]]:
+        removing = [part for part in parts[1:] if part["removes"]]
+        if removing and self.is_narrow:
+            rows = self._without_removed(scan(parts).where(f"{_VERSION} > {written_after}"))
+        elif removing:
             removals = scan(removing).where(f"{_ACTION} IN ('upsert', 'clear')")
             latest = removals.groupBy(*self.key).agg(F.max(_VERSION).alias("_removed_at"))
             rows = rows.join(latest, self.key, "left").where(f"{_VERSION} >= nvl(_removed_at, 0)")

@@ -6,6 +6,7 @@ import pytest
 
 from matchprint.operators.matches.league import League
 from matchprint.operators.matches.meetings import records_by_account
+from matchprint.operators.matches.upkeep import StoredPairCounts
 from matchprint.plans import streams
 from matchprint.sources.stored import StoredTable, around, touched_by
 from matchprint.sources.tables import read_league, read_table
@@ -138,6 +139,22 @@ def test_touched_rows_are_read_in_one_scan_and_grouped_in_place(cramped, tmp_pat
     assert plan.count("FileScan") == 1 and "Exchange" not in plan.partition("Window")[0]
 
 
+def test_stored_records_are_read_in_one_scan(spark, tmp_path):
+    counts = StoredPairCounts(spark, str(tmp_path))
+    rows = spark.range(6, numPartitions=1).selectExpr(
+        "id AS low", "id + 1 AS high", "5L AS low_wins", "nullif(id, 4) AS high_wins"
+    )
+    counts.add(rows)
+    counts.table.upsert(rows.where("low < 2").replace(5, 0, "low_wins"), clear=rows.where("low IN (1, 2)"))
+    counts.table.append(rows.where("low = 3"))
+    counts.table.upsert(rows.where("false"))
+    joined = StoredTable(spark, str(tmp_path), key=["low", "high"])
+    assert rows_of(counts.table.read()) == rows_of(joined.read())
+    assert rows_of(counts.table.written_since(1)) == [(0, 1, 0, 0), (1, 2, 0, 1), (3, 4, 5, 3)]
+    plan = final_plan(counts.records())
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_winners_and_losers_come_from_one_scan(spark, data_dirs):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
